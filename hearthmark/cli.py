@@ -1,7 +1,7 @@
 """The command line: ``hearthmark <command> ...``.
 
 Every job is a command, with its docstring as help and its keyword arguments as options. A few more commands
-work on folders of CSV files and on a registry.
+work on folders of CSV or log files and on a registry.
 """
 
 import argparse
@@ -34,6 +34,7 @@ from hearthmark.plans import (
 )
 from hearthmark.session import build_session
 from hearthmark.sources.deliveries import read_lines
+from hearthmark.sources.log import log_from_files
 from hearthmark.sources.outputs import Snapshot
 from hearthmark.sources.tables import read_contract
 from hearthmark.streaming import fleet, hot_swap, logs, serving
@@ -48,17 +49,20 @@ _SHOWN_ROWS = 40
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that take a session and the folder of the tables, and return a DataFrame."""
+    """The public functions that need only a session and the folder of the tables, and return a DataFrame."""
     return {
         name: function
         for module in _JOB_MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and inspect.signature(function).return_annotation is DataFrame
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_") and _is_job(function)
     }
 
 
@@ -118,6 +122,12 @@ def _score_folder(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _import_log(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Create the table service_log from JSON-lines files that lie in one folder per service."""
+    log_from_files(read_lines(spark, arguments.folder)).write.parquet(f"{arguments.data_dir}/service_log.parquet")
+    return 0
+
+
 def _versions(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """List the newest versions of a model, and name the artifact of its champion."""
     registry = Registry(spark, arguments.registry)
@@ -145,6 +155,7 @@ def _set_champion(spark: SparkSession, arguments: argparse.Namespace) -> int:
 _TOOLS: dict[str, tuple[Command, Sequence[str]]] = {
     "load_folder": (_load_folder, ["folder", "data_dir", "out"]),
     "score_folder": (_score_folder, ["folder", "data_dir", "artifact", "out"]),
+    "import_log": (_import_log, ["folder", "data_dir"]),
     "versions": (_versions, ["registry", "model_name"]),
     "rollback": (_rollback, ["registry", "model_name"]),
     "set_champion": (_set_champion, ["registry", "model_name", "version"]),

@@ -24,11 +24,15 @@ def may_be_printed_value(value: str) -> bool:
     return re.search(_PRINTED_VALUE, value) is not None
 
 
+def unpadded(source: str) -> str:
+    """The text of an object without the white space around it. Most have none, and skip the trimming."""
+    return f"if(startswith({source}, '{{') AND endswith({source}, '}}'), {source}, {trimmed(source)})"
+
+
 def _fenced(source: str) -> str:
     """The text in an array, before an end mark that a parser reaches only if the text is one whole value."""
-    tight = f"if(startswith({source}, '{{') AND endswith({source}, '}}'), {source}, {trimmed(source)})"
     is_object = f"startswith({source}, '{{') OR startswith({trimmed(source)}, '{{')"
-    return f"""if({is_object}, concat('[', {tight}, ',{{"_end":true}}]'), NULL)"""
+    return f"""if({is_object}, concat('[', {unpadded(source)}, ',{{"_end":true}}]'), NULL)"""
 
 
 def json_object(source: str) -> str:
@@ -62,8 +66,8 @@ def with_json_fields(df: DataFrame, source: str, fields: Mapping[str, str]) -> D
     it complains about, or whose strings may not have been strings, is read again as a variant.
     """
     configure(df.sparkSession)
-    members = commas(f"{name}: {kind}" for name, kind in fields.items())
-    schema = f"_fenced ARRAY<STRUCT<{members}, _end: BOOLEAN>>, _bad STRING"
+    members = commas(f"{name}: {kind}" for name, kind in {**fields, "_end": "boolean"}.items())
+    schema = f"_fenced ARRAY<STRUCT<{members}>>, _bad STRING"
     quick = f"""from_json(concat('{{"_fenced":', {_fenced(source)}, '}}'), '{schema}', {_STRICT})"""
 
     first = "get(_quick._fenced, 0)"
@@ -72,11 +76,13 @@ def with_json_fields(df: DataFrame, source: str, fields: Mapping[str, str]) -> D
         "_quick._bad IS NULL AND get(_quick._fenced, 1)._end "
         f"AND NOT concat_ws('\\n', {strings}) RLIKE {text(_PRINTED_VALUE)}"
     )
-    as_read = commas(f"{first}.{name} AS {name}" for name in fields)
-    checked = commas(
-        json_value(f"variant_get(document, '$.{name}')", kind) + f" AS {name}" for name, kind in fields.items()
+    checked = [json_value(f"variant_get(document, '$.{name}')", kind) + f" AS {name}" for name, kind in fields.items()]
+    record = f"struct({commas([*checked, 'true AS _end'])})"
+    reread = let("document", json_object(source), f"if(document IS NULL, NULL, {record})")
+    # As output of a generator the record is computed once; a later filter cannot pull the parse into itself.
+    return (
+        df.selectExpr("*", f"{quick} AS _quick")
+        .selectExpr(*df.columns, f"if({trusted}, {first}, {reread}) AS _found")
+        .selectExpr(*df.columns, "explode(array(_found)) AS _record")
+        .selectExpr(*df.columns, "_record IS NOT NULL AS is_object", *(f"_record.{name}" for name in fields))
     )
-    reread = let("document", json_object(source), f"struct(document IS NOT NULL AS is_object, {checked})")
-    record = f"if({trusted}, struct(true AS is_object, {as_read}), {reread})"
-    # As output of a generator the fields are computed once; a later filter cannot pull the parse into itself.
-    return df.selectExpr("*", f"{quick} AS _quick").selectExpr(*df.columns, f"inline(array({record}))")

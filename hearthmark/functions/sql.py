@@ -28,6 +28,11 @@ def commas(parts: Iterable[str]) -> str:
     return ", ".join(parts)
 
 
+def partition_by(keys: Sequence[str]) -> str:
+    """The clause of a window over the given keys; without keys there is none."""
+    return f"PARTITION BY {commas(keys)}" if keys else ""
+
+
 def text(value: str) -> str:
     """A string literal. The dollar sign is escaped because the parser would expand ``${...}``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -1,20 +1,43 @@
 """Alerts that fire only once their condition has held for a while without a break, so blips wake nobody."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hearthmark.functions.scalars import slice_start, time_slice, unix_seconds
-from hearthmark.functions.sql import commas, derive, exprs, text
+from hearthmark.functions.sql import commas, exprs, partition_by, text
 from hearthmark.operators.gauges import LAST_DRIFT_RUN, MODEL_READY, SHIFTED_FEATURES, UP, is_gauge
-from hearthmark.operators.scan import scan
 from hearthmark.operators.traffic import IS_USER_REQUEST, OUTCOME, REJECTED
-from hearthmark.session import materialize
 from hearthmark.sources.log import HTTP_REQUEST, PREDICTION, records
 
+Step = Callable[[DataFrame], DataFrame]
+
 TICK_SECONDS = 15
 _TICKS_PER_MINUTE = 60 // TICK_SECONDS
+_TICKS_PER_HOUR = 60 * _TICKS_PER_MINUTE
+
+
+@dataclass(frozen=True)
+class Alerting:
+    """A kind of alert, in steps that serve tables and streams alike.
+
+    ``file`` turns the input into evidence, each piece under every ``hour`` that it can affect. ``condense``
+    merges the evidence about one moment, and may be applied to any part of it first. ``mark`` judges each hour
+    of a ``series`` alone, giving one row with the few ``marks`` at which something changed. ``pair`` joins the
+    marks into alerts. So no task sees more than an hour of a series, and a late row means judging only its
+    hours again.
+    """
+
+    series: list[str]
+    file: Step
+    condense: Step
+    mark: Step
+    pair: Step
+
+    def alerts(self, rows: DataFrame) -> DataFrame:
+        return self.pair(self.mark(self.condense(self.file(rows))))
 
 
 @dataclass(frozen=True)
@@ -34,49 +57,78 @@ TRAFFIC_ALERTS = (
     ShareAlert("reject_share", f"{OUTCOME} = '{REJECTED}'", 30, 10, 10),
 )
 
+_SERVICE_SERIES = ["service", "alert"]
+_SERVICE_HOUR = [*_SERVICE_SERIES, "hour"]
+
 
-def share_alerts(log: DataFrame, alerts: Sequence[ShareAlert] = TRAFFIC_ALERTS) -> DataFrame:
-    """When each alert became pending, fired and resolved, per service, evaluated at every tick.
+def _file_steps(log: DataFrame, alerts: Sequence[ShareAlert]) -> DataFrame:
+    """A record enters the window at one tick and leaves it at another, so it is two steps and not one per tick.
 
-    The counts of a tick enter the window once and leave it once. So a running sum over these two steps gives
-    every window without repeating a record per tick, and quiet stretches cost nothing. After the first
-    aggregation a service has at most one row per alert and tick, however much traffic it had.
+    The steps add up to 100 * bad - percent * all, which is above zero exactly when the share is over the
+    threshold. A record that is in the window when an hour begins enters that hour anew.
     """
-    series = ["service", "alert", "percent", "hold"]
     columns = ["service", "ts", "event", "path", "status", "durasi_ms"]
-    verdicts = commas(
-        f"{text(alert.name)}, {alert.percent}, {alert.window_minutes * _TICKS_PER_MINUTE}, "
-        f"{alert.hold_minutes * _TICKS_PER_MINUTE}, {alert.bad}"
+    weights = commas(
+        f"{text(alert.name)}, {alert.window_minutes * _TICKS_PER_MINUTE}, 100 * int({alert.bad}) - {alert.percent}"
         for alert in alerts
     )
-    steps = (
+    new_hour = f"floor((enters + width) / {_TICKS_PER_HOUR}) * {_TICKS_PER_HOUR}"
+    steps = f"enters, weight, enters + width, -weight, if({new_hour} > enters, {new_hour}, NULL), weight"
+    return (
         records(log, [HTTP_REQUEST, PREDICTION], columns, "ts IS NOT NULL")
         .selectExpr(
             "service",
             f"{time_slice('ts', TICK_SECONDS)} + 1 AS enters",
-            f"stack({len(alerts)}, {verdicts}) AS (alert, percent, width, hold, is_bad)",
+            f"stack({len(alerts)}, {weights}) AS (alert, width, weight)",
         )
-        .where("is_bad IS NOT NULL")
-        .selectExpr("*", "stack(2, enters, 1, enters + width, -1) AS (tick, sign)")
-        .groupBy(*series, "tick")
-        .agg(*exprs("sum(sign * (100 * int(is_bad) - percent)) AS step"))
+        .where("weight IS NOT NULL")
+        .selectExpr(*_SERVICE_SERIES, f"stack(3, {steps}) AS (tick, step)")
+        .where("tick IS NOT NULL")
+        .selectExpr("*", f"floor(tick / {_TICKS_PER_HOUR}) AS hour")
     )
-    # The sum is 100 * bad - percent * all, in integers: above zero exactly when the share is over the threshold.
-    levels = scan(
-        materialize(steps), series, ["tick"], block="floor(tick / 4096)", before={"level": ("sum", "step")}
-    ).fillna(0, ["level"])
-    runs = levels.where("(level > 0) != (level + step > 0)").selectExpr(
-        "*", f"lead(tick) OVER (PARTITION BY {commas(series)} ORDER BY tick) AS next_flip"
+
+
+def _sum_steps(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(*_SERVICE_HOUR, "tick").agg(*exprs("sum(step) AS step"))
+
+
+def _mark_spells(steps: DataFrame) -> DataFrame:
+    """Each hour's spells of true ticks, as the first true tick and the next false one or the end of the hour."""
+    in_order = f"OVER ({partition_by(_SERVICE_HOUR)} ORDER BY tick)"
+    flips = (
+        steps.selectExpr("*", f"sum(step) {in_order} AS level")
+        .groupBy(*_SERVICE_HOUR)
+        .agg(*exprs("sort_array(collect_list(if((level > 0) != (level > step), tick, NULL))) AS flips"))
     )
-    return runs.where("level + step > 0 AND next_flip > tick + hold").selectExpr(
-        "service",
-        "alert",
-        f"{slice_start('tick', TICK_SECONDS)} AS pending_at",
-        f"{slice_start('tick + hold', TICK_SECONDS)} AS fired_at",
-        f"{slice_start('next_flip', TICK_SECONDS)} AS resolved_at",
+    spell = f"struct(flip AS begins, coalesce(get(flips, place + 1), (hour + 1) * {_TICKS_PER_HOUR}) AS ends)"
+    marks = f"array_compact(transform(flips, (flip, place) -> if(place % 2 = 0, {spell}, NULL)))"
+    return flips.selectExpr(*_SERVICE_HOUR, f"{marks} AS marks")
+
+
+def _pair_spells(hours: DataFrame, alerts: Sequence[ShareAlert]) -> DataFrame:
+    """Join spells that meet at the turn of an hour, and keep those that outlast their hold."""
+    in_order = f"OVER ({partition_by(_SERVICE_SERIES)} ORDER BY begins)"
+    holds = commas(f"{text(alert.name)}, {alert.hold_minutes * _TICKS_PER_MINUTE}" for alert in alerts)
+    return (
+        hours.selectExpr(*_SERVICE_SERIES, "inline(marks)")
+        .selectExpr("*", f"nullif(begins, lag(ends) {in_order}) AS opens")
+        .selectExpr("*", f"max(opens) {in_order} AS pending")
+        .groupBy(*_SERVICE_SERIES, "pending")
+        .agg(*exprs(f"pending + map({holds})[alert] AS fired", "max(ends) AS resolved"))
+        .where("resolved > fired")
+        .selectExpr(
+            *_SERVICE_SERIES,
+            *(f"{slice_start(tick, TICK_SECONDS)} AS {tick}_at" for tick in ("pending", "fired", "resolved")),
+        )
     )
 
 
+def share_alerting(alerts: Sequence[ShareAlert] = TRAFFIC_ALERTS) -> Alerting:
+    """From the log: when each alert became pending, fired and resolved, per service, evaluated at every tick."""
+    file, pair = partial(_file_steps, alerts=alerts), partial(_pair_spells, alerts=alerts)
+    return Alerting(_SERVICE_SERIES, file, _sum_steps, _mark_spells, pair)
+
+
 @dataclass(frozen=True)
 class GaugeAlert:
     name: str
@@ -95,20 +147,19 @@ GAUGE_ALERTS = (
 # Samples further apart than this belong to different runs.
 MAX_GAP_MINUTES = 5
 
-ALERT_SERIES = ["instance_name", "alert"]
-ALERT_HOUR = [*ALERT_SERIES, "hour"]
+_GAUGE_SERIES = ["instance_name", "alert"]
+_GAUGE_HOUR = [*_GAUGE_SERIES, "hour"]
 
 
 def _minutes(count: str | int) -> str:
     return f"({count}) * INTERVAL '1' MINUTE"
 
 
-def alert_samples(samples: DataFrame, alerts: Sequence[GaugeAlert] = GAUGE_ALERTS) -> DataFrame:
+def _file_samples(samples: DataFrame, alerts: Sequence[GaugeAlert]) -> DataFrame:
     """Each sample's verdict, filed under every hour whose alerts it can affect.
 
     Whether an alert fires or ends at some moment depends only on the samples from its hold plus two gaps
-    before, up to one gap after. With these margins every hour can be judged alone: in parallel, and again
-    when a late sample arrives.
+    before, up to one gap after.
     """
     verdicts = commas(
         f"{text(alert.name)}, {text(alert.gauge)}, {alert.hold_minutes}, ({alert.condition}) IS TRUE"
@@ -120,19 +171,18 @@ def alert_samples(samples: DataFrame, alerts: Sequence[GaugeAlert] = GAUGE_ALERT
         samples.where(is_gauge(*(alert.gauge for alert in alerts)))
         .selectExpr("*", f"stack({len(alerts)}, {verdicts}) AS (alert, gauge, hold, met)")
         .where("gauge = metric")
-        .selectExpr(*ALERT_SERIES, f"explode(sequence({first}, {last})) AS hour", "hold", "scraped_at", "met")
+        .selectExpr(*_GAUGE_SERIES, f"explode(sequence({first}, {last})) AS hour", "hold", "scraped_at", "met")
     )
 
 
-def alert_marks(filed: DataFrame) -> DataFrame:
-    """From :func:`alert_samples`, one row per series and hour with the firings and endings in that hour."""
-    in_order = f"OVER (PARTITION BY {commas(ALERT_HOUR)} ORDER BY scraped_at)"
+def _mark_runs(filed: DataFrame) -> DataFrame:
+    """One row per series and hour with the firings and endings in that hour."""
+    in_order = f"OVER ({partition_by(_GAUGE_HOUR)} ORDER BY scraped_at)"
     continues = f"lag(met) {in_order} AND scraped_at <= lag(scraped_at) {in_order} + {_minutes(MAX_GAP_MINUTES)}"
     runs = (
-        filed.distinct()
-        .selectExpr("*", f"if(met AND ({continues}) IS NOT TRUE, scraped_at, NULL) AS pending_at")
+        filed.selectExpr("*", f"if(met AND ({continues}) IS NOT TRUE, scraped_at, NULL) AS pending_at")
         .withColumn("pending_at", *exprs(f"max(pending_at) {in_order}"))
-        .groupBy(*ALERT_HOUR, "pending_at")
+        .groupBy(*_GAUGE_HOUR, "pending_at")
         .agg(
             *exprs(
                 f"min(if(met AND scraped_at >= pending_at + {_minutes('hold')}, scraped_at, NULL)) AS fired_at",
@@ -144,16 +194,16 @@ def alert_marks(filed: DataFrame) -> DataFrame:
     mark = f"""struct(pending_at, if({fires}, fired_at, NULL) AS fired_at,
                       if({ends}, last_true_at, NULL) AS last_true_at)"""
     marks = f"collect_list(if(fired_at IS NOT NULL AND ({fires} OR {ends}), {mark}, NULL)) AS marks"
-    return runs.groupBy(*ALERT_HOUR).agg(*exprs(marks))
+    return runs.groupBy(*_GAUGE_HOUR).agg(*exprs(marks))
 
 
-def alerts_from_marks(hours: DataFrame) -> DataFrame:
+def _pair_runs(hours: DataFrame) -> DataFrame:
     """Pair each firing with the next ending. A series has at most two marks for each hold that time allows."""
-    in_order = f"OVER (PARTITION BY {commas(ALERT_SERIES)} ORDER BY hour, pending_at)"
+    in_order = f"OVER ({partition_by(_GAUGE_SERIES)} ORDER BY hour, pending_at)"
     return (
-        hours.selectExpr(*ALERT_HOUR, "inline(marks)")
+        hours.selectExpr(*_GAUGE_HOUR, "inline(marks)")
         .selectExpr(
-            *ALERT_SERIES,
+            *_GAUGE_SERIES,
             "pending_at",
             "fired_at",
             f"coalesce(last_true_at, lead(last_true_at) {in_order}) AS last_true_at",
@@ -162,6 +212,7 @@ def alerts_from_marks(hours: DataFrame) -> DataFrame:
     )
 
 
-def gauge_alerts(samples: DataFrame, alerts: Sequence[GaugeAlert] = GAUGE_ALERTS) -> DataFrame:
-    """One row per run of samples that met an alert's condition for at least its hold."""
-    return alerts_from_marks(alert_marks(alert_samples(samples, alerts)))
+def gauge_alerting(alerts: Sequence[GaugeAlert] = GAUGE_ALERTS) -> Alerting:
+    """From scraped samples: each run of them that met an alert's condition for at least its hold."""
+    file = partial(_file_samples, alerts=alerts)
+    return Alerting(_GAUGE_SERIES, file, lambda filed: filed.distinct(), _mark_runs, _pair_runs)

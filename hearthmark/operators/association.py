@@ -133,8 +133,9 @@ def binned_mutual_information(
         value = f"coalesce({feature}, {number(lowest.fill)})"
         return bucket_of(value, [row.lowest for row in higher], upper_inclusive=False)
 
-    binned = {**{feature: bin_of(feature) for feature in numeric}, **{feature: feature for feature in text}}
-    table = tally(cells(derive(df, target_bin=bin_of(target)), binned, "string", ["target_bin"]))
+    binned = derive(df, **{feature: bin_of(feature) for feature in numeric}, target_bin=bin_of(target))
+    of_numbers = derive(tally(cells(binned, numeric, "int", ["target_bin"])), value="string(value)")
+    table = of_numbers.union(tally(cells(binned, text, "string", ["target_bin"])))
     target_share = f"{number_array(row.share for row in found[target])}[target_bin]"
     return (
         table.groupBy("feature", "value")

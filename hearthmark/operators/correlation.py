@@ -5,7 +5,7 @@ looked up. Each pair of columns is ranked within the rows where both are known,
 rank. Ranks are kept centred on zero, which leaves a correlation as three plain sums.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthmark.functions.hashing import SEED, uniform
-from hearthmark.functions.sql import commas, exprs, number_array, small_table, text_array
+from hearthmark.functions.sql import commas, exprs, number_array, one_of, small_table, text_array
 from hearthmark.operators import skew
 from hearthmark.operators.distribution import VALUE_BLOCK
 from hearthmark.operators.missing import null_counts
@@ -26,37 +26,48 @@ from hearthmark.session import materialize
 _RankReader = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
-def _centred_ranks(long: DataFrame, by: Sequence[str], subsets: Sequence[str]) -> DataFrame:
-    """(``by``..., value, ranks), materialized: a value's rank within each subset of its group's rows."""
+def _with_nulls(df: DataFrame, features: Sequence[str]) -> list[str]:
+    return [row.feature for row in null_counts(df, features).collect() if row.null_count]
+
+
+def _centred_ranks(long: DataFrame, subsets: Sequence[str]) -> DataFrame:
+    """(feature, value, ranks), materialized: a value's rank within each subset of its feature's rows."""
     places = range(len(subsets))
-    counts = long.groupBy(*by, "value").agg(*exprs(*(f"count_if({subsets[i]}) AS n{i}" for i in places)))
+    counts = long.groupBy("feature", "value").agg(*exprs(*(f"sum(int({subsets[i]})) AS n{i}" for i in places)))
     running = scan(
-        counts,
-        by,
+        materialize(counts),
+        ["feature"],
         ["value"],
         block=VALUE_BLOCK,
         before={f"below{i}": ("sum", f"n{i}") for i in places},
         totals={f"total{i}": ("sum", f"n{i}") for i in places},
     )
     ranks = commas(f"coalesce(below{i}, 0) + (n{i} - total{i}) / 2" for i in places)
-    return materialize(running.selectExpr(*by, "value", f"array({ranks}) AS ranks"))
+    return materialize(running.selectExpr("feature", "value", f"array({ranks}) AS ranks"))
 
 
-def _ranked_pairs(
-    df: DataFrame, features: Sequence[str] | Mapping[str, str], target: str, subsets: Sequence[str]
-) -> DataFrame:
-    """One row per row and known feature: ``value`` and ``target``, their ranks, and a flag per subset."""
+def _ranked_pairs(df: DataFrame, features: Sequence[str], target: str, subsets: Sequence[str]) -> DataFrame:
+    """One row per row and known feature: ``value`` and ``target``, their ranks, and a flag per subset.
+
+    The target is ranked once for all complete features, and once more among the rows of each that has nulls.
+    """
     flags = [f"in{place}" for place in range(len(subsets))]
-    flagged = df.where(f"{target} IS NOT NULL").selectExpr(
-        "*", f"double({target}) AS target", *(f"{subset} AS {flag}" for subset, flag in zip(subsets, flags))
+    rows = df.where(f"{target} IS NOT NULL").selectExpr(
+        *features, f"double({target}) AS target", *(f"{subset} AS {flag}" for subset, flag in zip(subsets, flags))
     )
-    pairs = values(flagged, features, "double", ["target", *flags])
-    margins = pairs.selectExpr("feature", *flags, "stack(2, true, value, false, target) AS (own, value)")
-    ranks = _centred_ranks(margins, ["feature", "own"], flags)
-    of_value = ranks.where("own").selectExpr("feature", "value", "ranks AS value_ranks")
-    of_target = ranks.where("NOT own").selectExpr("feature", "value AS target", "ranks AS target_ranks")
-    return pairs.join(skew.broadcast_if_small(of_target), ["feature", "target"]).join(
-        skew.broadcast_if_small(of_value), ["feature", "value"]
+    gappy = _with_nulls(rows, features)
+    columns = {
+        **{name: name for name in (*features, "target")},
+        **{f"target_{name}": f"if({name} IS NULL, NULL, target)" for name in gappy},
+    }
+    rows = skew.spread(rows)
+    ranks = skew.broadcast_if_small(_centred_ranks(values(rows, columns, "double", flags), flags))
+    ranking = f"if({one_of('feature', gappy)}, concat('target_', feature), 'target') AS ranking"
+    return (
+        values(rows, features, "double", ["target", *flags])
+        .selectExpr("*", ranking)
+        .join(ranks.toDF("ranking", "target", "target_ranks"), ["ranking", "target"])
+        .join(ranks.toDF("feature", "value", "value_ranks"), ["feature", "value"])
     )
 
 
@@ -70,8 +81,8 @@ def _spearman(subset: int) -> str:
     return f"try_divide({product('value', 'target')}, {scale})"
 
 
-def correlate_with(df: DataFrame, features: Sequence[str] | Mapping[str, str], target: str) -> DataFrame:
-    """(feature, pairs, pearson, spearman) of each column or named expression against ``target``."""
+def correlate_with(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """(feature, pairs, pearson, spearman) of each feature against ``target``."""
     pearson = "try_divide(covar_pop(value, target), sqrt(var_pop(value) * var_pop(target)))"
     found = (
         _ranked_pairs(df, features, target, ["true"])
@@ -84,7 +95,7 @@ def correlate_with(df: DataFrame, features: Sequence[str] | Mapping[str, str], t
             )
         )
     )
-    return for_every_feature(found, list(features)).fillna(0, ["pairs"])
+    return for_every_feature(found, features).fillna(0, ["pairs"])
 
 
 def ranking_stability(
@@ -170,11 +181,11 @@ def rank_correlation_matrix(df: DataFrame, features: Sequence[str], key: str) ->
     all rows and one for each feature that has nulls, and tasks add up the products as small matrices.
     """
     names = sorted(features)
-    gappy = [row.feature for row in null_counts(df, names).collect() if row.null_count]
+    gappy = _with_nulls(df, names)
     subset_of = [gappy.index(name) + 1 if name in gappy else 0 for name in names]
     flags = [f"has_{name}" for name in gappy]
     flagged = df.selectExpr(*names, *(f"{name} IS NOT NULL AS has_{name}" for name in gappy))
-    ranks = _centred_ranks(values(flagged, names, "double", flags), ["feature"], ["true", *flags])
+    ranks = _centred_ranks(values(flagged, names, "double", flags), ["true", *flags])
     rows, read = _rows_with_ranks(df, names, key, ranks, len(flags) + 1)
 
     def sums(batch: pa.RecordBatch) -> np.ndarray:

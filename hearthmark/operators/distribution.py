@@ -23,13 +23,13 @@ VALUE_BLOCK = "floor(1024 * signum(value) * log1p(abs(value)))"
 FENCES = {"lower_fence": "q1 - 1.5D * (q3 - q1)", "upper_fence": "q3 + 1.5D * (q3 - q1)"}
 
 
-def cumulate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def cumulate(counts: DataFrame, by: Sequence[str], block: str = VALUE_BLOCK) -> DataFrame:
     """Add ``below``, the group's rows with a smaller value, and the group's ``total`` rows and ``value_sum``."""
     running = scan(
         counts,
         by,
         ["value"],
-        block=VALUE_BLOCK,
+        block=block,
         before={"below": ("sum", "n")},
         totals={"total": ("sum", "n"), "value_sum": ("sum", "n * value")},
     )

@@ -12,13 +12,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.functions.sql import commas, derive, exprs, first_true, number_array, one_of
+from hearthmark.functions.sql import commas, derive, exprs, first_true, number_array, one_of, partition_by
 from hearthmark.functions.tails import chi_square_tail, kolmogorov_tail
 from hearthmark.operators.distribution import VALUE_BLOCK, cumulate, describe
 from hearthmark.operators.reshape import cells, tally, values
-from hearthmark.operators.scan import scan, with_group_totals
-from hearthmark.operators.skew import broadcast_if_small
-from hearthmark.session import materialize
+from hearthmark.operators.scan import SMALL_GROUPS, scan, with_group_totals
+from hearthmark.operators.skew import broadcast_if_small, lookup
+from hearthmark.session import materialize, side_by_side
 
 # Stands in for an empty bin, whose logarithm or reciprocal would be infinite.
 EPSILON = "1e-6D"
@@ -89,71 +89,83 @@ class Baseline:
         """Use edges that were saved earlier. Call this before anything is counted."""
         self.edges = saved
 
-    def _binned(self, numbers: DataFrame, words: DataFrame, by: Sequence[str]) -> DataFrame:
-        columns = [*by, "feature", "n", "if(value IS NULL, 0, n) AS known"]
-        binned = words.selectExpr(*columns, f"coalesce(value, '{NULL_CATEGORY}') AS bin")
-        if self.numeric:
-            placed = _with_place(numbers, self.edges, PSI_BINS)
-            binned = binned.union(placed.selectExpr(*columns, "if(value IS NULL, NULL, string(place)) AS bin"))
-        return binned.groupBy(*by, "feature", "bin").agg(*exprs("sum(n) AS n", "sum(known) AS known"))
+    def _count_values(self, live: DataFrame, by: Sequence[str]) -> DataFrame:
+        return tally(cells(live, self.numeric, "double", by))
+
+    def _count_bins(self, numbers: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``numbers`` are value counts, so each value is placed once; the text features are taken from ``rows``."""
+        counts = (
+            cells(rows, self.text, "string", by)
+            .groupBy(*by, "feature", F.expr(f"coalesce(value, '{NULL_CATEGORY}') AS bin"))
+            .agg(*exprs("count(*) AS n", "count(value) AS known"))
+        )
+        if not self.numeric:
+            return counts
+        return counts.union(
+            _with_place(numbers, self.edges, PSI_BINS)
+            .groupBy(*by, "feature", F.expr("if(value IS NULL, NULL, place) AS bin"))
+            .agg(F.expr("sum(n) AS n"))
+            .selectExpr(*by, "feature", "string(bin)", "n", "if(bin IS NULL, 0, n)")
+        )
 
     def bin_counts(self, live: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """(``by``..., feature, bin, n, known): rows per bin, and how many of them are not null.
 
         A null number has a null bin. Counts of separate sets of rows may be added up.
         """
-        weighted = live.selectExpr("*", "1L AS n")
-        keep = [*by, "n"]
-        return self._binned(
-            cells(weighted, self.numeric, "double", keep), cells(weighted, self.text, "string", keep), by
-        )
+        return self._count_bins(self._count_values(live, by), live, by)
 
     @cached_property
-    def shares(self) -> DataFrame:
-        """(feature, bin, share, known) of the occupied bins."""
-        words = cells(self.rows, self.text, "string").selectExpr("*", "1L AS n")
-        counts = materialize(self._binned(self.value_counts, words, []))
-        sized = with_group_totals(counts, ["feature"], "bin", {"total": ("sum", "n")})
-        return materialize(sized.selectExpr("feature", "bin", "n / total AS share", "known"))
+    def bins(self) -> DataFrame:
+        """(feature, bin, base_n, base_known) of the occupied bins, ready to be joined."""
+        counts = self._count_bins(self.value_counts, self.rows, [])
+        return broadcast_if_small(materialize(counts.toDF("feature", "bin", "base_n", "base_known")))
 
     @cached_property
-    def _share_lookup(self) -> DataFrame:
-        return broadcast_if_small(self.shares.drop("known"))
+    def totals(self) -> DataFrame:
+        """One row per feature: its size, and what a group that had none of its bins would score.
 
-    @cached_property
-    def _totals(self) -> DataFrame:
-        """One row per feature with what a group that had none of its bins would score.
-
-        ``tiny`` lists the distinct shares so small that their expected count can fall under the floor. Shares
-        are whole counts over a total of n, so there are fewer than a millionth of n of them, and fewer than
-        the root of 2n.
+        Bins are first grouped by their count. Different counts that add up to n number at most the root of 2n,
+        which bounds the window, and the list ``tiny`` of shares whose expected count can fall under the floor.
         """
-        alike = self.shares.groupBy("feature", "share").agg(*exprs("count(*) AS bins", "sum(known) AS known"))
-        return alike.groupBy("feature").agg(
-            *exprs(
-                "sum(bins) AS base_bins",
-                "sum(known) AS base_known",
-                f"sum(bins * {_psi_term('0', 'share')}) AS psi_of_none",
-                f"collect_list(if(share < {EPSILON}, struct(share, bins), NULL)) AS tiny",
+        alike = (
+            self.bins.groupBy("feature", "base_n")
+            .agg(*exprs("count(*) AS bins", "sum(base_known) AS known"))
+            .selectExpr("*", "base_n / sum(bins * base_n) OVER (PARTITION BY feature) AS share")
+        )
+        return materialize(
+            alike.groupBy("feature").agg(
+                *exprs(
+                    "sum(bins * base_n) AS base_size",
+                    "sum(bins) AS base_bins",
+                    "sum(known) > 0 AS base_has_values",
+                    f"sum(bins * {_psi_term('0', 'share')}) AS psi_of_none",
+                    f"collect_list(if(share < {EPSILON}, struct(share, bins), NULL)) AS tiny",
+                )
             )
         )
 
-    def compare_bins(self, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def compare_bins(self, counts: DataFrame, by: Sequence[str] = (), *, small_groups: bool = False) -> DataFrame:
         """PSI and chi-square from :meth:`bin_counts`, for each group and feature that both sides can count."""
         keys = [*by, "feature"]
         sizes = {"live_rows": ("sum", "n"), "size": ("sum", "if(bin IS NULL, 0, n)")}
-        live = with_group_totals(materialize(counts), keys, "bin", sizes).where("bin IS NOT NULL")
-        base_share = "coalesce(share, 0D)"
+        if small_groups:
+            live = scan(counts, keys, [], block=SMALL_GROUPS, totals=sizes)
+        else:
+            live = with_group_totals(materialize(counts), keys, "bin", sizes)
+        base_share = "coalesce(base_n / base_size, 0D)"
         expected = f"greatest({base_share} * size, {EPSILON})"
         seen = (
-            live.join(self._share_lookup, ["feature", "bin"], "left")
+            live.where("bin IS NOT NULL")
+            .join(self.bins, ["feature", "bin"], "left")
+            .join(F.broadcast(self.totals.select("feature", "base_size")), "feature")
             .groupBy(*keys, *sizes)
             .agg(
                 *exprs(
                     "sum(known) AS live_known",
-                    "count(share) AS old_bins",
-                    "count_if(share IS NULL) AS new_bins",
-                    "sort_array(collect_list(if(share IS NULL, bin, NULL))) AS new_categories",
+                    "count(base_n) AS old_bins",
+                    "count_if(base_n IS NULL) AS new_bins",
+                    "sort_array(collect_list(if(base_n IS NULL, bin, NULL))) AS new_categories",
                     f"sum({_psi_term('n / size', base_share)}) AS psi_seen",
                     f"sum({_psi_term('0', base_share)}) AS psi_if_unseen",
                     f"sum(pow(n - {expected}, 2) / {expected}) AS chi_seen",
@@ -164,7 +176,7 @@ class Baseline:
         # Floors make the expected counts exceed the live rows by ``surplus``; they are scaled back by that.
         floored = f"aggregate(tiny, 0D, (sum, t) -> sum + t.bins * greatest({EPSILON} - t.share * size, 0D))"
         completed = derive(
-            seen.join(self._totals, "feature"),
+            seen.join(self.totals, "feature"),
             surplus=f"new_bins * {EPSILON} + {floored}",
             lacks_bins="old_bins < base_bins",
         )
@@ -173,7 +185,7 @@ class Baseline:
         compared = completed.selectExpr(
             *keys,
             "live_rows",
-            "live_known > 0 AND base_known > 0 AS both_known",
+            "live_known > 0 AND base_has_values AS both_known",
             "int(base_bins + new_bins) AS categories",
             "new_categories",
             "psi_seen + if(lacks_bins, greatest(psi_of_none - psi_if_unseen, 0D), 0D) AS psi",
@@ -182,42 +194,39 @@ class Baseline:
         return compared.withColumn("chi_square_p", chi_square_tail("chi_square", "categories - 1"))
 
     def kolmogorov_smirnov(self, live: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The exact two-sample distance and its limiting p-value, for each group and feature with live values.
+        """The exact two-sample distance and its limiting p-value, for each group and feature with live values."""
+        return self._distances(materialize(self._count_values(live, by)), by, VALUE_BLOCK)
 
-        The distance peaks at a live value or just below one. So the baseline's running count is needed only
-        there, and the live values of all groups pick it up in one merge with the baseline's values.
+    def _distances(self, live_counts: DataFrame, by: Sequence[str], block: str) -> DataFrame:
+        """The distance peaks at a live value or just below one, so the baseline's shares are needed only there.
+
+        The distinct live values of all groups learn them by joining the baseline's values with a count of zero.
         """
-        keys = [*by, "feature"]
-        counts = materialize(tally(values(live, self.numeric, "double", by)))
-        # Two probes per live value sort just before and just after the baseline's row for the same value.
-        probes = counts.selectExpr("*", "explode(array(0, 2)) AS side")
-        merged = probes.unionByName(self.value_counts.selectExpr("*", "1 AS side"), allowMissingColumns=True)
-        passed = scan(
-            merged,
-            ["feature"],
-            ["value", "side"],
-            block=VALUE_BLOCK,
-            before={"passed": ("sum", "if(side = 1, n, 0)")},
+        keys, counts = [*by, "feature"], live_counts.where("value IS NOT NULL")
+        merged = (
+            counts.selectExpr("feature", "value", "0L AS n")
+            .union(self.value_counts)
+            .groupBy("feature", "value")
+            .agg(*exprs("sum(n) AS n", "min(n) = 0 AS is_live"))
         )
         base = (
-            passed.where("side != 1")
-            .groupBy(*keys, "value", "n")
-            .agg(*exprs("min(coalesce(passed, 0)) AS base_below", "max(passed) AS base_through"))
+            cumulate(materialize(merged), ["feature"])
+            .where("is_live")
+            .selectExpr(
+                "feature", "value", "try_divide(below, total) AS base_below", "try_divide(below + n, total) AS base_at"
+            )
         )
-        gap = "greatest(abs(below / total - base_below / ref_count), abs((below + n) / total - base_through / ref_count))"
         tests = (
-            cumulate(materialize(base), keys)
-            .join(F.broadcast(self.sizes), "feature", "left")
+            lookup(cumulate(counts, keys, block), base, ["feature", "value"])
             .groupBy(*keys)
             .agg(
                 *exprs(
-                    "max(ref_count) AS ref_count",
                     "sum(n) AS live_count",
-                    "max(ref_mean) AS ref_mean",
                     "sum(n * value) / sum(n) AS live_mean",
-                    f"max({gap}) AS statistic",
+                    "max(greatest(abs(below / total - base_below), abs((below + n) / total - base_at))) AS statistic",
                 )
             )
+            .join(F.broadcast(self.sizes), "feature", "left")
         )
         scaled = derive(tests, scaled="statistic * sqrt(ref_count / (ref_count + live_count) * live_count)")
         return derive(scaled, p_value=kolmogorov_tail("scaled")).drop("scaled")
@@ -239,7 +248,7 @@ class Baseline:
             return tally(_with_place(numbers, edges, cuts + 1).selectExpr(*keys, cell))
 
         def running_shares(counts: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-            group = f"PARTITION BY {commas(keys)}"
+            group = partition_by(keys)
             through, total = f"sum(n) OVER ({group} ORDER BY cell)", f"sum(n) OVER ({group})"
             return counts.selectExpr(
                 *keys,
@@ -261,17 +270,22 @@ class Baseline:
         )
 
     def test(self, live: DataFrame, by: Sequence[str], *, bonferroni: bool = True) -> DataFrame:
-        """The verdict on each group and feature that has values on both sides.
+        """The verdict on each feature that has values on both sides, for live windows of a bounded size.
 
         A feature has shifted only if its test is significant and its PSI is at least moderate: with many rows
         a trifle is significant, and with few a large PSI can be chance. Without the Bonferroni correction,
         twenty features raise about one false alarm per run.
         """
         keys = [*by, "feature"]
-        binned = self.compare_bins(self.bin_counts(live, by), by).where("both_known")
-        joined = binned.join(self.kolmogorov_smirnov(live, by), keys, "left")
+        numbers = materialize(self._count_values(live, by))
+        binned, distances = side_by_side(
+            live.sparkSession,
+            lambda: materialize(self.compare_bins(self._count_bins(numbers, live, by), by, small_groups=True)),
+            lambda: materialize(self._distances(numbers, by, SMALL_GROUPS)),
+        )
+        joined = binned.where("both_known").join(distances, keys, "left")
         is_text = one_of("feature", self.text)
-        tests = f"count(*) OVER ({f'PARTITION BY {commas(by)}' if by else ''})" if bonferroni else "1"
+        tests = f"count(*) OVER ({partition_by(by)})" if bonferroni else "1"
         judged = joined.selectExpr(
             *keys,
             "live_rows",

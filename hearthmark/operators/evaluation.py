@@ -8,7 +8,7 @@ from hearthmark.columns import HOUSE_ID, PRICE
 from hearthmark.functions.buckets import PRICE_USD_EDGES, bucket_of
 from hearthmark.functions.prices import Z_80, not_negative, to_log
 from hearthmark.functions.scalars import percent
-from hearthmark.functions.sql import aliased, commas, derive, exprs, text
+from hearthmark.functions.sql import aliased, commas, derive, exprs, partition_by, text
 from hearthmark.operators.distribution import MEDIAN, QUARTILES, describe
 from hearthmark.operators.skew import lookup, top_k
 from hearthmark.session import materialize
@@ -57,8 +57,7 @@ def summarise_folds(folds: DataFrame, by: Sequence[str], extra: Sequence[str] =
 
 def compare_with(summary: DataFrame, yardstick: str, within: Sequence[str], name: str) -> DataFrame:
     """Add each row's distance in log RMSE from the row that meets ``yardstick``, and that in percent."""
-    peers = f"PARTITION BY {commas(within)}" if within else ""
-    base = f"max(if({yardstick}, rmse_log_mean, NULL)) OVER ({peers})"
+    base = f"max(if({yardstick}, rmse_log_mean, NULL)) OVER ({partition_by(within)})"
     return derive(summary, **{name: f"rmse_log_mean - {base}", "diff_pct": percent(f"rmse_log_mean - {base}", base)})
 
 
@@ -85,7 +84,7 @@ def blend_grid(scored: DataFrame, by: Sequence[str], main: str, partner: str) ->
         .groupBy(*by, "tenths")
         .agg(*exprs("sum(pairs) AS pairs", "avg(error) AS rmse_log_mean", f"{population_std('error')} AS rmse_log_std"))
     )
-    mixes = f"PARTITION BY {commas(by)}"
+    mixes = partition_by(by)
     alone = f"max(if(tenths = 10, rmse_log_mean, NULL)) OVER ({mixes})"
     gains = derive(grid, gain_pct=f"coalesce({percent(f'{alone} - rmse_log_mean', alone)}, 0D)")
     choice = f"first(if(gain_pct >= {MIN_BLEND_GAIN_PCT}, tenths, 10))"
@@ -166,7 +165,7 @@ def split_balance(members: DataFrame, prices: DataFrame, by: Sequence[str]) -> D
     return sizes.join(describe(counts.where("value IS NOT NULL"), keys), keys, "left").selectExpr(
         *keys,
         "house_count",
-        f"{percent('house_count', f'sum(house_count) OVER (PARTITION BY {commas(by)})')} AS share_pct",
+        f"{percent('house_count', f'sum(house_count) OVER ({partition_by(by)})')} AS share_pct",
         "on_both_sides",
         "coalesce(value_count, 0) AS priced",
         "mean",

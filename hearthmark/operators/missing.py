@@ -66,13 +66,15 @@ def group_completeness(df: DataFrame, catalog: DataFrame, features: Sequence[str
     for feature in features:
         groups[listed.get(feature, "(unlisted)")].append(feature)
 
-    def summary(group: str, members: Sequence[str]) -> str:
-        nulls = " + ".join(f"int({member} IS NULL)" for member in members)
-        return f"""struct({text(group)} AS feature_group, {len(members)} AS features,
-                          coalesce(sum({nulls}), 0) AS null_cells, count_if({nulls} = 0) AS complete_houses)"""
-
-    summaries = commas(summary(*group) for group in [*groups.items(), ("(all)", features)])
-    report = df.selectExpr("count(*) AS row_count", f"array({summaries}) AS summaries")
+    per_group = (" + ".join(f"int({member} IS NULL)" for member in members) for members in groups.values())
+    gaps = df.selectExpr(*(f"{nulls} AS gaps{place}" for place, nulls in enumerate(per_group)))
+    parts = [*zip(groups, map(len, groups.values()), gaps.columns), ("(all)", len(features), " + ".join(gaps.columns))]
+    summaries = commas(
+        f"""struct({text(group)} AS feature_group, {size} AS features,
+                   coalesce(sum({nulls}), 0) AS null_cells, count_if({nulls} = 0) AS complete_houses)"""
+        for group, size, nulls in parts
+    )
+    report = gaps.selectExpr("count(*) AS row_count", f"array({summaries}) AS summaries")
     return derive(
         report.selectExpr("row_count", "inline(summaries)"), complete_pct=percent("complete_houses", "row_count")
     ).drop("row_count")

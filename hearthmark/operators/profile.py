@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.functions.scalars import percent
-from hearthmark.functions.sql import aliased, commas, derive, exprs, first_true, text
+from hearthmark.functions.sql import aliased, commas, exprs, first_true, text
 from hearthmark.operators.distribution import FENCES, MEDIAN, QUARTILES, describe
-from hearthmark.operators.missing import null_counts
 from hearthmark.operators.reshape import cells, for_every_feature, ranked, tally, values
 from hearthmark.operators.scan import scan
 from hearthmark.operators.skew import lookup, top_k
@@ -20,9 +19,12 @@ NEAR_CONSTANT_PCT = 95
 
 def profile_numbers(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Location, spread and shape of each numeric feature, with flags for the skewed and the mostly zero."""
-    counts = tally(values(df, features, "double"))
-    described = describe(counts, ["feature"], MEDIAN, extra={"zeros": "sum(if(value = 0, n, 0))"})
-    profile = null_counts(df, features).join(F.broadcast(described), "feature", "left").selectExpr(
+    counts = materialize(tally(cells(df, features, "double")))
+    sizes = counts.groupBy("feature").agg(
+        *exprs("sum(n) AS row_count", "sum(if(value IS NULL, n, 0)) AS null_count", "sum(if(value = 0, n, 0)) AS zeros")
+    )
+    described = describe(counts.where("value IS NOT NULL"), ["feature"], MEDIAN)
+    profile = for_every_feature(sizes, features).join(F.broadcast(described), "feature", "left").selectExpr(
         "feature",
         "mean",
         "median",
@@ -32,7 +34,7 @@ def profile_numbers(df: DataFrame, features: Sequence[str]) -> DataFrame:
         "coalesce(distinct_values, 0) AS distinct_values",
         "skew",
         "kurtosis",
-        f"{percent('coalesce(zeros, 0)', 'row_count')} AS zero_pct",
+        f"{percent('zeros', 'row_count')} AS zero_pct",
         f"{percent('null_count', 'row_count')} AS null_pct",
         f"{first_true({'extreme': 'abs(skew) > 3', 'high': 'abs(skew) > 1'}, 'low')} AS skew_level",
         "coalesce(2 * zeros > row_count, false) AS mostly_zero",

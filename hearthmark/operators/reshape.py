@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.functions.sql import commas, small_table
+from hearthmark.functions.sql import commas, small_table, text_array
 
 
 def cells(
@@ -14,13 +14,12 @@ def cells(
     """(``keep``..., feature, value) for the given columns or named expressions, nulls included."""
     named = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     if not named:
-        return df.selectExpr(*keep, "'' AS feature", f"CAST(NULL AS {kind}) AS value").where("false")
-    kept = [f"_kept_{name}" for name in keep]
-    alike = df.selectExpr(
-        *(f"{name} AS _kept_{name}" for name in keep),
-        *(f"CAST({expression} AS {kind}) AS {name}" for name, expression in named.items()),
+        return df.where("false").selectExpr(*keep, "'' AS feature", f"CAST(NULL AS {kind}) AS value")
+    row = f"array({commas(f'CAST({expression} AS {kind})' for expression in named.values())})"
+    # ``unpivot`` generates code for each column anew; this is one small loop, which the JVM compiles sooner.
+    return df.selectExpr(*keep, f"posexplode({row}) AS (_place, value)").selectExpr(
+        *keep, f"{text_array(named)}[_place] AS feature", "value"
     )
-    return alike.unpivot(kept, None, "feature", "value").toDF(*keep, "feature", "value")
 
 
 def values(
@@ -36,7 +35,7 @@ def tally(df: DataFrame) -> DataFrame:
 
 
 def for_every_feature(results: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Complete a table of at most one row per feature with null rows for the features that it lacks."""
+    """Complete a table of at most one short row per feature with null rows for the features that it lacks."""
     names = small_table(results.sparkSession, [(name,) for name in features], feature="string")
     return names.join(F.broadcast(results), "feature", "left")
 

@@ -10,13 +10,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.functions.sql import commas, derive, exprs
+from hearthmark.functions.sql import commas, derive, exprs, partition_by
 from hearthmark.operators.skew import salt_count
 from hearthmark.session import materialize
 
 # Output name -> ("sum", "min" or "max", the expression to aggregate).
 Aggregates = Mapping[str, tuple[str, str]]
 
+# In place of a block: the caller knows that every group is small, so one plain window will do.
+SMALL_GROUPS = ""
+
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -38,6 +41,16 @@ def scan(
     """
     before, totals = before or {}, totals or {}
     wanted = {**before, **totals}
+
+    def windows(keys: Sequence[str], sort: Sequence[str], terms: Aggregates, frame_of_totals: str) -> list[str]:
+        spec = f"{partition_by(keys)} ORDER BY {commas(sort or ['NULL'])}"
+        return [
+            f"{function}({term}) OVER ({spec} {_EARLIER if name in before else frame_of_totals}) AS {name}"
+            for name, (function, term) in terms.items()
+        ]
+
+    if block == SMALL_GROUPS:
+        return df.selectExpr("*", *windows(by, order, wanted, _ALL))
     if block is None:
         ranged = df.repartitionByRange(*exprs(*by, *order))
         blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
@@ -47,19 +60,10 @@ def scan(
     summaries = blocks.groupBy(*by, "_block").agg(
         *exprs(*(f"{function}({term}) AS {name}" for name, (function, term) in wanted.items()))
     )
-    across = f"{f'PARTITION BY {commas(by)}' if by else ''} ORDER BY _block"
-    carries = summaries.selectExpr(
-        *by,
-        "_block",
-        "false AS _is_data",
-        *(
-            f"{function}({name}) OVER ({across} {_EARLIER if name in before else _ALL}) AS {name}"
-            for name, (function, _) in wanted.items()
-        ),
-    )
+    partial = {name: (function, name) for name, (function, _) in wanted.items()}
+    carries = summaries.selectExpr(*by, "_block", "false AS _is_data", *windows(by, ["_block"], partial, _ALL))
     rows = blocks.selectExpr("*", "true AS _is_data", *(f"{term} AS {name}" for name, (_, term) in before.items()))
-    within = f"PARTITION BY {commas([*by, '_block'])} ORDER BY {commas(['_is_data', *order])} {_EARLIER}"
-    running = [f"{function}({name}) OVER ({within}) AS {name}" for name, (function, _) in wanted.items()]
+    running = windows([*by, "_block"], ["_is_data", *order], partial, _EARLIER)
     return (
         rows.unionByName(carries, allowMissingColumns=True)
         .selectExpr(*df.columns, "_is_data", *running)

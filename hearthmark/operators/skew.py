@@ -17,9 +17,9 @@ def salt_count(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that has too few splits. A large input is left as it is."""
+    """Give every core a share of a scan that has too few splits. A large input is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming or df.select().rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
 

@@ -190,7 +190,8 @@ def predictions_per_version(log: DataFrame) -> DataFrame:
         f"ts IS NOT NULL AND ({is_switch} OR {IS_PRODUCTION})",
         uses=["klien"],
     )
-    timeline = materialize(derive(timeline, version=f"if({is_switch}, {version_number('ke')}, NULL)").drop("ke", "event"))
+    version = f"if({is_switch}, {version_number('ke')}, NULL)"
+    timeline = materialize(derive(timeline, version=version).drop("ke", "event"))
     attributed = with_last_before(
         timeline,
         ["service"],

@@ -24,7 +24,7 @@ from hearthmark.operators.gauges import DRIFT_PSI, DRIFT_SAMPLE_SIZE, LAST_DRIFT
 from hearthmark.operators.reshape import for_every_feature
 from hearthmark.operators.skew import top_k
 from hearthmark.operators.splits import sample
-from hearthmark.session import materialize, output_folder
+from hearthmark.session import materialize, output_folder, side_by_side
 from hearthmark.sources.log import predictions
 from hearthmark.sources.outputs import Journal, Snapshot
 from hearthmark.sources.tables import read_houses, read_table
@@ -36,14 +36,17 @@ TOP_FEATURES = 10
 # The served price is watched like a field: it moves when the inputs do, and needs no sale to be known.
 WATCHED = (*CONTRACT_FIELDS, SERVED_PRICE)
 
+_VERDICT = ("feature", "statistic", "p_value", "psi", "magnitude", "significant", "shifted")
 
-def serving_baseline(houses: DataFrame) -> Baseline:
-    """The training houses as the log would show them.
 
-    Callers say 'None' where the table has null. Compared as stored, that alone would look like drift for ever.
-    """
-    as_served = null_to_token(houses).selectExpr(*CONTRACT_FIELDS, f"{PRICE} AS {SERVED_PRICE}")
-    return Baseline(as_served, (*CONTRACT_NUMERIC, SERVED_PRICE), CONTRACT_TEXT)
+def _as_served(houses: DataFrame) -> DataFrame:
+    """Callers say 'None' where the table has null. Compared as stored, that alone would look like drift for ever."""
+    return null_to_token(houses).selectExpr(HOUSE_ID, *CONTRACT_FIELDS, f"{PRICE} AS {SERVED_PRICE}")
+
+
+def serving_baseline(houses: DataFrame) -> Baseline:
+    """The training houses as the log would show them."""
+    return Baseline(_as_served(houses), (*CONTRACT_NUMERIC, SERVED_PRICE), CONTRACT_TEXT)
 
 
 def latest_predictions(
@@ -61,9 +64,10 @@ def analyse_services(
 ) -> DataFrame:
     """One row per service of the log: its verdict, and its tested ``features`` by falling PSI."""
     recent = latest_predictions(log, WATCHED, window, all_clients=all_clients)
-    live = materialize(recent.selectExpr("service", *WATCHED, "count(*) OVER (PARTITION BY service) AS live_rows"))
-    enough = live.where(f"live_rows >= {MIN_LIVE_ROWS}")
-    tests = serving_baseline(houses).test(enough, ["service"], bonferroni=bonferroni)
+    sized = recent.selectExpr("service", *WATCHED, "count(*) OVER (PARTITION BY service) AS live_rows")
+    baseline = serving_baseline(houses)
+    live, _ = side_by_side(log.sparkSession, lambda: materialize(sized), lambda: baseline.totals)
+    tests = baseline.test(live.where(f"live_rows >= {MIN_LIVE_ROWS}"), ["service"], bonferroni=bonferroni)
     place = f"array_position({text_array(WATCHED)}, feature)"
     finding = f"struct({commas(name for name in tests.columns if name not in ('service', 'live_rows', 'alpha'))})"
     findings = tests.groupBy("service").agg(
@@ -127,9 +131,7 @@ def drift_report(
     report = materialize(derive(analysis, computed_at=slice_start(str(run_at), 1), **settings))
     Snapshot(spark, f"{out}/drift_report", "json").replace(report)
     Snapshot(spark, f"{out}/drift_gauges").replace(_gauges(report, run_at))
-    return report.selectExpr("service", "inline(features)").select(
-        "service", "feature", "statistic", "p_value", "psi", "magnitude", "significant", "shifted"
-    )
+    return report.selectExpr("service", "inline(features)").select("service", *_VERDICT)
 
 
 def drift_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +197,19 @@ def listing_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reference_resample(spark: SparkSession, data_dir: str, *, size: int = WINDOW, seed: int = SEED) -> DataFrame:
-    """Two samples for trying out a drift check: it must pass the quiet one and flag the loud one."""
-    houses = read_houses(spark, data_dir).select(HOUSE_ID, "overall_qual", "gr_liv_area")
+def _quiet_and_loud(houses: DataFrame, size: int, seed: int) -> DataFrame:
     quiet = sample(houses, size, seed=seed)
     loud = sample(houses.where("overall_qual >= 8 AND gr_liv_area > 2000"), size, replace=True, seed=seed)
     return quiet.selectExpr("'quiet' AS sample", "*").union(loud.selectExpr("'loud'", "*"))
+
+
+def reference_resample(spark: SparkSession, data_dir: str, *, size: int = WINDOW, seed: int = SEED) -> DataFrame:
+    """Two samples for trying out a drift check: a quiet one of any houses, a loud one of large and fine houses."""
+    return _quiet_and_loud(read_houses(spark, data_dir).select(HOUSE_ID, "overall_qual", "gr_liv_area"), size, seed)
+
+
+def drift_self_check(spark: SparkSession, data_dir: str, *, size: int = WINDOW, seed: int = SEED) -> DataFrame:
+    """The drift tests on the quiet and the loud sample. Their silence is worth nothing unless they can fire."""
+    houses = read_houses(spark, data_dir)
+    samples = materialize(_quiet_and_loud(_as_served(houses), size, seed))
+    return serving_baseline(houses).test(samples, ["sample"]).select("sample", *_VERDICT)

@@ -2,7 +2,14 @@
 
 from collections.abc import Sequence
 
-from hearthmark.columns import CONTRACT_FIELDS, CONTRACT_NUMERIC, CONTRACT_TEXT, FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
+from hearthmark.columns import (
+    CONTRACT_FIELDS,
+    CONTRACT_NUMERIC,
+    CONTRACT_TEXT,
+    FEATURES,
+    NUMERIC_FEATURES,
+    TEXT_FEATURES,
+)
 from hearthmark.plans.common_sql import HOUSES, LISTINGS, LOG, long_form, names, quoted
 
 MAGNITUDE = "CASE WHEN psi >= 0.25 THEN 'besar' WHEN psi >= 0.10 THEN 'sedang' WHEN psi IS NOT NULL THEN 'stabil' END"
@@ -29,7 +36,8 @@ def comparison(numeric: Sequence[str], text: Sequence[str]) -> str:
     words AS (
         SELECT grp, feature, v, 0 AS r, 1 AS q FROM live_words SEMI JOIN base_words USING (feature)
         UNION ALL
-        SELECT grp, feature, v, r, 0 FROM (SELECT DISTINCT grp, feature FROM live_words) JOIN base_words USING (feature)),
+        SELECT grp, feature, v, r, 0
+        FROM (SELECT DISTINCT grp, feature FROM live_words) JOIN base_words USING (feature)),
     cuts AS (
         SELECT feature, list_sort(list_distinct(list_transform(
                    quantile_cont(v, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]),

@@ -58,7 +58,8 @@ MODEL_LEADERBOARD = f"""
            row_number() OVER (PARTITION BY b.experiment_id
                               ORDER BY round(b.rmse_log_mean, 9), b.scenario, b.learner)::INT AS score_rank,
            b.rmse_log_mean - a.rmse_log_mean AS diff_vs_a, 100 * diff_vs_a / nullif(a.rmse_log_mean, 0) AS diff_pct
-    FROM board b LEFT JOIN board a ON a.scenario = 'A' AND a.experiment_id = b.experiment_id AND a.learner = b.learner"""
+    FROM board b
+    LEFT JOIN board a ON a.scenario = 'A' AND a.experiment_id = b.experiment_id AND a.learner = b.learner"""
 
 BLEND_WEIGHT_GRID = f"""
     WITH {_USABLE},

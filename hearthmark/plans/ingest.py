@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthmark.columns import HOUSE_ID
 from hearthmark.contract import Contract
-from hearthmark.functions.scalars import finite, is_number, to_number
+from hearthmark.functions.scalars import finite
+from hearthmark.functions.sql import aliased
 from hearthmark.operators.fingerprints import fingerprint_files
 from hearthmark.operators.skew import lookup
 from hearthmark.operators.validation import check_houses, check_training_files, infer_column_types
@@ -13,14 +15,22 @@ from hearthmark.sources.outputs import Journal, Snapshot
 from hearthmark.sources.tables import SCHEMAS, read_contract, read_table
 
 
-def _typed(column: str, kind: str) -> str:
-    """A cell's text in its column's type, or null if it does not fit: a fraction is never cut to a whole."""
-    if kind == "string":
-        return column
-    if kind == "double":
-        return f"{finite(to_number(column))} AS {column}"
-    exact = f"try_cast({column} AS DECIMAL(38, 18))"
-    return f"if({is_number(column)} AND {exact} % 1 = 0, try_cast({exact} AS {kind}), NULL) AS {column}"
+def _typed_houses(files: Deliveries, pending: DataFrame) -> DataFrame:
+    """The rows of the pending files in the types of the training table.
+
+    A cell that does not fit its column becomes null; a fraction is never cut to a whole number.
+    """
+    kinds = SCHEMAS["houses"]
+    numeric = [name for name, kind in kinds.items() if kind != "string"]
+    typed = {name: files.value(name) for name in kinds}
+    for place, name in enumerate(numeric):
+        number = f"numbers[{place}]"
+        whole = f"try_cast({number} AS {kinds[name]})"
+        if name == HOUSE_ID:
+            # A double would round an id of more than 15 digits.
+            whole = f"coalesce(try_cast({typed[name]} AS BIGINT), {whole})"
+        typed[name] = finite(number) if kinds[name] == "double" else f"if({number} = rint({number}), {whole}, NULL)"
+    return lookup(files.rows(numeric), pending, ["file_path"], "left_semi").selectExpr(*aliased(typed), "file_path")
 
 
 def load_deliveries(lines: DataFrame, contract: Contract, out: str) -> DataFrame:
@@ -29,18 +39,14 @@ def load_deliveries(lines: DataFrame, contract: Contract, out: str) -> DataFrame
     The table itself says which files it holds, and a run's rows appear at one stroke. So a rerun, also after a
     stop, loads no file twice. The verdicts are returned and published as ``<out>/load_report``.
     """
-    spark, columns = lines.sparkSession, SCHEMAS["houses"]
-    files = Deliveries(lines, list(columns))
+    spark, files = lines.sparkSession, Deliveries(lines, list(SCHEMAS["houses"]))
     report, table = Snapshot(spark, f"{out}/load_report"), Journal(spark, f"{out}/training_table")
     report.replace(check_training_files(files, contract))
 
     pending = report.read().where("verdict = 'accepted'").select("file_path")
     if table.exists():
         pending = pending.join(table.read().select("file_path").distinct(), "file_path", "left_anti")
-    texts = lookup(files.rows(), pending, ["file_path"], "left_semi").selectExpr(
-        *(f"{files.value(column)} AS {column}" for column in columns), "file_path"
-    )
-    table.append(texts.selectExpr(*(_typed(column, kind) for column, kind in columns.items()), "file_path"))
+    table.append(_typed_houses(files, pending))
     return report.read()
 
 

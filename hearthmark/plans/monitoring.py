@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthmark.columns import SERVED_PRICE
 from hearthmark.functions.buckets import PRICE_USD_EDGES
 from hearthmark.operators import gauges, traffic
-from hearthmark.operators.alerts import share_alerts
+from hearthmark.operators.alerts import share_alerting
 from hearthmark.sources.log import predictions
 from hearthmark.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def predictions_by_model_version(spark: SparkSession, data_dir: str) -> DataFram
 
 def traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sustained spells of server errors, slow answers and rejected requests."""
-    return share_alerts(read_table(spark, data_dir, "service_log"))
+    return share_alerting().alerts(read_table(spark, data_dir, "service_log"))
 
 
 def model_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

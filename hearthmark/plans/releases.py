@@ -6,6 +6,7 @@ from hearthmark.models.registry import Registry, shelf
 from hearthmark.operators.champions import champion_state, registered_versions, replay, with_evidence
 from hearthmark.operators.gauges import version_lag
 from hearthmark.operators.runs import apply_gate, validate_candidates
+from hearthmark.operators.skew import spread
 from hearthmark.session import materialize, output_folder
 from hearthmark.sources.tables import read_serving_fields, read_table
 
@@ -16,7 +17,7 @@ def _journal(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def quality_gate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run against every check of the quality gate."""
-    return apply_gate(read_table(spark, data_dir, "training_runs"))
+    return apply_gate(spread(read_table(spark, data_dir, "training_runs"), "run_id"))
 
 
 def candidate_validation(spark: SparkSession, data_dir: str) -> DataFrame:

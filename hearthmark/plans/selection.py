@@ -13,7 +13,7 @@ from hearthmark.columns import (
     text_only,
 )
 from hearthmark.functions.scalars import percent
-from hearthmark.functions.sql import exprs, one_of
+from hearthmark.functions.sql import derive, exprs, one_of
 from hearthmark.operators.association import analyse_variance, binned_mutual_information, inflation_factors
 from hearthmark.operators.correlation import correlate_with, rank_correlation_matrix, ranking_stability
 from hearthmark.operators.features import AGES_AT_SALE, derived_formulas, null_kept
@@ -59,7 +59,8 @@ def derived_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlation of five proposed features with the price, and which of them leak the sale date."""
     houses = read_priced_houses(spark, data_dir)
     rows = f"{houses.count()}L"
-    return correlate_with(houses, {**derived_formulas(null_kept), **AGES_AT_SALE}, PRICE).selectExpr(
+    proposed = {**derived_formulas(null_kept), **AGES_AT_SALE}
+    return correlate_with(derive(houses, **proposed), list(proposed), PRICE).selectExpr(
         "feature AS candidate",
         "spearman",
         f"{percent(f'{rows} - pairs', rows)} AS null_pct",

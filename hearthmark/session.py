@@ -19,12 +19,16 @@ _REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HotSpot never compiles a longer method. Above this size Spark splits the code of a wide stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 _PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Folds and trials repeat the same plans, and a job has more stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -71,3 +75,8 @@ def concurrently(
     with ThreadPoolExecutor(limit) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time, and return their results."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmark.functions.sql import derive, exprs, text, text_array
+from hearthmark.functions.scalars import to_number
+from hearthmark.functions.sql import commas, derive, exprs, text, text_array
 from hearthmark.operators.scan import with_row_number
 from hearthmark.operators.skew import broadcast_if_small, spread
 from hearthmark.session import configure, materialize
@@ -33,7 +34,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         "value AS line",
     )
     numbered = with_row_number(lines, ["file_path"], ["read_order"], "line_no", block="split_start")
-    return numbered.select("file_path", "line_no", "line")
+    return materialize(numbered.select("file_path", "line_no", "line"))
 
 
 def split_cells(line: str) -> str:
@@ -59,9 +60,9 @@ class Deliveries:
     """
 
     def __init__(self, lines: DataFrame, wanted: Sequence[str] = ()) -> None:
-        self._lines = lines.where("line != ''")
         self._wanted = list(wanted)
-        first_lines = self._lines.groupBy("file_path").agg(*exprs("min(struct(line_no, line)) AS first"))
+        lines = lines.where("line != ''")
+        first_lines = lines.groupBy("file_path").agg(*exprs("min(struct(line_no, line)) AS first"))
         self.headers = materialize(
             first_lines.selectExpr(
                 "file_path", "first.line_no AS header_no", f"{split_cells('first.line')} AS header"
@@ -73,11 +74,16 @@ class Deliveries:
                 f"transform({text_array(wanted)}, name -> int(array_position(header, name))) AS wanted_places",
             )
         )
+        joined = spread(lines, "file_path", "line_no").join(broadcast_if_small(self.headers), "file_path")
+        self._rows = derive(joined.where("line_no > header_no"), cells=split_cells("line"))
 
-    def rows(self) -> DataFrame:
-        """The data rows as ``cells``, next to the columns of their file's header."""
-        joined = spread(self._lines, "file_path", "line_no").join(broadcast_if_small(self.headers), "file_path")
-        return derive(joined.where("line_no > header_no"), cells=split_cells("line"))
+    def rows(self, numeric: Sequence[str] = ()) -> DataFrame:
+        """The data rows as ``cells``, next to the columns of their file's header.
+
+        ``numbers`` holds the values of the wanted columns named in ``numeric``, with null for what is no number.
+        """
+        texts = f"CAST(array({commas(map(self.value, numeric))}) AS ARRAY<STRING>)"
+        return derive(self._rows, numbers=f"transform({texts}, cell -> {to_number('cell')})")
 
     def value(self, name: str) -> str:
         """The expression over :meth:`rows` for the text in a wanted column."""

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 
 from hearthmark.columns import CONTRACT_NUMERIC, CONTRACT_TEXT, PRODUCTION_CLIENT, SERVED_PRICE
 from hearthmark.functions.documents import json_members, with_json_fields
-from hearthmark.functions.scalars import finite, time_slice
+from hearthmark.functions.scalars import finite, slice_start, time_slice
 from hearthmark.functions.sql import commas, derive, one_of, text, text_array
+from hearthmark.operators.scan import scan, with_row_number
 from hearthmark.operators.skew import spread
+from hearthmark.session import materialize
+from hearthmark.sources.deliveries import LINE_BLOCK
 
 # The events, as the services name them.
 PREDICTION = "prediksi"
@@ -85,6 +88,21 @@ def predictions(log: DataFrame, columns: Sequence[str], *, all_clients: bool = F
     return records(log, [PREDICTION], columns, "true" if all_clients else IS_PRODUCTION, uses=["klien"])
 
 
+def log_from_files(lines: DataFrame) -> DataFrame:
+    """The collected log from the numbered lines of plain files, each in a folder named after its service.
+
+    A file has no time of arrival but its order, so a line arrives at the latest ``ts`` up to it.
+    """
+    stamped = parse_lines(with_row_number(lines, [], ["file_path", "line_no"], "log_id"), ["ts"])
+    running = scan(materialize(stamped), ["file_path"], ["line_no"], block=LINE_BLOCK, before={"so_far": ("max", "ts")})
+    return running.selectExpr(
+        "log_id",
+        "split_part(file_path, '/', -2) AS service",
+        f"coalesce(greatest(ts, so_far), {slice_start('0', 1)}) AS received_at",
+        "line",
+    )
+
+
 def log_line(moment: str, event: str, members: Sequence[str], level: str = "INFO") -> str:
     """A line in the services' format. ``members`` are columns or ``expression AS key``."""
     stamp = f"replace(left(string({moment}), 19), ' ', 'T') AS ts"

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 
 from hearthmark.columns import CONTRACT_FIELDS, PRODUCTION_CLIENT
 from hearthmark.contract import Contract, house_from_texts, typed_fields
-from hearthmark.functions.documents import json_object, json_value, may_be_printed_value
+from hearthmark.functions.documents import json_value, may_be_printed_value, unpadded, with_json_fields
 from hearthmark.functions.sql import commas, let, text_array
 from hearthmark.operators.skew import spread
-from hearthmark.session import configure
 
 BATCH_ROUTE = "/predict/batch"
 MAX_BATCH = 100
 
 _CALL = ("call_id", "service", "called_at", "client")
+_CALL_NAME = "coalesce(nullif(request_id, ''), string(call_id))"
 
 
 def _problem(house_no: str, field: str, problem: str) -> str:
@@ -24,18 +24,16 @@ def _problem(house_no: str, field: str, problem: str) -> str:
 
 
 def _checked_house(item: str, house_no: str, contract: Contract) -> str:
-    """A struct of the ``house`` in a variant and its ``problems``."""
+    """A struct of the ``house`` in the text of a JSON object and its ``problems``. A null text is no object."""
 
     def field_text(field: str) -> str:
         # Read as text, 5 and "5" look alike. That is wanted for numbers, but a choice must be a string.
         if any(map(may_be_printed_value, contract.rules[field].allowed)):
-            return json_value(f"variant_get({item}, '$.{field}')", "string")
+            return json_value(f"variant_get(try_parse_json({item}), '$.{field}')", "string")
         return f"texts.{field}"
 
-    texts = f"from_json(printed, '{commas(f'{field} STRING' for field in CONTRACT_FIELDS)}')"
+    texts = f"from_json({item}, '{commas(f'{field} STRING' for field in CONTRACT_FIELDS)}')"
     house = let("texts", texts, house_from_texts({field: field_text(field) for field in CONTRACT_FIELDS}))
-    sent = let("printed", f"to_json({item})", f"struct({house} AS house, json_object_keys(printed) AS names)")
-
     of_field = _problem(house_no, "bad.field", "if(array_contains(sent.names, bad.field), bad.problem, 'missing')")
     of_key = _problem(house_no, "name", "'extra'")
     no_object = _problem(house_no, "'house'", "'type'")
@@ -43,21 +41,24 @@ def _checked_house(item: str, house_no: str, contract: Contract) -> str:
         if(sent.names IS NULL, array({no_object}), concat(
             transform({contract.problems("sent.house")}, bad -> {of_field}),
             transform(array_except(sent.names, {text_array(CONTRACT_FIELDS)}), name -> {of_key})))"""
+    sent = f"struct({house} AS house, json_object_keys({item}) AS names)"
     return let("sent", sent, f"struct(sent.house AS house, {problems} AS problems)")
 
 
+def _batch_items(document: str) -> str:
+    """The text of each item of ``houses``, or null for an item that is no object. Null if it is no array."""
+    objects = f"try_variant_get(try_parse_json({document}), '$.houses', 'ARRAY<STRUCT<any: INT>>')"
+    texts = f"from_json({document}, 'houses ARRAY<STRING>').houses"
+    return f"zip_with({objects}, {texts}, (parsed, item) -> if(parsed IS NULL, NULL, item))"
+
+
 def check_calls(requests: DataFrame, contract: Contract) -> DataFrame:
     """Add to each call its ``client``, the ``houses`` it holds, its ``problems`` and whether it is ``valid``."""
-    configure(requests.sparkSession)
     is_batch = f"route = '{BATCH_ROUTE}'"
     opened = (
-        spread(requests, "call_id")
-        .selectExpr("*", f"{json_object('body')} AS document")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN {is_batch} THEN try_variant_get(document, '$.houses', 'ARRAY<VARIANT>')
-                     WHEN document IS NOT NULL THEN array(document) END AS items""",
-        )
+        with_json_fields(spread(requests, "call_id"), "body", {})
+        .selectExpr("*", f"if(is_object, {unpadded('body')}, NULL) AS document")
+        .selectExpr("*", f"if({is_batch}, {_batch_items('document')}, array_compact(array(document))) AS items")
     )
     fits = f"array_size(items) BETWEEN 1 AND {MAX_BATCH}"
     checked = opened.selectExpr(
@@ -65,7 +66,7 @@ def check_calls(requests: DataFrame, contract: Contract) -> DataFrame:
         f"""CASE WHEN document IS NULL THEN array({_problem("0", "'body'", "'json'")})
                  WHEN NOT {is_batch} THEN array()
                  ELSE concat(
-                     transform(array_remove(json_object_keys(to_json(document)), 'houses'),
+                     transform(array_except(json_object_keys(document), array('houses')),
                                name -> {_problem("0", "name", "'extra'")}),
                      if({fits}, array(), array({_problem("0", "'houses'", "'size'")}))) END AS of_call""",
         f"""transform(if({fits}, items, array()),
@@ -85,9 +86,6 @@ def call_problems(checked: DataFrame) -> DataFrame:
     return checked.selectExpr("call_id", "inline(problems)")
 
 
-_CALL_NAME = "coalesce(nullif(request_id, ''), string(call_id))"
-
-
 def accepted_houses(checked: DataFrame) -> DataFrame:
     """One typed row per house of the valid calls. Each house of a batch gets an id of its own to trace."""
     houses = checked.where("valid").selectExpr("*", "posexplode(houses) AS (place, house)")

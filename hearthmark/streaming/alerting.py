@@ -1,0 +1,38 @@
+"""Alerts that stay right when rows come late."""
+
+from pyspark.sql import DataFrame
+
+from hearthmark.functions.sql import commas, exprs
+from hearthmark.operators.alerts import Alerting
+from hearthmark.session import materialize, output_folder
+from hearthmark.sources.outputs import Journal, KeyedTable
+from hearthmark.streaming.runner import Pace, cached, in_hours_of, run_stream
+
+
+def keep_alerts_current(stream: DataFrame, alerting: Alerting, name: str, out: str | None, pace: Pace) -> DataFrame:
+    """Keep each series' alerts in ``<out>/<name>``, and return them one per row.
+
+    A late row can join two spells, split one or withdraw an alert, so timers in state would not do. The evidence
+    is journalled, the hours that a micro-batch touches are judged again, and each touched series gets its list of
+    alerts replaced. An alert lasts at least its hold, so the calendar bounds that list.
+    """
+    spark, series, hour = stream.sparkSession, alerting.series, [*alerting.series, "hour"]
+    out = output_folder(spark, out)
+    evidence = Journal(spark, f"{out}/{name}_evidence")
+    hours = KeyedTable(spark, f"{out}/{name}_hours", hour)
+    alerts = KeyedTable(spark, f"{out}/{name}", series)
+
+    def judge_again(batch: DataFrame, batch_id: int) -> None:
+        with cached(alerting.condense(batch)) as arrived:
+            evidence.append(arrived, batch_id)
+            touched = materialize(arrived.select(hour).distinct())
+        on_file = in_hours_of(evidence.read(), touched).join(touched, hour, "left_semi")
+        hours.upsert(alerting.mark(alerting.condense(on_file)))
+        touched_series = touched.select(series).distinct()
+        fired = alerting.pair(hours.read().join(touched_series, series, "left_semi"))
+        times = commas(column for column in fired.columns if column not in series)
+        lists = fired.groupBy(series).agg(*exprs(f"sort_array(collect_list(struct({times}))) AS firings"))
+        alerts.upsert(lists.join(touched_series, series, "right"))
+
+    run_stream(alerting.file(stream), judge_again, f"{out}/checkpoints/{name}", pace)
+    return alerts.read().selectExpr(*series, "inline(firings)")

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmark.functions.sql import exprs
 from hearthmark.models.registry import Registry
-from hearthmark.operators.alerts import ALERT_HOUR, ALERT_SERIES, alert_marks, alert_samples, alerts_from_marks
+from hearthmark.operators.alerts import gauge_alerting
 from hearthmark.operators.gauges import latest_status
-from hearthmark.session import materialize, output_folder
-from hearthmark.sources.outputs import Journal, KeyedTable
+from hearthmark.session import output_folder
 from hearthmark.sources.tables import read_table, stream_table
-from hearthmark.streaming.runner import UNTIL_DONE, Pace, in_hours_of, keep_current, run_stream
+from hearthmark.streaming.alerting import keep_alerts_current
+from hearthmark.streaming.runner import UNTIL_DONE, Pace, keep_current, run_stream
 
 
 def instance_status_stream(
@@ -23,32 +22,9 @@ def instance_status_stream(
 def gauge_alert_stream(
     spark: SparkSession, data_dir: str, out: str | None = None, *, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
-    """Keep ``<out>/gauge_alerts`` current: instances that are unreachable, have no model, drift or go unchecked.
-
-    A late sample can join two runs, split one or withdraw an alert, so timers in state would not do. The
-    samples' verdicts are journalled, the hours that a micro-batch touches are judged again, and each touched
-    series gets its list of alerts replaced.
-    """
-    out = output_folder(spark, out)
-    verdicts = Journal(spark, f"{out}/gauge_verdicts")
-    hours = KeyedTable(spark, f"{out}/gauge_hours", ALERT_HOUR)
-    alerts = KeyedTable(spark, f"{out}/gauge_alerts", ALERT_SERIES)
-
-    def judge_again(batch: DataFrame, batch_id: int) -> None:
-        verdicts.append(batch, batch_id)
-        touched = materialize(batch.select(ALERT_HOUR).distinct())
-        hours.upsert(alert_marks(in_hours_of(verdicts.read(), touched).join(touched, ALERT_HOUR, "left_semi")))
-        series = touched.select(ALERT_SERIES).distinct()
-        fired = (
-            alerts_from_marks(hours.read().join(series, ALERT_SERIES, "left_semi"))
-            .groupBy(ALERT_SERIES)
-            .agg(*exprs("sort_array(collect_list(struct(pending_at, fired_at, last_true_at))) AS firings"))
-        )
-        alerts.upsert(fired.join(series, ALERT_SERIES, "right"))
-
+    """Keep ``<out>/gauge_alerts`` current: instances that are unreachable, have no model, drift or go unchecked."""
     samples = stream_table(spark, data_dir, "metric_samples", pace.files_per_batch)
-    run_stream(alert_samples(samples), judge_again, f"{out}/checkpoints/gauge_alerts", pace)
-    return alerts.read().selectExpr(*ALERT_SERIES, "inline(firings)")
+    return keep_alerts_current(samples, gauge_alerting(), "gauge_alerts", out, pace)
 
 
 def champion_state_stream(

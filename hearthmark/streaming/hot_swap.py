@@ -19,7 +19,7 @@ from hearthmark.functions.scalars import slice_start, time_slice, unix_seconds
 from hearthmark.functions.sql import derive, exprs, small_table, text
 from hearthmark.models.artifact import MODEL_NAME, BadArtifact, PriceModel
 from hearthmark.models.learners import Boosting
-from hearthmark.models.registry import artifact_folder
+from hearthmark.models.registry import Registry, artifact_folder
 from hearthmark.operators.champions import champion_changes, registered_versions, replay, with_evidence
 from hearthmark.operators.runs import validate_candidates
 from hearthmark.operators.splits import HoldoutSplit
@@ -71,12 +71,12 @@ class Check(NamedTuple):
 _CHECK_TYPES = dict(zip(Check._fields, ("bigint", "int", "int", "bigint", "string", "string")))
 
 
-def champions_by_period(commands: DataFrame, runs: DataFrame, seconds: int) -> dict[int, Release]:
-    """For the commands of one model: each period that starts with a new champion, and that champion.
+def champions_by_period(commands: DataFrame, seconds: int) -> dict[int, Release]:
+    """For one model's commands with their evidence: each period that starts with a new champion, and that champion.
 
     The result has at most one entry per period, however many commands there are.
     """
-    decisions = materialize(replay(with_evidence(commands, runs)))
+    decisions = materialize(replay(commands))
     latest = (
         champion_changes(decisions)
         .groupBy(*exprs(f"ceil({unix_seconds('issued_at')} / {seconds}) AS period"))
@@ -131,7 +131,8 @@ class ChampionFollower:
 
     @staticmethod
     def _served_by(release: Release) -> str:
-        return f"model_version = {release.version} AND run_id <=> {'NULL' if release.run_id is None else release.run_id}"
+        run = "IS NULL" if release.run_id is None else f"= {release.run_id}"
+        return f"model_version = {release.version} AND run_id {run}"
 
     def _model(self, release: Release) -> PriceModel:
         if release not in self._models:
@@ -193,6 +194,7 @@ def champion_hot_swap_scoring(
     data_dir: str,
     out: str | None = None,
     *,
+    registry: str | None = None,
     model_name: str | None = None,
     check_seconds: int = 86_400,
     learner: Boosting = REBUILD_LEARNER,
@@ -202,17 +204,30 @@ def champion_hot_swap_scoring(
 
     Every answer names the ``model_version`` that gave it, the ``champion_version`` of that moment and how the
     last look at the registry ended. Those looks, one every ``check_seconds``, are kept in ``<out>/reload_log``.
+
+    ``registry`` is the output folder of the training job. Without it the commands and runs come from the input
+    tables, and a champion that has no artifact in ``out`` is rebuilt with ``learner``.
     """
     out = output_folder(spark, out)
+
+    def journal() -> DataFrame:
+        if registry:
+            return Registry(spark, registry).journal.read()
+        return with_evidence(*(read_table(spark, data_dir, name) for name in ("registry_commands", "training_runs")))
+
     if model_name is None:
-        counts = read_table(spark, data_dir, "registry_commands").groupBy("model_name").count()
-        model_name = counts.selectExpr("min(struct(-count, model_name)).model_name").collect()[0][0] or MODEL_NAME
+        busiest = journal().groupBy("model_name").count().selectExpr("min(struct(-count, model_name)).model_name")
+        model_name = busiest.collect()[0][0] or MODEL_NAME
+    shelf = ArtifactShelf(spark, data_dir, out, model_name, learner)
 
     def champions() -> dict[int, Release]:
-        commands = read_table(spark, data_dir, "registry_commands").where(f"model_name = {text(model_name)}")
-        return champions_by_period(commands, read_table(spark, data_dir, "training_runs"), check_seconds)
+        return champions_by_period(journal().where(f"model_name = {text(model_name)}"), check_seconds)
 
-    shelf = ArtifactShelf(spark, data_dir, out, model_name, learner)
-    follower = ChampionFollower(champions, shelf.load, Journal(spark, f"{out}/reload_log"), check_seconds)
+    def load(release: Release) -> PriceModel:
+        if registry and release != STANDBY:
+            return PriceModel.load(spark, artifact_folder(registry, release.run_id))
+        return shelf.load(release)
+
+    follower = ChampionFollower(champions, load, Journal(spark, f"{out}/reload_log"), check_seconds)
     served = serve(spark, data_dir, out, follower.answer, pace)
     return served.select(*ANSWER, "called_at", "model_name", "model_version", "champion_version", "reload_outcome")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.functions.scalars import slice_start, time_slice
 from hearthmark.functions.sql import derive, exprs
+from hearthmark.operators.alerts import share_alerting
 from hearthmark.operators.drift import MAGNITUDE, MIN_LIVE_ROWS, TOO_FEW_ROWS
 from hearthmark.operators.traffic import latency_quantiles, request_rates
 from hearthmark.plans.drift import WATCHED, serving_baseline
@@ -11,7 +12,8 @@ from hearthmark.session import output_folder
 from hearthmark.sources.log import LOG_KEYS, once_per_line, parse_lines, predictions, unknown_keys
 from hearthmark.sources.outputs import Journal, KeyedTable
 from hearthmark.sources.tables import read_houses
-from hearthmark.streaming.runner import UNTIL_DONE, Pace, in_hours_of, keep_current, run_stream, stream_log
+from hearthmark.streaming.alerting import keep_alerts_current
+from hearthmark.streaming.runner import UNTIL_DONE, Pace, cached, in_hours_of, keep_current, run_stream, stream_log
 
 
 def typed_log(log: DataFrame) -> DataFrame:
@@ -37,7 +39,13 @@ def log_ingest_stream(
     """
     out = output_folder(spark, out)
     table = Journal(spark, f"{out}/log", partition_by=["kind", "log_date"])
-    run_stream(typed_log(stream_log(spark, data_dir, pace)), table.append, f"{out}/checkpoints/log", pace)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in table.parts():
+            batch.count()
+        table.append(batch, batch_id)
+
+    run_stream(typed_log(stream_log(spark, data_dir, pace)), store, f"{out}/checkpoints/log", pace)
     event = "if(kind = 'broken', '(broken)', coalesce(event, '(none)')) AS event"
     return (
         table.read()
@@ -61,6 +69,16 @@ def latency_quantile_stream(
     return keep_current(latency_quantiles(stream_log(spark, data_dir, pace)), "latency", ["window_end"], out, pace)
 
 
+def traffic_alert_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, *, pace: Pace = UNTIL_DONE
+) -> DataFrame:
+    """Keep ``<out>/traffic_alerts`` current: sustained server errors, slow answers and rejected requests.
+
+    While a spell lasts, its ``resolved_at`` is when it would end if no further line came.
+    """
+    return keep_alerts_current(stream_log(spark, data_dir, pace), share_alerting(), "traffic_alerts", out, pace)
+
+
 def hourly_drift_stream(
     spark: SparkSession, data_dir: str, out: str | None = None, *, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
@@ -79,12 +97,10 @@ def hourly_drift_stream(
     table = KeyedTable(spark, f"{out}/hourly_drift", ["hour_start", "feature"])
 
     def score_hours(batch: DataFrame, batch_id: int) -> None:
-        counts.append(baseline.bin_counts(batch, ["hour"]), batch_id)
-        totals = (
-            in_hours_of(counts.read(), batch)
-            .groupBy("hour", "feature", "bin")
-            .agg(*exprs("sum(n) AS n", "sum(known) AS known"))
-        )
+        with cached(batch):
+            counts.append(baseline.bin_counts(batch, ["hour"]), batch_id)
+            touched = in_hours_of(counts.read(), batch)
+        totals = touched.groupBy("hour", "feature", "bin").agg(*exprs("sum(n) AS n", "sum(known) AS known"))
         enough = f"live_rows >= {MIN_LIVE_ROWS}"
         scored = baseline.compare_bins(totals, ["hour"]).where("both_known")
         table.upsert(

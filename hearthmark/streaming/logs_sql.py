@@ -3,7 +3,7 @@
 from hearthmark.columns import CONTRACT_TEXT
 from hearthmark.plans.common_sql import HOUSES, HTTP_EDGES, LOG
 from hearthmark.plans.drift_sql import MAGNITUDE, WATCHED_NUMBERS, comparison
-from hearthmark.plans.monitoring_sql import sliding_quantiles
+from hearthmark.plans.monitoring_sql import TRAFFIC_ALERTS, sliding_quantiles
 
 LOG_INGEST_STREAM = f"""
     WITH {LOG}
@@ -27,6 +27,8 @@ LATENCY_QUANTILE_STREAM = sliding_quantiles(
     "SELECT ts, durasi_ms AS v FROM http", HTTP_EDGES, 5, "requests", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 )
 
+TRAFFIC_ALERT_STREAM = TRAFFIC_ALERTS
+
 HOURLY_DRIFT_STREAM = f"""
     WITH {HOUSES}, {LOG},
     live AS (SELECT *, date_trunc('hour', ts) AS grp FROM production WHERE ts IS NOT NULL),

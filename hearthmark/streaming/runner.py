@@ -12,8 +12,13 @@ from hearthmark.sources.log import forgetting_after
 from hearthmark.sources.outputs import KeyedTable
 from hearthmark.sources.tables import stream_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that grows with the log must not live on the heap. These apply unless the session's owner chose otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -52,18 +57,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace, mode: str = "append"
 ) -> None:
-    """Pass each micro-batch to ``handle``, which may read it often and must bear getting it twice."""
-
-    def computed_once(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # State is committed only for partitions that are read, and a handler may skip a repeated batch.
-            batch.count()
-            handle(batch, batch_id)
-
-    # State that grows with the log must not live on the heap, unless the session's owner has decided so.
-    if stream.sparkSession.conf.get(_STATE_STORE, None) is None:
-        stream.sparkSession.conf.set(_STATE_STORE, _ROCKSDB)
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(computed_once)
+    """Pass each micro-batch to ``handle``, which must bear getting it twice.
+
+    State is committed only for partitions that are read, so the handler of a stateful stream has to read every
+    batch in full, also one that it has stored before.
+    """
+    for key, value in _STATE_DEFAULTS.items():
+        if stream.sparkSession.conf.get(key, None) is None:
+            stream.sparkSession.conf.set(key, value)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     paced = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     paced.start().awaitTermination()
 

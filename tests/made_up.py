@@ -141,10 +141,12 @@ def _requests() -> list[dict]:
     odd_values = [None, True, "7", " 7", "7.0", 7.0, 7.5, "1e1", 1e1, 11, -0.5, "NaN", "", [1], {"a": 1}, 5, "5", "gd"]
     singles = [good, lacking, {**good, "Remark": None}, {}, valid_house(bsmt_qual="None", neighborhood=CHOICES[4])]
     singles += [valid_house(**{f: v}) for v in odd_values for f in ("fireplaces", "lot_area", "central_air")]
-    batches = [{"houses": houses} for houses in ([good], [good] * 100, [good] * 101, [], None, good, json.dumps([good]))]
+    lists = [[good], [good] * 100, [good] * 101, [], None, good, json.dumps([good])]
+    batches = [{"houses": houses} for houses in lists]
     batches += [{"houses": [good, lacking, None, 3, [good], json.dumps(good)], "x": 1}, {"houses": [good], "": 0}, good]
     text = json.dumps(good)
-    broken = [None, "", "null", "[]", "3", text[:-9], text + text, f"{text},{text}", text + " x", text.replace('"', "'")]
+    broken = [None, "", "null", "[]", "3", text[:-9], text + text, f"{text},{text}", text + " x"]
+    broken.append(text.replace('"', "'"))
     repeats = [f" \n{text}\t", '{"fireplaces": "x", ' + text[1:], text[:-1] + ', "fireplaces": "x", "y": 1, "y": 2}']
     calls = [("/predict", body) for body in [*map(json.dumps, singles), *broken, *repeats]]
     calls += [("/predict/batch", body) for body in [*map(json.dumps, batches), *broken]]
@@ -164,7 +166,8 @@ def _log_record(chance: random.Random, second: int) -> dict:
         house = {field: value for field, value in house.items() if value == value and value != inf}
         prices = [chance.uniform(0, 1.2e6), chance.uniform(0, 3e5), 100_000, -1, "5", None]
         record |= {"event": "prediksi", **house, "prediksi": chance.choice(prices), "half_bath": "1"}
-        record |= {"latency_ms": chance.choice([1, 7.5, 900, True]), "klien": chance.choice([None] * 8 + ["Produksi", 3])}
+        record |= {"latency_ms": chance.choice([1, 7.5, 900, True])}
+        record |= {"klien": chance.choice([None] * 8 + ["Produksi", 3])}
     elif kind < 0.9:
         paths = ["/predict", "/predict", "/predict/batch", "/metrics", "/metrics/", "/Health", "/predicted", None]
         statuses = [500, 422, 422, 503, 200] if second % 3600 < 1500 else [200] * 9 + [None, "500", 2**40, 200.5]
@@ -306,7 +309,8 @@ def _experiments(chance: random.Random) -> list[dict]:
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All tables, each in shuffled order."""
     chance = random.Random(seed)
-    catalog = [("pool_qc", "pool", "no pool"), ("pool_area", "pool", None), ("Fence", "yard", "x"), ("alley", "it's", "")]
+    catalog = [("pool_qc", "pool", "no pool"), ("pool_area", "pool", None), ("Fence", "yard", "x")]
+    catalog.append(("alley", "it's", ""))
     tables = {
         "houses": _houses(chance),
         "listings": _listings(chance),

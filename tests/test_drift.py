@@ -25,6 +25,26 @@ def test_a_table_has_not_moved_from_itself(spark, odd):
         assert test.statistic == pytest.approx(0, abs=1e-12)
 
 
+def test_the_quiet_sample_passes_and_the_loud_one_fires(spark, usual):
+    found = drift.drift_self_check(spark, usual).collect()
+    shifted = {(test.sample, test.feature) for test in found if test.shifted}
+    assert len(found) == 42 and {sample for sample, _ in shifted} == {"loud"}
+    assert {feature for _, feature in shifted} >= {"overall_qual", "gr_liv_area", "prediksi"}
+
+
+def test_plain_log_files_are_read_in_their_own_order(spark, tmp_path):
+    # Made-up lines: the clock steps back once, one line has no time, and one is cut short.
+    stamps = ["2025-01-01T00:00:09", "2025-01-01T00:00:01", None]
+    lines = [json.dumps({"ts": ts, "event": "prediksi", "prediksi": price}) for price, ts in enumerate(stamps)]
+    for service in ("north", "south"):
+        Path(tmp_path, "logs", service).mkdir(parents=True)
+        Path(tmp_path, "logs", service, "predictions.log").write_text("\n".join([*lines, lines[0][:-3]]))
+    assert main(["import-log", str(tmp_path / "logs"), str(tmp_path)]) == 0
+    recent = drift.recent_production_predictions(spark, str(tmp_path), window=2)
+    recent = recent.select("service", "recency", "prediksi")
+    assert rows(recent) == [("north", 1, 2), ("north", 2, 1), ("south", 1, 2), ("south", 2, 1)]
+
+
 def test_expected_counts_of_very_rare_categories_are_floored(spark):
     base = spark.range(4_000_000).selectExpr("if(id < 3, string(id), if(id % 2 = 0, 'a', 'b')) AS word")
     baseline = Baseline(base, text=["word"])
@@ -60,7 +80,8 @@ def test_report_is_nested_json_that_a_rerun_replaces(spark, odd, out):
     assert main(["drift-report", odd, "--out", out, "--window", "50", "--no-correction", "--all-clients"]) == 0
 
     folder = max(Snapshot(spark, f"{out}/drift_report").parts().items())[1].removeprefix("file:")
-    documents = [json.loads(line) for path in Path(folder).glob("part-*.json") for line in path.read_text().splitlines()]
+    lines = "".join(path.read_text() for path in Path(folder).glob("part-*.json")).splitlines()
+    documents = [json.loads(line) for line in lines]
     reports = {document["service"]: document for document in documents}
     assert len(documents) == 4 and reports["silent"]["status"] == reports["rare"]["status"] == "data_kurang"
     busy = reports["busy"]

@@ -123,7 +123,8 @@ def test_chi_square_tail_matches_closed_forms(x):
 @given(st.floats(1e-6, 1e4), st.integers(1, 10**12))
 def test_f_tail_matches_closed_forms(x, freedom):
     assert f_probability(x, 1, 1) == pytest.approx(1 - 2 / math.pi * math.atan(math.sqrt(x)), abs=1e-10)
-    assert f_probability(x, 2, freedom) == pytest.approx(math.exp(-freedom / 2 * math.log1p(2 * x / freedom)), abs=1e-10)
+    with_two = math.exp(-freedom / 2 * math.log1p(2 * x / freedom))
+    assert f_probability(x, 2, freedom) == pytest.approx(with_two, abs=1e-10)
 
 
 def test_tails_hold_at_huge_degrees_of_freedom():

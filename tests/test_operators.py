@@ -34,7 +34,8 @@ def uncoalesced(spark):
 def test_scan_equals_a_window_over_the_whole_group(lopsided, uncoalesced, block):
     before, totals = {"count": ("sum", "1L"), "low": ("min", "value")}, {"high": ("max", "value")}
     earlier = "OVER (PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    expected = lopsided.selectExpr("*", f"sum(1) {earlier}", f"min(value) {earlier}", "max(value) OVER (PARTITION BY key)")
+    whole = "OVER (PARTITION BY key)"
+    expected = lopsided.selectExpr("*", f"sum(1) {earlier}", f"min(value) {earlier}", f"max(value) {whole}")
     assert rows(scan(lopsided, ["key"], ["id"], block=block, before=before, totals=totals)) == rows(expected)
 
 
@@ -43,7 +44,8 @@ def test_a_hot_group_is_shared_among_tasks(lopsided, uncoalesced):
         with_row_number(lopsided, ["key"], ["id"], "place", block="id DIV 50"),
         with_group_totals(lopsided, ["key"], "id", {"size": ("sum", "1L")}),
     ):
-        per_task = result.selectExpr("*", "spark_partition_id() AS task").toPandas().query("key == 0").task.value_counts()
+        placed = result.selectExpr("*", "spark_partition_id() AS task").toPandas()
+        per_task = placed.query("key == 0").task.value_counts()
         assert per_task.max() < 0.4 * per_task.sum()
 
 

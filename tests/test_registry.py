@@ -31,6 +31,11 @@ def test_promotion_rule(score, contract_hash, champion, forced, outcome):
 
 @pytest.mark.parametrize("segment_commands", [6, 25])
 def test_a_history_cut_into_segments_replays_like_a_whole_one(spark, odd, segment_commands):
+    # Plan joins as shuffles and let adaptive execution rework them, as happens with a large journal.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     commands = with_evidence(read_table(spark, odd, "registry_commands"), read_table(spark, odd, "training_runs"))
     expected = run_sql(releases_sql.REGISTRY_REPLAY, odd)
     assert_same(replay(commands, segment_commands).select(expected.column_names).toArrow(), expected)

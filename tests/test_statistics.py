@@ -100,7 +100,7 @@ def test_sketched_profile_is_within_its_error(spark, tables):
 def test_label_cardinality_is_within_its_error(spark, tables):
     exact = f"""
         WITH {LOG}
-        SELECT ts::DATE AS day, count(*) AS a, count(DISTINCT path) AS b, count(DISTINCT (service, method, path, status)),
+        SELECT ts::DATE AS day, count(*), count(DISTINCT path), count(DISTINCT (service, method, path, status)),
                count(DISTINCT (service, method, if(path IN {quoted(KNOWN_PATHS)}, path, 'other'), status))
         FROM http WHERE ts IS NOT NULL AND method || path || status IS NOT NULL GROUP BY day ORDER BY day"""
     found = sorted(monitoring.label_cardinality_watch(spark, tables).collect())

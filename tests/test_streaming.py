@@ -52,6 +52,7 @@ def run_with_a_crash(job: Callable, source: str, table: str, folder: Path, last_
         (logs.log_ingest_stream, logs_sql.LOG_INGEST_STREAM, "service_log", "log"),
         (logs.request_rate_stream, logs_sql.REQUEST_RATE_STREAM, "service_log", "request_rates"),
         (logs.latency_quantile_stream, logs_sql.LATENCY_QUANTILE_STREAM, "service_log", "latency"),
+        (logs.traffic_alert_stream, logs_sql.TRAFFIC_ALERT_STREAM, "service_log", "traffic_alerts"),
         (logs.hourly_drift_stream, logs_sql.HOURLY_DRIFT_STREAM, "service_log", "hourly_drift"),
         (fleet.instance_status_stream, fleet_sql.INSTANCE_STATUS_STREAM, "metric_samples", "instance_status"),
         (fleet.gauge_alert_stream, fleet_sql.GAUGE_ALERT_STREAM, "metric_samples", "gauge_alerts"),
@@ -112,10 +113,11 @@ def test_every_call_is_answered_once_and_logged_for_the_drift_job(spark, usual,
     assert sorted(rejected.call_id) == sorted(set(problems["call_id"].to_pylist()))
     assert spearman(served.predicted_price, served.qual_x_area) >= 0.8 and served.rmse_log.max() <= 0.15
     assert served.groupby(list(CONTRACT_FIELDS), dropna=False).predicted_price.nunique().max() == 1
-    assert_same(Journal(spark, f"{out}/rejected_calls").read().selectExpr("call_id", "inline(problems)").toArrow(), problems)
+    set_aside = Journal(spark, f"{out}/rejected_calls").read()
+    assert_same(set_aside.selectExpr("call_id", "inline(problems)").toArrow(), problems)
 
     log = Journal(spark, f"{out}/prediction_log").read()
-    logged = drift.latest_predictions(log, ("ts", "request_id", "prediksi"), 10**6, all_clients=True).where("ts IS NOT NULL")
+    logged = drift.latest_predictions(log, ("ts", "request_id", "prediksi"), 10**6, all_clients=True).dropna()
     assert rows(logged.select("request_id", "prediksi")) == sorted(zip(served.prediction_id, served.predicted_price))
     assert drift.drift_report(spark, usual, prediction_log=f"{out}/prediction_log").count() > 0
 

@@ -3,6 +3,7 @@
 import json
 import math
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +16,12 @@ from hearthmark.models.learners import Boosting
 from hearthmark.models.registry import Registry
 from hearthmark.plans import ingest_sql, scoring, training
 from hearthmark.sources.outputs import Snapshot
+from hearthmark.streaming.hot_swap import champion_hot_swap_scoring
 from tests.compare import frame, priced_frame, rows, run_sql, spearman
+from tests.made_up import field_rules, row, valid_house, write_tables
 
 
-def test_a_good_model_is_exported_tracked_and_made_champion(spark, usual, out):
+def test_a_good_model_is_exported_tracked_and_made_champion(spark, usual, out, tmp_path):
     found = training.train_gate_register(spark, usual, out, git_commit="abc1234").first()
     assert found.status == "registered" and found.gap_ok is not None
     assert found.priced_rows == found.train_rows + found.holdout_rows + found.excluded_rows == len(priced_frame(usual))
@@ -29,13 +32,20 @@ def test_a_good_model_is_exported_tracked_and_made_champion(spark, usual, out):
     metadata = PriceModel.load(spark, registry.champion_artifact("valuer")).metadata
     assert (version.version, version.git_commit, version.contract_hash) == (1, "abc1234", metadata["contract_hash"])
     assert (metadata["training_rows"], metadata["holdout_rmse_log"]) == (found.priced_rows, found.holdout_rmse_log)
-    assert {"data_fingerprint", "hp_trees", "cv_rmse_log"} <= {record.name for record in registry.tracking.read().collect()}
+    tracked = {record.name for record in registry.tracking.read().collect()}
+    assert {"data_fingerprint", "hp_trees", "cv_rmse_log"} <= tracked
+
+    call = row("predict_requests", 1, "svc", datetime(2999, 1, 1), "/predict", None, None, json.dumps(valid_house()))
+    calls = write_tables(tmp_path, predict_requests=[call], field_rules=field_rules(), houses=[])
+    answer = champion_hot_swap_scoring(spark, calls, registry=out).first()
+    assert (answer.model_version, answer.rmse_log) == (1, found.holdout_rmse_log)
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 def test_bad_data_stops_the_job_before_training(request, spark, out, tables):
     folder = request.getfixturevalue(tables)
-    assert rows(training.train_gate_register(spark, folder, out)) == [("bad_data", len(priced_frame(folder)), *[None] * 9)]
+    (found,) = rows(training.train_gate_register(spark, folder, out))
+    assert found == ("bad_data", len(priced_frame(folder)), *[None] * 9)
     assert not Path(out).exists()
 
 
@@ -47,7 +57,8 @@ def test_a_failed_gate_leaves_the_holdout_closed_and_exports_nothing(spark, smal
 
 
 def test_a_dry_run_writes_nothing(spark, usual, out):
-    found = training.train_gate_register(spark, usual, out, learner=Boosting(trees=12), export=False, track=False).first()
+    learner = Boosting(trees=12)
+    found = training.train_gate_register(spark, usual, out, learner=learner, export=False, track=False).first()
     assert found.status == "passed" and found.holdout_rmse_log < 0.15 and not Path(out).exists()
 
 
