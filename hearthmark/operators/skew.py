@@ -1,7 +1,9 @@
 """Joins and top-k lists that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,29 @@ def salt_count(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large input is left as it is."""
+    """Give every core a share of a scan whose splits would leave most of them idle. A large one stays as it is.
+
+    ``keys`` must be close to unique. Without them the rows are dealt out in turn.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.select().rdd.getNumPartitions() >= cores:
+    if df.isStreaming or 2 * df.select().rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores, *keys)
 
 
+def thin_copies(df: DataFrame, key: str) -> DataFrame:
+    """Drop most copies of a row before any shuffle: each task keeps one row per ``key`` in each of its batches.
+
+    A stream's ``dropDuplicates`` has no such step of its own, and would send every copy to the same task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return df.mapInArrow(first_of_each, df.schema)
+
+
 def size_in_bytes(df: DataFrame) -> int:
     """Measure the rows as they would lie in memory. This is a pass over ``df``, so materialize it first."""
     varying = [

@@ -78,7 +78,7 @@ def records(
     # A line can hold an event only if it spells the name or has a Unicode escape, so most need no parsing.
     mentions = " OR ".join(f"contains(line, {text(clue)})" for clue in (*events, "\\u"))
     keys = dict.fromkeys(key for key in ("event", *columns, *uses) if key in LOG_KEYS)
-    parsed = parse_lines(spread(log.where(mentions), "log_id"), list(keys))
+    parsed = parse_lines(spread(log.where(mentions)), list(keys))
     wanted = parsed.where(f"{one_of('event', events)} AND ({where})")
     return once_per_line(wanted.selectExpr(*dict.fromkeys([*line_identity(log), *columns])))
 

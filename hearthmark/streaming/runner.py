@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.functions.sql import commas
+from hearthmark.operators.skew import thin_copies
 from hearthmark.session import output_folder
 from hearthmark.sources.log import forgetting_after
 from hearthmark.sources.outputs import KeyedTable
@@ -41,7 +42,7 @@ UNTIL_DONE = Pace()
 
 
 def stream_log(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    log = stream_table(spark, data_dir, "service_log", pace.files_per_batch)
+    log = thin_copies(stream_table(spark, data_dir, "service_log", pace.files_per_batch), "log_id")
     return forgetting_after(log, pace.forget_after) if pace.forget_after else log
 
 

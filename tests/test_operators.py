@@ -54,6 +54,12 @@ def test_last_before_reaches_across_empty_blocks(lopsided):
     assert rows(found.selectExpr("mark.id").groupBy("id").count()) == [(None, 11), (10, 3990), (4000, 1999)]
 
 
+def test_thinning_leaves_few_copies_and_every_row(spark):
+    copies = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, id, 0) AS id")
+    counts = skew.thin_copies(copies, "id").toPandas().id.value_counts()
+    assert len(counts) == 30_000 and counts[0] < 20
+
+
 def test_top_k_equals_a_full_sort(lopsided):
     ranks = lopsided.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value DESC, id) AS place")
     assert rows(skew.top_k(lopsided, ["key"], ["value DESC", "id"], 9, "place")) == rows(ranks.where("place <= 9"))

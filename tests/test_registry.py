@@ -4,7 +4,7 @@ import pytest
 
 from hearthmark.cli import main
 from hearthmark.models.registry import Registry
-from hearthmark.operators.champions import judge, replay, with_evidence
+from hearthmark.operators.champions import contest, replay, with_evidence
 from hearthmark.plans import releases, releases_sql
 from hearthmark.sources.tables import read_table
 from tests.compare import assert_same, rows, run_sql
@@ -26,7 +26,7 @@ CHAMPION = {"version": 1, "score": 0.124, "contract_hash": "one"}
     ],
 )
 def test_promotion_rule(score, contract_hash, champion, forced, outcome):
-    assert judge(score, 0.015, contract_hash, champion, forced) == outcome
+    assert contest(score, 0.015, contract_hash, champion, forced) == outcome
 
 
 @pytest.mark.parametrize("segment_commands", [6, 25])
