@@ -12,7 +12,7 @@ from hearthmark.operators.scan import with_row_number
 from hearthmark.operators.skew import lookup
 from hearthmark.plans.ingest import listing_batch_checkpoint
 from hearthmark.plans.training import production_model, quoting_model
-from hearthmark.session import materialize, output_folder
+from hearthmark.session import materialize, output_folder, side_by_side
 from hearthmark.sources.deliveries import LINE_BLOCK, Deliveries
 from hearthmark.sources.outputs import Snapshot
 from hearthmark.sources.requests import MAX_BATCH
@@ -29,8 +29,11 @@ def score_listings_submission(
     Publishes ``submissions``, a CSV of id and price, and ``refused_batches`` with the reason for each.
     """
     out = output_folder(spark, out)
-    model = production_model(spark, data_dir, out, artifact)
-    verdicts = materialize(listing_batch_checkpoint(spark, data_dir))
+    model, verdicts = side_by_side(
+        spark,
+        lambda: production_model(spark, data_dir, out, artifact),
+        lambda: materialize(listing_batch_checkpoint(spark, data_dir)),
+    )
     Snapshot(spark, f"{out}/refused_batches", "json").replace(verdicts.where("verdict != 'accepted'"))
 
     listings = read_table(spark, data_dir, "listings").select("batch_id", "listing_id", *CONTRACT_FIELDS)

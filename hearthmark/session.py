@@ -1,10 +1,13 @@
 """Session settings, the shared folder, and running independent Spark jobs side by side."""
 
+import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +52,13 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and f"{posixpath.normpath(urlparse(named).path or '/').rstrip('/')}/" not in (in_use or ""):
+        context.setCheckpointDir(named)
+    elif not named and not in_use:
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hearthmark-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthmark-"))
     return context.getCheckpointDir()
 
 

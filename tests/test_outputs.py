@@ -56,3 +56,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize(("in_use", "moves"), [(None, True), ("hdfs://nn/own/1", True), ("hdfs://nn/shared/1", False)])
+def test_the_folder_that_the_session_names_is_used(in_use, moves):
+    cluster = Mock()
+    cluster.conf.get.return_value, cluster.sparkContext.getCheckpointDir.return_value = "hdfs:///shared/", in_use
+    shared_folder(cluster)
+    assert cluster.sparkContext.setCheckpointDir.called == moves
