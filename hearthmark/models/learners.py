@@ -28,7 +28,9 @@ _MOST_ROWS_PER_TASK = 250_000
 def training_layout(houses: DataFrame) -> DataFrame:
     """Store the rows in an order and in partitions that follow from their ids, so that a seed fixes the model."""
     rows, cores = houses.count(), houses.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(rows / _LEAST_ROWS_PER_TASK), cores), math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
+    if not rows:
+        raise ValueError("there are no priced houses to learn from")
+    tasks = max(min(math.ceil(rows / _LEAST_ROWS_PER_TASK), cores), math.ceil(rows / _MOST_ROWS_PER_TASK))
     return materialize(houses.repartition(tasks, HOUSE_ID).sortWithinPartitions(HOUSE_ID))
 
 
