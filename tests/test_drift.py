@@ -45,6 +45,17 @@ def test_plain_log_files_are_read_in_their_own_order(spark, tmp_path):
     assert rows(recent) == [("north", 1, 2), ("north", 2, 1), ("south", 1, 2), ("south", 2, 1)]
 
 
+def test_any_table_can_be_compared_group_by_group(spark):
+    last_year = spark.range(1000).selectExpr("id AS amount", "if(id % 2 = 0, 'web', 'shop') AS channel")
+    moved = last_year.selectExpr("amount + 250 AS amount", "'web' AS channel", "'south' AS region")
+    this_year = moved.union(last_year.selectExpr("*", "'north'"))
+    baseline = Baseline(last_year, numeric=["amount"], text=["channel"])
+    distances = baseline.kolmogorov_smirnov(this_year, by=["region"]).select("region", "statistic")
+    assert dict(distances.collect()) == pytest.approx({"north": 0, "south": 0.25})
+    squares = baseline.compare_bins(baseline.bin_counts(this_year, ["region"]), ["region"]).where("feature = 'channel'")
+    assert dict(squares.select("region", "chi_square").collect()) == pytest.approx({"north": 0, "south": 1000})
+
+
 def test_expected_counts_of_very_rare_categories_are_floored(spark):
     base = spark.range(4_000_000).selectExpr("if(id < 3, string(id), if(id % 2 = 0, 'a', 'b')) AS word")
     baseline = Baseline(base, text=["word"])

@@ -1,7 +1,9 @@
 """Streams end in the same state whatever the order of arrival, and across crashes and restarts."""
 
 import json
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,7 +16,7 @@ from hearthmark.models.learners import Boosting
 from hearthmark.models.registry import artifact_folder
 from hearthmark.plans import calls_sql, drift
 from hearthmark.sources.files import Files
-from hearthmark.sources.outputs import Journal
+from hearthmark.sources.outputs import Journal, KeyedTable
 from hearthmark.streaming import fleet, fleet_sql, hot_swap, logs, logs_sql, serving
 from hearthmark.streaming.runner import Pace
 from tests.compare import assert_same, rows, run_sql, spearman
@@ -77,6 +79,32 @@ def test_a_late_sample_completes_an_alert_and_another_withdraws_it(spark, out, t
     assert deliver("between", {1795: 1.0}) == []
 
 
+def test_a_running_stream_picks_up_new_files(spark, out, tmp_path):
+    status = KeyedTable(spark, f"{out}/instance_status", ["instance_name"])
+
+    def deliver(second: int, up: float) -> str:
+        sample = row("metric_samples", "node", "m", "up", "", at(second), up)
+        staged = Path(write_tables(tmp_path, f"_{second}", metric_samples=[sample]), "metric_samples.parquet")
+        (staged / f"_{second}.parquet").rename(staged / f"{second}.parquet")
+        return str(tmp_path)
+
+    def up_after(batches: int) -> float:
+        deadline = time.monotonic() + 120
+        while len(status.parts()) < batches and time.monotonic() < deadline and not running.done():
+            time.sleep(0.2)
+        return status.read().first().up
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(fleet.instance_status_stream, spark, deliver(0, 1.0), out, pace=Pace(every="1 second"))
+        try:
+            assert up_after(1) == 1
+            deliver(15, 0.0)
+            assert up_after(2) == 0
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_ingest_keeps_unknown_keys_and_sets_broken_lines_aside(spark, out, tmp_path):
     # Made-up lines; the second is cut short on purpose.
     lines = ['{"ts": "2025-01-02T03:04:05", "status": 200, "trace": {"depth": [1]}, "user": "x"}', '{"ts": "2025-']
