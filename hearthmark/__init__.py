@@ -1,10 +1,3 @@
 """Data checks, training, scoring and monitoring of a home valuation service, on Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
-__version__ = "0.1.0"
-
-# The few functions that run in Python workers travel with their tasks, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+__version__ = "0.2.0"

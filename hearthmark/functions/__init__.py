@@ -1 +1,8 @@
 """Row-level building blocks. Most take and return Spark SQL expressions as text."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions here that run in Python workers travel with their tasks, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

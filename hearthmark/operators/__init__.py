@@ -1 +1,8 @@
 """DataFrame-in, DataFrame-out operators. None of them knows where its input is stored."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions here that run in Python workers travel with their tasks, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

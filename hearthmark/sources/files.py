@@ -17,10 +17,10 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return sorted(status.getPath().toString() for status in found or ())
 
-    def create(self, path: str, content: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(content.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
