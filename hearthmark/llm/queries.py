@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from hearthmark.llm.block_search import nearest_vectors
 from hearthmark.llm.html_extraction import extract_main_text
 from hearthmark.llm.language_id import identify_language, train_language_model
+from hearthmark.llm.lm_scoring import score_texts
+from hearthmark.llm.near_duplicates import find_near_duplicates
 from hearthmark.llm.packing import cut_pieces, pack_pieces
 from hearthmark.llm.quality import assess_quality
 from hearthmark.llm.tokenization import encode_documents
+from hearthmark.llm.toxicity import score_toxicity, train_toxicity_model
 from hearthmark.llm.warc import write_archive
 from hearthmark.session import configure
 
@@ -39,6 +42,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_language(docs, train_language_model(docs.where(~held_out)), held_out.alias("held_out"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of exact and near copies, and whether it is the one to keep."""
+    return find_near_duplicates(read_corpus_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity with a model that never saw the labels of a third of them."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(1, 3)
+    model = train_toxicity_model(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model, held_out.alias("held_out"))
+
+
 def archive_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Archive all pages, then look each of them up in the capture index and fingerprint the payload that comes back."""
     pages = read_corpus_table(spark, folder, "pages")
@@ -63,6 +78,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under models learned from nine tenths of the corpus."""
+    return score_texts(read_corpus_table(spark, folder, "documents"), held_out=in_fold(0, 10))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = cut_pieces(docs)

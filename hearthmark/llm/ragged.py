@@ -74,6 +74,10 @@ class Ragged:
         totals[filled] = np.add.reduceat(terms, self.starts[filled])
         return totals
 
+    def view(self, dtype: str) -> "Ragged":
+        """The same bits as another type of the same size."""
+        return Ragged(self.values.view(dtype), self.offsets)
+
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))
 

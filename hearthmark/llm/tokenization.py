@@ -76,7 +76,7 @@ class Tokenizer:
             alphabet |= {byte + WORD_END: ids[chr(written) + suffix] for written, byte in _BYTE_OF.items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._model = BytePairModel(alphabet, [(ids[a], ids[b], ids[a + b]) for a, b in pairs], self.size)
-        self._marks_ends = bool(suffix)
+        self._suffix = suffix or ""
 
         self._preparation = json.dumps(
             {**specification, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
@@ -91,11 +91,14 @@ class Tokenizer:
             [_bytes_of(name) if self._joins_bytes and name not in self._specials else name.encode() for name in listed]
         )
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text. None is added, but a special token spelled out in the text becomes its id."""
+    def encode(self, texts: pa.Array, chunks: Words | None = None) -> Ragged:
+        """The ids of each text. None is added, but a special token spelled out in the text becomes its id.
+
+        A caller who has already split the texts at white space may pass the result as ``chunks``.
+        """
         if not self._by_chunk:
             return self._encode_words(self._words_of_any(texts))
-        chunks = Words.of(texts)
+        chunks = chunks or Words.of(texts)
         is_plain = pc.match_substring_regex(chunks.distinct, _PLAIN_CHUNK)
         plain, unusual = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
         words = [_words_of_plain(chunks.distinct.take(plain)), self._words_of_any(chunks.distinct.take(unusual))]
@@ -111,6 +114,11 @@ class Tokenizer:
         joined = pc.binary_join(spelled, b"").to_pylist()
         return pa.array([content.decode(errors="replace") for content in joined], pa.string())
 
+    def spelling_order(self) -> np.ndarray:
+        """All ids by their spelling, those that end a word after those that do not."""
+        table = pa.table({"ends": pc.ends_with(self._spellings, self._suffix), "spelling": self._spellings})
+        return pc.sort_indices(table, [("ends", "ascending"), ("spelling", "ascending")]).to_numpy()
+
     @cached_property
     def _splitter(self) -> tokenizers.Tokenizer:
         return tokenizers.Tokenizer.from_str(self._preparation)
@@ -134,7 +142,7 @@ class Tokenizer:
         order = pc.sort_indices(words.distinct).to_numpy()
         spelled = Ragged.from_bytes(words.distinct.take(order))
         symbols = spelled.values.astype(np.int16)
-        if self._marks_ends:
+        if self._suffix:
             symbols[spelled.offsets[1:][spelled.lengths > 0] - 1] += WORD_END
         encoded = self._model.encode(Ragged(symbols, spelled.offsets))
 
