@@ -35,12 +35,13 @@ class Layout:
 
 
 def _capture_key() -> Column:
-    return F.concat(url_key(text_of("url")), F.lit(" "), text_of("page_id")).alias("key")
+    page_id = F.coalesce(F.col("page_id").cast("string"), F.lit("-"))
+    return F.concat_ws(" ", url_key(text_of("url")), page_id).alias("key")
 
 
 def _page_id(key: str) -> int | None:
     number = key.rpartition(" ")[2]
-    return int(number) if number else None
+    return None if number in ("", "-") else int(number)
 
 
 def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
@@ -121,7 +122,7 @@ class Archive:
             return index.records(Entry(*block), low, low + _LAST_CHARACTER)
 
         schema = "low string, first string, last string, file string, offset bigint, length bigint"
-        blocks = map_batches(prefixes.select(url_key(text_of("url"))).distinct(), list_blocks, schema)
+        blocks = map_batches(prefixes.select(url_key(text_of("url")).alias("low")).distinct(), list_blocks, schema)
         return self._read(self._search(blocks.repartition("file", "offset"), locate).distinct())
 
     def _search(self, questions: DataFrame, locate: Callable[..., Iterable[Entry]]) -> DataFrame:
