@@ -77,21 +77,28 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object,
 
 
 def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> Command:
-    """A keyword argument becomes an option, and one that is a dataclass becomes an option per field."""
+    """A keyword argument becomes an option, and one that is a dataclass becomes an option per field.
+
+    If two dataclasses share a field, the options of the later one begin with its name, as in ``--forest-trees``.
+    """
     parameters = inspect.signature(job).parameters
     options = [parameter for parameter in parameters.values() if parameter.kind is parameter.KEYWORD_ONLY]
     parser.add_argument("data_dir", help="the folder of the input tables")
     parser.add_argument("--out", required="out" in parameters, help="the folder for the result and other outputs")
+    fields_of: dict[str, list[str]] = {}
     for option in options:
         if dataclasses.is_dataclass(option.default):
-            for field in dataclasses.fields(option.default):
-                _add_option(parser, field.name, field.type, getattr(option.default, field.name))
+            fields = dataclasses.fields(option.default)
+            clashes = any(field.name in taken for field in fields for taken in fields_of.values())
+            fields_of[option.name] = [f"{option.name}_{field.name}" if clashes else field.name for field in fields]
+            for name, field in zip(fields_of[option.name], fields):
+                _add_option(parser, name, field.type, getattr(option.default, field.name))
         else:
             _add_option(parser, option.name, option.annotation, option.default)
 
     def value_of(option: inspect.Parameter, given: Mapping[str, object]) -> object:
-        if dataclasses.is_dataclass(option.default):
-            return type(option.default)(*(given[field.name] for field in dataclasses.fields(option.default)))
+        if option.name in fields_of:
+            return type(option.default)(*(given[name] for name in fields_of[option.name]))
         return given[option.name]
 
     def run(spark: SparkSession, arguments: argparse.Namespace) -> int:

@@ -70,7 +70,7 @@ PRODUCTION_CLIENT = "produksi"
 
 
 def numeric_only(names: tuple[str, ...]) -> tuple[str, ...]:
-    return tuple(name for name in names if name not in TEXT_FEATURES)
+    return tuple(name for name in names if name in NUMERIC_FEATURES)
 
 
 def text_only(names: tuple[str, ...]) -> tuple[str, ...]:

@@ -51,6 +51,11 @@ def number_array(values: Iterable[float]) -> str:
     return f"CAST(array({commas(map(number, values))}) AS ARRAY<DOUBLE>)"
 
 
+def weight_array(values: Iterable[float]) -> str:
+    """Like :func:`number_array`, but one token for the parser however many values there are."""
+    return f"from_json('{json.dumps([float(value) for value in values])}', 'ARRAY<DOUBLE>')"
+
+
 def one_of(expression: str, values: Sequence[str]) -> str:
     return f"{expression} IN ({commas(map(text, values))})" if values else "false"
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from typing import Protocol, Self
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +13,29 @@ from pyspark.sql import functions as F
 from hearthmark.columns import HOUSE_ID, PRICE
 from hearthmark.functions.hashing import SEED
 from hearthmark.functions.prices import to_dollars, to_log
-from hearthmark.functions.sql import derive, number, number_array
+from hearthmark.functions.sql import derive, number, weight_array
 from hearthmark.models.linear import solve
-from hearthmark.models.preprocessing import FeatureSet, Preprocessor, fit_preprocessor
-from hearthmark.operators.moments import Moments, moments
+from hearthmark.models.preprocessing import FeatureSet, Preprocessor, fit_preprocessor, sparse_vector
+from hearthmark.operators.moments import SparseMoments, sparse_moments
 from hearthmark.session import materialize
 
 # A tree is grown in many short stages. Fewer rows than this do not repay a task; more than that strain its cache.
 _LEAST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 250_000
+_USUAL_TASKS = 64
 
 
-def training_layout(houses: DataFrame) -> DataFrame:
-    """Store the rows in an order and in partitions that follow from their ids, so that a seed fixes the model."""
-    rows, cores = houses.count(), houses.sparkSession.sparkContext.defaultParallelism
-    if not rows:
+def training_tasks(rows: int) -> int:
+    """Spark ML samples per partition, so the number of partitions follows from the rows and never from the cluster."""
+    return max(min(math.ceil(rows / _LEAST_ROWS_PER_TASK), _USUAL_TASKS), math.ceil(rows / _MOST_ROWS_PER_TASK))
+
+
+def stored_for_training(houses: DataFrame) -> tuple[DataFrame, int]:
+    """The houses, computed once, and their number."""
+    stored = materialize(houses)
+    if not (rows := stored.count()):
         raise ValueError("there are no priced houses to learn from")
-    tasks = max(min(math.ceil(rows / _LEAST_ROWS_PER_TASK), cores), math.ceil(rows / _MOST_ROWS_PER_TASK))
-    return materialize(houses.repartition(tasks, HOUSE_ID).sortWithinPartitions(HOUSE_ID))
+    return stored, rows
 
 
 class TrainingSet:
@@ -40,12 +44,14 @@ class TrainingSet:
     Use it in a ``with`` block, at whose end the rows that tree learners had cached are released.
     """
 
-    def __init__(self, houses: DataFrame, features: FeatureSet, preprocessor: Preprocessor | None = None) -> None:
-        self.features = features
+    def __init__(
+        self, houses: DataFrame, features: FeatureSet, preprocessor: Preprocessor | None = None, rows: int | None = None
+    ) -> None:
+        self.features, self._size = features, rows
         self.preprocessor = preprocessor or fit_preprocessor(houses, features)
-        self._rows = self.encode(houses).select("inputs", PRICE)
+        self._rows = self.encode(houses).select(HOUSE_ID, "inputs", PRICE)
         self._lock = threading.Lock()
-        self._moments: Moments | None = None
+        self._moments: SparseMoments | None = None
         self._vectors: DataFrame | None = None
 
     def __enter__(self) -> Self:
@@ -57,22 +63,29 @@ class TrainingSet:
 
     def encode(self, houses: DataFrame) -> DataFrame:
         """Add ``inputs`` to any houses, as models fitted on this set expect them."""
-        return derive(self.features.prepared(houses), inputs=self.preprocessor.vector)
+        return self.preprocessor.encode(self.features.prepared(houses))
 
-    def moments(self) -> Moments:
-        """Of the inputs followed by the log price and the price. One pass serves all linear learners."""
+    def moments(self) -> SparseMoments:
+        """Of the log price and the price, followed by the inputs. One pass serves all linear learners."""
         with self._lock:
             if self._moments is None:
-                with_targets = f"concat(inputs, array(log1p({PRICE}), {PRICE}))"
-                self._moments = moments(self._rows, with_targets, np.array([*self.preprocessor.typical, 0.0, 0.0]))
+                numbers = f"concat(array(log1p({PRICE}), {PRICE}), inputs.numbers)"
+                origin = np.array([0.0, 0.0, *self.preprocessor.medians.values()])
+                hot = "transform(inputs.hot, entry -> entry + 2)"
+                self._moments = sparse_moments(self._rows, numbers, origin, hot, self.preprocessor.width + 2)
             return self._moments
 
     def vectors(self) -> DataFrame:
-        """(features, label) for Spark ML. One cached copy serves all tree learners."""
+        """(features, label) for Spark ML. One cached copy serves all tree learners.
+
+        Partitions and order follow from the ids, so that a seed gives the same model on any cluster.
+        """
         with self._lock:
             if self._vectors is None:
-                columns = array_to_vector(F.col("inputs")).alias("features"), F.log1p(PRICE).alias("label")
-                self._vectors = self._rows.select(*columns).persist()
+                tasks = training_tasks(self._size or self._rows.count())
+                laid_out = self._rows.repartition(tasks, HOUSE_ID).sortWithinPartitions(HOUSE_ID)
+                columns = sparse_vector(self.preprocessor.width).alias("features"), F.log1p(PRICE).alias("label")
+                self._vectors = laid_out.select(*columns).persist()
             return self._vectors
 
 
@@ -97,7 +110,9 @@ class LinearModel:
     log_target: bool
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        terms = f"zip_with(inputs, {number_array(self.weights)}, (input, weight) -> input * weight)"
+        weights = weight_array(self.weights)
+        terms = f"""concat(transform(inputs.numbers, (input, place) -> input * {weights}[place]),
+                           transform(array_compact(inputs.hot), place -> {weights}[place]))"""
         fitted = f"aggregate({terms}, {number(self.intercept)}, (sum, term) -> sum + term)"
         if self.log_target:
             return derive(derive(encoded, predicted_log=fitted), predicted=to_dollars("predicted_log"))
@@ -118,16 +133,14 @@ class Linear:
     log_target: bool = True
 
     def fit(self, training: TrainingSet) -> LinearModel:
-        found = training.moments()
-        width = len(training.preprocessor.inputs)
-        target = width if self.log_target else width + 1
-        mean, covariance = found.mean[:width], found.covariance[:width, :width]
-        is_number = np.arange(width) < len(training.preprocessor.medians)
-        deviation = np.sqrt(np.diag(covariance).clip(min=0))
-        scale = np.where(is_number & (deviation > 0), deviation, 1.0)
+        found, target = training.moments(), 0 if self.log_target else 1
+        mean, variance = found.mean[2:], found.variance[2:]
+        is_number = np.arange(len(mean)) < len(training.preprocessor.medians)
+        scale = np.where(is_number & (variance > 0), np.sqrt(variance), 1.0)
         standard = solve(
-            covariance / np.outer(scale, scale),
-            found.covariance[:width, target] / scale,
+            lambda weights: found.covariance_times(np.concatenate([[0, 0], weights / scale]))[2:] / scale,
+            variance / scale**2,
+            found.covariance_times(np.arange(len(found.mean)) == target)[2:] / scale,
             self.l1,
             self.l2 + self.ridge / max(found.rows, 1),
         )
@@ -147,7 +160,7 @@ class TreeModel:
     ensemble: GBTRegressionModel | RandomForestRegressionModel
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        scored = self.ensemble.transform(encoded.withColumn("features", array_to_vector(F.col("inputs"))))
+        scored = self.ensemble.transform(encoded.withColumn("features", sparse_vector(self.ensemble.numFeatures)))
         priced = derive(scored, predicted_log="prediction", predicted=to_dollars("prediction"))
         return priced.drop("features", "prediction")
 

@@ -1,29 +1,25 @@
 """Fills and one-hot layouts, learned from training rows only and applied without them."""
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from hearthmark.columns import (
-    FULL_LIST,
-    LEAK_FREE_FEATURES,
-    LEAKAGE_COLUMNS,
-    MODEL_COLUMNS,
-    REDUCED_LIST,
-    numeric_only,
-    text_only,
-)
-from hearthmark.functions.sql import commas, derive, exprs, number, number_array, text, text_array
+from hearthmark.columns import FULL_LIST, LEAK_FREE_FEATURES, LEAKAGE_COLUMNS, MODEL_COLUMNS, REDUCED_LIST
+from hearthmark.functions.sql import commas, derive, exprs, number, small_table, text, text_array
 from hearthmark.operators.distribution import MEDIAN, describe
 from hearthmark.operators.features import with_broad_features, with_model_columns
 from hearthmark.operators.reshape import cells, tally, values
 from hearthmark.operators.scan import with_group_totals, with_row_number
+from hearthmark.operators.skew import broadcast_if_small
 from hearthmark.session import materialize
 
-# A model keeps its inputs in memory, and a linear one their square. More than this is an id posing as a category.
-MAX_INPUTS = 4096
+# Up to so many categories are searched within the row, which beats a join. The encoding is the same either way.
+LISTED_CATEGORIES = 64
 
 
 @dataclass(frozen=True)
@@ -65,91 +61,139 @@ def scoped_counts(df: DataFrame, features: Sequence[str], kind: str, scopes: Seq
     )
 
 
+def _numbers_and_texts(df: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
+    kinds = dict(df.dtypes)
+    texts = [name for name in columns if kinds[name] == "string"]
+    return [name for name in columns if name not in texts], texts
+
+
 def learn_inputs(df: DataFrame, columns: tuple[str, ...], scopes: Sequence[str] = ("true",)) -> DataFrame:
-    """One row per scope and model input: a number with its median, or a category and whether it is the mode."""
-    keys = ["scope", "feature"]
-    medians = describe(scoped_counts(df, numeric_only(columns), "double", scopes), keys, MEDIAN)
-    counts = scoped_counts(df, text_only(columns), "string", scopes)
-    categories = with_group_totals(counts, keys, "value", {"mode": ("min", "struct(-n, value)")})
+    """One row per scope and model input: a number with its median, or a category and whether it is the mode.
+
+    A category also has the ``size`` of its feature's vocabulary.
+    """
+    keys, (numbers, texts) = ["scope", "feature"], _numbers_and_texts(df, columns)
+    medians = describe(scoped_counts(df, numbers, "double", scopes), keys, MEDIAN)
+    totals = {"mode": ("min", "struct(-n, value)"), "size": ("sum", "1L")}
+    categories = with_group_totals(scoped_counts(df, texts, "string", scopes), keys, "value", totals)
     return categories.selectExpr(
-        *keys, "value AS category", "double(NULL) AS fill_number", "value = mode.value AS is_fill"
-    ).union(medians.selectExpr(*keys, "NULL", "median", "NULL"))
+        *keys, "value AS category", "double(NULL) AS fill_number", "value = mode.value AS is_fill", "size"
+    ).union(medians.selectExpr(*keys, "NULL", "median", "NULL", "NULL"))
 
 
 def input_layout(houses: DataFrame, features: FeatureSet) -> DataFrame:
     """The fitted preprocessing as a table, numbered in input order: numbers first, then sorted categories."""
-    order = text_array(numeric_only(features.columns) + text_only(features.columns))
-    learned = learn_inputs(features.prepared(houses), features.columns).drop("scope")
-    numbered = with_row_number(learned, [], [f"array_position({order}, feature)", "category"], "place")
-    return numbered.selectExpr("int(place - 1) AS input_no", *learned.columns)
+    prepared = features.prepared(houses)
+    numbers, texts = _numbers_and_texts(prepared, features.columns)
+    learned = learn_inputs(prepared, features.columns).drop("scope", "size")
+    order = [f"array_position({text_array(numbers + texts)}, feature)", "category"]
+    return with_row_number(learned, [], order, "place").selectExpr("int(place - 1) AS input_no", *learned.columns)
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """A column that had no values in training is left out. An unseen category encodes as all zeros."""
+    """A column that had no values in training is left out. An unseen category encodes as all zeros.
+
+    Each text feature has ``sizes`` categories. A few are listed in ``categories``. Any larger number stays in the
+    table ``vocabulary`` of (feature, category, place), and rows meet it in a join.
+    """
 
     medians: dict[str, float]
-    categories: dict[str, list[str]]
     modes: dict[str, str]
-
-    @classmethod
-    def from_rows(cls, inputs: Iterable[Row], columns: Sequence[str]) -> "Preprocessor":
-        fitted = cls({}, {}, {})
-        for row in sorted(inputs, key=lambda row: (columns.index(row.feature), row.category)):
-            if row.category is None:
-                fitted.medians[row.feature] = row.fill_number
-            else:
-                fitted.categories.setdefault(row.feature, []).append(row.category)
-            if row.is_fill:
-                fitted.modes[row.feature] = row.category
-        return fitted
+    sizes: dict[str, int]
+    categories: dict[str, list[str]]
+    vocabulary: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
     def from_layout(cls, layout: DataFrame, features: FeatureSet) -> "Preprocessor":
         """Restore the preprocessing from a saved :func:`input_layout`."""
-        return cls.from_rows(_collect_inputs(layout, 1), features.columns)
+        sized = with_group_totals(derive(layout, scope="0"), ["feature"], "category", {"size": ("sum", "1L")})
+        return _preprocessors(sized, features.columns, 1)[0]
 
     @property
-    def inputs(self) -> list[tuple[str, str | None]]:
-        """The feature and, for an indicator, the category behind each entry of the vector."""
-        indicators = [(feature, category) for feature, known in self.categories.items() for category in known]
-        return [(feature, None) for feature in self.medians] + indicators
+    def width(self) -> int:
+        return len(self.medians) + sum(self.sizes.values())
 
     @property
-    def typical(self) -> list[float]:
-        """The vector of a house of which nothing is known."""
-        return [self.medians.get(name, float(category == self.modes.get(name))) for name, category in self.inputs]
+    def spans(self) -> dict[str, range]:
+        """The entries of the vector that each feature takes."""
+        sizes = dict.fromkeys(self.medians, 1) | self.sizes
+        return {name: range(end - sizes[name], end) for name, end in zip(sizes, accumulate(sizes.values()))}
+
+    def encode(self, prepared: DataFrame) -> DataFrame:
+        """Add ``inputs``: the filled ``numbers``, and per text feature the entry that is ``hot``, or null."""
+        rows, hot, spans = prepared, [], self.spans
+        for feature, mode in self.modes.items():
+            filled, place = f"coalesce({feature}, {text(mode)})", f"_place_{len(hot)}"
+            if feature in self.categories:
+                place = f"nullif(array_position({text_array(self.categories[feature])}, {filled}), 0)"
+            else:
+                known = self.vocabulary.where(F.col("feature") == feature).select("category", "place")
+                rows = rows.join(known.toDF("_word", place), F.expr(f"_word = {filled}"), "left").drop("_word")
+            hot.append(f"{place} + {spans[feature].start - 1}")
+        numbers = commas(f"coalesce(double({feature}), {number(median)})" for feature, median in self.medians.items())
+        parts = f"CAST(array({numbers}) AS ARRAY<DOUBLE>) AS numbers, CAST(array({commas(hot)}) AS ARRAY<INT>) AS hot"
+        return derive(rows, inputs=f"struct({parts})").drop(*(f"_place_{place}" for place in range(len(hot))))
 
     @property
-    def vector(self) -> str:
-        """The expression that encodes a prepared row as an array of doubles."""
-        numbers = commas(f"coalesce({feature}, {number(median)})" for feature, median in self.medians.items())
-        parts = [number_array([]), f"array({numbers})", *map(self._indicators, self.categories)]
+    def dense(self) -> str:
+        """``inputs`` written out as an array of doubles."""
+        parts = ["inputs.numbers"]
+        for place, span in enumerate(map(self.spans.get, self.modes)):
+            hot = f"inputs.hot[{place}]"
+            one = f"concat(array_repeat(0D, {hot} - {span.start}), array(1D), array_repeat(0D, {span[-1]} - {hot}))"
+            parts.append(f"coalesce({one}, array_repeat(0D, {len(span)}))")
         return f"concat({commas(parts)})"
 
-    def _indicators(self, feature: str) -> str:
-        """A window onto a constant array with a single 1, slid to the category's place."""
-        known, size = self.categories[feature], len(self.categories[feature])
-        place = f"array_position({text_array(known)}, coalesce({feature}, {text(self.modes[feature])}))"
-        template = f"concat(array_repeat(0D, {size - 1}), array(1D), array_repeat(0D, {size}))"
-        return f"slice({template}, int({size + 1} - {place}), {size})"
-
-
-def _collect_inputs(inputs: DataFrame, scopes: int) -> list[Row]:
-    stored = materialize(inputs)
-    if stored.count() > MAX_INPUTS * scopes:
-        widest = stored.groupBy("feature").count().orderBy(F.desc("count")).first().feature
-        raise ValueError(f"more than {MAX_INPUTS} model inputs; {widest} has the most categories")
-    return stored.collect()
+    def input_names(self, spark: SparkSession) -> DataFrame:
+        """(input_no, input_name): a number's name, or 'feature=category'."""
+        spans = self.spans
+        listed = [(spans[feature].start, feature) for feature in self.medians]
+        for feature, known in self.categories.items():
+            listed += zip(spans[feature], (f"{feature}={category}" for category in known))
+        names = small_table(spark, listed, input_no="int", input_name="string")
+        if self.vocabulary is None:
+            return names
+        starts = commas(f"{text(feature)}, {span.start - 1}" for feature, span in spans.items())
+        return names.union(
+            self.vocabulary.selectExpr(f"int(map({starts})[feature] + place)", "concat(feature, '=', category)")
+        )
+
+
+def sparse_vector(width: int) -> Column:
+    """``inputs`` as a sparse vector of Spark ML. The JSON reader is the one built-in that can make such a value."""
+    hot = "array_compact(inputs.hot)"
+    indices = f"concat(transform(inputs.numbers, (_, place) -> place), {hot})"
+    entries = f"concat(inputs.numbers, array_repeat(1D, array_size({hot})))"
+    stored = F.expr(f"array(struct(0Y AS type, {width} AS size, {indices} AS indices, {entries} AS values))")
+    return F.from_json(F.to_json(stored), ArrayType(VectorUDT()))[0]
+
+
+def _preprocessors(inputs: DataFrame, columns: Sequence[str], scopes: int) -> list[Preprocessor]:
+    stored, unlisted = materialize(inputs), f"size > {LISTED_CATEGORIES}"
+    rows = stored.where(f"is_fill IS NOT false OR NOT {unlisted}").collect()
+    vocabularies = [None] * scopes
+    if any(row.is_fill and row.size > LISTED_CATEGORIES for row in rows):
+        words = stored.where(unlisted).select("scope", "feature", "category")
+        placed = broadcast_if_small(materialize(with_row_number(words, ["scope", "feature"], ["category"], "place")))
+        vocabularies = [placed.where(f"scope = {scope}").drop("scope") for scope in range(scopes)]
+
+    fitted = [Preprocessor({}, {}, {}, {}, vocabulary) for vocabulary in vocabularies]
+    for row in sorted(rows, key=lambda row: (row.scope, columns.index(row.feature), row.category)):
+        own = fitted[row.scope]
+        if row.category is None:
+            own.medians[row.feature] = row.fill_number
+        elif row.size <= LISTED_CATEGORIES:
+            own.categories.setdefault(row.feature, []).append(row.category)
+        if row.is_fill:
+            own.modes[row.feature], own.sizes[row.feature] = row.category, row.size
+    return fitted
 
 
 def fit_preprocessors(houses: DataFrame, features: FeatureSet, scopes: Sequence[str]) -> list[Preprocessor]:
     """One preprocessor for the rows that meet each condition, all from the same scan."""
-    rows = _collect_inputs(learn_inputs(features.prepared(houses), features.columns, scopes), len(scopes))
-    return [
-        Preprocessor.from_rows((row for row in rows if row.scope == scope), features.columns)
-        for scope in range(len(scopes))
-    ]
+    learned = learn_inputs(features.prepared(houses), features.columns, scopes)
+    return _preprocessors(learned, features.columns, len(scopes))
 
 
 def fit_preprocessor(houses: DataFrame, features: FeatureSet) -> Preprocessor:
@@ -182,8 +226,9 @@ def fill_from_other_folds(folded: DataFrame, columns: tuple[str, ...], folds: Se
         .groupBy(F.expr(f"array({commas(map(str, folds))})[scope] AS fold"))
         .agg(F.expr("map_from_entries(collect_list(struct(feature, struct(fill_number, category)))) AS fills"))
     )
+    numbers, texts = _numbers_and_texts(folded, columns)
     filled = {
-        **{name: f"coalesce({name}, fills['{name}'].fill_number)" for name in numeric_only(columns)},
-        **{name: f"coalesce({name}, fills['{name}'].category)" for name in text_only(columns)},
+        **{name: f"coalesce({name}, fills['{name}'].fill_number)" for name in numbers},
+        **{name: f"coalesce({name}, fills['{name}'].category)" for name in texts},
     }
     return derive(folded.join(F.broadcast(fills), "fold", "left"), **filled).select(folded.columns)

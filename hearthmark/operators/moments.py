@@ -55,3 +55,63 @@ def moments(df: DataFrame, vector: str, origin: np.ndarray) -> Moments:
     averages = sums / max(sums[0, 0], 1)
     offset = averages[0, 1:]
     return Moments(int(sums[0, 0]), origin + offset, averages[1:, 1:] - np.outer(offset, offset))
+
+
+@dataclass(frozen=True)
+class SparseMoments:
+    """Moments of some numbers followed by indicators, from the ``products`` of the columns that occur together."""
+
+    rows: int
+    origin: np.ndarray
+    offset: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    products: np.ndarray
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.origin + self.offset
+
+    @property
+    def variance(self) -> np.ndarray:
+        squares = np.bincount(self.left, self.products * (self.left == self.right), len(self.offset))
+        return (squares - self.offset**2).clip(min=0)
+
+    def covariance_times(self, weights: np.ndarray) -> np.ndarray:
+        raw = np.bincount(self.left, self.products * weights[self.right], len(self.offset))
+        return raw - self.offset * (self.offset @ weights)
+
+
+def sparse_moments(df: DataFrame, numbers: str, origin: np.ndarray, hot: str, width: int) -> SparseMoments:
+    """Like :func:`moments` for ``width`` columns: the array ``numbers``, then indicators, of which ``hot`` are 1.
+
+    ``hot`` is an array of column numbers that has the same length in all rows and may hold nulls. The work per row
+    does not depend on the width.
+    """
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            lit = np.nan_to_num(as_matrix(batch["hot"], len(batch["hot"][0])), nan=-1).astype(np.int64)
+            # A last column of ones turns its products into plain sums.
+            dense = np.column_stack([as_matrix(batch["numbers"], len(origin)) - origin, np.ones(len(batch))])
+            names = np.append(np.arange(len(origin)), width)
+            blocks = [(names[:, None], names, dense.T @ dense)]
+            for column in lit.T:
+                present, places = np.unique(column, return_inverse=True)
+                sums = np.array([np.bincount(places, terms) for terms in dense.T])
+                pairs, counts = np.unique(places[:, None] * (width + 1) + lit + 1, return_counts=True)
+                blocks += [(names[:, None], present, sums), (present, names[:, None], sums)]
+                blocks.append((present[pairs // (width + 1)], pairs % (width + 1) - 1, counts))
+            cells = zip(*(np.broadcast_arrays(*block) for block in blocks))
+            yield pa.record_batch([np.concatenate(part, axis=None) for part in cells], ["left", "right", "amount"])
+
+    encoded = df.selectExpr(f"{numbers} AS numbers", f"{hot} AS hot")
+    partial = encoded.mapInArrow(products, "left long, right long, amount double").where("least(left, right) >= 0")
+    summed = partial.groupBy("left", "right").sum("amount").toArrow()
+    left, right, amounts = map(np.asarray, summed.sort_by([("left", "ascending"), ("right", "ascending")]).columns)
+    rows = int(amounts[-1]) if len(amounts) else 0
+    averages, inner = amounts / max(rows, 1), np.maximum(left, right) < width
+    offset = np.bincount(left, averages * (right == width), width + 1)[:width]
+    return SparseMoments(
+        rows, np.pad(origin, (0, width - len(origin))), offset, left[inner], right[inner], averages[inner]
+    )

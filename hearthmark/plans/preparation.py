@@ -81,10 +81,10 @@ def encode_listings(spark: SparkSession, data_dir: str, out: str | None = None)
         rows=rows,
         columns_in=len(listings.columns),
         model_columns=len(MODEL_COLUMNS),
-        columns_out=len(preprocessor.inputs),
+        columns_out=preprocessor.width,
         nulls_before_filling=nulls_before_filling,
     )
-    return prepared.selectExpr("listing_id", "batch_id", f"{preprocessor.vector} AS inputs")
+    return preprocessor.encode(prepared).selectExpr("listing_id", "batch_id", f"{preprocessor.dense} AS inputs")
 
 
 def standardize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
