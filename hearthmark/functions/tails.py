@@ -5,10 +5,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(16)
+_PANELS = 256
 
 
 def kolmogorov_tail(scaled_distance: str) -> str:
@@ -19,53 +21,47 @@ def kolmogorov_tail(scaled_distance: str) -> str:
     return f"CASE WHEN {x} < 0.1 THEN 1D WHEN {x} < 1 THEN 1 - sqrt(2 * pi()) / {x} * ({near}) ELSE {far} END"
 
 
-def _share_above(log_density: Callable[[np.ndarray], np.ndarray], point: float, width: float) -> float:
-    """The mass above ``point`` of a log-concave density that peaks at 0, by Gauss-Legendre quadrature.
+def _share_above(log_density: Callable[[np.ndarray], np.ndarray], ratio: ArrayLike, width: ArrayLike) -> np.ndarray:
+    """The mass above ``ln(ratio)`` of log-concave densities that peak at 0, by Gauss-Legendre quadrature.
 
     Dividing by the integral over the whole line saves the gamma functions of the normalising constant,
     which lose all precision at the degrees of freedom that billions of rows bring.
     """
     reach = 80 * width
 
-    def mass(start: float, end: float) -> float:
-        cuts = np.linspace(start, end, 257)
-        half = (end - start) / 512
-        return float((np.exp(log_density(cuts[:-1, None] + half * (_NODES + 1))) @ _WEIGHTS).sum() * half)
+    def mass(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        half = (end - start) / (2 * _PANELS)
+        panels = (start + np.multiply.outer(_NODES + 2 * panel + 1, half) for panel in range(_PANELS))
+        return sum(_WEIGHTS @ np.exp(log_density(nodes)) for nodes in panels) * half
 
-    point = min(max(point, -reach), reach)
+    point = np.log(np.maximum(ratio, 0)).clip(-reach, reach)
     above = mass(point, reach)
     return above / (above + mass(-reach, point))
 
 
-def chi_square_probability(statistic: float, freedom: float) -> float:
-    """P(X > statistic) for a chi-square variable, integrated over ``t = ln(X / freedom)``."""
-    if math.isnan(statistic) or not freedom > 0:
-        return math.nan
-    if statistic <= 0:
-        return 1.0
-    return _share_above(
-        lambda t: freedom / 2 * (t - np.expm1(t)), math.log(statistic / freedom), math.sqrt(2 / freedom)
-    )
-
-
-def f_probability(statistic: float, between: float, within: float) -> float:
-    """P(X > statistic) for an F variable, integrated over ``t = ln(X)``."""
-    if math.isnan(statistic) or not (between > 0 and within > 0):
-        return math.nan
-    if statistic <= 0:
-        return 1.0
-    both = between + within
-    return _share_above(
-        lambda t: between / 2 * t - both / 2 * np.log1p(between / both * np.expm1(t)),
-        math.log(statistic),
-        math.sqrt(2 / between + 2 / within),
-    )
-
-
-def _on_rows(probability: Callable[..., float], *arguments: str) -> Column:
+def chi_square_probability(statistic: ArrayLike, freedom: ArrayLike) -> np.ndarray:
+    """P(X > statistic) for chi-square variables, integrated over ``t = ln(X / freedom)``. NaN without freedom."""
+    with np.errstate(all="ignore"):
+        return _share_above(
+            lambda t: freedom / 2 * (t - np.expm1(t)), np.divide(statistic, freedom), np.sqrt(np.divide(2, freedom))
+        )
+
+
+def f_probability(statistic: ArrayLike, between: ArrayLike, within: ArrayLike) -> np.ndarray:
+    """P(X > statistic) for F variables, integrated over ``t = ln(X)``. NaN without freedom."""
+    both = np.where(np.minimum(between, within) > 0, np.add(between, within), np.nan)
+    with np.errstate(all="ignore"):
+        return _share_above(
+            lambda t: between / 2 * t - both / 2 * np.log1p(between / both * np.expm1(t)),
+            statistic,
+            np.sqrt(2 * both / between / within),
+        )
+
+
+def _on_rows(probability: Callable[..., np.ndarray], *arguments: str) -> Column:
     @F.pandas_udf("double")
     def tail(tests: pd.DataFrame) -> pd.Series:
-        return pd.Series([probability(*test) for test in tests.to_numpy(dtype=float)], dtype=float)
+        return pd.Series(probability(*tests.to_numpy(dtype=float).T))
 
     return tail(F.struct(*(F.expr(f"double({argument})") for argument in arguments)))
 

@@ -1,6 +1,6 @@
 """Alerts that fire only once their condition has held for a while without a break, so blips wake nobody."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,35 +9,29 @@ from pyspark.sql import DataFrame
 from hearthmark.functions.scalars import slice_start, time_slice, unix_seconds
 from hearthmark.functions.sql import commas, exprs, partition_by, text
 from hearthmark.operators.gauges import LAST_DRIFT_RUN, MODEL_READY, SHIFTED_FEATURES, UP, is_gauge
+from hearthmark.operators.periods import PeriodReport, Step
 from hearthmark.operators.traffic import IS_USER_REQUEST, OUTCOME, REJECTED
 from hearthmark.sources.log import HTTP_REQUEST, PREDICTION, records
 
-Step = Callable[[DataFrame], DataFrame]
-
 TICK_SECONDS = 15
 _TICKS_PER_MINUTE = 60 // TICK_SECONDS
 _TICKS_PER_HOUR = 60 * _TICKS_PER_MINUTE
+_DAY = "floor(hour / 24)"
 
 
 @dataclass(frozen=True)
 class Alerting:
     """A kind of alert, in steps that serve tables and streams alike.
 
-    ``file`` turns the input into evidence, each piece under every ``hour`` that it can affect. ``condense``
-    merges the evidence about one moment, and may be applied to any part of it first. ``mark`` judges each hour
-    of a ``series`` alone, giving one row with the few ``marks`` at which something changed. ``pair`` joins the
-    marks into alerts. So no task sees more than an hour of a series, and a late row means judging only its
-    hours again.
+    ``hours`` judges each hour of a series alone, giving one row with the few ``marks`` at which something changed.
+    ``pair`` joins the marks into alerts. So no task sees more than an hour of a series' evidence.
     """
 
-    series: list[str]
-    file: Step
-    condense: Step
-    mark: Step
+    hours: PeriodReport
     pair: Step
 
     def alerts(self, rows: DataFrame) -> DataFrame:
-        return self.pair(self.mark(self.condense(self.file(rows))))
+        return self.pair(self.hours.of(rows))
 
 
 @dataclass(frozen=True)
@@ -61,22 +55,25 @@ _SERVICE_SERIES = ["service", "alert"]
 _SERVICE_HOUR = [*_SERVICE_SERIES, "hour"]
 
 
-def _file_steps(log: DataFrame, alerts: Sequence[ShareAlert]) -> DataFrame:
+def judged_records(log: DataFrame) -> DataFrame:
+    columns = ["service", "ts", "event", "path", "status", "durasi_ms"]
+    return records(log, [HTTP_REQUEST, PREDICTION], columns, "ts IS NOT NULL")
+
+
+def _file_steps(events: DataFrame, alerts: Sequence[ShareAlert]) -> DataFrame:
     """A record enters the window at one tick and leaves it at another, so it is two steps and not one per tick.
 
     The steps add up to 100 * bad - percent * all, which is above zero exactly when the share is over the
     threshold. A record that is in the window when an hour begins enters that hour anew.
     """
-    columns = ["service", "ts", "event", "path", "status", "durasi_ms"]
     weights = commas(
         f"{text(alert.name)}, {alert.window_minutes * _TICKS_PER_MINUTE}, 100 * int({alert.bad}) - {alert.percent}"
         for alert in alerts
     )
     new_hour = f"floor((enters + width) / {_TICKS_PER_HOUR}) * {_TICKS_PER_HOUR}"
     steps = f"enters, weight, enters + width, -weight, if({new_hour} > enters, {new_hour}, NULL), weight"
-    return (
-        records(log, [HTTP_REQUEST, PREDICTION], columns, "ts IS NOT NULL")
-        .selectExpr(
+    return _sum_steps(
+        events.selectExpr(
             "service",
             f"{time_slice('ts', TICK_SECONDS)} + 1 AS enters",
             f"stack({len(alerts)}, {weights}) AS (alert, width, weight)",
@@ -96,7 +93,8 @@ def _mark_spells(steps: DataFrame) -> DataFrame:
     """Each hour's spells of true ticks, as the first true tick and the next false one or the end of the hour."""
     in_order = f"OVER ({partition_by(_SERVICE_HOUR)} ORDER BY tick)"
     flips = (
-        steps.selectExpr("*", f"sum(step) {in_order} AS level")
+        _sum_steps(steps)
+        .selectExpr("*", f"sum(step) {in_order} AS level")
         .groupBy(*_SERVICE_HOUR)
         .agg(*exprs("sort_array(collect_list(if((level > 0) != (level > step), tick, NULL))) AS flips"))
     )
@@ -124,9 +122,9 @@ def _pair_spells(hours: DataFrame, alerts: Sequence[ShareAlert]) -> DataFrame:
 
 
 def share_alerting(alerts: Sequence[ShareAlert] = TRAFFIC_ALERTS) -> Alerting:
-    """From the log: when each alert became pending, fired and resolved, per service, evaluated at every tick."""
-    file, pair = partial(_file_steps, alerts=alerts), partial(_pair_spells, alerts=alerts)
-    return Alerting(_SERVICE_SERIES, file, _sum_steps, _mark_spells, pair)
+    """From :func:`judged_records`: when each service's alerts became pending, fired and resolved, tick by tick."""
+    hours = PeriodReport(partial(_file_steps, alerts=alerts), _mark_spells, _SERVICE_HOUR, _DAY)
+    return Alerting(hours, partial(_pair_spells, alerts=alerts))
 
 
 @dataclass(frozen=True)
@@ -172,6 +170,7 @@ def _file_samples(samples: DataFrame, alerts: Sequence[GaugeAlert]) -> DataFrame
         .selectExpr("*", f"stack({len(alerts)}, {verdicts}) AS (alert, gauge, hold, met)")
         .where("gauge = metric")
         .selectExpr(*_GAUGE_SERIES, f"explode(sequence({first}, {last})) AS hour", "hold", "scraped_at", "met")
+        .distinct()
     )
 
 
@@ -180,7 +179,8 @@ def _mark_runs(filed: DataFrame) -> DataFrame:
     in_order = f"OVER ({partition_by(_GAUGE_HOUR)} ORDER BY scraped_at)"
     continues = f"lag(met) {in_order} AND scraped_at <= lag(scraped_at) {in_order} + {_minutes(MAX_GAP_MINUTES)}"
     runs = (
-        filed.selectExpr("*", f"if(met AND ({continues}) IS NOT TRUE, scraped_at, NULL) AS pending_at")
+        filed.distinct()
+        .selectExpr("*", f"if(met AND ({continues}) IS NOT TRUE, scraped_at, NULL) AS pending_at")
         .withColumn("pending_at", *exprs(f"max(pending_at) {in_order}"))
         .groupBy(*_GAUGE_HOUR, "pending_at")
         .agg(
@@ -214,5 +214,4 @@ def _pair_runs(hours: DataFrame) -> DataFrame:
 
 def gauge_alerting(alerts: Sequence[GaugeAlert] = GAUGE_ALERTS) -> Alerting:
     """From scraped samples: each run of them that met an alert's condition for at least its hold."""
-    file = partial(_file_samples, alerts=alerts)
-    return Alerting(_GAUGE_SERIES, file, lambda filed: filed.distinct(), _mark_runs, _pair_runs)
+    return Alerting(PeriodReport(partial(_file_samples, alerts=alerts), _mark_runs, _GAUGE_HOUR, _DAY), _pair_runs)

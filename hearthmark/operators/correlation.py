@@ -6,21 +6,22 @@ rank. Ranks are kept centred on zero, which leaves a correlation as three plain
 """
 
 from collections.abc import Callable, Sequence
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthmark.functions.hashing import SEED, uniform
-from hearthmark.functions.sql import commas, exprs, number_array, one_of, small_table, text_array
+from hearthmark.functions.sql import commas, derive, exprs, number_array, one_of, small_table, text_array
 from hearthmark.operators import skew
-from hearthmark.operators.distribution import VALUE_BLOCK
 from hearthmark.operators.missing import null_counts
 from hearthmark.operators.moments import as_matrix, sum_over_batches
 from hearthmark.operators.reshape import cells, for_every_feature, values
 from hearthmark.operators.scan import scan
-from hearthmark.session import materialize
+from hearthmark.session import materialize, side_by_side
 
 # For a batch of rows: which features each has (rows x features), and their ranks (rows x features x subsets).
 _RankReader = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -35,10 +36,9 @@ def _centred_ranks(long: DataFrame, subsets: Sequence[str]) -> DataFrame:
     places = range(len(subsets))
     counts = long.groupBy("feature", "value").agg(*exprs(*(f"sum(int({subsets[i]})) AS n{i}" for i in places)))
     running = scan(
-        materialize(counts),
+        counts,
         ["feature"],
         ["value"],
-        block=VALUE_BLOCK,
         before={f"below{i}": ("sum", f"n{i}") for i in places},
         totals={f"total{i}": ("sum", f"n{i}") for i in places},
     )
@@ -46,29 +46,45 @@ def _centred_ranks(long: DataFrame, subsets: Sequence[str]) -> DataFrame:
     return materialize(running.selectExpr("feature", "value", f"array({ranks}) AS ranks"))
 
 
+def _few_valued(ranks: DataFrame, width: int) -> tuple[list[str], list[str]]:
+    """The features with fewest values whose ranks together can be broadcast, and the others.
+
+    The former hold the very frequent values, such as an area of 0, which would be hot keys in a shuffle.
+    """
+    sizes = sorted((count, feature) for feature, count in ranks.groupBy("feature").count().collect())
+    fitting = sum(rows * 8 * (width + 8) <= skew.BROADCAST_BYTES for rows in accumulate(size for size, _ in sizes))
+    names = [feature for _, feature in sizes]
+    return names[:fitting], names[fitting:]
+
+
 def _ranked_pairs(df: DataFrame, features: Sequence[str], target: str, subsets: Sequence[str]) -> DataFrame:
     """One row per row and known feature: ``value`` and ``target``, their ranks, and a flag per subset.
 
     The target is ranked once for all complete features, and once more among the rows of each that has nulls.
+    A row gets all those ranks in one join, before it is cut into cells.
     """
     flags = [f"in{place}" for place in range(len(subsets))]
     rows = df.where(f"{target} IS NOT NULL").selectExpr(
         *features, f"double({target}) AS target", *(f"{subset} AS {flag}" for subset, flag in zip(subsets, flags))
     )
     gappy = _with_nulls(rows, features)
-    columns = {
-        **{name: name for name in (*features, "target")},
-        **{f"target_{name}": f"if({name} IS NULL, NULL, target)" for name in gappy},
-    }
     rows = skew.spread(rows)
-    ranks = skew.broadcast_if_small(_centred_ranks(values(rows, columns, "double", flags), flags))
-    ranking = f"if({one_of('feature', gappy)}, concat('target_', feature), 'target') AS ranking"
-    return (
-        values(rows, features, "double", ["target", *flags])
-        .selectExpr("*", ranking)
-        .join(ranks.toDF("ranking", "target", "target_ranks"), ["ranking", "target"])
-        .join(ranks.toDF("feature", "value", "value_ranks"), ["feature", "value"])
+    rankings = [f"{flag} AND {name} IS NOT NULL" for name in ("value", *gappy) for flag in flags]
+    of_target, of_values = side_by_side(
+        df.sparkSession,
+        lambda: skew.broadcast_if_small(_centred_ranks(values(rows, ["target"], "double", [*flags, *gappy]), rankings)),
+        lambda: _centred_ranks(values(rows, features, "double", flags), flags),
     )
+    ranked = rows.join(of_target.selectExpr("value AS target", "ranks AS all_ranks"), "target")
+    own = f"slice(all_ranks, int(array_position({text_array(gappy)}, feature)) * {len(flags)} + 1, {len(flags)})"
+
+    def pairs(names: Sequence[str], hint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        table = of_values.where(one_of("feature", names)).withColumnRenamed("ranks", "value_ranks")
+        long = values(ranked, names, "double", ["target", "all_ranks", *flags])
+        return derive(long, target_ranks=own).drop("all_ranks").join(hint(table), ["feature", "value"])
+
+    few, many = _few_valued(of_values, len(flags))
+    return pairs(few, F.broadcast).union(pairs(many, lambda table: table))
 
 
 def _spearman(subset: int) -> str:
@@ -131,47 +147,38 @@ def ranking_stability(
     )
 
 
-def _ranks_by_broadcast(df: DataFrame, names: Sequence[str], ranks: DataFrame, width: int) -> _RankReader:
-    """Tasks look their values up in a copy of the rank table, so the rows stay where they are."""
-    table = ranks.selectExpr(f"array_position({text_array(names)}, feature) - 1 AS place", "value", "ranks")
-    ordered = table.toArrow().sort_by([("place", "ascending"), ("value", "ascending")])
-    starts = np.searchsorted(ordered["place"].to_numpy(), np.arange(len(names) + 1))
+def _rows_with_ranks(
+    df: DataFrame, names: Sequence[str], key: str, ranks: DataFrame, width: int
+) -> tuple[DataFrame, _RankReader]:
+    """Bring each row together with its ranks.
+
+    Tasks look the features with few values up in a copy of their ranks. Only the cells of the others are joined.
+    """
+    few, many = map(sorted, _few_valued(ranks, width))
+    rows = skew.spread(df.select(key, *names), key)
+    numbers = f"array({commas(f'double({name})' for name in names)})"
+    if many:
+        cell = f"struct(feature, coalesce(ranks, {number_array([0] * width)}) AS ranks)"
+        joined = cells(rows, many, "double", [key]).join(ranks, ["feature", "value"], "left").groupBy(key)
+        rows = rows.join(joined.agg(*exprs(f"flatten(sort_array(collect_list({cell})).ranks) AS ranks")), key)
+
+    table = ranks.where(one_of("feature", few)).toArrow().sort_by("value")
+    parts = {names.index(name): table.filter(pc.field("feature") == name) for name in few}
     shared = df.sparkSession.sparkContext.broadcast(
-        (ordered["value"].to_numpy(), as_matrix(ordered["ranks"].combine_chunks(), width))
+        {at: (part["value"].to_numpy(), as_matrix(part["ranks"].combine_chunks(), width)) for at, part in parts.items()}
     )
 
     def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        sorted_values, rank_rows = shared.value
-        numbers = as_matrix(batch.column(0), len(names))
-        known, found = ~np.isnan(numbers), np.zeros((*numbers.shape, width))
-        for place, (start, end) in enumerate(zip(starts, starts[1:])):
-            rows = known[:, place]
-            found[rows, place] = rank_rows[start + np.searchsorted(sorted_values[start:end], numbers[rows, place])]
+        given = as_matrix(batch.column(0), len(names))
+        known, found = ~np.isnan(given), np.zeros((*given.shape, width))
+        for place, (sorted_values, rank_rows) in shared.value.items():
+            found[known[:, place], place] = rank_rows[np.searchsorted(sorted_values, given[known[:, place], place])]
+        if many:
+            places = [names.index(name) for name in many]
+            found[:, places] = as_matrix(batch.column(1), len(many) * width).reshape(-1, len(many), width)
         return known, found
 
-    return read
-
-
-def _rows_with_ranks(
-    df: DataFrame, names: Sequence[str], key: str, ranks: DataFrame, width: int
-) -> tuple[DataFrame, _RankReader]:
-    """Bring each row together with its ranks: by broadcast if the rank table is small, else by a join."""
-    if skew.size_in_bytes(ranks) <= skew.BROADCAST_BYTES:
-        rows = skew.spread(df.select(key, *names), key).selectExpr(f"array({commas(f'double({n})' for n in names)})")
-        return rows, _ranks_by_broadcast(df, names, ranks, width)
-
-    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        found = as_matrix(batch.column(1), len(names) * width)
-        return as_matrix(batch.column(0), len(names)), found.reshape(-1, len(names), width)
-
-    cell = f"struct(feature, value IS NOT NULL AS known, coalesce(ranks, {number_array([0] * width)}) AS ranks)"
-    rows = (
-        cells(df, names, "double", [key])
-        .join(ranks, ["feature", "value"], "left")
-        .groupBy(key)
-        .agg(*exprs(f"sort_array(collect_list({cell})) AS cells"))
-    )
-    return rows.selectExpr("cells.known", "flatten(cells.ranks) AS ranks"), read
+    return rows.selectExpr(numbers, *(["ranks"] if many else [])), read
 
 
 def rank_correlation_matrix(df: DataFrame, features: Sequence[str], key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here the input is a table of
 value counts (``by``..., value, n), which tasks pre-aggregate, and a blockwise running count locates the values
-on either side of each quantile.
+on either side of each quantile. The blocks are ranges of equally many values, however close together those lie.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,14 +16,11 @@ from hearthmark.operators.scan import scan
 MEDIAN = {"median": Fraction(1, 2)}
 QUARTILES = {"q1": Fraction(1, 4), **MEDIAN, "q3": Fraction(3, 4)}
 
-# Blocks of values that lie within about 0.1% of each other; 700 of them per doubling.
-VALUE_BLOCK = "floor(1024 * signum(value) * log1p(abs(value)))"
-
 # Tukey's fences, beyond which a value counts as an outlier.
 FENCES = {"lower_fence": "q1 - 1.5D * (q3 - q1)", "upper_fence": "q3 + 1.5D * (q3 - q1)"}
 
 
-def cumulate(counts: DataFrame, by: Sequence[str], block: str = VALUE_BLOCK) -> DataFrame:
+def cumulate(counts: DataFrame, by: Sequence[str], block: str | None = None) -> DataFrame:
     """Add ``below``, the group's rows with a smaller value, and the group's ``total`` rows and ``value_sum``."""
     running = scan(
         counts,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthmark.functions.sql import commas, derive, exprs, first_true, number_array, one_of, partition_by
 from hearthmark.functions.tails import chi_square_tail, kolmogorov_tail
-from hearthmark.operators.distribution import VALUE_BLOCK, cumulate, describe
+from hearthmark.operators.distribution import cumulate, describe
 from hearthmark.operators.reshape import cells, tally, values
 from hearthmark.operators.scan import SMALL_GROUPS, scan, with_group_totals
 from hearthmark.operators.skew import broadcast_if_small, lookup
@@ -195,9 +195,9 @@ class Baseline:
 
     def kolmogorov_smirnov(self, live: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The exact two-sample distance and its limiting p-value, for each group and feature with live values."""
-        return self._distances(materialize(self._count_values(live, by)), by, VALUE_BLOCK)
+        return self._distances(materialize(self._count_values(live, by)), by)
 
-    def _distances(self, live_counts: DataFrame, by: Sequence[str], block: str) -> DataFrame:
+    def _distances(self, live_counts: DataFrame, by: Sequence[str], block: str | None = None) -> DataFrame:
         """The distance peaks at a live value or just below one, so the baseline's shares are needed only there.
 
         The distinct live values of all groups learn them by joining the baseline's values with a count of zero.
@@ -269,7 +269,7 @@ class Baseline:
             .agg(F.expr("max(greatest(abs(live_below - base_below), abs(live_through - base_through))) AS distance"))
         )
 
-    def test(self, live: DataFrame, by: Sequence[str], *, bonferroni: bool = True) -> DataFrame:
+    def test(self, live: DataFrame, by: Sequence[str], *, alpha: float = ALPHA, bonferroni: bool = True) -> DataFrame:
         """The verdict on each feature that has values on both sides, for live windows of a bounded size.
 
         A feature has shifted only if its test is significant and its PSI is at least moderate: with many rows
@@ -294,7 +294,7 @@ class Baseline:
             f"if({is_text}, chi_square_p, p_value) AS p_value",
             "psi",
             f"{MAGNITUDE} AS magnitude",
-            f"{ALPHA}D / {tests} AS alpha",
+            f"{alpha}D / {tests} AS alpha",
             "ref_mean",
             "live_mean",
             f"if({is_text}, new_categories, NULL) AS new_categories",

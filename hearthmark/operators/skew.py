@@ -1,9 +1,7 @@
 """Joins and top-k lists that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +27,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys)
 
 
-def thin_copies(df: DataFrame, key: str) -> DataFrame:
-    """Drop most copies of a row before any shuffle: each task keeps one row per ``key`` in each of its batches.
-
-    A stream's ``dropDuplicates`` has no such step of its own, and would send every copy to the same task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return df.mapInArrow(first_of_each, df.schema)
-
-
 def size_in_bytes(df: DataFrame) -> int:
     """Measure the rows as they would lie in memory. This is a pass over ``df``, so materialize it first."""
     varying = [
@@ -68,16 +53,19 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return facts.join(broadcast_if_small(materialize(table)), list(on), how)
 
 
-def top_k(df: DataFrame, by: Sequence[str], order: Sequence[str], k: int, rank: str) -> DataFrame:
+def top_k(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], k: int, rank: str, *, drop_copies: bool = False
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
     Every task keeps its own best ``k``, these meet in salted heats, and only the winners of the heats meet
-    in one place.
+    in one place. ``drop_copies`` is for rows that tie only with their exact copies, and counts those once.
     """
 
-    def best(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        place = f"row_number() OVER (PARTITION BY {commas(keys)} ORDER BY {commas(order)})"
+    def best(rows: DataFrame, numbering: str, keys: Sequence[str], name: str) -> DataFrame:
+        place = f"{numbering}() OVER (PARTITION BY {commas(keys)} ORDER BY {commas(order)})"
         return rows.selectExpr("*", f"{place} AS {name}").where(f"{name} <= {k}")
 
     heats = df.selectExpr("*", f"spark_partition_id() % {salt_count(df.sparkSession)} AS _heat")
-    return best(best(heats, [*by, "_heat"], "_place").drop("_heat", "_place"), by, rank)
+    winners = best(heats, "dense_rank" if drop_copies else "row_number", [*by, "_heat"], "_place").select(df.columns)
+    return best(winners.distinct() if drop_copies else winners, "row_number", by, rank)

@@ -13,7 +13,8 @@ from hearthmark.functions.buckets import (
     bucket_quantile,
 )
 from hearthmark.functions.scalars import slice_start, time_slice
-from hearthmark.functions.sql import commas, derive, exprs, first_true, number_array, one_of, text
+from hearthmark.functions.sql import aliased, commas, derive, exprs, first_true, number_array, one_of, text
+from hearthmark.operators.periods import PeriodReport
 from hearthmark.operators.profile import approximate_distinct
 from hearthmark.operators.reshape import tally, values
 from hearthmark.operators.scan import with_last_before
@@ -87,54 +88,64 @@ def cumulative_histograms(log: DataFrame) -> DataFrame:
     )
 
 
+_WINDOW_DAY = time_slice("window_end", 86_400)
+
+
 def in_sliding_windows(events: DataFrame, labels: Sequence[str], minutes: int) -> DataFrame:
-    """(window_end, ``labels``..., n): the events, by ``ts``, in windows that end at every whole minute.
+    """(``labels``..., n, window_end): the events, by ``ts``, in windows that end at every whole minute.
 
-    A table is counted per minute first, so that only counts are repeated. A stream, which may aggregate
-    only once without a watermark, leaves that to the partial step of its final aggregation.
+    They are counted per minute first, so that only counts are repeated.
     """
-    stamped = events.where("ts IS NOT NULL").selectExpr(f"{time_slice('ts', 60)} AS minute", *labels)
-    counts = stamped.selectExpr("*", "1L AS n") if events.isStreaming else tally(stamped)
+    counts = tally(events.where("ts IS NOT NULL").selectExpr(f"{time_slice('ts', 60)} AS minute", *labels))
     spread = counts.selectExpr("*", f"explode(sequence(1, {minutes})) AS ahead")
     return derive(spread, window_end=slice_start("minute + ahead", 60)).drop("minute", "ahead")
 
 
 def sliding_quantiles(
-    events: DataFrame, value: str, edges: Sequence[float], minutes: int, levels: Mapping[str, float], total: str
-) -> DataFrame:
+    value: str, edges: Sequence[float], minutes: int, levels: Mapping[str, float], total: str
+) -> PeriodReport:
     """Quantiles of ``value`` from fixed buckets over a sliding window, whose event count is named ``total``."""
-    bucketed = derive(events.where(f"{value} IS NOT NULL"), bucket=bucket_of(value, edges))
-    through = [f"through{bucket}" for bucket in range(len(edges))]
-    histogram = (
-        in_sliding_windows(bucketed, ["bucket"], minutes)
-        .groupBy("window_end")
-        .agg(
-            *exprs(
-                f"sum(n) AS {total}",
-                *(f"sum(if(bucket <= {bucket}, n, 0)) AS {name}" for bucket, name in enumerate(through)),
-            )
-        )
-    )
-    quantiles = [f"{bucket_quantile(level, edges, through, total)} AS {name}" for name, level in levels.items()]
-    return histogram.selectExpr("window_end", total, *quantiles)
 
+    def file(events: DataFrame) -> DataFrame:
+        bucketed = derive(events.where(f"{value} IS NOT NULL"), bucket=bucket_of(value, edges))
+        return in_sliding_windows(bucketed, ["bucket"], minutes)
 
-def request_rates(log: DataFrame, minutes: int = 5) -> DataFrame:
-    """Requests by status and predictions by outcome over a sliding window, as counts and per second."""
-    events = records(log, [HTTP_REQUEST, PREDICTION], ["ts", "event", "path", "status"], "ts IS NOT NULL")
-    status = f"if({IS_USER_REQUEST}, string(status), NULL)"
-    labelled = events.selectExpr("ts", f"stack(2, 'http', {status}, 'prediction', {OUTCOME}) AS (metric, label)")
-    return (
-        in_sliding_windows(labelled.where("label IS NOT NULL"), ["metric", "label"], minutes)
-        .groupBy("window_end", "metric", "label")
-        .agg(*exprs("sum(n) AS events", f"sum(n) / {60 * minutes} AS per_second"))
-    )
+    def judge(counts: DataFrame) -> DataFrame:
+        through = {f"through{bucket}": f"sum(if(bucket <= {bucket}, n, 0))" for bucket in range(len(edges))}
+        histogram = counts.groupBy("window_end").agg(*exprs(f"sum(n) AS {total}", *aliased(through)))
+        quantiles = {name: bucket_quantile(level, edges, list(through), total) for name, level in levels.items()}
+        return histogram.selectExpr("window_end", total, *aliased(quantiles))
+
+    return PeriodReport(file, judge, ["window_end"], _WINDOW_DAY)
+
+
+def rated_records(log: DataFrame) -> DataFrame:
+    return records(log, [HTTP_REQUEST, PREDICTION], ["ts", "event", "path", "status"], "ts IS NOT NULL")
+
+
+def request_rates(minutes: int = 5) -> PeriodReport:
+    """From :func:`rated_records`: requests by status and predictions by outcome, as counts and per second."""
+
+    def file(events: DataFrame) -> DataFrame:
+        status = f"if({IS_USER_REQUEST}, string(status), NULL)"
+        labelled = events.selectExpr("ts", f"stack(2, 'http', {status}, 'prediction', {OUTCOME}) AS (metric, label)")
+        return in_sliding_windows(labelled.where("label IS NOT NULL"), ["metric", "label"], minutes)
+
+    def judge(counts: DataFrame) -> DataFrame:
+        rates = exprs("sum(n) AS events", f"sum(n) / {60 * minutes} AS per_second")
+        return counts.groupBy("window_end", "metric", "label").agg(*rates)
+
+    return PeriodReport(file, judge, ["window_end"], _WINDOW_DAY, ["metric", "label"])
+
+
+def timed_requests(log: DataFrame) -> DataFrame:
+    return records(log, [HTTP_REQUEST], ["ts", "durasi_ms"], IS_USER_REQUEST, uses=["path"])
 
 
-def latency_quantiles(log: DataFrame, minutes: int = 5) -> DataFrame:
-    requests = records(log, [HTTP_REQUEST], ["ts", "durasi_ms"], IS_USER_REQUEST, uses=["path"])
+def latency_quantiles(minutes: int = 5) -> PeriodReport:
+    """From :func:`timed_requests`: p50, p95 and p99 of the request time."""
     levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    return sliding_quantiles(requests, "durasi_ms", HTTP_MS_EDGES, minutes, levels, "requests")
+    return sliding_quantiles("durasi_ms", HTTP_MS_EDGES, minutes, levels, "requests")
 
 
 def trace_requests(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from hearthmark.columns import MODEL_COLUMNS
 from hearthmark.functions.sql import derive, exprs
 from hearthmark.operators.features import with_model_columns
 from hearthmark.session import output_folder
-from hearthmark.sources.outputs import Snapshot
+from hearthmark.sources.outputs import HandOff
 from hearthmark.sources.requests import accepted_houses, call_problems, check_calls
 from hearthmark.sources.tables import read_contract, read_table
 
@@ -26,7 +26,7 @@ def request_outcome_counts(spark: SparkSession, data_dir: str, out: str | None =
     The calls themselves are published in one pass under ``<out>/calls``, in the two folders
     ``outcome=accepted`` and ``outcome=rejected``.
     """
-    calls = Snapshot(spark, f"{output_folder(spark, out)}/calls", partition_by=["outcome"])
+    calls = HandOff(spark, f"{output_folder(spark, out)}/calls", partition_by=["outcome"])
     sorted_out = derive(
         _checked(spark, data_dir),
         outcome="if(valid, 'accepted', 'rejected')",

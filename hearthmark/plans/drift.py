@@ -18,15 +18,15 @@ from hearthmark.columns import (
 from hearthmark.functions.hashing import SEED
 from hearthmark.functions.scalars import slice_start
 from hearthmark.functions.sql import commas, derive, exprs, first_true, text_array
-from hearthmark.operators.drift import DRIFTED, MAGNITUDE, MIN_LIVE_ROWS, STABLE, TOO_FEW_ROWS, Baseline
+from hearthmark.operators.drift import ALPHA, DRIFTED, MAGNITUDE, MIN_LIVE_ROWS, STABLE, TOO_FEW_ROWS, Baseline
 from hearthmark.operators.features import null_to_token
 from hearthmark.operators.gauges import DRIFT_PSI, DRIFT_SAMPLE_SIZE, LAST_DRIFT_RUN, SHIFTED_FEATURES
 from hearthmark.operators.reshape import for_every_feature
 from hearthmark.operators.skew import top_k
 from hearthmark.operators.splits import sample
 from hearthmark.session import materialize, output_folder, side_by_side
-from hearthmark.sources.log import predictions
-from hearthmark.sources.outputs import Journal, Snapshot
+from hearthmark.sources.log import IS_PRODUCTION, PREDICTION, lines_of, parse_lines, predictions
+from hearthmark.sources.outputs import HandOff, Journal, Snapshot
 from hearthmark.sources.tables import read_houses, read_table
 
 WINDOW = 200
@@ -52,22 +52,33 @@ def serving_baseline(houses: DataFrame) -> Baseline:
 def latest_predictions(
     log: DataFrame, columns: tuple[str, ...], window: int | None = None, *, all_clients: bool = False
 ) -> DataFrame:
-    """Each service's last ``window`` predictions by arrival, with ``recency`` 1 for the last. None or 0 is 200."""
+    """Each service's last ``window`` predictions by arrival, with ``recency`` 1 for the last. None or 0 is 200.
+
+    Only the lines that stay in their task's window are shuffled, and only the final ones are parsed in full.
+    """
     if window is not None and window < 0:
         raise ValueError(f"the window cannot be {window}")
-    served = predictions(log, ["service", "received_at", *columns], all_clients=all_clients)
-    return top_k(served, ["service"], ["received_at DESC", "log_id DESC"], window or WINDOW, "recency")
+    clients, order = "true" if all_clients else IS_PRODUCTION, ["received_at DESC", "log_id DESC"]
+    served = lines_of(log, [PREDICTION], ["service", "received_at", "line"], clients, uses=["klien"])
+    latest = top_k(served, ["service"], order, window or WINDOW, "recency", drop_copies=True)
+    return parse_lines(latest, columns).select("log_id", "service", "received_at", *columns, "recency")
 
 
 def analyse_services(
-    log: DataFrame, houses: DataFrame, window: int | None = None, *, bonferroni: bool = True, all_clients: bool = False
+    log: DataFrame,
+    houses: DataFrame,
+    window: int | None = None,
+    *,
+    alpha: float = ALPHA,
+    bonferroni: bool = True,
+    all_clients: bool = False,
 ) -> DataFrame:
     """One row per service of the log: its verdict, and its tested ``features`` by falling PSI."""
     recent = latest_predictions(log, WATCHED, window, all_clients=all_clients)
     sized = recent.selectExpr("service", *WATCHED, "count(*) OVER (PARTITION BY service) AS live_rows")
     baseline = serving_baseline(houses)
     live, _ = side_by_side(log.sparkSession, lambda: materialize(sized), lambda: baseline.totals)
-    tests = baseline.test(live.where(f"live_rows >= {MIN_LIVE_ROWS}"), ["service"], bonferroni=bonferroni)
+    tests = baseline.test(live.where(f"live_rows >= {MIN_LIVE_ROWS}"), ["service"], alpha=alpha, bonferroni=bonferroni)
     place = f"array_position({text_array(WATCHED)}, feature)"
     finding = f"struct({commas(name for name in tests.columns if name not in ('service', 'live_rows', 'alpha'))})"
     findings = tests.groupBy("service").agg(
@@ -114,6 +125,7 @@ def drift_report(
     out: str | None = None,
     *,
     window: int = WINDOW,
+    alpha: float = ALPHA,
     correction: bool = True,
     all_clients: bool = False,
     prediction_log: str | None = None,
@@ -126,10 +138,10 @@ def drift_report(
     """
     out, run_at, houses = output_folder(spark, out), int(time.time()), read_houses(spark, data_dir)
     log = Journal(spark, prediction_log).read() if prediction_log else read_table(spark, data_dir, "service_log")
-    analysis = analyse_services(log, houses, window, bonferroni=correction, all_clients=all_clients)
+    analysis = analyse_services(log, houses, window, alpha=alpha, bonferroni=correction, all_clients=all_clients)
     settings = {"window_size": str(window or WINDOW), "bonferroni": str(correction), "all_clients": str(all_clients)}
     report = materialize(derive(analysis, computed_at=slice_start(str(run_at), 1), **settings))
-    Snapshot(spark, f"{out}/drift_report", "json").replace(report)
+    HandOff(spark, f"{out}/drift_report", "json").replace(report)
     Snapshot(spark, f"{out}/drift_gauges").replace(_gauges(report, run_at))
     return report.selectExpr("service", "inline(features)").select("service", *_VERDICT)
 

@@ -5,20 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthmark.columns import HOUSE_ID
 from hearthmark.contract import Contract
 from hearthmark.functions.scalars import finite
-from hearthmark.functions.sql import aliased
+from hearthmark.functions.sql import aliased, commas, derive, exprs
 from hearthmark.operators.fingerprints import fingerprint_files
 from hearthmark.operators.skew import lookup
 from hearthmark.operators.validation import check_houses, check_training_files, infer_column_types
-from hearthmark.session import output_folder
+from hearthmark.session import materialize, output_folder
 from hearthmark.sources.deliveries import Deliveries
 from hearthmark.sources.outputs import Journal, Snapshot
 from hearthmark.sources.tables import SCHEMAS, read_contract, read_table
 
 
-def _typed_houses(files: Deliveries, pending: DataFrame) -> DataFrame:
-    """The rows of the pending files in the types of the training table.
+def _typed_houses(files: Deliveries, accepted: DataFrame) -> DataFrame:
+    """The rows of the accepted files in the types of the training table.
 
-    A cell that does not fit its column becomes null; a fraction is never cut to a whole number.
+    A cell that does not fit its column becomes null and counts in ``unfit_cells``; a fraction is never cut to a
+    whole number.
     """
     kinds = SCHEMAS["houses"]
     numeric = [name for name, kind in kinds.items() if kind != "string"]
@@ -30,24 +31,28 @@ def _typed_houses(files: Deliveries, pending: DataFrame) -> DataFrame:
             # A double would round an id of more than 15 digits.
             whole = f"coalesce(try_cast({typed[name]} AS BIGINT), {whole})"
         typed[name] = finite(number) if kinds[name] == "double" else f"if({number} = rint({number}), {whole}, NULL)"
-    return lookup(files.rows(numeric), pending, ["file_path"], "left_semi").selectExpr(*aliased(typed), "file_path")
+    given = f"array_size(array_compact(array({commas(map(files.value, numeric))}))) AS given"
+    delivered = lookup(files.rows(numeric), accepted, ["file_path"], "left_semi")
+    rows = delivered.selectExpr(*aliased(typed), "file_path", given)
+    return derive(rows, unfit_cells=f"given - array_size(array_compact(array({commas(numeric)})))").drop("given")
 
 
 def load_deliveries(lines: DataFrame, contract: Contract, out: str) -> DataFrame:
     """Check each training file and add those that pass to ``<out>/training_table``, each whole or not at all.
 
     The table itself says which files it holds, and a run's rows appear at one stroke. So a rerun, also after a
-    stop, loads no file twice. The verdicts are returned and published as ``<out>/load_report``.
+    stop, loads no file twice. The verdicts are returned and published as ``<out>/load_report``, there with the
+    number of ``unfit_cells`` that each accepted file lost to its columns' types.
     """
     spark, files = lines.sparkSession, Deliveries(lines, list(SCHEMAS["houses"]))
-    report, table = Snapshot(spark, f"{out}/load_report"), Journal(spark, f"{out}/training_table")
-    report.replace(check_training_files(files, contract))
-
-    pending = report.read().where("verdict = 'accepted'").select("file_path")
+    verdicts, table = materialize(check_training_files(files, contract)), Journal(spark, f"{out}/training_table")
+    houses = materialize(_typed_houses(files, verdicts.where("verdict = 'accepted'").select("file_path")))
+    losses = houses.groupBy("file_path").agg(*exprs("sum(unfit_cells) AS unfit_cells"))
+    Snapshot(spark, f"{out}/load_report").replace(verdicts.join(losses, "file_path", "left"))
     if table.exists():
-        pending = pending.join(table.read().select("file_path").distinct(), "file_path", "left_anti")
-    table.append(_typed_houses(files, pending))
-    return report.read()
+        houses = lookup(houses, table.read().select("file_path").distinct(), ["file_path"], "left_anti")
+    table.append(houses.select(*SCHEMAS["houses"], "file_path"))
+    return verdicts
 
 
 def load_training_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthmark.columns import SERVED_PRICE
 from hearthmark.functions.buckets import PRICE_USD_EDGES
 from hearthmark.operators import gauges, traffic
-from hearthmark.operators.alerts import share_alerting
+from hearthmark.operators.alerts import judged_records, share_alerting
 from hearthmark.sources.log import predictions
 from hearthmark.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def price_quantile_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and p90 of the served prices over a sliding half hour, the cheapest sign of drift."""
     served = predictions(read_table(spark, data_dir, "service_log"), ["ts", SERVED_PRICE], all_clients=True)
     levels = {"p50_usd": 0.5, "p90_usd": 0.9}
-    return traffic.sliding_quantiles(served, SERVED_PRICE, PRICE_USD_EDGES, 30, levels, "predictions")
+    return traffic.sliding_quantiles(SERVED_PRICE, PRICE_USD_EDGES, 30, levels, "predictions").of(served)
 
 
 def label_cardinality_watch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def predictions_by_model_version(spark: SparkSession, data_dir: str) -> DataFram
 
 def traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sustained spells of server errors, slow answers and rejected requests."""
-    return share_alerting().alerts(read_table(spark, data_dir, "service_log"))
+    return share_alerting().alerts(judged_records(read_table(spark, data_dir, "service_log")))
 
 
 def model_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hearthmark.plans.ingest import listing_batch_checkpoint
 from hearthmark.plans.training import production_model, quoting_model
 from hearthmark.session import materialize, output_folder, side_by_side
 from hearthmark.sources.deliveries import LINE_BLOCK, Deliveries
-from hearthmark.sources.outputs import Snapshot
+from hearthmark.sources.outputs import HandOff
 from hearthmark.sources.requests import MAX_BATCH
 from hearthmark.sources.tables import read_contract, read_table
 
@@ -34,12 +34,12 @@ def score_listings_submission(
         lambda: production_model(spark, data_dir, out, artifact),
         lambda: materialize(listing_batch_checkpoint(spark, data_dir)),
     )
-    Snapshot(spark, f"{out}/refused_batches", "json").replace(verdicts.where("verdict != 'accepted'"))
+    HandOff(spark, f"{out}/refused_batches", "json").replace(verdicts.where("verdict != 'accepted'"))
 
     listings = read_table(spark, data_dir, "listings").select("batch_id", "listing_id", *CONTRACT_FIELDS)
     accepted = lookup(listings, verdicts.where("verdict = 'accepted'").select("batch_id"), ["batch_id"], "left_semi")
     prices = materialize(model.price(accepted).select("batch_id", "listing_id", "predicted_price"))
-    Snapshot(spark, f"{out}/submissions", "csv").replace(prices.drop("batch_id"))
+    HandOff(spark, f"{out}/submissions", "csv").replace(prices.drop("batch_id"))
     return prices
 
 
@@ -75,7 +75,7 @@ def price_uploads(lines: DataFrame, contract: Contract, model: PriceModel, out:
     house = house_from_texts({name: name for name in CONTRACT_FIELDS})
     rows = materialize(texts.selectExpr("file_path", "line_no", f"{house} AS house"))
     verdicts = materialize(_check_uploads(files.headers, rows, contract))
-    Snapshot(spark, f"{out}/refused_files", "json").replace(verdicts.where("status != 'scored'"))
+    HandOff(spark, f"{out}/refused_files", "json").replace(verdicts.where("status != 'scored'"))
 
     numbered = with_row_number(rows, ["file_path"], ["line_no"], "row_no", block=LINE_BLOCK)
     judged = lookup(numbered, verdicts.select("file_path", "status"), ["file_path"])
@@ -84,9 +84,9 @@ def price_uploads(lines: DataFrame, contract: Contract, model: PriceModel, out:
 
     in_order = scored.repartitionByRange("file_path", "row_no").sortWithinPartitions("file_path", "row_no")
     handed_back = in_order.select("file_path", "row_no", *CONTRACT_FIELDS, *_QUOTE)
-    Snapshot(spark, f"{out}/scored_files", "csv", ["file_path"]).replace(handed_back)
+    HandOff(spark, f"{out}/scored_files", "csv", ["file_path"]).replace(handed_back)
     summary = describe(tally(scored.selectExpr("file_path", "predicted_price AS value")), ["file_path"], MEDIAN)
-    Snapshot(spark, f"{out}/price_summary", "json").replace(
+    HandOff(spark, f"{out}/price_summary", "json").replace(
         summary.selectExpr("file_path", "value_count AS rows", "median", "min_value AS lowest", "max_value AS highest")
     )
     refused = judged.where("status != 'scored'").selectExpr(*place)

@@ -24,6 +24,12 @@ class Files:
         finally:
             stream.close()
 
+    def rename(self, path: str, target: str) -> None:
+        """Give a folder a name that is not taken."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"{path} could not be renamed to {target}")
+
     def read(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthmark.columns import CONTRACT_NUMERIC, CONTRACT_TEXT, PRODUCTION_CLIENT, SERVED_PRICE
 from hearthmark.functions.documents import json_members, with_json_fields
-from hearthmark.functions.scalars import finite, slice_start, time_slice
+from hearthmark.functions.scalars import finite, slice_start
 from hearthmark.functions.sql import commas, derive, one_of, text, text_array
 from hearthmark.operators.scan import scan, with_row_number
 from hearthmark.operators.skew import spread
@@ -18,6 +18,8 @@ PREDICTION = "prediksi"
 HTTP_REQUEST = "http_request"
 REJECTION = "request_ditolak"
 MODEL_SWITCH = "model_reload_sukses"
+FAILED_SWITCH = "model_reload_gagal"
+NO_MODEL = "model_tidak_ada"
 
 # The keys that the library reads, with their types. A record may hold any others.
 LOG_KEYS = {
@@ -31,7 +33,6 @@ LOG_KEYS = {
 # Old services log no client; leaving their rows out would erase their history.
 IS_PRODUCTION = f"(klien IS NULL OR klien = '{PRODUCTION_CLIENT}')"
 
-_ARRIVAL = "arrival"
 _TIME_FORM = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 
@@ -53,34 +54,30 @@ def unknown_keys(line: str) -> str:
     return f"if(array_size(array_except(json_object_keys({line}), {known})) = 0, map(), {as_text})"
 
 
-def forgetting_after(log: DataFrame, delay: str) -> DataFrame:
-    """Let a stream forget a line's id after ``delay``. Lines that are delivered later than that are dropped."""
-    arrival = f"timestamp_seconds({time_slice('received_at', 1)}) AS {_ARRIVAL}"
-    return log.selectExpr("*", arrival).withWatermark(_ARRIVAL, delay)
-
-
-def line_identity(log: DataFrame) -> list[str]:
-    return [column for column in ("log_id", _ARRIVAL) if column in log.columns]
-
-
-def once_per_line(rows: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, which are exact copies. A stream keeps only the ids in its state."""
-    return rows.dropDuplicates(line_identity(rows)) if rows.isStreaming else rows.distinct()
-
-
-def records(
+def lines_of(
     log: DataFrame, events: Sequence[str], columns: Sequence[str], where: str = "true", uses: Sequence[str] = ()
 ) -> DataFrame:
-    """``log_id`` and the given columns of each record of the given events, once; broken lines are skipped.
+    """``log_id`` and the given columns of each delivery of a record of the given events; broken lines are skipped.
 
-    ``where`` is applied before the shuffle that drops repeats; ``uses`` names keys that only it needs.
+    ``uses`` names keys that only the condition ``where`` needs.
     """
     # A line can hold an event only if it spells the name or has a Unicode escape, so most need no parsing.
     mentions = " OR ".join(f"contains(line, {text(clue)})" for clue in (*events, "\\u"))
     keys = dict.fromkeys(key for key in ("event", *columns, *uses) if key in LOG_KEYS)
     parsed = parse_lines(spread(log.where(mentions)), list(keys))
-    wanted = parsed.where(f"{one_of('event', events)} AND ({where})")
-    return once_per_line(wanted.selectExpr(*dict.fromkeys([*line_identity(log), *columns])))
+    return parsed.where(f"{one_of('event', events)} AND ({where})").selectExpr(*dict.fromkeys(["log_id", *columns]))
+
+
+def records(
+    log: DataFrame, events: Sequence[str], columns: Sequence[str], where: str = "true", uses: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`lines_of`, with repeated deliveries dropped.
+
+    A stream keeps its repeats and gains ``received_at``, by which its runner drops them without any state store.
+    """
+    if log.isStreaming:
+        return lines_of(log, events, [*columns, "received_at"], where, uses)
+    return lines_of(log, events, columns, where, uses).distinct()
 
 
 def predictions(log: DataFrame, columns: Sequence[str], *, all_clients: bool = False) -> DataFrame:

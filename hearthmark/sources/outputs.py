@@ -1,15 +1,18 @@
 """Where jobs put their results, so that a stop at any moment leaves nothing half visible.
 
-Every write goes to a new folder, ``<output>/part=<number>/attempt=<id>``, and counts only once a mark lies in
+Every write goes to a new folder, mostly ``<output>/part=<number>/attempt=<id>``, and counts only once a mark lies in
 it. Nothing is ever overwritten or removed; old parts are left to the owner's retention policy. An output has
 one writer at a time.
 """
 
 import json
 import logging
+import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,19 +24,56 @@ _log = logging.getLogger(__name__)
 
 _MARK = "_COMMITTED"
 _SCHEMA = "_schema.json"
+_MANIFEST = "_manifest.json"
 
 
-class _Output:
+class _Folder:
     def __init__(
         self, spark: SparkSession, folder: str, form: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder = spark, folder.rstrip("/")
         self._form, self._partition_by = form, list(partition_by)
         self._files = Files(spark, folder)
         # Quotes are doubled and padding is kept, as in the files that users deliver.
         csv = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         self._options = csv if form == "csv" else {}
 
+    def _save(self, df: DataFrame, target: str) -> None:
+        df.write.save(target, self._form, partitionBy=self._partition_by or None, **self._options)
+        self._files.create(f"{target}/{_SCHEMA}", df.schema.json())
+
+    def _schema(self, written: str | None) -> StructType:
+        if written is None or not self._files.exists(f"{written}/{_MARK}"):
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        return StructType.fromJson(json.loads(self._files.read(f"{written}/{_SCHEMA}")))
+
+
+class HandOff(_Folder):
+    """A result for readers outside the library: its folder holds the plain files of the last complete run alone.
+
+    A run is written under ``_runs`` beside that folder, and then trades places with the earlier result, which is
+    kept there. A folder that this class did not write is refused.
+    """
+
+    def replace(self, df: DataFrame) -> None:
+        if self._files.exists(self.folder) and not self._files.exists(f"{self.folder}/{_MARK}"):
+            raise FileExistsError(f"{self.folder} holds something other than an earlier result")
+        parent, name = posixpath.split(self.folder)
+        run = posixpath.join(parent, "_runs", name, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+        self._save(df, f"{run}/new")
+        self._files.create(f"{run}/new/{_MARK}")
+        if self._files.exists(self.folder):
+            self._files.rename(self.folder, f"{run}/replaced")
+        self._files.rename(f"{run}/new", self.folder)
+
+    def read(self) -> DataFrame:
+        schema = self._schema(self.folder)
+        return self.spark.read.load(self.folder, self._form, schema, **self._options).select(schema.fieldNames())
+
+
+class _Output(_Folder):
+    """Parts are numbered from 0 without gaps."""
+
     def parts(self) -> dict[int, str]:
         """The folder of each complete part, by ascending number."""
         marks = self._files.matching(f"{self.folder}/part=*/attempt=*/{_MARK}")
@@ -41,28 +81,44 @@ class _Output:
         return dict(sorted((int(re.findall(r"/part=(\d+)/", folder)[-1]), folder) for folder in folders))
 
     def exists(self) -> bool:
-        return bool(self.parts())
+        return self.holds(0)
 
-    def _write(self, df: DataFrame, number: int) -> str:
+    def holds(self, number: int) -> bool:
+        return self._part(number) is not None
+
+    def _part(self, number: int) -> str | None:
+        marks = self._files.matching(f"{self.folder}/part={number}/attempt=*/{_MARK}")
+        return marks[-1].removesuffix(f"/{_MARK}") if marks else None
+
+    def _next_number(self) -> int:
+        """Found by doubling and bisecting, so that no write lists the parts of an old output."""
+        beyond = 1
+        while self.holds(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=lambda number: not self.holds(number))
+
+    def _stage(self, df: DataFrame, number: int) -> str:
         target = f"{self.folder}/part={number}/attempt={uuid.uuid4().hex}"
-        df.write.save(target, self._form, partitionBy=self._partition_by or None, **self._options)
-        self._files.create(f"{target}/{_SCHEMA}", df.schema.json())
+        self._save(df, target)
+        return target
+
+    def _write(self, df: DataFrame, number: int) -> str:
+        target = self._stage(df, number)
         self._files.create(f"{target}/{_MARK}")
         return target
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of the given parts, with the number of each in ``part``."""
-        if not folders:
-            raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        schema = StructType.fromJson(json.loads(self._files.read(f"{folders[-1]}/{_SCHEMA}")))
+    def _read(self, folders: Sequence[str], newest: str | None = None) -> DataFrame:
+        """The rows in the given folders, with the number of their part in ``part``."""
+        schema = self._schema(newest or (folders[-1] if folders else None))
         columns = schema.fieldNames()
         schema = schema.add("part", "long").add("attempt", "string")
         rows = self.spark.read.load(list(folders), self._form, schema, basePath=self.folder, **self._options)
         return rows.selectExpr(*columns, "part")
 
 
-def _next_number(parts: dict[int, str]) -> int:
-    return max(parts, default=-1) + 1
+def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = f"row_number() OVER (PARTITION BY {commas(keys)} ORDER BY part DESC) AS _age"
+    return versions.selectExpr("*", age).where("_age = 1").drop("_age", "part")
 
 
 class Journal(_Output):
@@ -70,15 +126,14 @@ class Journal(_Output):
 
     def append(self, df: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A micro-batch that is offered again under its id is not added again."""
-        parts = self.parts()
-        if batch_id not in parts:
-            self._write(df, _next_number(parts) if batch_id is None else batch_id)
+        if batch_id is None or not self.holds(batch_id):
+            self._write(df, self._next_number() if batch_id is None else batch_id)
 
     def read(self) -> DataFrame:
         return self._read(list(self.parts().values())).drop("part")
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read([self.parts()[batch_id]]).drop("part")
+        return self._read([self._part(batch_id)]).drop("part")
 
 
 class Snapshot(_Output):
@@ -86,14 +141,14 @@ class Snapshot(_Output):
 
     def replace(self, df: DataFrame) -> str:
         """Publish ``df`` and return the folder that holds its files."""
-        return self._write(df, _next_number(self.parts()))
+        return self._write(df, self._next_number())
 
     def read(self) -> DataFrame:
-        return self._read(list(self.parts().values())[-1:]).drop("part")
+        return self._read([self._part(self._next_number() - 1)]).drop("part")
 
 
 class KeyedTable(_Output):
-    """One row per key, where a newer row replaces an older one.
+    """One row per key, where a newer row replaces an older one. For rows that time keeps adding, see ``DailyTable``.
 
     Most parts hold only changed rows. Every ``full_every``-th holds the whole table, which bounds both the
     number of parts that a reader opens and the versions of a key that it compares.
@@ -107,26 +162,77 @@ class KeyedTable(_Output):
 
     def upsert(self, changes: DataFrame) -> None:
         """Store rows with distinct keys. Storing the same rows again changes nothing."""
-        number = _next_number(self.parts())
+        number = self._next_number()
         if number and number % self.full_every == 0:
             older = self.read().selectExpr("*", "0 AS part")
-            changes = self._newest(changes.selectExpr("*", "1 AS part").unionByName(older))
+            changes = _newest(changes.selectExpr("*", "1 AS part").unionByName(older), self.keys)
         self._write(changes, number)
 
     def read(self) -> DataFrame:
-        parts = self.parts()
-        last_full = max(parts, default=0) // self.full_every * self.full_every
-        folders = [folder for number, folder in parts.items() if number >= last_full]
-        rows = self._read(folders)
-        return self._newest(rows) if len(folders) > 1 else rows.drop("part")
+        count = self._next_number()
+        last_full = max(count - 1, 0) // self.full_every * self.full_every
+        rows = self._read([self._part(number) for number in range(last_full, count)])
+        return _newest(rows, self.keys) if count - last_full > 1 else rows.drop("part")
+
+
+class DailyTable(_Output):
+    """What a stream has gathered, divided by day, so that a micro-batch costs the same however old the stream is.
+
+    ``day`` is an expression that numbers a row's day. Every part has a manifest that names the live folders of each
+    day. Whenever ``fan_in`` of a day's folders have been merged equally often, they are merged into the new part, so
+    a day has few folders and a row is rewritten few times. With ``keys``, a newer row replaces an older one.
+    """
+
+    fan_in = 4
+    # Days this far apart share their folders. That bounds a manifest, even if a log is full of absurd dates.
+    _CYCLE = 4096
+
+    def __init__(self, spark: SparkSession, folder: str, day: str, keys: Sequence[str] = ()) -> None:
+        super().__init__(spark, folder, partition_by=["day_slot"])
+        self._slot, self._keys = f"int(pmod({day}, {self._CYCLE})) AS day_slot", keys
+
+    def days_of(self, rows: DataFrame) -> list[int]:
+        return [row.day_slot for row in rows.selectExpr(self._slot).distinct().collect()]
+
+    def add(self, rows: DataFrame, days: Sequence[int], batch_id: int) -> None:
+        """Store a micro-batch, unless it is stored already. ``days`` covers its rows, as ``days_of`` names them."""
+        if self.holds(batch_id):
+            return
+        manifest, merged, levels = self._manifest(self._part(batch_id - 1)), [], dict.fromkeys(days, 0)
+        for day in days:
+            live = manifest.setdefault(day, [])
+            while [level for level, _ in live[1 - self.fan_in :]] == [levels[day]] * (self.fan_in - 1):
+                merged += [f"{self.folder}/{live.pop()[1]}" for _ in range(self.fan_in - 1)]
+                levels[day] += 1
+        content = rows.selectExpr("*", self._slot)
+        if merged:
+            older = self._read(merged, self._part(batch_id - 1))
+            content = self._resolved(content.selectExpr("*", f"{batch_id}L AS part").unionByName(older))
+        target = self._stage(content.hint("rebalance", "day_slot"), batch_id)
+        for day in days:
+            if self._files.exists(written := f"{target}/day_slot={day}"):
+                manifest[day].append([levels[day], written.removeprefix(f"{self.folder}/")])
+        self._files.create(f"{target}/{_MANIFEST}", json.dumps(manifest))
+        self._files.create(f"{target}/{_MARK}")
+
+    def read(self, days: Iterable[int] | None = None, batch_id: int | None = None) -> DataFrame:
+        """The rows of the given days as they stood after the given micro-batch; by default all, and now."""
+        part = self._part(self._next_number() - 1 if batch_id is None else batch_id)
+        manifest = self._manifest(part)
+        live = [manifest.get(day, []) for day in (manifest if days is None else days)]
+        rows = self._read([f"{self.folder}/{path}" for folders in live for _, path in folders], part).drop("day_slot")
+        return self._resolved(rows) if any(len(folders) > 1 for folders in live) else rows.drop("part")
+
+    def _resolved(self, versions: DataFrame) -> DataFrame:
+        return _newest(versions, self._keys) if self._keys else versions.drop("part")
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = f"row_number() OVER (PARTITION BY {commas(self.keys)} ORDER BY part DESC) AS _age"
-        return versions.selectExpr("*", age).where("_age = 1").drop("_age", "part")
+    def _manifest(self, part: str | None) -> dict[int, list]:
+        listed = json.loads(self._files.read(f"{part}/{_MANIFEST}")) if part else {}
+        return {int(day): folders for day, folders in listed.items()}
 
 
 def publish_figures(spark: SparkSession, folder: str, **figures: float | None) -> None:
-    """Log a job's headline numbers, and publish them as a JSON snapshot of one row."""
+    """Log a job's headline numbers, and publish them as one row of JSON."""
     _log.info("%s: %s", folder, figures)
     types = {name: "bigint" if isinstance(value, int) else "double" for name, value in figures.items()}
-    Snapshot(spark, folder, "json").replace(small_table(spark, [list(figures.values())], **types))
+    HandOff(spark, folder, "json").replace(small_table(spark, [list(figures.values())], **types))

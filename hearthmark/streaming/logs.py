@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.functions.scalars import slice_start, time_slice
 from hearthmark.functions.sql import derive, exprs
-from hearthmark.operators.alerts import share_alerting
+from hearthmark.operators.alerts import judged_records, share_alerting
 from hearthmark.operators.drift import MAGNITUDE, MIN_LIVE_ROWS, TOO_FEW_ROWS
-from hearthmark.operators.traffic import latency_quantiles, request_rates
+from hearthmark.operators.periods import PeriodReport
+from hearthmark.operators.traffic import latency_quantiles, rated_records, request_rates, timed_requests
 from hearthmark.plans.drift import WATCHED, serving_baseline
 from hearthmark.session import output_folder
-from hearthmark.sources.log import LOG_KEYS, once_per_line, parse_lines, predictions, unknown_keys
-from hearthmark.sources.outputs import Journal, KeyedTable
-from hearthmark.sources.tables import read_houses
-from hearthmark.streaming.alerting import keep_alerts_current
-from hearthmark.streaming.runner import UNTIL_DONE, Pace, cached, in_hours_of, keep_current, run_stream, stream_log
+from hearthmark.sources.log import LOG_KEYS, parse_lines, predictions, unknown_keys
+from hearthmark.sources.outputs import Journal
+from hearthmark.sources.tables import read_houses, stream_table
+from hearthmark.streaming.runner import UNTIL_DONE, LiveReport, Pace, once_per_line, run_stream
+
+
+def _log(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return stream_table(spark, data_dir, "service_log", pace.files_per_batch)
 
 
 def typed_log(log: DataFrame) -> DataFrame:
-    """Each line once: a 'record' with its typed keys and its ``extras``, or 'broken' with its raw text."""
-    return parse_lines(once_per_line(log), list(LOG_KEYS)).selectExpr(
+    """Each line as a 'record' with its typed keys and its ``extras``, or as 'broken' with its raw text."""
+    return parse_lines(log, list(LOG_KEYS)).selectExpr(
         "log_id",
         "service",
         "received_at",
@@ -39,13 +43,8 @@ def log_ingest_stream(
     """
     out = output_folder(spark, out)
     table = Journal(spark, f"{out}/log", partition_by=["kind", "log_date"])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.parts():
-            batch.count()
-        table.append(batch, batch_id)
-
-    run_stream(typed_log(stream_log(spark, data_dir, pace)), store, f"{out}/checkpoints/log", pace)
+    store = once_per_line(lambda lines, batch_id: table.append(typed_log(lines), batch_id), f"{out}/log_seen")
+    run_stream(_log(spark, data_dir, pace), store, f"{out}/checkpoints/log", pace)
     event = "if(kind = 'broken', '(broken)', coalesce(event, '(none)')) AS event"
     return (
         table.read()
@@ -58,15 +57,16 @@ def request_rate_stream(
     spark: SparkSession, data_dir: str, out: str | None = None, *, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
     """Keep ``<out>/request_rates`` current: requests by status and predictions by outcome, over five minutes."""
-    rates = request_rates(stream_log(spark, data_dir, pace))
-    return keep_current(rates, "request_rates", ["window_end", "metric", "label"], out, pace)
+    events = rated_records(_log(spark, data_dir, pace))
+    return LiveReport(spark, request_rates(), "request_rates", out).follow_log(events, pace)
 
 
 def latency_quantile_stream(
     spark: SparkSession, data_dir: str, out: str | None = None, *, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
     """Keep ``<out>/latency`` current: p50, p95 and p99 of the request time, over five minutes."""
-    return keep_current(latency_quantiles(stream_log(spark, data_dir, pace)), "latency", ["window_end"], out, pace)
+    requests = timed_requests(_log(spark, data_dir, pace))
+    return LiveReport(spark, latency_quantiles(), "latency", out).follow_log(requests, pace)
 
 
 def traffic_alert_stream(
@@ -74,9 +74,11 @@ def traffic_alert_stream(
 ) -> DataFrame:
     """Keep ``<out>/traffic_alerts`` current: sustained server errors, slow answers and rejected requests.
 
-    While a spell lasts, its ``resolved_at`` is when it would end if no further line came.
+    That table holds each hour's spells. They are returned joined up, one alert per row. While a spell lasts, its
+    ``resolved_at`` is when it would end if no further line came.
     """
-    return keep_alerts_current(stream_log(spark, data_dir, pace), share_alerting(), "traffic_alerts", out, pace)
+    alerting, events = share_alerting(), judged_records(_log(spark, data_dir, pace))
+    return alerting.pair(LiveReport(spark, alerting.hours, "traffic_alerts", out).follow_log(events, pace))
 
 
 def hourly_drift_stream(
@@ -84,7 +86,7 @@ def hourly_drift_stream(
 ) -> DataFrame:
     """Keep ``<out>/hourly_drift`` current: the PSI of every field and of the served price, hour by hour.
 
-    A micro-batch adds its bin counts to a journal, and only the hours that it touches are scored again. The
+    A micro-batch stores its bin counts, and only the hours that it touches are scored again. The
     bins are fixed by the first run, so that counts from before and after a restart can be added.
     """
     out = output_folder(spark, out)
@@ -93,26 +95,22 @@ def hourly_drift_stream(
     if not edges.exists():
         edges.append(baseline.edges)
     baseline.keep_edges(edges.read())
-    counts = Journal(spark, f"{out}/hourly_bin_counts")
-    table = KeyedTable(spark, f"{out}/hourly_drift", ["hour_start", "feature"])
-
-    def score_hours(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            counts.append(baseline.bin_counts(batch, ["hour"]), batch_id)
-            touched = in_hours_of(counts.read(), batch)
-        totals = touched.groupBy("hour", "feature", "bin").agg(*exprs("sum(n) AS n", "sum(known) AS known"))
+
+    def file(served: DataFrame) -> DataFrame:
+        return baseline.bin_counts(derive(served, hour_start=slice_start(time_slice("ts", 3600), 3600)), ["hour_start"])
+
+    def judge(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("hour_start", "feature", "bin").agg(*exprs("sum(n) AS n", "sum(known) AS known"))
         enough = f"live_rows >= {MIN_LIVE_ROWS}"
-        scored = baseline.compare_bins(totals, ["hour"]).where("both_known")
-        table.upsert(
-            scored.selectExpr(
-                f"{slice_start('hour', 3600)} AS hour_start",
-                "feature",
-                "live_rows",
-                f"if({enough}, psi, NULL) AS psi",
-                f"if({enough}, {MAGNITUDE}, '{TOO_FEW_ROWS}') AS magnitude",
-            )
+        scored = baseline.compare_bins(totals, ["hour_start"]).where("both_known")
+        return scored.selectExpr(
+            "hour_start",
+            "feature",
+            "live_rows",
+            f"if({enough}, psi, NULL) AS psi",
+            f"if({enough}, {MAGNITUDE}, '{TOO_FEW_ROWS}') AS magnitude",
         )
 
-    served = predictions(stream_log(spark, data_dir, pace), ["ts", *WATCHED]).where("ts IS NOT NULL")
-    run_stream(derive(served, hour=time_slice("ts", 3600)), score_hours, f"{out}/checkpoints/hourly_drift", pace)
-    return table.read()
+    report = PeriodReport(file, judge, ["hour_start"], time_slice("hour_start", 86_400), ["feature"])
+    served = predictions(_log(spark, data_dir, pace), ["ts", *WATCHED]).where("ts IS NOT NULL")
+    return LiveReport(spark, report, "hourly_drift", out).follow_log(served, pace)

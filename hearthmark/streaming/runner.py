@@ -1,25 +1,18 @@
 """Running a stream into idempotent outputs, so that a stop loses nothing and a restart repeats nothing."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmark.functions.sql import commas
-from hearthmark.operators.skew import thin_copies
-from hearthmark.session import output_folder
-from hearthmark.sources.log import forgetting_after
-from hearthmark.sources.outputs import KeyedTable
-from hearthmark.sources.tables import stream_table
+from hearthmark.functions.scalars import time_slice
+from hearthmark.operators.periods import PeriodReport
+from hearthmark.operators.skew import broadcast_if_small
+from hearthmark.session import CLEAN_CHECKPOINTS, output_folder, side_by_side
+from hearthmark.sources.outputs import DailyTable, KeyedTable
 
-# State that grows with the log must not live on the heap. These apply unless the session's owner chose otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+Handler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -29,23 +22,15 @@ class Pace:
     ``every``: keep running, with a micro-batch at this interval, such as '1 minute'. By default the job works
     off what has arrived and returns; run again on the same output folder, it resumes.
     ``files_per_batch``: the most input files in one micro-batch.
-    ``forget_after``: how long to remember the ids of log lines, such as '7 days'; lines that come later still
-    are dropped. By default none is forgotten and every line counts, however late.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    forget_after: str | None = None
 
 
 UNTIL_DONE = Pace()
 
 
-def stream_log(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    log = thin_copies(stream_table(spark, data_dir, "service_log", pace.files_per_batch), "log_id")
-    return forgetting_after(log, pace.forget_after) if pace.forget_after else log
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand while a micro-batch needs them. If an executor is lost they are computed again."""
@@ -55,17 +40,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def run_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace, mode: str = "append"
-) -> None:
-    """Pass each micro-batch to ``handle``, which must bear getting it twice.
-
-    State is committed only for partitions that are read, so the handler of a stateful stream has to read every
-    batch in full, also one that it has stored before.
-    """
-    for key, value in _STATE_DEFAULTS.items():
-        if stream.sparkSession.conf.get(key, None) is None:
-            stream.sparkSession.conf.set(key, value)
+def run_stream(stream: DataFrame, handle: Handler, checkpoint: str, pace: Pace, mode: str = "append") -> None:
+    """Pass each micro-batch to ``handle``, which must bear getting it twice."""
+    if pace.every and stream.sparkSession.conf.get(CLEAN_CHECKPOINTS, "false").lower() != "true":
+        raise RuntimeError(f"a stream that keeps running would fill the shared folder; start with {CLEAN_CHECKPOINTS}")
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     paced = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     paced.start().awaitTermination()
@@ -80,10 +58,58 @@ def keep_current(aggregation: DataFrame, name: str, keys: list[str], out: str |
     return table.read()
 
 
-def in_hours_of(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the hours that a micro-batch touches.
+def once_per_line(handle: Handler, folder: str) -> Handler:
+    """Let ``handle`` see each line of the log in one micro-batch only, however late a copy of it comes.
 
-    The list of hours is bounded by the calendar. As a filter it lets Parquet skip the files of all other hours.
+    Copies agree in ``log_id`` and ``received_at``. So the ids are kept in ``folder`` by the day of that arrival, and a
+    micro-batch is compared with its own days alone. Nothing is forgotten, and nothing is held in a state store.
     """
-    hours = [str(row.hour) for row in batch.select("hour").distinct().collect()]
-    return history.where(f"hour IN ({commas(hours)})" if hours else "false")
+
+    def filtered(batch: DataFrame, batch_id: int) -> None:
+        seen = DailyTable(batch.sparkSession, folder, time_slice("received_at", 86_400))
+        with cached(batch.distinct()) as lines:
+            days = seen.days_of(lines)
+            fresh = lines.join(seen.read(days, batch_id - 1), "log_id", "left_anti") if batch_id else lines
+            with cached(fresh) if batch_id else nullcontext():
+                side_by_side(
+                    batch.sparkSession,
+                    lambda: seen.add(fresh.select("log_id", "received_at"), days, batch_id),
+                    lambda: handle(fresh, batch_id),
+                )
+
+    return filtered
+
+
+class LiveReport:
+    """Keeps the table ``<out>/<name>`` of a report current as rows stream in.
+
+    A late row can change any period, so timers in state would not do. The evidence is stored by day, and the periods
+    that a micro-batch touches are judged again from their own days' files.
+    """
+
+    def __init__(self, spark: SparkSession, report: PeriodReport, name: str, out: str | None) -> None:
+        self._report, self._name, self._out = report, name, output_folder(spark, out)
+        self._evidence = DailyTable(spark, f"{self._out}/{name}_evidence", report.day)
+        self.table = DailyTable(spark, f"{self._out}/{name}", report.day, [*report.period, *report.labels])
+
+    def follow(self, stream: DataFrame, pace: Pace) -> DataFrame:
+        """Take in a stream whose repeated rows the report itself ignores, and return the table."""
+        return self._run(stream, self._update, pace)
+
+    def follow_log(self, records: DataFrame, pace: Pace) -> DataFrame:
+        """Take in a stream of log records, each once, and return the table."""
+        return self._run(records, once_per_line(self._update, f"{self._out}/{self._name}_seen"), pace)
+
+    def _run(self, stream: DataFrame, handle: Handler, pace: Pace) -> DataFrame:
+        run_stream(stream, handle, f"{self._out}/checkpoints/{self._name}", pace)
+        return self.table.read()
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        period = self._report.period
+        with cached(self._report.file(batch)) as evidence:
+            days = self._evidence.days_of(evidence)
+            self._evidence.add(evidence, days, batch_id)
+            if batch_id:
+                touched = broadcast_if_small(evidence.select(period).distinct())
+                evidence = evidence.unionByName(self._evidence.read(days, batch_id - 1).join(touched, period, "semi"))
+            self.table.add(self._report.judge(evidence), days, batch_id)

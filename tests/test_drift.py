@@ -90,8 +90,7 @@ def test_report_is_nested_json_that_a_rerun_replaces(spark, odd, out):
     drift.drift_report(spark, odd, out)
     assert main(["drift-report", odd, "--out", out, "--window", "50", "--no-correction", "--all-clients"]) == 0
 
-    folder = max(Snapshot(spark, f"{out}/drift_report").parts().items())[1].removeprefix("file:")
-    lines = "".join(path.read_text() for path in Path(folder).glob("part-*.json")).splitlines()
+    lines = "".join(path.read_text() for path in Path(out).glob("drift_report/**/part-*.json")).splitlines()
     documents = [json.loads(line) for line in lines]
     reports = {document["service"]: document for document in documents}
     assert len(documents) == 4 and reports["silent"]["status"] == reports["rare"]["status"] == "data_kurang"

@@ -65,8 +65,7 @@ def test_a_file_read_in_many_splits_keeps_its_order_and_its_digest(spark, tmp_pa
 
 def test_each_call_is_in_exactly_one_output(spark, odd, out):
     calls.request_outcome_counts(spark, odd, out)
-    (folder,) = Snapshot(spark, f"{out}/calls").parts().values()
-    accepted, rejected = (spark.read.parquet(f"{folder}/outcome={name}") for name in ("accepted", "rejected"))
+    accepted, rejected = (spark.read.parquet(f"{out}/calls/outcome={name}") for name in ("accepted", "rejected"))
     faulty = calls.request_contract_errors(spark, odd).select("call_id").distinct()
     assert rows(rejected.select("call_id")) == rows(faulty)
     given = sorted((call["call_id"], call["body"]) for call in stored_rows(odd, "predict_requests"))

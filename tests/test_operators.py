@@ -6,7 +6,7 @@ import pytest
 
 from hearthmark.functions.sql import small_table
 from hearthmark.operators import skew
-from hearthmark.operators.distribution import describe
+from hearthmark.operators.distribution import cumulate, describe
 from hearthmark.operators.fingerprints import fingerprint_table
 from hearthmark.operators.moments import moments
 from hearthmark.operators.reshape import tally
@@ -54,10 +54,18 @@ def test_last_before_reaches_across_empty_blocks(lopsided):
     assert rows(found.selectExpr("mark.id").groupBy("id").count()) == [(None, 11), (10, 3990), (4000, 1999)]
 
 
-def test_thinning_leaves_few_copies_and_every_row(spark):
-    copies = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, id, 0) AS id")
-    counts = skew.thin_copies(copies, "id").toPandas().id.value_counts()
-    assert len(counts) == 30_000 and counts[0] < 20
+def test_top_k_counts_copies_once(spark):
+    copies = spark.range(90_000, numPartitions=3).selectExpr("0 AS key", "if(id % 3 = 0, id, 0) AS id")
+    assert rows(skew.top_k(copies, ["key"], ["id"], 3, "place", drop_copies=True)) == [(0, 0, 1), (0, 3, 2), (0, 6, 3)]
+
+
+def test_close_values_are_counted_up_in_several_blocks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counts = session.range(4000).selectExpr("'f' AS feature", "1 + id * 1e-9D AS value", "1L AS n")
+    found = cumulate(counts, ["feature"]).selectExpr("value", "below", "spark_partition_id() AS task").toPandas()
+    assert list(found.sort_values("value").below) == list(range(4000))
+    assert found.task.value_counts().max() <= 2100
 
 
 def test_top_k_equals_a_full_sort(lopsided):

@@ -6,8 +6,9 @@ from unittest.mock import Mock
 import pytest
 
 from hearthmark.functions.sql import small_table
-from hearthmark.session import shared_folder
-from hearthmark.sources.outputs import Journal, KeyedTable, Snapshot
+from hearthmark.session import configure, shared_folder
+from hearthmark.sources.outputs import DailyTable, HandOff, Journal, KeyedTable, Snapshot
+from hearthmark.streaming.runner import Pace, run_stream
 from tests.compare import rows
 
 
@@ -45,6 +46,51 @@ def test_keyed_table_keeps_the_newest_row_through_full_parts(spark, out):
     assert all("part=6" in path for path in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("form", ["json", "csv"])
+def test_plain_readers_see_one_result_after_reruns_and_a_crash(spark, out, form):
+    result = HandOff(spark, f"{out}/result", form)
+    result.replace(spark.range(10))
+    result.replace(spark.range(10, 12))
+    with pytest.raises(Exception, match="lost"):
+        result.replace(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id"))
+    assert rows(spark.read.load(f"{out}/result", form, "id long", header=True)) == rows(result.read()) == [(10,), (11,)]
+    assert len(list(Path(out).glob("_runs/result/*/replaced"))) == 1
+
+
+def test_a_foreign_folder_is_never_replaced(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        HandOff(spark, str(tmp_path)).replace(spark.range(1))
+
+
+@pytest.mark.parametrize("keys", [[], ["day", "key"]])
+def test_a_daily_table_merges_its_folders_and_loses_nothing(spark, out, keys):
+    table, added = DailyTable(spark, out, "day", keys), []
+    table.fan_in = 2
+    for step in range(7):
+        changes = [(0, step % 3, step), (-1 - step, 0, step)]
+        batch = small_table(spark, changes, day="int", key="int", step="int")
+        for _ in range(2):
+            table.add(batch, table.days_of(batch), step)
+        added += changes
+    assert rows(table.read()) == sorted({change[:2]: change for change in added}.values() if keys else added)
+    assert len(table.read([0]).inputFiles()) == 3
+    assert rows(table.read([0], batch_id=1)) == [(0, 0, 0), (0, 1, 1)] and rows(table.read([77])) == []
+
+
+def test_a_setting_that_the_owner_chose_is_respected(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "9000")
+    assert configure(session).conf.get("spark.sql.codegen.hugeMethodLimit") == "9000"
+    assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+
+
+def test_an_endless_stream_needs_a_session_that_cleans_its_checkpoints():
+    stream = Mock()
+    stream.sparkSession.conf.get.return_value = "false"
+    with pytest.raises(RuntimeError, match="cleanCheckpoints"):
+        run_stream(stream, print, "unused", Pace(every="1 minute"))
+
+
 def test_reading_what_was_never_written_says_so(spark, out):
     with pytest.raises(FileNotFoundError):
         Journal(spark, out).read()

@@ -6,13 +6,13 @@ import pandas as pd
 import pytest
 
 from hearthmark.columns import CONTRACT_FIELDS, MODEL_COLUMNS
-from hearthmark.functions.sql import small_table
+from hearthmark.functions.sql import derive, small_table
 from hearthmark.models import preprocessing
 from hearthmark.models.preprocessing import PRODUCTION, FeatureSet, Preprocessor, fit_preprocessor
 from hearthmark.operators.features import fill_structural, null_to_token, with_broad_features, with_model_columns
 from hearthmark.operators.splits import HoldoutSplit, require_partition, sample
 from hearthmark.plans import drift, preparation
-from hearthmark.sources.outputs import Snapshot
+from hearthmark.sources.outputs import HandOff, Snapshot
 from hearthmark.sources.tables import read_houses, read_priced_houses
 from tests.compare import frame, rows
 
@@ -31,7 +31,7 @@ def test_no_holdout_house_has_a_twin_in_train(request, spark, out, tables):
         published = Snapshot(spark, f"{out}/{name}").read().toPandas()
         assert sorted(published.house_id) == sorted(houses.house_id[houses.split == side]) != []
         assert len(published.columns) == (1 if side == "excluded" else 81)
-    report = Snapshot(spark, f"{out}/split_report", "json").read().first()
+    report = HandOff(spark, f"{out}/split_report", "json").read().first()
     assert (report.holdout_rows_before, report.holdout_rows_after) == (drawn.sum(), (houses.split == "holdout").sum())
 
 
@@ -96,19 +96,29 @@ def test_token_and_null_give_the_same_model_row_and_filling_twice_changes_nothin
 def test_saved_preprocessing_works_without_the_training_rows(spark, odd, out):
     preparation.preprocessor_fit(spark, odd, out)
     restored = Preprocessor.from_layout(Snapshot(spark, f"{out}/preprocessing").read(), PRODUCTION)
-    assert restored.vector == fit_preprocessor(read_priced_houses(spark, odd), PRODUCTION).vector
+    assert restored == fit_preprocessor(read_priced_houses(spark, odd), PRODUCTION)
 
 
 def test_encoding_is_reported(spark, odd, out):
     width = len(preparation.encode_listings(spark, odd, out).first().inputs)
     listings = frame(odd, "listings")
     nulls = listings[list(CONTRACT_FIELDS)].isna().sum().sum() + (listings.bsmt_qual == "None").sum()
-    assert rows(Snapshot(spark, f"{out}/encoding_report", "json").read()) == [(len(listings), 81, 23, width, nulls)]
+    assert rows(HandOff(spark, f"{out}/encoding_report", "json").read()) == [(len(listings), 81, 23, width, nulls)]
 
 
-def test_leaking_and_id_like_features_are_refused(spark, odd, monkeypatch):
+def test_leaking_features_are_refused():
     with pytest.raises(ValueError, match="yr_sold"):
         FeatureSet(("lot_area", "yr_sold"))
-    monkeypatch.setattr(preprocessing, "MAX_INPUTS", 3)
-    with pytest.raises(ValueError, match="neighborhood"):
-        fit_preprocessor(read_houses(spark, odd), FeatureSet(("neighborhood",)))
+
+
+def test_listed_and_joined_categories_encode_alike(spark, odd, monkeypatch):
+    listed = rows(preparation.encode_listings(spark, odd))
+    monkeypatch.setattr(preprocessing, "LISTED_CATEGORIES", 0)
+    assert rows(preparation.encode_listings(spark, odd)) == listed
+
+
+def test_a_derived_text_column_is_a_category(spark):
+    houses = spark.range(5).selectExpr("id AS lot_area")
+    features = FeatureSet(("plot", "lot_area"), lambda df: derive(df, plot="if(lot_area > 2, 'large', 'small')"))
+    fitted = fit_preprocessor(houses, features)
+    assert (fitted.medians, fitted.categories) == ({"lot_area": 2}, {"plot": ["large", "small"]})

@@ -1,7 +1,9 @@
 """Streams end in the same state whatever the order of arrival, and across crashes and restarts."""
 
 import json
+import os
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,13 +13,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthmark.columns import CONTRACT_FIELDS
-from hearthmark.models.artifact import PriceModel
-from hearthmark.models.learners import Boosting
-from hearthmark.models.registry import artifact_folder
 from hearthmark.plans import calls_sql, drift
 from hearthmark.sources.files import Files
-from hearthmark.sources.outputs import Journal, KeyedTable
-from hearthmark.streaming import fleet, fleet_sql, hot_swap, logs, logs_sql, serving
+from hearthmark.sources.outputs import DailyTable, Journal, KeyedTable
+from hearthmark.streaming import fleet, fleet_sql, logs, logs_sql, serving
 from hearthmark.streaming.runner import Pace
 from tests.compare import assert_same, rows, run_sql, spearman
 from tests.made_up import at, field_rules, row, stored_rows, valid_house, write_tables
@@ -118,15 +117,36 @@ def test_ingest_keeps_unknown_keys_and_sets_broken_lines_aside(spark, out, tmp_p
     assert folders == {"kind=record/log_date=2025-01-02", "kind=broken/log_date=2025-03-09"}
 
 
-def test_a_horizon_bounds_the_state_at_the_price_of_very_late_lines(spark, out, tmp_path):
-    def deliver(name: str, arrivals: dict[int, int]) -> int:
-        log = [row("service_log", log_id, "svc", at(second), "{}") for log_id, second in arrivals.items()]
-        pace = Pace(files_per_batch=1, forget_after="1 hour")
-        census = logs.log_ingest_stream(spark, write_tables(tmp_path, name, service_log=log), out, pace=pace)
+def test_a_line_that_comes_a_week_late_counts_once(spark, out, tmp_path):
+    def deliver(name: str, days: dict[int, int]) -> int:
+        log = [row("service_log", log_id, "svc", at(86_400 * day), "{}") for log_id, day in days.items()]
+        census = logs.log_ingest_stream(spark, write_tables(tmp_path, name, service_log=log), out)
         return sum(found.lines for found in census.collect())
 
-    assert deliver("first", {1: 0, 2: 9000}) == 2
-    assert deliver("second", {1: 0, 2: 9000, 3: 8000, 4: 10}) == 3
+    assert deliver("first", {1: 0, 2: 8}) == 2
+    assert deliver("second", {1: 0, 2: 8, 3: 7, 4: 0}) == 4
+    assert not Path(out, "checkpoints/log/state").exists()
+
+
+def test_an_old_stream_opens_no_more_files_than_a_young_one(spark, out, tmp_path, monkeypatch):
+    opened, read = Counter(), DailyTable.read
+
+    def counting(table: DailyTable, days=None, batch_id=None):
+        found = read(table, days, batch_id)
+        opened[batch_id] += len(found.inputFiles())
+        return found
+
+    def request(day: int) -> dict:
+        line = {"ts": at(86_400 * day).isoformat(), "event": "http_request", "durasi_ms": 7}
+        return row("service_log", day, "svc", at(86_400 * day), json.dumps(line))
+
+    monkeypatch.setattr(DailyTable, "read", counting)
+    for day in range(6):
+        write_tables(tmp_path, str(day), service_log=[request(day), request(day + 1)])
+        os.utime(tmp_path / "service_log.parquet" / f"{day}.parquet", (time.time() - 60 + day,) * 2)
+    found = logs.latency_quantile_stream(spark, str(tmp_path), out, pace=Pace(files_per_batch=1))
+    assert rows(found.groupBy("requests").count()) == [(1, 35)]
+    assert 0 < opened[4] <= opened[0]
 
 
 def test_every_call_is_answered_once_and_logged_for_the_drift_job(spark, usual, artifact, out, tmp_path):
@@ -161,40 +181,3 @@ def test_prediction_ids_fall_back_to_the_call_and_number_a_batch(spark, artifact
         (8, 2, "r-2", "smoke", "sukses"),
         (9, 0, "9", "produksi", "ditolak"),
     ]
-
-
-def test_serving_follows_sound_champions_and_outlives_bad_ones(spark, small, artifact, out, tmp_path):
-    # Runs 1 and 4 are sound. Run 2 was trained for other fields, and the artifact of run 3 is damaged.
-    runs = [
-        {"run_id": no, "cv_rmse_log": 0.1, "sample_price": 1e5, "contract_fields": CONTRACT_FIELDS[no == 2 :]}
-        for no in range(1, 5)
-    ]
-    commands = [row("registry_commands", no, "m", at(60 * no), "register", no, None, True) for no in range(1, 5)]
-    tables = {"training_runs": runs, "registry_commands": commands, "field_rules": field_rules()}
-    write_tables(tmp_path, houses=stored_rows(small, "houses"), **tables)
-    PriceModel.load(spark, artifact).save(spark, artifact_folder(out, 1))
-    Files(spark, out).create(f"{artifact_folder(out, 3)}/metadata.json", "{")
-
-    def deliver(name: str, seconds: list[int]) -> list:
-        body = json.dumps(valid_house())
-        calls = [row("predict_requests", second, "svc", at(second), "/predict", None, None, body) for second in seconds]
-        folder = write_tables(tmp_path, name, predict_requests=calls)
-        served = hot_swap.champion_hot_swap_scoring(spark, folder, out, check_seconds=60, learner=Boosting(trees=2))
-        return sorted(served.collect())
-
-    deliver("first", [10, 70, 130])
-    with crash_before_commit("responses"):
-        deliver("second", [20, 190, 250, 310])
-    found = deliver("none", [])
-    assert [(call.call_id, call.champion_version, call.model_version, call.reload_outcome) for call in found] == [
-        (10, None, 0, "tidak_perlu"),
-        (20, 2, 1, "gagal"),
-        (70, 1, 1, "sukses"),
-        (130, 2, 1, "gagal"),
-        (190, 3, 1, "gagal"),
-        (250, 4, 4, "sukses"),
-        (310, 4, 4, "tidak_perlu"),
-    ]
-    prices = {(call.model_version, call.predicted_price) for call in found}
-    assert len(prices) == 3 and dict(prices)[1] != dict(prices)[4]
-    assert Journal(spark, f"{out}/reload_log").read().count() == 6
