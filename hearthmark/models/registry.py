@@ -6,7 +6,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from hearthmark.functions.sql import small_table, text
-from hearthmark.operators.champions import champion_state, registered_versions, replay, with_evidence
+from hearthmark.models.artifact import PriceModel
+from hearthmark.models.exports import Releases
+from hearthmark.operators.champions import (
+    STANDARD_POLICY,
+    Policy,
+    champion_state,
+    registered_versions,
+    replay,
+    with_evidence,
+)
 from hearthmark.operators.runs import tracking_records
 from hearthmark.operators.skew import lookup
 from hearthmark.session import concurrently, materialize
@@ -35,11 +44,12 @@ def shelf(versions: DataFrame, champions: DataFrame) -> DataFrame:
 
 
 class Registry:
-    """The journal of commands is the truth. Versions and champions are derived from it and can be rebuilt."""
+    """The journal of commands is the truth. Decisions, versions and champions are derived from it."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY) -> None:
+        self.spark, self.folder, self.policy = spark, folder, policy
         self.journal = Journal(spark, f"{folder}/commands")
+        self.decisions = KeyedTable(spark, f"{folder}/decisions", ["command_id"])
         self.versions = KeyedTable(spark, f"{folder}/versions", ["model_name", "version"])
         self.champions = KeyedTable(spark, f"{folder}/champions", ["model_name"])
         self.tracking = KeyedTable(spark, f"{folder}/tracking", ["run_id", "kind", "name"])
@@ -48,25 +58,59 @@ class Registry:
         """Record the parameters and metrics of runs. Recording a run again adds nothing."""
         self.tracking.upsert(tracking_records(runs))
 
+    def export(self, model: PriceModel, run: DataFrame) -> None:
+        """Add the saved artifact of the one run in ``run`` to the tables that serving reads."""
+        run_id, about = run.collect()[0].run_id, model.metadata
+        trees = model.exported_trees(self.spark, artifact_folder(self.folder, run_id))
+        summary = about["model_type"], about["created_at"].removesuffix("+00:00"), about["training_rows"], len(trees)
+        for name, rows in {
+            "artifact_trees": [(run_id, number, *tree) for number, tree in enumerate(trees, 1)],
+            "model_artifacts": [(run_id, *summary, 0.0, model.preprocessor.modes)],
+        }.items():
+            Journal(self.spark, f"{self.folder}/{name}").append(small_table(self.spark, rows, **SCHEMAS[name]))
+        Journal(self.spark, f"{self.folder}/training_runs").append(run)
+
+    def releases(self) -> Releases:
+        names = "training_runs", "model_artifacts", "artifact_trees"
+        return Releases(self.decisions.read(), *(Journal(self.spark, f"{self.folder}/{name}").read() for name in names))
+
     def submit(self, commands: DataFrame, runs: DataFrame) -> DataFrame:
-        """Take in commands, also late and repeated ones, and return all decisions of the models they name.
+        """Take in commands, also late and repeated ones, and return the decisions on them.
 
-        A late command can change every decision after it, so those models are replayed from their journal.
-        If the work is cut short, submitting the same commands again completes it.
+        A model goes on from its stored state. Only a late command, which can change every decision after it, makes
+        its model start over. If the work is cut short, submitting the same commands again completes it.
         """
-        history = materialize(with_evidence(commands, runs))
+        pending = arrived = materialize(with_evidence(commands, runs))
         if self.journal.exists():
-            known = lookup(self.journal.read(), history.select("model_name").distinct(), ["model_name"], "left_semi")
-            new = materialize(history.join(known, "command_id", "left_anti").select(history.columns))
-            history = known.unionByName(new)
+            known = lookup(self.journal.read(), arrived.select("model_name").distinct(), ["model_name"], "left_semi")
+            new = materialize(arrived.join(known, "command_id", "left_anti").select(arrived.columns))
+            pending = known.unionByName(new)
             if not new.isEmpty():
                 self.journal.append(new)
         else:
-            self.journal.append(history)
-        decisions = materialize(replay(history))
-        updates = {self.versions: registered_versions(decisions), self.champions: champion_state(decisions)}
+            self.journal.append(arrived)
+
+        standing = resume = None
+        if self.champions.exists():
+            standing, pending = self._resumable(pending)
+            resume = standing, self.versions.read().join(standing, "model_name", "semi")
+        decisions = materialize(replay(pending, policy=self.policy, resume=resume))
+        updates = {self.decisions: decisions.drop("state"), self.versions: registered_versions(decisions)}
         concurrently(self.spark, lambda table: table.upsert(updates[table]), updates)
-        return decisions
+        self.champions.upsert(champion_state(decisions, standing))
+        return self.decisions.read().join(arrived, "command_id", "semi") if resume else decisions
+
+    def _resumable(self, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored states that cover all commands up to their last, and the commands that no such state covers."""
+
+        def marked(states: DataFrame) -> DataFrame:
+            dated = lookup(history, states.select("model_name", "last_command"), ["model_name"], "left")
+            return dated.selectExpr(*history.columns, "(struct(issued_at, command_id) <= last_command) IS TRUE AS old")
+
+        stored = self.champions.read()
+        covered = marked(stored).where("old").groupBy("model_name").count().withColumnRenamed("count", "commands")
+        standing = materialize(stored.join(covered, ["model_name", "commands"]))
+        return standing, marked(standing).where("NOT old").drop("old")
 
     def register(self, model_name: str, run: DataFrame, *, forced: bool = False) -> Row:
         """Add the one run in ``run`` as a version; it becomes champion only by the promotion rule."""

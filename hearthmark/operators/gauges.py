@@ -18,6 +18,8 @@ SHIFTED_FEATURES = "drift_fitur_bergeser"
 LAST_DRIFT_RUN = "drift_terakhir_unix"
 DRIFT_SAMPLE_SIZE = "drift_sampel_live"
 DRIFT_PSI = "drift_psi"
+TRAINING_ROWS = "model_dilatih_pada_baris"
+MODEL_SCORE = "model_metrik"
 RELOADS = "model_reload_total"
 
 _SCRAPE_BLOCK = time_slice("scraped_at", 600)

@@ -1,23 +1,55 @@
 """Which runs deserve release, and which version of each model is champion."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthmark.columns import DERIVED_FIELDS, LEAKAGE_COLUMNS, PRICE
+from hearthmark.functions.documents import json_members, json_value
+from hearthmark.functions.sql import commas, derive, exprs, one_of, text, text_array
+from hearthmark.models.deployments import FILE_VERSION, Rollout
+from hearthmark.models.exports import Releases
 from hearthmark.models.registry import Registry, shelf
-from hearthmark.operators.champions import champion_state, registered_versions, replay, with_evidence
-from hearthmark.operators.gauges import version_lag
-from hearthmark.operators.runs import apply_gate, validate_candidates
+from hearthmark.operators.champions import (
+    CHANGES,
+    STANDARD_POLICY,
+    Policy,
+    champion_state,
+    registered_versions,
+    replay,
+    with_evidence,
+)
+from hearthmark.operators.gauges import MODEL_READY, MODEL_SCORE, TRAINING_ROWS, version_lag
+from hearthmark.operators.runs import STANDARD_GATE, Gate, apply_gate, validate_candidates
 from hearthmark.operators.skew import spread
-from hearthmark.session import materialize, output_folder
+from hearthmark.session import concurrently, materialize, output_folder
+from hearthmark.sources.outputs import HandOff, Snapshot
 from hearthmark.sources.tables import read_serving_fields, read_table
 
+_CARD_SCORES = ("cv_rmse_log", "cv_rmse_log_std", "holdout_rmse_log")
+
 
 def _journal(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "registry_commands"), read_table(spark, data_dir, "training_runs")
 
 
-def quality_gate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_releases(spark: SparkSession, data_dir: str, registry: str | None = None) -> Releases:
+    """Those of the training job's folder ``registry``, or else those of the input tables."""
+    if registry:
+        return Registry(spark, registry).releases()
+    commands, runs = _journal(spark, data_dir)
+    exports = (read_table(spark, data_dir, name) for name in ("model_artifacts", "artifact_trees"))
+    return Releases(replay(with_evidence(commands, runs)), runs, *exports)
+
+
+def read_rollout(spark: SparkSession, data_dir: str, releases: Releases) -> Rollout:
+    return Rollout.of(*(read_table(spark, data_dir, name) for name in ("deployments", "registry_outages")), releases)
+
+
+def quality_gate_checks(spark: SparkSession, data_dir: str, *, gate: Gate = STANDARD_GATE) -> DataFrame:
     """Every run against every check of the quality gate."""
-    return apply_gate(spread(read_table(spark, data_dir, "training_runs"), "run_id"))
+    return apply_gate(spread(read_table(spark, data_dir, "training_runs"), "run_id"), gate)
 
 
 def candidate_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +64,11 @@ def run_tracking_records(spark: SparkSession, data_dir: str, out: str | None = N
     return registry.tracking.read()
 
 
-def registry_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def registry_replay(
+    spark: SparkSession, data_dir: str, out: str | None = None, *, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Apply the journal of commands to the registry in ``out``, and return what each command did."""
-    decisions = Registry(spark, output_folder(spark, out)).submit(*_journal(spark, data_dir))
+    decisions = Registry(spark, output_folder(spark, out), policy).submit(*_journal(spark, data_dir))
     return decisions.select("command_id", "model_name", "outcome", "new_version", "champion", "previous")
 
 
@@ -48,3 +82,86 @@ def serving_version_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each instance served another version than its model's champion, and whether it still does."""
     decisions = replay(with_evidence(*_journal(spark, data_dir)))
     return version_lag(read_table(spark, data_dir, "metric_samples"), decisions)
+
+
+def promotion_policy_backtest(
+    spark: SparkSession, data_dir: str, out: str | None = None, *, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """The evidence behind every promotion decision: under ``policy``, without its margin, and across contracts.
+
+    Each of the three keeps its own champions, and no registry is touched. The decisions are published with their
+    settings and reasons as ``<out>/policy_backtest``.
+    """
+    policies = {
+        "standard": policy,
+        "no_margin": replace(policy, margin_factor=0.0),
+        "any_contract": replace(policy, same_contract=False),
+    }
+    commands = materialize(with_evidence(*_journal(spark, data_dir)))
+
+    def decide(name: str) -> DataFrame:
+        return derive(replay(commands, policy=policies[name]), policy=text(name))
+
+    columns = ["policy", "command_id", "model_name", "new_version", "rival_version", "margin", "difference", "outcome"]
+    contests = reduce(DataFrame.union, concurrently(spark, decide, policies)).where("new_version IS NOT NULL")
+    stored = Snapshot(spark, f"{output_folder(spark, out)}/policy_backtest")
+    stored.replace(contests.select(*columns, "reason", "margin_factor", "same_contract"))
+    return stored.read().selectExpr(*columns, f"{one_of('outcome', CHANGES)} AS promoted")
+
+
+def _card_gauges(cards: DataFrame) -> DataFrame:
+    readings = [(MODEL_READY, "", "ready"), (TRAINING_ROWS, "", "training_rows")]
+    readings += [(MODEL_SCORE, score, score) for score in _CARD_SCORES]
+    stacked = commas(f"{text(metric)}, {text(name)}, double({value})" for metric, name, value in readings)
+    return cards.selectExpr("service", f"stack({len(readings)}, {stacked}) AS (metric, name, reading)").dropna()
+
+
+def model_card(spark: SparkSession, data_dir: str, out: str | None = None, *, registry: str | None = None) -> DataFrame:
+    """For each service, the model that it ends up serving: from where, trained on what, and how good.
+
+    ``needs_switch`` says that it trails its champion. Publishes ``model_cards`` as JSON, with the target and the run's
+    other metrics, and ``model_gauges``. ``registry`` is the output folder of the training job; without it the
+    commands, runs and exports come from the input tables.
+    """
+    out, releases = output_folder(spark, out), read_releases(spark, data_dir, registry)
+    rollout = read_rollout(spark, data_dir, releases)
+    final = releases.decisions.groupBy("model_name").agg(*exprs("max_by(champion, position) AS champion_version"))
+    named = "coalesce(model_columns, array())"
+    described = rollout.exports.selectExpr(
+        "run_id",
+        "coalesce(model_type, 'tidak-diketahui') AS model_type",
+        "created_at",
+        "coalesce(training_rows, 0) AS training_rows",
+        "contract_fields",
+        f"sort_array(array_intersect({text_array(DERIVED_FIELDS)}, {named})) AS derived_fields",
+        f"sort_array(array_except({text_array(LEAKAGE_COLUMNS)}, {named})) AS leakage_removed",
+        *_CARD_SCORES,
+        "holdout_rmse_log - cv_rmse_log AS holdout_cv_gap",
+        "try_divide(holdout_rmse_log - cv_rmse_log, cv_rmse_log_std) AS gap_in_std",
+        "metrics",
+    )
+    serving = read_table(spark, data_dir, "deployments").join(rollout.at_the_end(), "service")
+    cards = materialize(
+        serving.join(final, "model_name", "left")
+        .join(described, "run_id", "left")
+        .selectExpr(
+            "service",
+            "model_version IS NOT NULL AS ready",
+            "champion_version",
+            f"(model_version > {FILE_VERSION} AND NOT model_version <=> champion_version) IS TRUE AS needs_switch",
+            f"CASE model_version > {FILE_VERSION} WHEN true THEN 'registry' WHEN false THEN 'file' END AS loaded_from",
+            "model_version",
+            *described.columns,
+        )
+    )
+    numbers = f"transform_values({json_members('metrics')}, (name, member) -> {json_value('member', 'double')})"
+    documents = derive(
+        cards,
+        target=f"if(ready, '{PRICE}', NULL)",
+        target_transformation="if(ready, 'log1p', NULL)",
+        metrics=f"map_filter({numbers}, (name, score) -> score IS NOT NULL)",
+        metrics_note=json_value(f"{json_members('metrics')}['metrics_note']", "string"),
+    )
+    HandOff(spark, f"{out}/model_cards", "json").replace(documents)
+    Snapshot(spark, f"{out}/model_gauges").replace(_card_gauges(cards))
+    return cards.drop("metrics")

@@ -44,7 +44,9 @@ RUN_TRACKING_RECORDS = f"""
            CASE WHEN kept.kind = 'VARCHAR' THEN value ->> '$' END AS text_value
     FROM kept"""
 
-DECISIONS = f"""
+
+def _decisions(margin_factor: float, same_contract: bool) -> str:
+    return f"""
     {RUNS},
     ordered AS MATERIALIZED (
         SELECT c.*, cv_rmse_log, cv_rmse_log_std, holdout_rmse_log, contract_hash, git_commit,
@@ -65,9 +67,9 @@ DECISIONS = f"""
                                ELSE c.target_version END AS challenger,
                    CASE WHEN c.new_version IS NOT NULL THEN
                             CASE WHEN c.forced THEN 'forced'
-                                 WHEN c.contract_hash != held.contract_hash THEN 'other_contract'
+                                 WHEN {same_contract} AND c.contract_hash != held.contract_hash THEN 'other_contract'
                                  WHEN champion IS NULL THEN 'first'
-                                 WHEN gain > 0 AND gain > 0.25 * coalesce(c.cv_rmse_log_std, 0) THEN 'wins'
+                                 WHEN gain > 0 AND gain > {margin_factor} * coalesce(c.cv_rmse_log_std, 0) THEN 'wins'
                                  WHEN gain > 0 THEN 'within_noise' ELSE 'loses' END
                         WHEN c.verb = 'set_champion' AND c.target_version BETWEEN 1 AND c.versions
                              AND c.target_version IS DISTINCT FROM champion THEN 'moved'
@@ -77,6 +79,26 @@ DECISIONS = f"""
             LEFT JOIN ordered held ON held.model_name = walk.model_name AND held.new_version = champion)),
     decisions AS (SELECT * FROM ordered JOIN walk USING (model_name, step))"""
 
+
+def _contests(policy: str, margin_factor: float, same_contract: bool) -> str:
+    # A margin can end in a 5, so it is rounded as the decimal that it prints as.
+    return f"""(
+    WITH RECURSIVE {_decisions(margin_factor, same_contract)}
+    SELECT '{policy}' AS policy, d.command_id, d.model_name, d.new_version, earlier.champion AS rival_version,
+           round(greatest({margin_factor} * d.cv_rmse_log_std, 0)::VARCHAR::DECIMAL(38, 24), 6)::DOUBLE AS margin,
+           round((round(rival.cv_rmse_log, 5) - d.cv_rmse_log)::VARCHAR::DECIMAL(38, 24), 6)::DOUBLE AS difference,
+           d.outcome, d.outcome IN ('forced', 'first', 'wins') AS promoted
+    FROM decisions d JOIN walk earlier ON earlier.model_name = d.model_name AND earlier.step = d.step - 1
+    LEFT JOIN ordered rival ON rival.model_name = d.model_name AND rival.new_version = earlier.champion
+    WHERE d.new_version IS NOT NULL)"""
+
+
+DECISIONS = _decisions(0.25, True)
+
+PROMOTION_POLICY_BACKTEST = " UNION ALL ".join(
+    [_contests("standard", 0.25, True), _contests("no_margin", 0, True), _contests("any_contract", 0.25, False)]
+)
+
 REGISTRY_REPLAY = f"""
     WITH RECURSIVE {DECISIONS}
     SELECT command_id, model_name, outcome, new_version, champion, previous FROM decisions"""

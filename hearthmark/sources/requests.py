@@ -4,6 +4,8 @@ A call is checked within its own row, with array functions over at most ``MAX_BA
 shuffle and no state, and the same code serves tables and streams.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hearthmark.columns import CONTRACT_FIELDS, PRODUCTION_CLIENT
@@ -16,7 +18,7 @@ BATCH_ROUTE = "/predict/batch"
 MAX_BATCH = 100
 
 _CALL = ("call_id", "service", "called_at", "client")
-_CALL_NAME = "coalesce(nullif(request_id, ''), string(call_id))"
+CALL_NAME = "coalesce(nullif(request_id, ''), string(call_id))"
 
 
 def _problem(house_no: str, field: str, problem: str) -> str:
@@ -86,17 +88,9 @@ def call_problems(checked: DataFrame) -> DataFrame:
     return checked.selectExpr("call_id", "inline(problems)")
 
 
-def accepted_houses(checked: DataFrame) -> DataFrame:
+def accepted_houses(checked: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One typed row per house of the valid calls. Each house of a batch gets an id of its own to trace."""
     houses = checked.where("valid").selectExpr("*", "posexplode(houses) AS (place, house)")
     suffix = f"if(route = '{BATCH_ROUTE}', concat('-', place + 1), '')"
-    return houses.selectExpr(
-        *_CALL, "place + 1 AS house_no", f"concat({_CALL_NAME}, {suffix}) AS prediction_id", *typed_fields("house")
-    )
-
-
-def rejected_calls(checked: DataFrame) -> DataFrame:
-    """One row per call that is not valid, with its body and problems."""
-    return checked.where("NOT valid").selectExpr(
-        *_CALL, f"{_CALL_NAME} AS prediction_id", "route", "body", "problems"
-    )
+    names = "place + 1 AS house_no", f"concat({CALL_NAME}, {suffix}) AS prediction_id"
+    return houses.selectExpr(*_CALL, *names, *typed_fields("house"), *carried)

@@ -51,6 +51,22 @@ SCHEMAS = {
         "allowed": "array<string>",
     },
     "feature_catalog": {"feature": "string", "feature_group": "string", "na_meaning": "string"},
+    "deployments": {
+        "service": "string", "model_name": "string", "model_source": "string", "file_run_id": "bigint",
+        "started_at": "timestamp_ntz", "check_seconds": "int",
+    },
+    "registry_outages": {
+        "outage_id": "bigint", "service": "string", "began_at": "timestamp_ntz", "ended_at": "timestamp_ntz",
+    },
+    # ``fills`` is optional. It names the category that a model takes for a field's token "has none".
+    "model_artifacts": {
+        "run_id": "bigint", "model_type": "string", "created_at": "timestamp_ntz", "training_rows": "bigint",
+        "tree_count": "int", "base_log": "double", "fills": "map<string, string>",
+    },
+    "artifact_trees": {
+        "run_id": "bigint", "tree_no": "int", "inputs": "array<string>", "thresholds": "array<double>",
+        "leaves": "array<double>",
+    },
 }
 
 

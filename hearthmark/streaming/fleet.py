@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.models.registry import Registry
 from hearthmark.operators.alerts import gauge_alerting
+from hearthmark.operators.champions import STANDARD_POLICY, Policy
 from hearthmark.operators.gauges import latest_status
 from hearthmark.session import output_folder
 from hearthmark.sources.tables import read_table, stream_table
-from hearthmark.streaming.alerting import keep_alerts_current
-from hearthmark.streaming.runner import UNTIL_DONE, Pace, keep_current, run_stream
+from hearthmark.streaming.runner import UNTIL_DONE, LiveReport, Pace, keep_current, run_stream
 
 
 def instance_status_stream(
@@ -22,20 +22,29 @@ def instance_status_stream(
 def gauge_alert_stream(
     spark: SparkSession, data_dir: str, out: str | None = None, *, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
-    """Keep ``<out>/gauge_alerts`` current: instances that are unreachable, have no model, drift or go unchecked."""
+    """Keep ``<out>/gauge_alerts`` current: instances that are unreachable, have no model, drift or go unchecked.
+
+    That table holds each hour's firings and endings. They are returned paired up, one alert per row.
+    """
     samples = stream_table(spark, data_dir, "metric_samples", pace.files_per_batch)
-    return keep_alerts_current(samples, gauge_alerting(), "gauge_alerts", out, pace)
+    alerting = gauge_alerting()
+    return alerting.pair(LiveReport(spark, alerting.hours, "gauge_alerts", out).follow(samples, pace))
 
 
 def champion_state_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, pace: Pace = UNTIL_DONE
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    policy: Policy = STANDARD_POLICY,
+    pace: Pace = UNTIL_DONE,
 ) -> DataFrame:
     """Feed commands to the registry in ``out`` as they arrive, and return each model's champion."""
-    registry = Registry(spark, output_folder(spark, out))
+    registry = Registry(spark, output_folder(spark, out), policy)
 
     def submit(commands: DataFrame, _: int) -> None:
         registry.submit(commands, read_table(spark, data_dir, "training_runs"))
 
     commands = stream_table(spark, data_dir, "registry_commands", pace.files_per_batch)
     run_stream(commands, submit, f"{registry.folder}/checkpoints/champions", pace)
-    return registry.champions.read()
+    return registry.champions.read().drop("last_command", "state")

@@ -1,233 +1,150 @@
-"""Serving that follows the registry's champion without a restart.
+"""Serving that follows the registry's champions without a restart.
 
-A new champion is loaded and proven next to the model in service, and takes over only if all of that succeeds.
-A bad release therefore costs a line in the reload log, and no caller notices it.
+Each call is answered by the model that its own service had at the call's own time, as ``models.deployments`` works it
+out. A new champion takes over only once it is proven sound, so a bad release costs a line in the log and no caller
+notices it.
 """
 
 import logging
-import uuid
 from collections.abc import Callable
-from dataclasses import replace
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from hearthmark.columns import SERVED_PRICE
 from hearthmark.functions.documents import with_json_fields
-from hearthmark.functions.scalars import slice_start, time_slice, unix_seconds
-from hearthmark.functions.sql import derive, exprs, small_table, text
-from hearthmark.models.artifact import MODEL_NAME, BadArtifact, PriceModel
-from hearthmark.models.learners import Boosting
-from hearthmark.models.registry import Registry, artifact_folder
-from hearthmark.operators.champions import champion_changes, registered_versions, replay, with_evidence
-from hearthmark.operators.runs import validate_candidates
-from hearthmark.operators.splits import HoldoutSplit
+from hearthmark.functions.prices import interval
+from hearthmark.functions.scalars import time_slice
+from hearthmark.functions.sql import derive, exprs, text
+from hearthmark.models.deployments import FAILED, SWITCHED, UNCHANGED, Rollout, identity
+from hearthmark.models.exports import with_price
+from hearthmark.models.registry import utc_now
+from hearthmark.operators.skew import broadcast_if_small
+from hearthmark.operators.traffic import REJECTED
+from hearthmark.plans.releases import read_releases, read_rollout
 from hearthmark.session import materialize, output_folder
-from hearthmark.sources.files import Files
-from hearthmark.sources.outputs import Journal
-from hearthmark.sources.tables import read_priced_houses, read_serving_fields, read_table
+from hearthmark.sources.log import (
+    FAILED_SWITCH,
+    HTTP_REQUEST,
+    IS_PRODUCTION,
+    LOG_KEYS,
+    MODEL_SWITCH,
+    NO_MODEL,
+    PREDICTION,
+    log_line,
+)
+from hearthmark.sources.outputs import Journal, Snapshot
 from hearthmark.streaming.runner import UNTIL_DONE, Pace
-from hearthmark.streaming.serving import ANSWER, respond, serve
+from hearthmark.streaming.serving import ANSWER, STATUS, serve
 
 _log = logging.getLogger(__name__)
 
-# How a look at the registry ended, in the words of the reload counter.
-SWITCHED, FAILED, UNCHANGED = "sukses", "gagal", "tidak_perlu"
-
-REBUILD_LEARNER = Boosting(trees=20)
-# The recorded hyperparameters that a rebuilt model takes over, with their types.
-_RECORDED = {
-    "max_depth": ("hp_max_depth", "int"),
-    "row_share": ("hp_subsample", "double"),
-    "column_share": ("hp_colsample_bytree", "double"),
-}
-
-
-class Release(NamedTuple):
-    version: int
-    run_id: int | None
-
-
-# Serves while the registry has no champion that loads.
-STANDBY = Release(0, None)
-
-
-class Check(NamedTuple):
-    """A look at the registry, and what was in service after it."""
-
-    period: int
-    champion_version: int | None
-    model_version: int
-    run_id: int | None
-    reload_outcome: str
-    reason: str | None
-
-    @property
-    def serving(self) -> Release:
-        return Release(self.model_version, self.run_id)
-
-
-_CHECK_TYPES = dict(zip(Check._fields, ("bigint", "int", "int", "bigint", "string", "string")))
-
-
-def champions_by_period(commands: DataFrame, seconds: int) -> dict[int, Release]:
-    """For one model's commands with their evidence: each period that starts with a new champion, and that champion.
-
-    The result has at most one entry per period, however many commands there are.
-    """
-    decisions = materialize(replay(commands))
-    latest = (
-        champion_changes(decisions)
-        .groupBy(*exprs(f"ceil({unix_seconds('issued_at')} / {seconds}) AS period"))
-        .agg(*exprs("max_by(champion, position) AS version"))
-    )
-    named = latest.join(registered_versions(decisions), "version").select("period", "version", "run_id")
-    return {period: Release(version, run_id) for period, version, run_id in named.collect()}
-
 
 class ChampionFollower:
-    """Answers calls with the model in service, and looks at the registry once in each period that has calls.
+    """Reads the registry once per micro-batch, and goes on with what it read last if that fails.
 
-    Periods are counted on the calls' own clock, so a backlog is served as it would have been when it was
-    fresh. A call that comes after its period has passed gets the model now in service. Every look is stored in
-    ``reload_log``, from which a restarted stream learns where it stood.
+    What a micro-batch was served with is stored under its id, in ``reload_log`` and ``served_models``. So a restart
+    answers it the same way, and needs no registry to do so.
     """
 
-    def __init__(
-        self,
-        champions: Callable[[], dict[int, Release]],
-        load: Callable[[Release], PriceModel],
-        reload_log: Journal,
-        seconds: int,
-    ) -> None:
-        self._champions, self._load, self._reload_log, self._seconds = champions, load, reload_log, seconds
-        self._last: Check | None = None
-        self._models: dict[Release, PriceModel] = {}
-
-    def answer(self, houses: DataFrame, batch_id: int) -> DataFrame:
-        last = self._last or self._stored_check(batch_id)
-        current = "NULL" if last is None else last.period
-        timed = derive(houses, period=f"greatest({time_slice('called_at', self._seconds)}, {current})")
-        is_new = f"period IS DISTINCT FROM {current}"
-        periods = sorted(row.period for row in timed.where(is_new).select("period").distinct().collect())
-        champions = self._champions() if periods else {}
-        checks = [last] if last else []
-        for period in periods:
-            checks.append(self._check(period, champions, checks[-1].serving if checks else STANDBY))
-        table = small_table(self._reload_log.spark, checks, **_CHECK_TYPES)
-        stamps = {"checked_at": slice_start("period", self._seconds), "batch_id": f"{batch_id}L"}
-        self._reload_log.append(derive(table.where(is_new), **stamps), batch_id)
-
-        labelled = timed.join(F.broadcast(table), "period")
-        parts = [
-            respond(self._model(release), labelled.where(self._served_by(release)))
-            for release in {check.serving for check in checks} or {STANDBY}
-        ]
-        if checks:
-            self._last = checks[-1]
-            self._models = {self._last.serving: self._models[self._last.serving]}
-        return reduce(DataFrame.union, parts)
-
-    @staticmethod
-    def _served_by(release: Release) -> str:
-        run = "IS NULL" if release.run_id is None else f"= {release.run_id}"
-        return f"model_version = {release.version} AND run_id {run}"
-
-    def _model(self, release: Release) -> PriceModel:
-        if release not in self._models:
-            self._models[release] = self._load(release)
-        return self._models[release]
-
-    def _stored_check(self, batch_id: int) -> Check | None:
-        if not self._reload_log.exists():
-            return None
-        earlier = self._reload_log.read().where(f"batch_id < {batch_id}").select(*Check._fields)
-        last = earlier.orderBy(F.desc("period")).first()
-        return last and Check(*last)
-
-    def _check(self, period: int, champions: dict[int, Release], serving: Release) -> Check:
-        champion = champions.get(max((start for start in champions if start <= period), default=None))
-        if champion in (None, serving):
-            return Check(period, champion and champion.version, *serving, UNCHANGED, None)
+    def __init__(self, spark: SparkSession, read: Callable[[], Rollout], out: str) -> None:
+        self._read, self._failure = read, None
+        self._looks, self._exports = Journal(spark, f"{out}/reload_log"), Snapshot(spark, f"{out}/served_models")
+
+    def assign(self, calls: DataFrame, batch_id: int) -> DataFrame:
+        self._failure = None
+        if not self._looks.holds(batch_id):
+            self._refresh(batch_id)
+        rollout = Rollout(self._looks.read_batch(batch_id), self._exports.read())
+        return rollout.at_time_of(calls, block=time_slice("called_at", 600))
+
+    def quote(self, houses: DataFrame) -> DataFrame:
+        priced = with_price(houses.join(broadcast_if_small(self._exports.read()), "run_id"), "predicted_price")
+        return derive(priced.drop("model"), **interval("predicted_price", "rmse_log"))
+
+    def notices(self, batch_id: int) -> list[DataFrame]:
+        looks = self._looks.read_batch(batch_id)
+        if self._failure:
+            now, reason = f"TIMESTAMP_NTZ '{utc_now()}'", text(self._failure)
+            standing = Rollout(looks, self._exports.read()).at_the_end()
+            versions = {"former_version": "model_version", "champion_version": "int(NULL)"}
+            looks = derive(standing, checked_at=now, reload_outcome=text(FAILED), reason=reason, **versions)
+        elif batch_id:
+            looks = looks.subtract(self._looks.read_batch(batch_id - 1))
+        former = f"{identity('former_version')} AS dari"
+        switch = log_line("checked_at", MODEL_SWITCH, [former, f"{identity('model_version')} AS ke"])
+        failure = log_line("checked_at", FAILED_SWITCH, [former, "champion_version", "reason"], "ERROR")
+        lines = derive(looks, line=f"if(reload_outcome = '{SWITCHED}', {switch}, {failure})")
+        # With a negative id, a switch comes before the calls of the same second.
+        log_id = "-1 - shiftrightunsigned(xxhash64(service, checked_at, line), 1) AS log_id"
+        noted = lines.where(f"reload_outcome != '{UNCHANGED}'")
+        return [noted.selectExpr(log_id, "service", "checked_at AS received_at", "line")]
+
+    def _refresh(self, batch_id: int) -> None:
         try:
-            self._model(champion)
+            rollout = self._read()
+            looks = materialize(rollout.looks)
         except Exception as error:
-            # Whatever is wrong with the new model, the one in service must go on.
-            _log.warning("version %s is not taken into service: %r", champion.version, error)
-            return Check(period, champion.version, *serving, FAILED, f"{type(error).__name__}: {error}")
-        return Check(period, champion.version, *champion, SWITCHED, None)
-
-
-class ArtifactShelf:
-    """The artifacts of recorded runs. One that is not there is rebuilt from the houses and the run's settings."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, out: str, model_name: str, learner: Boosting) -> None:
-        self._spark, self._data_dir, self._out = spark, data_dir, out
-        self._model_name, self._learner = model_name, learner
-        self._split = HoldoutSplit(read_priced_houses(spark, data_dir))
-
-    def load(self, release: Release) -> PriceModel:
-        """Raises unless the run's record and the artifact itself both pass their checks."""
-        if release == STANDBY:
-            folder, learner = f"{self._out}/artifacts/standby", self._learner
+            if not batch_id:
+                raise
+            # Whatever is wrong with the registry, the models in service must go on.
+            _log.warning("the registry cannot be read: %r", error)
+            self._failure, looks = type(error).__name__, self._looks.read_batch(batch_id - 1)
         else:
-            folder, learner = artifact_folder(self._out, release.run_id), self._vetted_settings(release.run_id)
-        if complete := Files(self._spark, self._out).matching(f"{folder}{{,-rebuilt-*}}/metadata.json"):
-            return PriceModel.load(self._spark, complete[0].removesuffix("/metadata.json"))
-        rebuilt = f"{folder}-rebuilt-{uuid.uuid4().hex}"
-        PriceModel.train_with_holdout(self._split, learner, self._model_name).save(self._spark, rebuilt)
-        return PriceModel.load(self._spark, rebuilt)
-
-    def _vetted_settings(self, run_id: int) -> Boosting:
-        run = read_table(self._spark, self._data_dir, "training_runs").where(f"run_id = {run_id}")
-        verdict = validate_candidates(run, read_serving_fields(self._spark, self._data_dir)).collect()[0].verdict
-        if verdict != "ok":
-            raise BadArtifact(verdict)
-        recorded = with_json_fields(run, "params", dict(_RECORDED.values())).collect()[0]
-        settings = {setting: recorded[key] for setting, (key, _) in _RECORDED.items() if recorded[key] is not None}
-        return replace(self._learner, **settings)
+            used = rollout.exports.join(looks, "run_id", "semi")
+            self._exports.replace(
+                used.selectExpr("run_id", "model", "model_type", "training_rows", "holdout_rmse_log AS rmse_log")
+            )
+        self._looks.append(looks, batch_id)
 
 
 def champion_hot_swap_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    *,
-    registry: str | None = None,
-    model_name: str | None = None,
-    check_seconds: int = 86_400,
-    learner: Boosting = REBUILD_LEARNER,
-    pace: Pace = UNTIL_DONE,
+    spark: SparkSession, data_dir: str, out: str | None = None, *, registry: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
-    """Serve the stream of calls with the champion of ``model_name``, by default the model with most commands.
-
-    Every answer names the ``model_version`` that gave it, the ``champion_version`` of that moment and how the
-    last look at the registry ended. Those looks, one every ``check_seconds``, are kept in ``<out>/reload_log``.
+    """Serve the stream of calls, each service with the model that the table ``deployments`` has it follow.
 
-    ``registry`` is the output folder of the training job. Without it the commands and runs come from the input
-    tables, and a champion that has no artifact in ``out`` is rebuilt with ``learner``.
+    Every answer names the ``model_version`` that gave it (0 for the service's file, -1 for none), the
+    ``champion_version`` at the service's last look, and how that look ended. ``registry`` is the output folder of
+    the training job; without it the commands, runs and exports come from the input tables.
     """
     out = output_folder(spark, out)
 
-    def journal() -> DataFrame:
-        if registry:
-            return Registry(spark, registry).journal.read()
-        return with_evidence(*(read_table(spark, data_dir, name) for name in ("registry_commands", "training_runs")))
+    def read() -> Rollout:
+        return read_rollout(spark, data_dir, read_releases(spark, data_dir, registry))
+
+    return serve(spark, data_dir, out, ChampionFollower(spark, read, out), pace).select(
+        *ANSWER, "service", "called_at", "model_name", "model_version", "champion_version", "reload_outcome"
+    )
 
-    if model_name is None:
-        busiest = journal().groupBy("model_name").count().selectExpr("min(struct(-count, model_name)).model_name")
-        model_name = busiest.collect()[0][0] or MODEL_NAME
-    shelf = ArtifactShelf(spark, data_dir, out, model_name, learner)
 
-    def champions() -> dict[int, Release]:
-        return champions_by_period(journal().where(f"model_name = {text(model_name)}"), check_seconds)
+def traffic_per_version(log: DataFrame) -> DataFrame:
+    """Calls, refusals, prices and speed per service and model version, from the log of a serving stream."""
+    keys = {key: LOG_KEYS[key] for key in ("ts", "event", "status", "klien", SERVED_PRICE, "latency_ms")}
+    lines = with_json_fields(log, "line", {**keys, "model_version": "int"}).where("model_version IS NOT NULL")
+    is_call, is_price = f"event = '{HTTP_REQUEST}'", f"event = '{PREDICTION}'"
+    return lines.groupBy("service", "model_version").agg(
+        *exprs(
+            f"count_if({is_call}) AS calls",
+            f"count_if(status = {STATUS[REJECTED]}) AS rejected_calls",
+            f"count_if(status = {STATUS[NO_MODEL]}) AS unserved_calls",
+            f"count_if({is_price}) AS predictions",
+            f"count_if({is_price} AND {IS_PRODUCTION}) AS production_predictions",
+            f"avg(if({IS_PRODUCTION}, {SERVED_PRICE}, NULL)) AS mean_price",
+            "min(CAST(ts AS TIMESTAMP_NTZ)) AS first_ts",
+            "max(CAST(ts AS TIMESTAMP_NTZ)) AS last_ts",
+            "avg(latency_ms) AS mean_latency_ms",
+        )
+    )
 
-    def load(release: Release) -> PriceModel:
-        if registry and release != STANDBY:
-            return PriceModel.load(spark, artifact_folder(registry, release.run_id))
-        return shelf.load(release)
 
-    follower = ChampionFollower(champions, load, Journal(spark, f"{out}/reload_log"), check_seconds)
-    served = serve(spark, data_dir, out, follower.answer, pace)
-    return served.select(*ANSWER, "called_at", "model_name", "model_version", "champion_version", "reload_outcome")
+def serve_and_monitor(
+    spark: SparkSession, data_dir: str, out: str | None = None, *, registry: str | None = None, pace: Pace = UNTIL_DONE
+) -> DataFrame:
+    """Serve the calls with each service's champion, then report per model version from the written log alone.
+
+    The report is published, with the mean latency, as ``<out>/version_report``.
+    """
+    out = output_folder(spark, out)
+    champion_hot_swap_scoring(spark, data_dir, out, registry=registry, pace=pace)
+    report = Snapshot(spark, f"{out}/version_report")
+    report.replace(traffic_per_version(Journal(spark, f"{out}/prediction_log").read()))
+    return report.read().drop("mean_latency_ms")

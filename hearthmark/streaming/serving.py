@@ -1,22 +1,27 @@
 """The serving path as a stream: check each call, price its houses, answer, and log."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Sequence
+from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.columns import CONTRACT_FIELDS, SERVED_PRICE
-from hearthmark.functions.sql import derive, text
+from hearthmark.functions.sql import derive, first_true, number, text
 from hearthmark.models.artifact import PriceModel
+from hearthmark.models.deployments import FILE_VERSION, NO_VERSION
 from hearthmark.operators.traffic import REJECTED, SERVED
 from hearthmark.plans.training import quoting_model
-from hearthmark.session import output_folder
-from hearthmark.sources.log import PREDICTION, log_line
+from hearthmark.session import output_folder, side_by_side
+from hearthmark.sources.log import HTTP_REQUEST, NO_MODEL, PREDICTION, REJECTION, log_line
 from hearthmark.sources.outputs import Journal
-from hearthmark.sources.requests import MAX_BATCH, accepted_houses, check_calls, rejected_calls
+from hearthmark.sources.requests import CALL_NAME, MAX_BATCH, accepted_houses, check_calls
 from hearthmark.sources.tables import read_contract, stream_table
 from hearthmark.streaming.runner import UNTIL_DONE, Pace, cached, run_stream
 
 CURRENCY = "USD"
+STATUS = {SERVED: 200, REJECTED: 422, NO_MODEL: 503}
 
 ANSWER = (
     "call_id", "house_no", "prediction_id", "client", "outcome", "predicted_price", "lower_price", "upper_price",
@@ -24,51 +29,97 @@ ANSWER = (
 )
 
 
-def respond(model: PriceModel, houses: DataFrame) -> DataFrame:
-    """Add the price with its interval, and what a caller needs to know about the model that gave it."""
-    return derive(
-        model.quote(houses),
-        currency=text(CURRENCY),
-        model_name=text(model.metadata["model_name"]),
-        model_type=text(model.metadata["model_type"]),
-        training_rows=f"{model.metadata['training_rows']}L",
-    )
+class ModelSource(Protocol):
+    """Where a serving stream gets its models. Each micro-batch calls these in order."""
 
+    def assign(self, calls: DataFrame, batch_id: int) -> DataFrame:
+        """Add each call's ``model_version``, -1 if there is no model, and whatever else answers should carry."""
 
-def _as_log(responses: DataFrame) -> DataFrame:
-    """One row per prediction in the form of the collected service log, so the same jobs can read it."""
-    members = ["prediction_id AS request_id", "client AS klien", *CONTRACT_FIELDS, f"predicted_price AS {SERVED_PRICE}"]
-    return responses.selectExpr(
-        f"shiftleft(call_id, {MAX_BATCH.bit_length()}) + house_no AS log_id",
-        "service",
-        "called_at AS received_at",
-        f"{log_line('called_at', PREDICTION, members)} AS line",
-    )
+    def quote(self, houses: DataFrame) -> DataFrame:
+        """Add the price with its interval, and what a caller needs to know about the model that gave it."""
 
+    def notices(self, batch_id: int) -> list[DataFrame]:
+        """Rows for the log about the models themselves."""
 
-def serve(
-    spark: SparkSession, data_dir: str, out: str, answer: Callable[[DataFrame, int], DataFrame], pace: Pace
-) -> DataFrame:
-    """Answer the calls with ``answer(houses, batch_id)``, and return all responses and rejections so far.
+
+class SavedModel:
+    """One model from a file, for all calls."""
+
+    def __init__(self, model: PriceModel) -> None:
+        self._model = model
+
+    def assign(self, calls: DataFrame, batch_id: int) -> DataFrame:
+        return derive(calls, model_version=str(FILE_VERSION))
+
+    def quote(self, houses: DataFrame) -> DataFrame:
+        about = self._model.metadata
+        names = {"model_name": text(about["model_name"]), "model_type": text(about["model_type"])}
+        return derive(self._model.quote(houses), **names, training_rows=f"{about['training_rows']}L")
+
+    def notices(self, batch_id: int) -> list[DataFrame]:
+        return []
+
+
+def _log_rows(calls: DataFrame, responses: DataFrame, call_ms: float, house_ms: float) -> list[DataFrame]:
+    """What happened to each call, in the form of the collected service log, so the same jobs can read it."""
+
+    def lines(rows: DataFrame, place: str | int, event: str, members: Sequence[str], level: str = "INFO") -> DataFrame:
+        return rows.selectExpr(
+            f"shiftleft(call_id, {(MAX_BATCH + 1).bit_length()}) + {place} AS log_id",
+            "service",
+            "called_at AS received_at",
+            f"{log_line('called_at', event, [*members, 'client AS klien', 'model_version'], level)} AS line",
+        )
+
+    call = f"{CALL_NAME} AS request_id"
+    status = f"CASE outcome {' '.join(f'WHEN {text(name)} THEN {code}' for name, code in STATUS.items())} END AS status"
+    answer = [call, "'POST' AS method", "route AS path", status, f"{number(call_ms)} AS durasi_ms"]
+    price = [f"predicted_price AS {SERVED_PRICE}", f"{number(house_ms)} AS latency_ms"]
+    return [
+        lines(responses, "house_no", PREDICTION, ["prediction_id AS request_id", *CONTRACT_FIELDS, *price]),
+        lines(calls.where("NOT valid"), 0, REJECTION, [call, "array_distinct(problems.field) AS field"], "WARNING"),
+        lines(calls.where(f"outcome = '{NO_MODEL}'"), 0, NO_MODEL, [call], "ERROR"),
+        lines(calls, MAX_BATCH + 1, HTTP_REQUEST, answer),
+    ]
+
+
+def serve(spark: SparkSession, data_dir: str, out: str, models: ModelSource, pace: Pace) -> DataFrame:
+    """Answer the calls, and return all answers so far: a row per priced house, and one per call without a price.
 
     Appends to ``responses``, ``rejected_calls`` and ``prediction_log`` in ``out``, each at most once per
-    micro-batch, so a restart completes a batch that was cut short and repeats no call.
+    micro-batch, so a restart completes a batch that was cut short and repeats no call. The times in the log are
+    measured per micro-batch and shared out over its calls and houses.
     """
     contract = read_contract(spark, data_dir)
-    responses, rejections, log = (
+    responses, refusals, log = (
         Journal(spark, f"{out}/{name}") for name in ("responses", "rejected_calls", "prediction_log")
     )
+    outcome = first_true({REJECTED: "NOT valid", NO_MODEL: f"model_version = {NO_VERSION}"}, SERVED)
 
     def handle(calls: DataFrame, batch_id: int) -> None:
-        with cached(check_calls(calls, contract)) as checked:
-            rejections.append(rejected_calls(checked), batch_id)
-            responses.append(answer(accepted_houses(checked), batch_id), batch_id)
-        log.append(_as_log(responses.read_batch(batch_id)), batch_id)
+        assigned = models.assign(calls, batch_id)
+        labels = ["outcome", *(column for column in assigned.columns if column not in calls.columns)]
+        began = time.perf_counter()
+        with cached(derive(check_calls(assigned, contract), outcome=outcome)) as checked:
+            served = f"outcome = '{SERVED}'"
+            call_count, house_count = checked.selectExpr("count(*)", f"sum(if({served}, size(houses), 0))").first()
+            checked_at = time.perf_counter()
+            quotes = models.quote(accepted_houses(checked.where(served), labels))
+            responses.append(derive(quotes, currency=text(CURRENCY)), batch_id)
+            ended = time.perf_counter()
+
+            times = 1000 * (ended - began) / (call_count or 1), 1000 * (ended - checked_at) / (house_count or 1)
+            rows = [*_log_rows(checked, responses.read_batch(batch_id), *times), *models.notices(batch_id)]
+            refused = derive(checked.where(f"NOT {served}"), prediction_id=CALL_NAME, house_no="0")
+            side_by_side(
+                spark,
+                lambda: refusals.append(refused.drop("houses", "valid", "request_id", "traffic_source"), batch_id),
+                lambda: log.append(reduce(DataFrame.union, rows), batch_id),
+            )
 
     calls = stream_table(spark, data_dir, "predict_requests", pace.files_per_batch)
     run_stream(calls, handle, f"{out}/checkpoints/serving", pace)
-    refused = derive(rejections.read(), outcome=text(REJECTED), house_no="0")
-    return derive(responses.read(), outcome=text(SERVED)).unionByName(refused, allowMissingColumns=True)
+    return responses.read().unionByName(refusals.read(), allowMissingColumns=True)
 
 
 def serve_request_stream(
@@ -76,5 +127,4 @@ def serve_request_stream(
 ) -> DataFrame:
     """Serve the stream of calls with one saved model: a row per priced house, and one per rejected call."""
     out = output_folder(spark, out)
-    model = quoting_model(spark, data_dir, out, artifact)
-    return serve(spark, data_dir, out, lambda houses, _: respond(model, houses), pace).select(*ANSWER)
+    return serve(spark, data_dir, out, SavedModel(quoting_model(spark, data_dir, out, artifact)), pace).select(*ANSWER)

@@ -27,6 +27,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
+    "map<string, string>": pa.map_(pa.string(), pa.string()),
     SCHEMAS["tuning_trials"]["settings"]: pa.struct(dict.fromkeys(TRIAL_SETTINGS, pa.float64())),
 }
 

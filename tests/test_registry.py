@@ -4,7 +4,9 @@ import pytest
 
 from hearthmark.cli import main
 from hearthmark.models.registry import Registry
+from hearthmark.operators import champions
 from hearthmark.operators.champions import contest, replay, with_evidence
+from hearthmark.operators.runs import Gate
 from hearthmark.plans import releases, releases_sql
 from hearthmark.sources.tables import read_table
 from tests.compare import assert_same, rows, run_sql
@@ -41,6 +43,53 @@ def test_a_history_cut_into_segments_replays_like_a_whole_one(spark, odd, segmen
     assert_same(replay(commands, segment_commands).select(expected.column_names).toArrow(), expected)
 
 
+def contenders(folder, numbers: range, part: str = "all") -> str:
+    """Runs that register in the order of their numbers. The first scores best."""
+    runs = [row("training_runs", no, "m", at(0), 0.2 - no % 5 / 100 if no else 0.1, 0.01) for no in numbers]
+    commands = [row("registry_commands", no, "m", at(no), "register", no) for no in numbers]
+    return write_tables(folder, part, training_runs=runs, registry_commands=commands)
+
+
+@pytest.fixture
+def replayed(monkeypatch) -> list[int]:
+    """The number of commands that each pass walks through."""
+    passes, walk = [], champions._replay_segments
+
+    def counting(commands, policy):
+        passes.append(commands.count())
+        return walk(commands, policy)
+
+    monkeypatch.setattr(champions, "_replay_segments", counting)
+    return passes
+
+
+def test_a_standing_champion_is_carried_across_segments(spark, tmp_path, replayed):
+    folder = contenders(tmp_path, range(100))
+    journal = (read_table(spark, folder, name) for name in ("registry_commands", "training_runs"))
+    assert rows(replay(with_evidence(*journal), 5).groupBy("champion").count()) == [(1, 100)]
+    assert len(replayed) <= 3
+
+
+def test_only_a_late_command_makes_a_model_start_over(spark, tmp_path, out, replayed):
+    for part, numbers in {"first": range(2, 30), "in_order": range(30, 31), "late": range(2)}.items():
+        found = releases.registry_replay(spark, contenders(tmp_path, numbers, part), out)
+        assert_same(found.toArrow(), run_sql(releases_sql.REGISTRY_REPLAY, tmp_path))
+    assert replayed == [28, 1, 31]
+
+
+def test_margin_and_gate_can_be_set_and_decisions_keep_their_evidence(spark, tmp_path, out):
+    folder = contenders(tmp_path, range(1, 4))
+    assert main(["registry-replay", folder, "--out", out, "--margin-factor", "1.5"]) == 0
+    decisions = Registry(spark, out).decisions.read()
+    assert rows(decisions.select("new_version", "outcome", "rival_version", "margin", "difference")) == [
+        (1, "first", None, 0.015, None),
+        (2, "within_noise", 1, 0.015, 0.01),
+        (3, "wins", 1, 0.015, 0.02),
+    ]
+    checks = releases.quality_gate_checks(spark, folder, gate=Gate(baseline_rmse_log=0.175))
+    assert rows(checks.where("check_name = 'baseline' AND passed").select("run_id")) == [(3,)]
+
+
 def test_replaying_the_same_commands_changes_nothing(spark, odd, out):
     registry = Registry(spark, out)
     first = rows(releases.registry_replay(spark, odd, out))

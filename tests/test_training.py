@@ -15,10 +15,14 @@ from hearthmark.models.artifact import BadArtifact, PriceModel, contract_hash
 from hearthmark.models.learners import Boosting
 from hearthmark.models.registry import Registry
 from hearthmark.plans import ingest_sql, scoring, training
-from hearthmark.sources.outputs import Snapshot
+from hearthmark.plans.releases import model_card
+from hearthmark.sources.outputs import HandOff, Snapshot
 from hearthmark.streaming.hot_swap import champion_hot_swap_scoring
-from tests.compare import frame, priced_frame, rows, run_sql, spearman
-from tests.made_up import field_rules, row, valid_house, write_tables
+from hearthmark.streaming.serving import serve_request_stream
+from tests.compare import assert_same, frame, priced_frame, rows, run_sql, spearman
+from tests.made_up import row, stored_rows, write_tables
+
+LATER = datetime(2200, 1, 1)
 
 
 def test_a_good_model_is_exported_tracked_and_made_champion(spark, usual, out, tmp_path):
@@ -35,10 +39,15 @@ def test_a_good_model_is_exported_tracked_and_made_champion(spark, usual, out, t
     tracked = {record.name for record in registry.tracking.read().collect()}
     assert {"data_fingerprint", "hp_trees", "cv_rmse_log"} <= tracked
 
-    call = row("predict_requests", 1, "svc", datetime(2999, 1, 1), "/predict", None, None, json.dumps(valid_house()))
-    calls = write_tables(tmp_path, predict_requests=[call], field_rules=field_rules(), houses=[])
-    answer = champion_hot_swap_scoring(spark, calls, registry=out).first()
-    assert (answer.model_version, answer.rmse_log) == (1, found.holdout_rmse_log)
+    # The exported trees price every call as the saved model does, and have the same card.
+    requests = [call | {"service": "svc", "called_at": LATER} for call in stored_rows(usual, "predict_requests")[:300]]
+    write_tables(tmp_path, deployments=[row("deployments", "svc", "valuer", None, None, LATER)], registry_outages=[])
+    calls = write_tables(tmp_path, predict_requests=requests, field_rules=stored_rows(usual, "field_rules"))
+    expected = serve_request_stream(spark, calls, artifact=registry.champion_artifact("valuer")).toArrow()
+    answers = champion_hot_swap_scoring(spark, calls, registry=out).where("model_version = 1")
+    assert_same(answers.select(expected.column_names).toArrow(), expected)
+    card = model_card(spark, calls, registry=out).first()
+    assert (card.model_version, card.training_rows, card.cv_rmse_log) == (1, found.priced_rows, found.cv_rmse_log)
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
@@ -108,9 +117,9 @@ def test_only_accepted_batches_are_submitted_and_a_rerun_adds_nothing(spark, usu
     verdicts = run_sql(ingest_sql.LISTING_BATCH_CHECKPOINT, usual).to_pandas().set_index("batch_id")
     accepted = verdicts.verdict == "accepted"
     assert found.groupby("batch_id").size().to_dict() == verdicts.row_count[accepted].to_dict()
-    refused = Snapshot(spark, f"{out}/refused_batches", "json").read().select("batch_id", "verdict")
+    refused = HandOff(spark, f"{out}/refused_batches", "json").read().select("batch_id", "verdict")
     assert dict(refused.collect()) == verdicts.verdict[~accepted].to_dict()
-    submitted = rows(Snapshot(spark, f"{out}/submissions", "csv").read())
+    submitted = rows(spark.read.csv(f"{out}/submissions", header=True, inferSchema=True))
     assert submitted == sorted(zip(found.listing_id, found.predicted_price))
     listings = found.merge(frame(usual, "listings"))
     assert spearman(listings.predicted_price, listings.overall_qual * listings.gr_liv_area) >= 0.8
@@ -136,12 +145,12 @@ def test_uploads_are_scored_whole_or_not_at_all(spark, odd, artifact, out):
     np.testing.assert_allclose(good.upper_price, (1 + good.predicted_price) * factor - 1, atol=0.0051)
     assert files["token"].predicted_price.nunique() == 1 and files["null"].iloc[:, 4:].isna().all().all()
 
-    assert rows(Snapshot(spark, f"{out}/refused_files", "json").read()) == [
+    assert rows(HandOff(spark, f"{out}/refused_files", "json").read()) == [
         ("upload/extra.csv", ["overall_qual"], ["remark"], [], "wrong_columns"),
         ("upload/null.csv", [], [], ["bsmt_qual", "full_bath"], "rejected"),
     ]
-    handed_back = pd.concat(map(pd.read_csv, sorted(Path(out).glob("scored_files/*/*/*good.csv/part-*.csv"))))
+    handed_back = pd.concat(map(pd.read_csv, sorted(Path(out).glob("scored_files/*good.csv/part-*.csv"))))
     assert list(handed_back.gr_liv_area) == [900 + 7 * n for n in range(205)]
     np.testing.assert_allclose(handed_back.lower_price, good.lower_price)
-    summary = rows(Snapshot(spark, f"{out}/price_summary", "json").read())[0]
+    summary = rows(HandOff(spark, f"{out}/price_summary", "json").read())[0]
     assert summary[1:] == pytest.approx((205, *good.predicted_price.agg(["median", "min", "max"])))
