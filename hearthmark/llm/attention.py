@@ -5,20 +5,26 @@ predicts the *class* of the next token, and the token's share of its class comes
 the cost per token low enough to learn from, and to score, a whole corpus on CPUs.
 """
 
+import math
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from hearthmark.llm.ragged import Ragged, ranges
 
-# Logits are kept within this before ``exp``, which is cheaper than subtracting each row's maximum.
-_LARGEST_LOGIT = 30.0
+# ``exp2`` is twice as fast as ``exp``, so logits are scaled to base 2 on the side of the small weight matrices.
+_TO_BASE_2 = np.float32(1 / np.log(2))
+# BLAS multiplies matrices of about this many rows in place; larger ones it first copies into panels.
+_PANEL_ROWS = 192
 
 
 @dataclass(frozen=True)
 class Shape:
-    """A window scores ``stride`` new tokens and overlaps the window before it by ``overlap`` tokens of context."""
+    """A window scores ``stride`` new tokens and overlaps the window before it by ``overlap`` tokens of context.
+
+    The ``width`` of an embedding is an even number.
+    """
 
     width: int = 16
     hidden: int = 32
@@ -88,15 +94,27 @@ class Weights:
             (shape.classes + shape.embedded_tokens, shape.width),
             (shape.width, shape.width),
             (shape.overlap + shape.stride,),
-            (shape.width, shape.hidden),
-            (shape.width, shape.hidden),
+            (2 * shape.width, shape.hidden),
             (shape.hidden, shape.classes),
         ]
         ends = np.cumsum([np.prod(size) for size in sizes])
         self.flat = np.zeros(ends[-1], np.float32) if flat is None else flat.astype(np.float32)
         views = [part.reshape(size) for part, size in zip(np.split(self.flat, ends[:-1]), sizes, strict=True)]
-        # With one head, the query and key maps act only as their product, and so do the value and output maps.
-        self.embeddings, self.query_key, self.distance, self.direct, self.value, self.output = views
+        # With one head, the query and key maps act only as their product, and ``mixing`` takes in the value map.
+        self.embeddings, self.query_key, self.distance, self.mixing, self.output = views
+
+
+class _Layers(NamedTuple):
+    """By window and position. ``joined`` is a token beside its context, and ``powers / totals`` the prediction."""
+
+    seen: np.ndarray
+    keys: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    joined: np.ndarray
+    hidden: np.ndarray
+    totals: np.ndarray
+    powers: np.ndarray
 
 
 class AttentionModel:
@@ -104,12 +122,13 @@ class AttentionModel:
         self.shape, self.alphabet, self.weights = shape, alphabet, Weights(shape, flat)
         distances = np.arange(shape.stride)[:, None] + shape.overlap - np.arange(shape.overlap + shape.stride)
         self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
+        self._pair_numbers = np.arange(self.weights.embeddings.size // 2).reshape(-1, shape.width // 2)
 
     @classmethod
     def untrained(cls, shape: Shape, alphabet: Alphabet, seed: int = 0) -> Self:
         """A model that predicts the corpus's frequencies and looks mostly at the nearest tokens."""
         random, weights = np.random.default_rng(seed), Weights(shape)
-        for part in (weights.embeddings, weights.direct, weights.value):
+        for part in (weights.embeddings, weights.mixing):
             part[:] = random.normal(0, shape.width**-0.5, part.shape)
         weights.distance[1:] = 2 - 2 * np.log(np.arange(1, len(weights.distance)))
         weights.output[0] = alphabet.log_priors
@@ -120,9 +139,8 @@ class AttentionModel:
         windows, batch = self._windows(texts), self.shape.batch_windows
         totals = np.empty(len(windows.inputs))
         for rows in (slice(start, start + batch) for start in range(0, len(totals), batch)):
-            powers = self._forward(self.alphabet.rows.take(windows.inputs[rows]))[-1]
-            targets = windows.targets[rows]
-            of_class = np.log(powers.take(self._cells(targets)) / _row_sums(powers)).reshape(targets.shape)
+            layers, targets = self._forward(self.alphabet.rows.take(windows.inputs[rows])), windows.targets[rows]
+            of_class = np.log(np.maximum(layers.powers.take(self._cells(targets)) / layers.totals, 1e-37))
             totals[rows] = ((of_class + self.alphabet.log_shares.take(targets)) * windows.scored[rows]).sum(axis=1)
         return windows.by_text.sums(totals)
 
@@ -130,78 +148,101 @@ class AttentionModel:
         """One pass of Adam over all windows of the texts in random order, with a rate that falls to nothing."""
         windows, flat = self._windows(texts), self.weights.flat
         order = np.random.default_rng(seed).permutation(len(windows.inputs))
-        batches = np.array_split(order, -(-len(order) // self.shape.batch_windows))
+        batches = np.split(order, range(self.shape.batch_windows, len(order), self.shape.batch_windows))
         slope, mean, spread = Weights(self.shape), np.zeros_like(flat), np.zeros_like(flat)
         for step, rows in enumerate(batches, 1):
             self.differentiate(windows.inputs[rows], windows.targets[rows], windows.scored[rows], slope)
             # The tiny terms keep the averages of unused rows from decaying into slow subnormal numbers.
-            mean += 0.1 * (slope.flat - mean + 1e-20)
-            spread += 0.01 * (slope.flat**2 - spread + 1e-6)
-            pace = rate * (1 - (step - 1) / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            flat -= pace * mean / np.sqrt(spread)
+            mean *= 0.9
+            mean += slope.flat + 1e-20
+            spread *= 0.99
+            spread += np.square(slope.flat) + 1e-6
+            update = np.divide(mean, np.sqrt(spread), out=slope.flat)
+            update *= rate * (1 - (step - 1) / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            flat -= update
 
     def differentiate(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, slope: Weights) -> None:
         """Put into ``slope`` the gradient of the summed negative log probability of the scored targets."""
         weights, rows, width = self.weights, self.alphabet.rows.take(inputs), self.shape.width
-        seen, current, queries, attention, context, hidden, d_logits = self._forward(rows)
-        d_logits *= (scored.ravel() / _row_sums(d_logits))[:, None]
-        d_logits.ravel()[self._cells(targets)] -= scored.ravel()
-        slope.output[:] = hidden.T @ d_logits
+        seen, keys, queries, attention, joined, hidden, totals, d_logits = self._forward(rows)
+        d_logits *= (scored / totals)[..., None]
+        d_logits.ravel()[self._cells(targets)] -= scored
+        slope.output[:] = _summed_products(hidden, d_logits)
 
-        d_hidden = d_logits @ weights.output.T
+        d_hidden = _times(d_logits, weights.output.T)
         d_hidden *= hidden > 0
-        d_hidden[:, 0] = 0
-        slope.direct[:], slope.value[:] = current.T @ d_hidden, context.T @ d_hidden
-        d_context = (d_hidden @ weights.value.T).reshape(queries.shape)
+        d_hidden[..., 0] = 0
+        slope.mixing[:] = _summed_products(joined, d_hidden)
+        d_context = _times(d_hidden, weights.mixing[width:].T)
 
-        d_scores = d_context @ _swapped(seen)
-        d_scores -= _row_sums(d_context.reshape(context.shape) * context).reshape(len(rows), -1, 1)
+        d_scores = d_context @ keys
+        d_scores -= _times(d_context * joined[..., width:], np.ones((width, rows.shape[1]), np.float32))
         d_scores *= attention
         slope.distance[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ seen).reshape(current.shape)
-        slope.query_key[:] = current.T @ d_queries
+        d_queries = d_scores @ seen
+        slope.query_key[:] = _summed_products(joined[..., :width], d_queries)
 
+        d_current = _times(d_hidden, weights.mixing[:width].T)
+        d_current += _times(d_queries, weights.query_key.T)
         d_seen = attention.swapaxes(1, 2) @ d_context
         d_seen += d_scores.swapaxes(1, 2) @ queries
-        d_current = d_hidden @ weights.direct.T + d_queries @ weights.query_key.T
-        d_seen[:, self.shape.overlap :] += d_current.reshape(queries.shape)
+        d_seen[:, self.shape.overlap :] += d_current
+        # Scattering is paid per number, so two floats travel as one complex.
         slope.embeddings[:] = 0
-        cells = np.arange(slope.embeddings.size).reshape(-1, width).take(rows.ravel(), axis=0)
-        np.add.at(slope.embeddings.ravel(), cells.ravel(), d_seen.ravel())
+        pairs = self._pair_numbers.take(rows.ravel(), axis=0).ravel()
+        np.add.at(slope.embeddings.view(np.complex64).ravel(), pairs, d_seen.view(np.complex64).ravel())
 
-    def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The layers for a batch of windows. The last is the classes' probabilities, not yet normalised."""
+    def _forward(self, rows: np.ndarray) -> _Layers:
         weights, width = self.weights, self.shape.width
         seen = weights.embeddings.take(rows, axis=0)
-        current = seen[:, self.shape.overlap :].reshape(-1, width)
-        queries = (current @ weights.query_key).reshape(len(rows), -1, width)
-        attention = _exponential(queries @ _swapped(seen))
-        attention *= np.exp(weights.distance[self._distances]) * self._visible
-        attention /= _row_sums(attention)[..., None]
-        context = (attention @ seen).reshape(-1, width)
-        hidden = current @ weights.direct
-        hidden += context @ weights.value
-        hidden *= hidden > 0
+        keys = np.ascontiguousarray(seen.swapaxes(1, 2))
+        joined = np.empty((len(rows), self.shape.stride, 2 * width), np.float32)
+        joined[..., :width] = seen[:, self.shape.overlap :]
+        queries = _times(joined[..., :width], weights.query_key)
+        scores = (queries * _TO_BASE_2) @ keys
+        attention, totals = _exponentials(scores, np.exp(weights.distance[self._distances]) * self._visible)
+        attention *= (1 / totals)[..., None]
+        np.matmul(attention, seen, out=joined[..., width:])
+        hidden = _times(joined, weights.mixing)
+        hidden.clip(0, np.inf, out=hidden)
         # A unit that is always on carries the bias of the output layer.
-        hidden[:, 0] = 1
-        return seen, current, queries, attention, context, hidden, _exponential(hidden @ weights.output)
+        hidden[..., 0] = 1
+        powers, totals = _exponentials(_times(hidden, weights.output * _TO_BASE_2))
+        return _Layers(seen, keys, queries, attention, joined, hidden, totals, powers)
 
     def _windows(self, texts: Ragged) -> Windows:
         return Windows.over(texts, len(self.alphabet.rows) - 1, self.shape)
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(targets.size) * self.shape.classes + self.alphabet.classes.take(targets).ravel()
+        firsts = np.arange(0, targets.size * self.shape.classes, self.shape.classes)
+        return firsts.reshape(targets.shape) + self.alphabet.classes.take(targets)
+
+
+def _panels(layer: np.ndarray) -> np.ndarray:
+    return layer.reshape(-1, math.gcd(layer.size // layer.shape[-1], _PANEL_ROWS), layer.shape[-1])
+
+
+def _times(layer: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_panels(layer) @ np.ascontiguousarray(matrix)).reshape(*layer.shape[:-1], -1)
 
 
-def _exponential(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of two layers, summed over all positions."""
+    return (_panels(left).swapaxes(1, 2) @ _panels(right)).sum(axis=0)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, as a matrix product, which is many times faster than ``sum``."""
-    size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(values.shape[:-1])
+def _exponentials(logits: np.ndarray, factors: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The terms and totals of a base-2 softmax. Maxima are subtracted only if some total leaves the safe range."""
 
+    def attempt(shifted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        powers = np.exp2(shifted)
+        if factors is not None:
+            powers *= factors
+        return powers, _times(powers, np.ones(logits.shape[-1], np.float32))[..., 0]
 
-def _swapped(matrices: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(matrices.swapaxes(1, 2))
+    with np.errstate(over="ignore", invalid="ignore"):
+        powers, totals = attempt(logits)
+    if 1e-12 < totals.min() <= totals.max() < 1e30:
+        return powers, totals
+    allowed = logits if factors is None else np.where(factors > 0, logits, -np.inf)
+    return attempt(allowed - allowed.max(axis=-1, keepdims=True))

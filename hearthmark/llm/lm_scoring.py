@@ -19,7 +19,6 @@ from hearthmark.llm.ragged import Ragged
 from hearthmark.llm.tasks import Columns, map_batches, map_contents, map_shards, rebatch, store, text_of
 from hearthmark.llm.tokenization import Tokenizer, share_tokenizer
 from hearthmark.llm.unigrams import count_words, frequent_words, rare_word_gains
-from hearthmark.llm.words import Words
 from hearthmark.session import side_by_side
 
 # Updates are summed as multiples of this, so that their sum does not depend on the order in which they arrive.
@@ -37,10 +36,6 @@ class Training:
     broadcast_words: int = 1 << 20
 
 
-def _id_type(tokenizer: Tokenizer) -> str:
-    return "<u2" if tokenizer.size <= 2**16 else "<u4"
-
-
 def _add_up(partial: DataFrame, size: int) -> np.ndarray:
     """The sum of vectors of a fixed size, given as rows of ``cell`` and ``amount``."""
     cells, amounts = partial.groupBy("cell").sum("amount").toArrow().columns
@@ -78,7 +73,7 @@ def _train_round(model: AttentionModel, texts: DataFrame, id_type: str, rate: fl
 
 def train_attention_model(encoded: DataFrame, tokenizer: Tokenizer, training: Training = Training()) -> AttentionModel:
     """Learn from all stored rows of ``doc_id`` and packed ``ids``."""
-    id_type = _id_type(tokenizer)
+    id_type = tokenizer.id_type
     counts = _count_ids(encoded, tokenizer.size, id_type)
     alphabet = Alphabet.from_counts(counts, tokenizer.spelling_order(), training.shape)
     model = AttentionModel.untrained(training.shape, alphabet)
@@ -108,14 +103,12 @@ def score_texts(
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), text_of("text").alias("text"))
     counts = count_words(texts.where("NOT held_out"))
-    frequent = spark.sparkContext.broadcast(frequent_words(counts, training.broadcast_words))
     tokenizer = share_tokenizer(spark, vocabulary)
-    id_type = _id_type(tokenizer.value)
+    frequent = spark.sparkContext.broadcast(frequent_words(counts, tokenizer, training.broadcast_words))
+    id_type = tokenizer.value.id_type
 
     def prepare(some: pa.Array) -> Columns:
-        words = Words.of(some)
-        ids = tokenizer.value.encode(some, words)
-        return [*frequent.value.score(words), Ragged(ids.values.astype(id_type), ids.offsets).to_bytes()]
+        return frequent.value.read(some, tokenizer.value)
 
     added = "n_tokens bigint, n_known bigint, base_score double, rare_words array<string>, ids binary"
     prepared = store(map_contents(texts, prepare, added).select(F.monotonically_increasing_id().alias("row"), "*"))

@@ -57,6 +57,11 @@ class Ragged:
         wanted = ranges(self.starts.take(rows), self.lengths.take(rows))
         return Ragged(self.values.take(wanted.values), wanted.offsets)
 
+    def followed_by(self, more: "Ragged") -> "Ragged":
+        """These rows and then those, in the type of these."""
+        values = np.concatenate([self.values, more.values.astype(self.values.dtype)])
+        return Ragged(values, np.concatenate([self.starts, more.offsets + len(self.values)]))
+
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same rows with only the values marked in ``keep``."""
         kept = np.flatnonzero(keep)

@@ -70,6 +70,7 @@ class Tokenizer:
         self._specials = {token["content"]: token["id"] for token in added}
         names = {number: name for name, number in {**ids, **self._specials}.items()}
         self.size = max(names) + 1
+        self.id_type = "<u2" if self.size <= 2**16 else "<u4"
 
         alphabet = {byte: ids[chr(written)] for written, byte in _BYTE_OF.items()}
         if suffix:
@@ -91,14 +92,11 @@ class Tokenizer:
             [_bytes_of(name) if self._joins_bytes and name not in self._specials else name.encode() for name in listed]
         )
 
-    def encode(self, texts: pa.Array, chunks: Words | None = None) -> Ragged:
-        """The ids of each text. None is added, but a special token spelled out in the text becomes its id.
-
-        A caller who has already split the texts at white space may pass the result as ``chunks``.
-        """
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of each text. None is added, but a special token spelled out in the text becomes its id."""
         if not self._by_chunk:
             return self._encode_words(self._words_of_any(texts))
-        chunks = chunks or Words.of(texts)
+        chunks = Words.of(texts)
         is_plain = pc.match_substring_regex(chunks.distinct, _PLAIN_CHUNK)
         plain, unusual = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
         words = [_words_of_plain(chunks.distinct.take(plain)), self._words_of_any(chunks.distinct.take(unusual))]
@@ -147,9 +145,7 @@ class Tokenizer:
         encoded = self._model.encode(Ragged(symbols, spelled.offsets))
 
         special_ids = np.array(list(self._specials.values()), np.int32)
-        table = Ragged.from_lengths(
-            np.concatenate([encoded.values, special_ids]), np.concatenate([encoded.lengths, np.ones_like(special_ids)])
-        )
+        table = encoded.followed_by(Ragged.from_lengths(special_ids, np.ones_like(special_ids)))
         row_of = np.empty(len(order), np.int64)
         row_of[order] = np.arange(len(order))
         for row, name in enumerate(self._specials, len(order)):

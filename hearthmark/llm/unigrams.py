@@ -6,17 +6,19 @@ travel to a join, so the vocabulary may have any size and no frequent word becom
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.llm.tasks import Columns, map_batches, slices, store, text_of
+from hearthmark.llm.ragged import Ragged
+from hearthmark.llm.tasks import Columns, map_batches, map_contents, slices, store, text_of
+from hearthmark.llm.tokenization import Tokenizer
 from hearthmark.llm.words import Words, hash_strings
 
 SMOOTHING = 0.1
@@ -27,36 +29,40 @@ _LONGEST_BROADCAST_WORD = 32
 
 @dataclass(frozen=True)
 class FrequentWords:
-    """The broadcast part of the counts. ``tokens`` and ``distinct`` are totals over all of them, ends included."""
+    """The broadcast part of the counts. ``tokens`` and ``distinct`` are totals over all of them, ends included.
+
+    Each word comes with its subword ``ids``, so that no task has to encode it again.
+    """
 
     words: pa.Array
     counts: np.ndarray
+    hashes: pd.Index
+    ids: Ragged
     ends: int
     tokens: int
     distinct: int
 
-    @cached_property
-    def _places(self) -> pd.Series:
-        places = pd.Series(np.arange(len(self.words)), hash_strings(self.words))
-        return places[~places.index.duplicated()]
-
-    def _counts_of(self, words: pa.Array) -> np.ndarray:
-        found = self._places.index.get_indexer(hash_strings(words))
-        likely = np.flatnonzero(found >= 0)
-        places = self._places.to_numpy()[found[likely]]
-        counts = np.zeros(len(words), np.int64)
-        counts[likely] = self.counts[places] * np.asarray(pc.equal(words.take(likely), self.words.take(places)))
-        return counts
-
-    def score(self, texts: Words) -> Columns:
-        """``n_tokens``, ``n_known`` and ``base_score`` as if the other words were unknown, and those ``rare_words``."""
-        lowered, numbers = pc.ascii_lower(texts.distinct), texts.numbers
-        counts, tokens = self._counts_of(lowered), numbers.lengths + 1
+    def _find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the words are frequent, and their places here."""
+        places = self.hashes.get_indexer(hash_strings(words).view(np.int64))
+        likely = np.flatnonzero(places >= 0)
+        found = likely[np.asarray(pc.equal(words.take(likely), self.words.take(places[likely])))]
+        return found, places[found]
+
+    def read(self, texts: pa.Array, tokenizer: Tokenizer) -> Columns:
+        """``n_tokens``, ``n_known`` and ``base_score`` as if all other words were unknown, those words, and all ids."""
+        words = Words.of(pc.ascii_lower(texts))
+        numbers, (found, places) = words.numbers, self._find(words.distinct)
+        counts, tokens = np.zeros(len(words.distinct), np.int64), numbers.lengths + 1
+        counts[found] = self.counts[places]
         scores = numbers.sums(np.log10(counts + SMOOTHING).take(numbers.values)) + np.log10(self.ends + SMOOTHING)
         scores -= tokens * np.log10(self.tokens + SMOOTHING * (self.distinct + 1))
-        rare = numbers.where((counts == 0).take(numbers.values))
-        known = numbers.lengths - rare.lengths + (self.ends > 0)
-        return [tokens, known, scores, pa.LargeListArray.from_arrays(rare.offsets, lowered.take(rare.values))]
+        rare, others = numbers.where((counts == 0).take(numbers.values)), np.flatnonzero(counts == 0)
+        rare_words = pa.LargeListArray.from_arrays(rare.offsets, words.distinct.take(rare.values))
+
+        spelled = self.ids.take(places).followed_by(tokenizer.encode(words.distinct.take(others)))
+        ids = numbers.expand(spelled.take(np.argsort(np.concatenate([found, others]), kind="stable")))
+        return [tokens, numbers.lengths - rare.lengths + (self.ends > 0), scores, rare_words, ids.to_bytes()]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     return store(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def frequent_words(counts: DataFrame, limit: int) -> FrequentWords:
+def frequent_words(counts: DataFrame, tokenizer: Broadcast, limit: int) -> FrequentWords:
     """At most ``limit`` short words: all from the lowest power of two of occurrences on that keeps within it."""
     ends = F.sum(F.when(F.col("word") == _END, F.col("count")).otherwise(0)).alias("ends")
     levelled = counts.withColumn("level", F.floor(F.log2("count")))
@@ -81,9 +87,19 @@ def frequent_words(counts: DataFrame, limit: int) -> FrequentWords:
     sizes = accumulate(level.words for level in levels)
     fitting = [level.level for level, size in zip(levels, sizes, strict=True) if size <= limit]
     chosen = levelled.where(F.col("level").isin(fitting) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD))
-    words, amounts = chosen.select("word", "count").toArrow().columns
+
+    def spell(words: pa.Array) -> Columns:
+        ids = tokenizer.value.encode(words)
+        packed = Ragged(ids.values.astype(tokenizer.value.id_type), ids.offsets).to_bytes()
+        return [words, hash_strings(words).view(np.int64), packed]
+
+    table = map_contents(chosen.select("count", "word"), spell, "word string, hash bigint, ids binary").toArrow()
+    # Of two words with one hash, the second simply counts as rare.
+    table = table.take(np.unique(table["hash"], return_index=True)[1])
+    amounts, words, hashes, ids = (column.combine_chunks() for column in table.columns)
+    spelled = Ragged.from_bytes(ids, tokenizer.value.id_type)
     totals = (sum(level[name] for level in levels) for name in ("ends", "tokens", "words"))
-    return FrequentWords(words.combine_chunks(), amounts.to_numpy(), *totals)
+    return FrequentWords(words, amounts.to_numpy(), pd.Index(hashes.to_numpy()), spelled, *totals)
 
 
 def rare_word_gains(scored: DataFrame, counts: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ def test_the_probabilities_of_all_texts_add_up_to_one(model):
     assert np.exp(model.log_probabilities(texts_of(*every_text))).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_huge_logits_do_not_overflow(model):
+    model.weights.flat *= 30
+    assert np.isfinite(model.log_probabilities(texts_of([0, 1, 2, 3, 3], []))).all()
+
+
 def test_gradients_match_differences(model):
     texts, slope, flat = texts_of([0, 1, 2, 3, 3, 0, 2], [3]), Weights(TINY), model.weights.flat
     windows = Windows.over(texts, BOUNDARY, TINY)
