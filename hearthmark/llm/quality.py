@@ -78,24 +78,30 @@ def _bind(df: DataFrame, **values: str) -> DataFrame:
 def measure(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """The ``carried`` columns, the counts that the rules need from each whole ``text``, and ``base_failed``."""
     text = docs.select(*carried, text_of("text").alias("_text"))
+    # Splitting at one fixed character and stripping a plain range are far cheaper than the general patterns.
     split = _bind(
         text,
-        words=r"regexp_extract_all(_text, '[^ \\t-\\r]+', 0)",
+        parts=r"split(regexp_replace(_text, '[\\t-\\r]', ' '), ' ')",
         lines=r"filter(split(_text, '\n'), line -> line RLIKE '[^ \\t-\\r]')",
-        rest=r"regexp_replace(_text, '[\\p{Ll}\\p{Lo}\\p{Lm}\\p{M} \\t-\\r]+', '')",
+        rest=r"regexp_replace(regexp_replace(_text, '[a-z ]+', ''), '[\\p{Ll}\\p{Lo}\\p{Lm}\\p{M}\\t-\\r]+', '')",
     )
-    starts = f"if(size(words) < {REPEAT_WINDOW}, array(), sequence(1, size(words) - {REPEAT_WINDOW - 1}))"
-    windowed = _bind(split, windows=f"transform({starts}, i -> concat_ws(' ', slice(words, i, {REPEAT_WINDOW})))")
+    # Hashes of windows of doubling length show that most texts repeat none. Only the others compare the words.
+    hashed, length = _bind(split, words="array_remove(parts, '')").withColumn("windows1", F.col("words")), 1
+    while length < REPEAT_WINDOW:
+        halves = f"windows{length}, slice(windows{length}, {length + 1}, size(words))"
+        length *= 2
+        hashed = _bind(hashed, **{f"windows{length}": f"zip_with({halves}, (a, b) -> xxhash64(a, b))"})
+    window = f"named_struct('words', concat_ws(' ', slice(words, i, {REPEAT_WINDOW})), 'start', i)"
     ordered = _bind(
-        windowed,
-        sorted_windows="""if(
-            size(array_distinct(windows)) = size(windows),
+        hashed,
+        sorted_windows=f"""if(
+            size(words) <= {REPEAT_WINDOW} OR size(array_distinct(windows{REPEAT_WINDOW})) = size(words),
             array(),
-            sort_array(transform(windows, (w, i) -> named_struct('words', w, 'start', i))))""",
+            sort_array(transform(sequence(1, size(words) - {REPEAT_WINDOW - 1}), i -> {window})))""",
     )
     counts = {
         "n_words": "size(words)",
-        "word_chars": "length(concat_ws('', words))",
+        "word_chars": "length(_text) + 1 - size(parts)",
         "n_symbols": "length(regexp_replace(rest, '[^#*$%&|<>]+', ''))",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": _REPEAT_WORDS,

@@ -54,7 +54,7 @@ def test_without_labels_only_the_base_rule_applies(spark, odd_docs, no_docs):
 def test_measuring_needs_no_python_and_no_shuffle(spark, small, capsys):
     measure(queries.read_corpus_table(spark, small, "documents"), "doc_id").where("NOT base_failed").explain()
     plan = capsys.readouterr().out
-    assert plan.count("regexp_extract_all") == 1 and not any(word in plan for word in ("Python", "Arrow", "Exchange"))
+    assert plan.count("array_remove") == 1 and not any(word in plan for word in ("Python", "Arrow", "Exchange"))
 
 
 @pytest.mark.parametrize(("successes", "trials"), [(0, 59), (3, 10), (900, 20_000)])
