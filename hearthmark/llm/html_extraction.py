@@ -12,25 +12,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
+from hearthmark.functions.sql import let
 from hearthmark.llm.html_lines import Line, Page, Region
 from hearthmark.llm.tasks import Columns, map_batches, map_contents, rows_of, store, text_of
 from hearthmark.llm.urls import host_of, path_of
 from hearthmark.operators.scan import with_last_before
 from hearthmark.operators.skew import lookup
 
-# A page's outline has such an entry for its title and for each of its lines.
+# A page's outline has such an entry for its title and for each of its lines. Furniture has the size 0.
 _OUTLINE = np.dtype([("hash", "<u8"), ("size", "<u4"), ("deletable", "?")])
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mark a longest common subsequence in both arrays, by Hirschberg's halving, which needs linear memory."""
     in_a, in_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
-    common = np.intersect1d(a, b)
-    pending = [(np.flatnonzero(np.isin(a, common)), np.flatnonzero(np.isin(b, common)))] if len(common) else []
+    common = set(a.tolist()) & set(b.tolist())
+    pending = [[np.flatnonzero([value in common for value in side.tolist()]) for side in (a, b)]] if common else []
     while pending:
         rows, columns = pending.pop()
         for step in (1, -1):
@@ -64,30 +65,33 @@ def _template_lines(first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
     """
     pages = first[1:], second[1:]
     shared = common_subsequence(pages[0]["hash"], pages[1]["hash"])
-    if not shared[0].any():
-        return [np.empty(0, np.int64)] * 2
-    own = [page["size"][~marks].sum() / page["size"].sum() for page, marks in zip(pages, shared, strict=True)]
+    own = [
+        page["size"][~marks].sum() / max(page["size"].sum(), 1) for page, marks in zip(pages, shared, strict=True)
+    ]
     same_title = first[0]["size"] > 0 and first[0]["hash"] == second[0]["hash"]
     if min(own) == 0 or max(own) < (0.25 if same_title else 0.05):
         return [np.empty(0, np.int64)] * 2
     return [np.flatnonzero(marks & page["deletable"]) for page, marks in zip(pages, shared, strict=True)]
 
 
-def _candidate_lines(page: Page) -> list[Line]:
-    """The lines of the marked article if there is one, or else all that are not lists of links."""
-    marked = [line for line in page.lines if line.region != Region.UNMARKED]
-    return [line for line in marked or page.lines if line.region == Region.ARTICLE or not line.mostly_links]
+def _is_furniture(line: Line, has_article: bool) -> bool:
+    """Whether the markup rules a line out: by its label, as a list of links, or for lying beside a marked article."""
+    if line.region == Region.ARTICLE:
+        return False
+    return line.region == Region.FURNITURE or line.mostly_links or (has_article and line.region == Region.UNMARKED)
 
 
 def _parse(sources: pa.Array) -> Columns:
-    texts, outlines = [], []
+    texts, outlines, furniture = [], [], []
     for page in map(Page, sources.to_pylist()):
-        lines = _candidate_lines(page)
-        entries = [(page.title, False), *((line.text, line.region != Region.ARTICLE) for line in lines)]
-        outline = [(xxhash.xxh3_64_intdigest(text.encode()), len(text), deletable) for text, deletable in entries]
-        texts.append("\n".join(line.text for line in lines))
-        outlines.append(np.array(outline, _OUTLINE).tobytes())
-    return [texts, outlines]
+        has_article = any(line.region in (Region.ARTICLE, Region.INSET) for line in page.lines)
+        furniture.append([number for number, line in enumerate(page.lines) if _is_furniture(line, has_article)])
+        entries = [(page.title, False), *((line.text, line.region != Region.ARTICLE) for line in page.lines)]
+        outline = np.array([(xxh3_64_intdigest(text.encode()), len(text), free) for text, free in entries], _OUTLINE)
+        outline["size"][1:][furniture[-1]] = 0
+        texts.append("\n".join(line.text for line in page.lines))
+        outlines.append(outline.tobytes())
+    return [texts, outlines, furniture]
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -103,12 +107,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row's whole ``html``, one line per block, in page order.
 
+    ``shared_lines`` counts the lines that the comparison deleted, and ``marked_lines`` those that went after it.
+
     A page is compared with the one before and the one after it; equal URLs are ordered by id. Without a URL or a
     neighbour, or beside a copy of itself, a page is cleaned by its markup alone. Null and empty pages give an empty
     text, and nothing is cut for its length. Repeated rows each give a row. Other columns are ignored; no rows give
     no rows.
     """
-    parsed = map_contents(pages.select("page_id", "url", text_of("html")), _parse, "text string, outline binary")
+    added = "text string, outline binary, furniture array<int>"
+    parsed = map_contents(pages.select("page_id", "url", text_of("html")), _parse, added)
     stored = store(parsed.withColumn("row", F.monotonically_increasing_id()), "zstd")
 
     url = F.col("url")
@@ -118,8 +125,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         "row", "outline", "other.row AS other_row", "other.outline AS other_outline"
     )
     template = map_batches(pairs, _compare, "row bigint, lines array<int>").groupBy("row")
-    cleaned = lookup(stored, template.agg(F.flatten(F.collect_list("lines")).alias("deleted")), ["row"], "left")
-
-    numbered = "transform(split(text, '\n'), (line, number) -> struct(number, line))"
-    kept = f"transform(array({numbered}), all -> array_except(all, transform(deleted, number -> all[number])))[0].line"
-    return cleaned.selectExpr("page_id", "url", f"if(deleted IS NULL, text, array_join({kept}, '\n')) AS text")
+    compared = lookup(stored, template.agg(F.flatten(F.collect_list("lines")).alias("shared")), ["row"], "left")
+
+    shared = "array_distinct(coalesce(shared, array()))"
+    kept = f"transform(array_except(sequence(0, size(lines) - 1), concat({shared}, furniture)), at -> lines[at])"
+    return compared.selectExpr(
+        "page_id",
+        "url",
+        f"array_join({let('lines', 'split(text, chr(10))', kept)}, chr(10)) AS text",
+        f"size({shared}) AS shared_lines",
+        f"size(array_except(furniture, {shared})) AS marked_lines",
+    )

@@ -92,6 +92,7 @@ class Page:
         self.title, self.lines = "", list[Line]()
         self._stack, self._open = [("", Region.UNMARKED)], Counter[str]()
         self._parts, self._linked, self._region = list[str](), 0, Region.UNMARKED
+        self._furniture = list[str]()
         place = 0
         while found := _MARKUP.search(source, place):
             self._add_text(source[place : found.start()])
@@ -133,13 +134,17 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         region = self._stack[-1][1]
-        if raw and region < Region.ARTICLE_HEADER:
+        if raw and region >= Region.ARTICLE_HEADER:
+            self._furniture.append(_plain(raw))
+        elif raw:
             self._parts.append(text := _plain(raw))
             self._linked += len(text.strip()) if self._open["a"] else 0
             self._region = region
 
     def _end_line(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                self.lines.append(Line(text, self._region, 3 * self._linked > 2 * len(text)))
-            self._parts, self._linked = [], 0
+        """Furniture within a block, such as a button, becomes a line of its own."""
+        for parts, region in ((self._parts, self._region), (self._furniture, Region.FURNITURE)):
+            if parts and (text := " ".join("".join(parts).split())):
+                self.lines.append(Line(text, region, 3 * self._linked > 2 * len(text)))
+            parts.clear()
+        self._linked = 0

@@ -75,7 +75,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     extracted = extract_main_text(read_corpus_table(spark, folder, "pages"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    return extracted.selectExpr(*extracted.columns[:3], "bigint(length(text)) AS n_chars", *extracted.columns[3:])
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings, strategies
 
 from hearthmark.llm import queries
 from hearthmark.llm.html_extraction import common_subsequence, extract_main_text
-from hearthmark.llm.html_lines import Page
+from hearthmark.llm.html_lines import Page, Region
 from tests.compare import rows
 from tests.llm.made_up import prose, table
 from tests.made_up import stored_rows
@@ -44,7 +44,7 @@ def test_the_alignment_is_a_longest_common_subsequence(a, b):
     ids=range(7),
 )
 def test_lines(source, lines):
-    assert [line.text for line in Page(source).lines] == lines
+    assert [line.text for line in Page(source).lines if line.region != Region.FURNITURE] == lines
 
 
 def unmarked(title: str, *lines: str) -> str:
@@ -75,7 +75,7 @@ def test_odd_and_no_pages(spark):
     long = [f"line {no}" for no in range(30_000)]
     pages = [(None, None, "x"), (1, "//a/", None), (2, "//a/", "<p>".join(long)), *[(3, "//a/", "y")] * 2]
     expected = [(None, "x"), (1, ""), (2, "\n".join(long)), (3, "y"), (3, "y")]
-    assert rows(extract_main_text(table(spark, pages, SCHEMA)).drop("url")) == expected
+    assert rows(extract_main_text(table(spark, pages, SCHEMA)).select("page_id", "text")) == expected
     assert rows(extract_main_text(table(spark, [], SCHEMA))) == []
 
 
@@ -85,4 +85,6 @@ def test_the_usual_pages_give_their_articles(spark, usual):
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         return page["page_id"], page["url"], text, len(text)
 
-    assert rows(queries.page_texts(spark, usual)) == sorted(map(expected, stored_rows(usual, "pages")))
+    found = rows(queries.page_texts(spark, usual))
+    assert [page[:4] for page in found] == sorted(map(expected, stored_rows(usual, "pages")))
+    assert any(shared_lines for *_, shared_lines, _ in found)
