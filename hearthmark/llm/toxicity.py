@@ -95,8 +95,10 @@ def _learn_insults(sample: DataFrame, training: Training) -> dict[str, float]:
     """Terms that mark toxic documents too often for chance, with the share of their uses that are toxic."""
     counted = map_batches(sample, _count_terms, "term string, toxic bigint, clean bigint").dropna().groupBy("term")
     counts = materialize(counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    tested, in_toxic, in_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
-    if not in_toxic or not in_clean:
+    # Terms too rare ever to pass need no share of the correction for multiple tests.
+    testable = F.count_if(F.col("toxic") + F.col("clean") > _USES_PER_DOCUMENT)
+    tested, in_toxic, in_clean = counts.agg(testable, F.sum("toxic"), F.sum("clean")).first()
+    if not (tested and in_toxic and in_clean):
         return {}
     odds = training.enrichment * in_toxic / in_clean
     enriched = counts.where((F.col("toxic") > _USES_PER_DOCUMENT) & (F.col("toxic") >= odds * F.col("clean")))
@@ -117,11 +119,14 @@ def _learn_insults(sample: DataFrame, training: Training) -> dict[str, float]:
     evident = rated.where((F.col("surprise") >= math.log(10 * tested)) & ~F.col("term").isin(known))
     surest = evident.orderBy(F.desc("surprise"), F.length("term").desc(), "term").limit(training.lexicon_terms)
     known_hits = uses.where(F.col("term").isin(known)).select(F.explode("hits")).toArrow().column(0)
-    return _explaining(surest.select("term", "share", "hits").toArrow(), known_hits.to_pylist())
+    return _explaining(surest.select("term", "share", "hits", odds * F.col("clean")).toArrow(), known_hits.to_pylist())
 
 
 def _explaining(candidates: pa.Table, known_hits: list[dict]) -> dict[str, float]:
-    """Take the terms in order, each if it finds something new in toxic documents that are still unexplained."""
+    """Take the terms in order, each if it finds something new in toxic documents that are still unexplained.
+
+    The last column is the number of new hits that a term needs, so a stem cannot live off a known insult under it.
+    """
     learned, found = {}, defaultdict(set)
 
     def note(hits: list[dict]) -> None:
@@ -129,9 +134,9 @@ def _explaining(candidates: pa.Table, known_hits: list[dict]) -> dict[str, float
             found[hit["doc_id"]].add(hit["context"])
 
     note(known_hits)
-    for term, share, hits in zip(*candidates.columns, strict=True):
-        gaining = {hit["doc_id"] for hit in hits.as_py() if hit["context"] not in found[hit["doc_id"]]}
-        if sum(len(found[doc_id]) < _EXPLAINING_HITS for doc_id in gaining) >= 2:
+    for term, share, hits, needed in zip(*candidates.columns, strict=True):
+        new = [hit["doc_id"] for hit in hits.as_py() if hit["context"] not in found[hit["doc_id"]]]
+        if len(new) >= needed.as_py() and sum(len(found[doc_id]) < _EXPLAINING_HITS for doc_id in set(new)) >= 2:
             learned[term.as_py()] = share.as_py()
             note(hits.as_py())
     return learned

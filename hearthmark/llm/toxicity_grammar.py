@@ -22,8 +22,9 @@ WORDS = {
         moron morons pathetic scum scumbag stupid trash vermin worthless
         abschaum arschloch dummkopf trottel versager abruti connard crétin imbécile salaud
         cabrón estúpido gilipollas idiota imbécil""",
-    "harm": """choke die hurt kill murder punch rape shoot stab strangle
-        erschießen sterben töten umbringen crever égorger frapper tuer apuñalar matar morir""",
+    "harm": """choke hurt kill murder punch rape shoot stab strangle
+        erschießen töten umbringen égorger frapper tuer apuñalar matar""",
+    "doom": "die rot sterben verrecken crever morir",
     "intent": "deserve deserves going gonna hope must shall should will solltest werde devrais vais deberías voy",
     "target": "you your yourself yourselves dich dir du euch te toi tu vous eres tú usted",
     "negation": "never no nobody not kein keine nicht niemals jamais ne pas nunca",
@@ -45,8 +46,9 @@ def _insult(seen: bool, symbol: str) -> Arc:
 
 
 def _threat(scope: int, symbol: str) -> Arc:
-    """Harm within three words of an intent or a wish is a threat."""
-    return Arc(3 if symbol == "intent" else max(scope - 1, 0), "threat" if symbol == "harm" and scope else symbol)
+    """Harm or doom within three words of an intent or a wish is a threat."""
+    threatens = scope and symbol in ("harm", "doom")
+    return Arc(3 if symbol == "intent" else max(scope - 1, 0), "threat" if threatens else symbol)
 
 
 def _target(state: tuple[int, float, int], symbol: str) -> Arc:
@@ -133,8 +135,8 @@ def score_clauses(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     code_of, weight_of = lexicon.read(words.distinct)
     codes = code_of[numbers]
     bounds = np.union1d(offsets, np.flatnonzero(codes == SYMBOLS.index("stop")))
-    # Every match holds an insult or a harm, so the machine need not read the other clauses.
-    triggers = np.flatnonzero((codes == SYMBOLS.index("insult")) | (codes == SYMBOLS.index("harm")))
+    # Every match holds one of these symbols, so the machine need not read the other clauses.
+    triggers = np.flatnonzero(np.isin(codes, [SYMBOLS.index(symbol) for symbol in ("insult", "harm", "intent")]))
     clauses = np.unique(np.searchsorted(bounds, triggers, "right"))
     starts, ends = bounds[clauses - 1], bounds[clauses]
 

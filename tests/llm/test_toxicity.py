@@ -28,6 +28,7 @@ from tests.llm.made_up import documents, labels, prose
         ("you should die", 3, 0),
         ("I will never hurt you", 0, 0.3),
         ("We will kill the process", 0, 0),
+        ("die Frage, die du stellst", 0, 0),
         ("", 0, 0),
     ],
 )
