@@ -3,7 +3,7 @@
 import math
 import threading
 from dataclasses import dataclass
-from typing import Protocol, Self
+from typing import Protocol
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
@@ -41,7 +41,7 @@ def stored_for_training(houses: DataFrame) -> tuple[DataFrame, int]:
 class TrainingSet:
     """Priced houses, encoded by preprocessing that was learned from these same houses.
 
-    Use it in a ``with`` block, at whose end the rows that tree learners had cached are released.
+    ``rows`` is their number, or that of the table they were taken from, if the caller has counted it already.
     """
 
     def __init__(
@@ -54,13 +54,6 @@ class TrainingSet:
         self._moments: SparseMoments | None = None
         self._vectors: DataFrame | None = None
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        if self._vectors is not None:
-            self._vectors.unpersist()
-
     def encode(self, houses: DataFrame) -> DataFrame:
         """Add ``inputs`` to any houses, as models fitted on this set expect them."""
         return self.preprocessor.encode(self.features.prepared(houses))
@@ -76,7 +69,7 @@ class TrainingSet:
             return self._moments
 
     def vectors(self) -> DataFrame:
-        """(features, label) for Spark ML. One cached copy serves all tree learners.
+        """(features, label) for Spark ML. One stored copy serves all tree learners, and keeps their tasks small.
 
         Partitions and order follow from the ids, so that a seed gives the same model on any cluster.
         """
@@ -85,7 +78,7 @@ class TrainingSet:
                 tasks = training_tasks(self._size or self._rows.count())
                 laid_out = self._rows.repartition(tasks, HOUSE_ID).sortWithinPartitions(HOUSE_ID)
                 columns = sparse_vector(self.preprocessor.width).alias("features"), F.log1p(PRICE).alias("label")
-                self._vectors = laid_out.select(*columns).persist()
+                self._vectors = materialize(laid_out.select(*columns))
             return self._vectors
 
 
@@ -167,9 +160,12 @@ class TreeModel:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees. A tree sees ``row_share`` of the rows, and a split ``column_share`` of the inputs."""
+    """Gradient-boosted trees. A tree sees ``row_share`` of the rows, and a split ``column_share`` of the inputs.
+
+    At this learning rate the validation error stops falling at about 80 trees; lower rates need more.
+    """
 
-    trees: int = 40
+    trees: int = 80
     learning_rate: float = 0.3
     max_depth: int = 2
     min_leaf_rows: int = 5
@@ -193,7 +189,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    trees: int = 40
+    trees: int = 200
     max_depth: int = 8
     min_leaf_rows: int = 3
     column_share: float = 0.4
