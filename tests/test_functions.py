@@ -5,6 +5,7 @@ import json
 import math
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -130,3 +131,9 @@ def test_f_tail_matches_closed_forms(x, freedom):
 def test_tails_hold_at_huge_degrees_of_freedom():
     assert chi_square_probability(1e10 + 1.959964 * math.sqrt(2e10), 1e10) == pytest.approx(0.025, abs=1e-5)
     assert f_probability(2.0, 10, 1e12) == pytest.approx(chi_square_probability(20, 10), abs=1e-9)
+
+
+def test_tails_take_a_whole_batch_with_undefined_tests_in_it():
+    statistics, freedom = np.array([2.0, 0.0, np.nan, 3.0, np.inf]), np.array([2.0, 2.0, 2.0, 0.0, 2.0])
+    np.testing.assert_allclose(chi_square_probability(statistics, freedom), [math.exp(-1), 1, np.nan, np.nan, 0])
+    np.testing.assert_allclose(f_probability(statistics, freedom, freedom), [1 / 3, 1, np.nan, np.nan, 0])

@@ -65,8 +65,9 @@ def test_exact_collinearity_has_no_factor_and_spares_the_others(spark):
     assert inflation_factors(small_table(spark, [], a="int"), {"set": ["a"]}).count() == 0
 
 
-def test_rank_correlations_are_the_same_without_broadcast(spark, odd, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+@pytest.mark.parametrize("room", [0, 10_000])
+def test_rank_correlations_are_the_same_with_few_or_no_features_broadcast(spark, odd, monkeypatch, room):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", room)
     assert_same(selection.spearman_matrix(spark, odd).toArrow(), run_sql(selection_sql.SPEARMAN_MATRIX, odd))
     assert_same(selection.target_correlations(spark, odd).toArrow(), run_sql(selection_sql.TARGET_CORRELATIONS, odd))
 

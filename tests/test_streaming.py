@@ -13,9 +13,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthmark.columns import CONTRACT_FIELDS
+from hearthmark.operators.traffic import timed_requests
 from hearthmark.plans import calls_sql, drift
 from hearthmark.sources.files import Files
 from hearthmark.sources.outputs import DailyTable, Journal, KeyedTable
+from hearthmark.sources.tables import stream_table
 from hearthmark.streaming import fleet, fleet_sql, logs, logs_sql, serving
 from hearthmark.streaming.runner import Pace
 from tests.compare import assert_same, rows, run_sql, spearman
@@ -128,6 +130,15 @@ def test_a_line_that_comes_a_week_late_counts_once(spark, out, tmp_path):
     assert not Path(out, "checkpoints/log/state").exists()
 
 
+def test_the_filter_on_lines_reaches_the_scan_of_a_stream(spark, small, out, capsys):
+    requests = timed_requests(stream_table(spark, small, "service_log")).writeStream.format("noop")
+    query = requests.option("checkpointLocation", out).trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StringContains(line,http_request)" in plan and "Arrow" not in plan
+
+
 def test_an_old_stream_opens_no_more_files_than_a_young_one(spark, out, tmp_path, monkeypatch):
     opened, read = Counter(), DailyTable.read
 
