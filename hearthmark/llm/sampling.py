@@ -16,6 +16,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     known = labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     sized = lookup(known, known.groupBy("label").count(), ["label"])
     draw = (F.xxhash64("doc_id", F.lit("sample")) / 2.0**64 + 0.5) * F.col("count")
-    chosen = sized.orderBy(draw, "doc_id").limit(limit).select("doc_id", "label")
+    # A label has about d draws below d. So larger draws cannot be chosen, and need not meet in the task that chooses.
+    chosen = sized.where(draw <= 2 * limit + 100).orderBy(draw, "doc_id").limit(limit).select("doc_id", "label")
     texts = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     return store(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))

@@ -55,14 +55,14 @@ class Record:
         head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
         if not original:
             return cls(fields, head + payload)
-        reference = {
+        referral = {
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To": record_id(original),
             "WARC-Refers-To-Target-URI": _as_uri(original["url"]),
             "WARC-Refers-To-Date": date,
             "Refers-To-Capture-Key": original["key"],
         }
-        return cls(fields | reference, head)
+        return cls(fields | referral, head)
 
     @classmethod
     def parse(cls, content: bytes) -> Self:
