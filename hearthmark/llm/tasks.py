@@ -21,14 +21,29 @@ from hearthmark.session import output_folder, shared_folder
 from hearthmark.sources.files import Files
 
 # The working arrays of an operator take some twenty times the bytes of the text they are made from.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+_BATCH_BYTES = 8_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _supplied = weakref.WeakSet()
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready for Python tasks over whole texts. A batch size that its owner chose stays."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _supply_package(spark)
+
+
+def _release_memory() -> None:
+    """Give back what Arrow's and the system's allocator hold in reserve, or a reused worker keeps both their peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Let executors import the library where it is only checked out beside the application, not installed."""
     context, root = spark.sparkContext, Path(__file__).parents[1]
     if context in _supplied or not root.is_dir():
@@ -59,7 +74,7 @@ def map_batches(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Run ``work`` over the batches of each partition. It yields plain columns, in the order of ``schema``."""
-    supply_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(fields)
 
@@ -69,6 +84,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([as_arrow(*pair) for pair in zip(columns, layout.types, strict=True)], schema=layout)
+        _release_memory()
 
     return df.mapInArrow(run, fields)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmark.llm.sampling import labelled_sample
-from hearthmark.llm.tasks import Columns, map_batches, map_contents, slices, supply_package, text_of
+from hearthmark.llm.tasks import Columns, map_batches, map_contents, prepare_workers, slices, text_of
 from hearthmark.llm.toxicity_grammar import WORDS, Lexicon, clause_words, score_clauses, terms_of
 from hearthmark.llm.words import mix
 from hearthmark.session import materialize
@@ -178,7 +178,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *carried: Column | str
 
 def drop_toxic_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows, with all their columns, that ``score_toxicity`` does not predict as toxic."""
-    supply_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm.ragged import Ragged
-from hearthmark.llm.tasks import Columns, map_batches, map_contents, slices, store, text_of
+from hearthmark.llm.tasks import Columns, map_batches, map_contents, store, text_of
 from hearthmark.llm.tokenization import Tokenizer
 from hearthmark.llm.words import Words, hash_strings
 
@@ -69,7 +69,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """A stored table of each ``word`` of the texts, with A to Z in lower case, and its ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for texts in (batch.column(0)[rows] for batch in batches for rows in slices(batch.column(0), 16 << 20)):
+        for texts in (batch.column(0) for batch in batches):
             words = Words.of(pc.ascii_lower(texts))
             yield [words.distinct, np.bincount(words.numbers.values, minlength=len(words.distinct))]
             yield [[_END], [len(texts)]]
