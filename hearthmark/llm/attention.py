@@ -1,12 +1,12 @@
 """A small causal self-attention language model over subword ids, with its gradients and its optimiser, in NumPy.
 
 One attention head with a learned bias per distance feeds one hidden layer. The softmax is factored: the network
-predicts the *class* of the next token, and the token's share of its class comes from the corpus's counts. That keeps
-the cost per token low enough to learn from, and to score, a whole corpus on CPUs.
+predicts the *class* of the next token, and the token's share of its class comes from the corpus's counts of adjacent
+tokens. That keeps the cost per token low enough to learn from, and to score, a whole corpus on CPUs.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -40,12 +40,14 @@ class Alphabet:
     """Per token id: its row of the embedding table, its class, and the logarithm of its share of that class.
 
     The last id is the boundary, which stands before a text as context and after it as the last token to predict.
+    Once pairs are counted, ``log_lifts[a, b]`` is added to the log share of a token of row ``b`` after row ``a``.
     """
 
     rows: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
     log_priors: np.ndarray
+    log_lifts: np.ndarray | None = None
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, spelling_order: np.ndarray, shape: Shape) -> Self:
@@ -62,6 +64,33 @@ class Alphabet:
         class_mass = np.bincount(classes, mass)
         return cls(rows, classes, np.log(mass / class_mass[classes]), np.log(class_mass / class_mass.sum()))
 
+    @property
+    def row_count(self) -> int:
+        return int(self.rows.max()) + 1
+
+    def pairs_in(self, texts: Ragged) -> np.ndarray:
+        """The cell of ``log_lifts`` for each token, and for each text's end."""
+        rows = np.insert(self.rows.take(texts.values), texts.offsets, self.rows[-1])
+        return rows[:-1] * self.row_count + rows[1:]
+
+    def with_pairs(self, counts: np.ndarray) -> Self:
+        """Let the shares depend on the token before, by Witten-Bell smoothing towards the plain shares.
+
+        The more different rows of a class were seen after a row, the more of that class is left for unseen ones.
+        """
+        pairs = counts.reshape(self.row_count, -1).astype(np.float32)
+        membership = np.zeros((self.row_count, len(self.log_priors)), np.float32)
+        membership[self.rows, self.classes] = 1
+        class_of = membership.argmax(axis=1)
+        seen, kinds = pairs @ membership, np.maximum(np.sign(pairs) @ membership, 1)
+        shares = np.bincount(self.rows, np.exp(self.log_shares))
+        pairs /= np.where(shares > 0, shares, 1)
+        return replace(self, log_lifts=np.log((pairs + kinds[:, class_of]) / (seen + kinds)[:, class_of]))
+
+    def log_shares_after(self, previous_rows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        plain = self.log_shares.take(tokens)
+        return plain if self.log_lifts is None else plain + self.log_lifts[previous_rows, self.rows.take(tokens)]
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -139,9 +168,11 @@ class AttentionModel:
         windows, batch = self._windows(texts), self.shape.batch_windows
         totals = np.empty(len(windows.inputs))
         for rows in (slice(start, start + batch) for start in range(0, len(totals), batch)):
-            layers, targets = self._forward(self.alphabet.rows.take(windows.inputs[rows])), windows.targets[rows]
+            inputs, targets = self.alphabet.rows.take(windows.inputs[rows]), windows.targets[rows]
+            layers = self._forward(inputs)
             of_class = np.log(np.maximum(layers.powers.take(self._cells(targets)) / layers.totals, 1e-37))
-            totals[rows] = ((of_class + self.alphabet.log_shares.take(targets)) * windows.scored[rows]).sum(axis=1)
+            within_class = self.alphabet.log_shares_after(inputs[:, self.shape.overlap :], targets)
+            totals[rows] = ((of_class + within_class) * windows.scored[rows]).sum(axis=1)
         return windows.by_text.sums(totals)
 
     def learn(self, texts: Ragged, rate: float, seed: int) -> None:

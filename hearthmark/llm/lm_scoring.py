@@ -6,7 +6,7 @@ results are averaged. Every training token is seen once, and the model depends o
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hearthmark.llm.attention import Alphabet, AttentionModel, Shape
 from hearthmark.llm.ragged import Ragged
-from hearthmark.llm.tasks import Columns, map_batches, map_contents, map_shards, rebatch, store, text_of
+from hearthmark.llm.tasks import Columns, map_batches, map_contents, map_shards, rebatch, slices, store, text_of
 from hearthmark.llm.tokenization import Tokenizer, share_tokenizer
 from hearthmark.llm.unigrams import count_words, frequent_words, rare_word_gains
 from hearthmark.session import side_by_side
@@ -44,15 +44,16 @@ def _add_up(partial: DataFrame, size: int) -> np.ndarray:
     return total
 
 
-def _count_ids(encoded: DataFrame, size: int, id_type: str) -> np.ndarray:
+def _tally(encoded: DataFrame, id_type: str, cells_of: Callable[[Ragged], np.ndarray], size: int) -> np.ndarray:
+    """How often ``cells_of`` names each of ``size`` cells, over all texts. Every task counts before the shuffle."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(size + 1, np.int64)
-        for batch in batches:
-            counts[:size] += np.bincount(Ragged.from_bytes(batch["ids"], id_type).values, minlength=size)
-            counts[size] += len(batch)
+        counts = np.zeros(size, np.int64)
+        for ids in (batch["ids"][rows] for batch in batches for rows in slices(batch["ids"])):
+            np.add.at(counts, cells_of(Ragged.from_bytes(ids, id_type)), 1)
         yield [np.flatnonzero(counts), counts[counts > 0]]
 
-    return _add_up(map_batches(encoded.select("ids"), count, "cell int, amount bigint"), size + 1)
+    return _add_up(map_batches(encoded.select("ids"), count, "cell int, amount bigint"), size)
 
 
 def _train_round(model: AttentionModel, texts: DataFrame, id_type: str, rate: float, tokens: int) -> AttentionModel:
@@ -73,18 +74,24 @@ def _train_round(model: AttentionModel, texts: DataFrame, id_type: str, rate: fl
 
 def train_attention_model(encoded: DataFrame, tokenizer: Tokenizer, training: Training = Training()) -> AttentionModel:
     """Learn from all stored rows of ``doc_id`` and packed ``ids``."""
-    id_type = tokenizer.id_type
-    counts = _count_ids(encoded, tokenizer.size, id_type)
+    id_type, boundary = tokenizer.id_type, tokenizer.size
+    counts = _tally(encoded, id_type, lambda ids: np.append(ids.values, np.full(len(ids), boundary)), boundary + 1)
     alphabet = Alphabet.from_counts(counts, tokenizer.spelling_order(), training.shape)
-    model = AttentionModel.untrained(training.shape, alphabet)
     shards = max(1, round(counts.sum() / training.shard_tokens))
     dealt = encoded.select(F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)).alias("shard"), "doc_id", "ids")
-    first, count = 0, 1
-    while first < shards:
-        texts = dealt.where(F.col("shard").between(first, first + count - 1))
-        model = _train_round(model, texts, id_type, training.learning_rate, count * training.shard_tokens)
-        first, count = first + count, count * training.round_growth
-    return model
+
+    def learn_weights() -> np.ndarray:
+        model, first, count = AttentionModel.untrained(training.shape, alphabet), 0, 1
+        while first < shards:
+            texts = dealt.where(F.col("shard").between(first, first + count - 1))
+            model = _train_round(model, texts, id_type, training.learning_rate, count * training.shard_tokens)
+            first, count = first + count, count * training.round_growth
+        return model.weights.flat
+
+    weights, pairs = side_by_side(
+        encoded.sparkSession, learn_weights, lambda: _tally(encoded, id_type, alphabet.pairs_in, alphabet.row_count**2)
+    )
+    return AttentionModel(training.shape, alphabet.with_pairs(pairs), weights)
 
 
 def score_texts(

@@ -23,9 +23,12 @@ def texts_of(*rows: list[int]) -> Ragged:
     return Ragged.from_lengths(np.array(sum(rows, []), int), list(map(len, rows)))
 
 
-@pytest.fixture
-def model() -> AttentionModel:
+@pytest.fixture(params=["tokens counted", "pairs counted"])
+def model(request) -> AttentionModel:
     alphabet = Alphabet.from_counts(np.array([5, 0, 3, 9, 2]), np.arange(BOUNDARY), TINY)
+    if request.param == "pairs counted":
+        pairs = alphabet.pairs_in(texts_of([0, 2, 0, 2, 3], [], [3, 3, 0]))
+        alphabet = alphabet.with_pairs(np.bincount(pairs, minlength=alphabet.row_count**2))
     return AttentionModel(TINY, alphabet, np.random.default_rng(3).normal(0, 0.5, len(Weights(TINY).flat)))
 
 
@@ -35,6 +38,15 @@ def test_overlapping_windows_score_each_token_and_each_end_once():
     assert windows.inputs[-2:].tolist() == [[4, 4, 4, 3, 2], [3, 2, 1, 0, 4]]
 
 
+def test_a_token_gains_share_after_the_token_that_it_usually_follows():
+    alphabet = Alphabet.from_counts(np.array([3, 3, 3, 3, 1]), np.arange(BOUNDARY), Shape(classes=3))
+    pairs = alphabet.pairs_in(texts_of([2, 0, 2, 0, 2, 0, 2], [1]))
+    alphabet = alphabet.with_pairs(np.bincount(pairs, minlength=alphabet.row_count**2))
+    # Tokens 0 and 1 form a class. After 2, three of three were 0, and one more is spread evenly. Nothing followed 3.
+    shares = np.exp(alphabet.log_shares_after(alphabet.rows[[2, 2, 3, 3]], np.array([0, 1, 0, 1])))
+    assert shares == pytest.approx([3.5 / 4, 0.5 / 4, 0.5, 0.5])
+
+
 def test_no_token_sees_a_later_one(model):
     powers = model._forward(np.array([[1, 2, 3, 4, 5], [1, 2, 3, 4, 0], [0, 2, 3, 4, 5]]))[-1].reshape(3, 3, -1)
     assert np.allclose(powers[0, :2], powers[1, :2]) and not np.allclose(powers[0, 2], powers[1, 2])
@@ -74,13 +86,14 @@ def assert_baseline(found, docs: list[tuple], held: set) -> None:
         assert -math.inf < row[6] < 0
 
 
-def test_the_usual_documents_beat_their_token_frequencies(spark, usual):
+def test_the_usual_documents_beat_their_token_and_word_frequencies(spark, usual):
     found, docs = queries.document_likelihoods(spark, usual), frame(usual, "documents").sort_values("doc_id")
     held = found.where("held_out").toPandas()
     assert_baseline(found, list(zip(docs.doc_id, docs.text)), set(held.doc_id))
     ids, is_held = docs.text.map(library_ids), docs.doc_id.isin(held.doc_id)
     counts = np.bincount(np.concatenate(ids[~is_held].tolist()), minlength=49_408) + 0.1
     assert held.score.sum() > 0.9 * np.log10(counts / counts.sum())[np.concatenate(ids[is_held].tolist())].sum()
+    assert held.score.sum() > held.base_score.sum()
 
 
 def test_odd_rows_with_few_words_broadcast(odd_docs):
