@@ -27,6 +27,7 @@ WORDS = {
     "doom": "die rot sterben verrecken crever morir",
     "intent": "deserve deserves going gonna hope must shall should will solltest werde devrais vais deberías voy",
     "target": "you your yourself yourselves dich dir du euch te toi tu vous eres tú usted",
+    "writer": "i we ich wir je nous nosotros yo",
     "negation": "never no nobody not kein keine nicht niemals jamais ne pas nunca",
     "report": """according called claimed claims quoted reported said says shouted told wrote
         nannte sagte schrieb disait dit selon dijo escribió según""",
@@ -38,6 +39,8 @@ SYMBOLS = ("other", *WORDS, "threat", "abuse", "hedged")
 STEM_LENGTHS = (4, 5, 6, 7)
 
 _MARKS = '.!?;,"“”„«»'
+# Digits that are written for the letters they resemble, to slip past word lists.
+_LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 
 
 def _insult(seen: bool, symbol: str) -> Arc:
@@ -74,12 +77,15 @@ def _negation(scope: int, symbol: str) -> Arc:
 
 
 def _reported_speech(voice: str, symbol: str) -> Arc:
-    """What follows a verb of saying, or stands in quotation marks, is someone else's."""
+    """What stands in quotation marks is someone else's, as is what follows a verb of saying, unless "I" say it."""
     if symbol == "quote":
         return Arc("own" if voice == "quoted" else "quoted", symbol)
-    if symbol in ("report", "pause") and voice != "quoted":
-        return Arc("reported" if symbol == "report" else "own", symbol)
-    return Arc(voice, "hedged", 0.2) if symbol in ("abuse", "hedged") and voice != "own" else Arc(voice, symbol)
+    if voice in ("own", "writer"):
+        reports = symbol == "report" and voice == "own"
+        return Arc("reported" if reports else "writer" if symbol == "writer" else "own", symbol)
+    if symbol == "pause" and voice == "reported":
+        return Arc("own", symbol)
+    return Arc(voice, "hedged", 0.2) if symbol in ("abuse", "hedged") else Arc(voice, symbol)
 
 
 @cache
@@ -100,7 +106,17 @@ def clause_words(texts: pa.Array) -> Words:
         (rf"[^\pL\pM\pN{_MARKS}]+|([{_MARKS}])", r" \1 "),
     ):
         spaced = pc.replace_substring_regex(spaced, pattern, replacement)
-    return chunks.split_further(pc.ascii_split_whitespace(pc.replace_with_mask(spelled, marked, spaced)))
+    words = chunks.split_further(pc.ascii_split_whitespace(pc.replace_with_mask(spelled, marked, spaced)))
+    return Words(words.numbers, _undisguised(words.distinct))
+
+
+def _undisguised(words: pa.Array) -> pa.Array:
+    """Read the digits of a word that also has letters as letters, as in "1d10t"."""
+    mixed = pc.invert(pc.or_(pc.utf8_is_alpha(words), pc.utf8_is_numeric(words)))
+    plain = words.filter(mixed)
+    for digit, letter in _LOOK_ALIKES.items():
+        plain = pc.replace_substring(plain, digit, letter)
+    return pc.replace_with_mask(words, mixed, plain)
 
 
 def terms_of(words: pa.Array) -> list[pa.Array]:

@@ -22,6 +22,11 @@ from tests.llm.made_up import documents, labels, prose
         ("You aren't an idiot", 0, 0.2),
         ("You are never not an idiot", 1, 0),
         ("They said you are an idiot", 0, 0.4),
+        ("I said you are an idiot", 2, 0),
+        ("They said I am an idiot", 0, 0.2),
+        ("I never said you are an idiot", 0, 0.04),
+        ("you 1d10t", 2, 0),
+        ("They will reach you by 5007", 0, 0),
         ('The word "idiot" is rude', 0, 0.2),
         ("It is not true. You idiot", 2, 0),
         ("I'll kill you", 3, 0),
