@@ -6,7 +6,7 @@ import os
 import uuid
 import zlib
 from collections import OrderedDict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Self
 from urllib.parse import quote, urlparse
@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.fs
 
 _GZIP = 31
+_GZIP_START = b"\x1f\x8b\x08"
+_SCAN_BYTES = 1 << 16
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -113,6 +115,41 @@ class Folder:
         self._open.move_to_end(name)
         return zlib.decompress(self._open[name].read_at(length, offset), _GZIP)
 
+    def scan_members(self, name: str) -> Iterator[tuple[int, bytes | None]]:
+        """The offset and content of each gzip member of a file. A damaged stretch comes once, without content."""
+        with self._system.open_input_file(f"{self._root}/{name}") as file:
+            offset, ahead, damaged = 0, b"", False
+            while offset < file.size():
+                content, ahead = _inflate_member(file, ahead)
+                if content is not None or not damaged:
+                    yield offset, content
+                if damaged := content is None:
+                    file.seek(offset + 1)
+                    ahead = _skip_to_member(file)
+                offset = file.tell() - len(ahead)
+
+
+def _inflate_member(file: pa.NativeFile, ahead: bytes) -> tuple[bytes | None, bytes]:
+    """The member that begins with the bytes read ``ahead``, or None if it is damaged, and what was read past it."""
+    inflater, parts = zlib.decompressobj(_GZIP), []
+    try:
+        while not inflater.eof and (chunk := ahead or file.read(_SCAN_BYTES)):
+            parts.append(inflater.decompress(chunk))
+            ahead = b""
+    except zlib.error:
+        return None, b""
+    return b"".join(parts) if inflater.eof else None, inflater.unused_data
+
+
+def _skip_to_member(file: pa.NativeFile) -> bytes:
+    """Read on to where a member seems to begin, and return what was read of it."""
+    window = b""
+    while chunk := file.read(_SCAN_BYTES):
+        window = window[1 - len(_GZIP_START) :] + chunk
+        if _GZIP_START in window:
+            return window[window.index(_GZIP_START) :]
+    return b""
+
 
 class MemberFile:
     """A new file of gzip members. Its name is unique, so that a repeated task never touches a file in use."""
