@@ -19,7 +19,7 @@ from hearthmark.operators.champions import (
 from hearthmark.operators.runs import tracking_records
 from hearthmark.operators.skew import lookup
 from hearthmark.session import concurrently, materialize
-from hearthmark.sources.outputs import Journal, KeyedTable
+from hearthmark.sources.outputs import KeyedTable, Ledger
 from hearthmark.sources.tables import SCHEMAS
 
 
@@ -48,7 +48,7 @@ class Registry:
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY) -> None:
         self.spark, self.folder, self.policy = spark, folder, policy
-        self.journal = Journal(spark, f"{folder}/commands")
+        self.journal = Ledger(spark, f"{folder}/commands")
         self.decisions = KeyedTable(spark, f"{folder}/decisions", ["command_id"])
         self.versions = KeyedTable(spark, f"{folder}/versions", ["model_name", "version"])
         self.champions = KeyedTable(spark, f"{folder}/champions", ["model_name"])
@@ -67,12 +67,12 @@ class Registry:
             "artifact_trees": [(run_id, number, *tree) for number, tree in enumerate(trees, 1)],
             "model_artifacts": [(run_id, *summary, 0.0, model.preprocessor.modes)],
         }.items():
-            Journal(self.spark, f"{self.folder}/{name}").append(small_table(self.spark, rows, **SCHEMAS[name]))
-        Journal(self.spark, f"{self.folder}/training_runs").append(run)
+            Ledger(self.spark, f"{self.folder}/{name}").append(small_table(self.spark, rows, **SCHEMAS[name]))
+        Ledger(self.spark, f"{self.folder}/training_runs").append(run)
 
     def releases(self) -> Releases:
         names = "training_runs", "model_artifacts", "artifact_trees"
-        return Releases(self.decisions.read(), *(Journal(self.spark, f"{self.folder}/{name}").read() for name in names))
+        return Releases(self.decisions.read(), *(Ledger(self.spark, f"{self.folder}/{name}").read() for name in names))
 
     def submit(self, commands: DataFrame, runs: DataFrame) -> DataFrame:
         """Take in commands, also late and repeated ones, and return the decisions on them.

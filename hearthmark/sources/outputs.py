@@ -147,32 +147,63 @@ class Snapshot(_Output):
         return self._read([self._part(self._next_number() - 1)]).drop("part")
 
 
-class KeyedTable(_Output):
-    """One row per key, where a newer row replaces an older one. For rows that time keeps adding, see ``DailyTable``.
+class _Merging(_Output):
+    """A table that is read whole and often, so its parts are merged as they come, like the carries of a counter.
 
-    Most parts hold only changed rows. Every ``full_every``-th holds the whole table, which bounds both the
-    number of parts that a reader opens and the versions of a key that it compares.
+    Every ``fan_in``-th part takes in the parts since the last such part, every ``fan_in``-th of those does the same
+    one level up, and so on. Both the parts that a reader opens and the times that a row is rewritten therefore grow
+    only with the logarithm of the number of writes.
     """
 
-    full_every = 16
+    fan_in = 8
+
+    def read(self) -> DataFrame:
+        live = self._live_parts(0, self._next_number())
+        return self._resolved(self._read(live)) if len(live) > 1 else self._read(live).drop("part")
+
+    def _add(self, rows: DataFrame) -> None:
+        number = self._next_number()
+        if absorbed := self._live_parts(self._first_held(number), number):
+            rows = self._resolved(rows.selectExpr("*", f"{number}L AS part").unionByName(self._read(absorbed)))
+        self._write(rows, number)
+
+    def _first_held(self, number: int) -> int:
+        """The earliest part whose rows this one holds."""
+        span = 1
+        while (number + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return number + 1 - span
+
+    def _live_parts(self, start: int, end: int) -> list[str]:
+        """The fewest folders that hold the parts from ``start`` up to, but without, ``end``, oldest first."""
+        if end <= start:
+            return []
+        return [*self._live_parts(start, self._first_held(end - 1)), self._part(end - 1)]
+
+    def _resolved(self, versions: DataFrame) -> DataFrame:
+        return versions.drop("part")
+
+
+class Ledger(_Merging):
+    """Rows that are only ever added, as in a ``Journal``, but whose single writes are of no interest."""
+
+    def append(self, rows: DataFrame) -> None:
+        self._add(rows)
+
+
+class KeyedTable(_Merging):
+    """One row per key, where a newer row replaces an older one. For rows that time keeps adding, see ``DailyTable``."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
         super().__init__(spark, folder)
-        self.keys = list(keys)
+        self._keys = list(keys)
 
     def upsert(self, changes: DataFrame) -> None:
         """Store rows with distinct keys. Storing the same rows again changes nothing."""
-        number = self._next_number()
-        if number and number % self.full_every == 0:
-            older = self.read().selectExpr("*", "0 AS part")
-            changes = _newest(changes.selectExpr("*", "1 AS part").unionByName(older), self.keys)
-        self._write(changes, number)
+        self._add(changes)
 
-    def read(self) -> DataFrame:
-        count = self._next_number()
-        last_full = max(count - 1, 0) // self.full_every * self.full_every
-        rows = self._read([self._part(number) for number in range(last_full, count)])
-        return _newest(rows, self.keys) if count - last_full > 1 else rows.drop("part")
+    def _resolved(self, versions: DataFrame) -> DataFrame:
+        return _newest(versions, self._keys)
 
 
 class DailyTable(_Output):

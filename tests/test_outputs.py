@@ -1,5 +1,6 @@
 """Outputs show nothing of a write that was cut short, and repeat nothing that is offered twice."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,7 +8,7 @@ import pytest
 
 from hearthmark.functions.sql import small_table
 from hearthmark.session import configure, shared_folder
-from hearthmark.sources.outputs import DailyTable, HandOff, Journal, KeyedTable, Snapshot
+from hearthmark.sources.outputs import DailyTable, HandOff, Journal, KeyedTable, Ledger, Snapshot
 from hearthmark.streaming.runner import Pace, run_stream
 from tests.compare import rows
 
@@ -35,15 +36,32 @@ def test_snapshot_shows_only_the_newest_run_and_removes_nothing(spark, out, form
     assert rows(snapshot.read()) == []
 
 
-def test_keyed_table_keeps_the_newest_row_through_full_parts(spark, out):
+def opened_parts(table: KeyedTable | Ledger) -> set[int]:
+    return {int(re.search(r"/part=(\d+)/", path)[1]) for path in table.read().inputFiles()}
+
+
+def test_keyed_table_keeps_the_newest_row_through_merges(spark, out):
     table, expected = KeyedTable(spark, out, ["key"]), {}
-    table.full_every = 3
-    for step in range(7):
+    table.fan_in = 2
+    for step in range(8):
         changes = {step: step, step // 2: step, None: step}
         table.upsert(small_table(spark, changes.items(), key="int", step="int"))
         expected |= changes
         assert dict(table.read().collect()) == expected and table.read().count() == len(expected)
-    assert all("part=6" in path for path in table.read().inputFiles())
+    assert opened_parts(table) == {7}
+
+
+def test_a_ledger_opens_few_parts_and_leaves_old_rows_alone(spark, out):
+    ledger = Ledger(spark, out)
+    ledger.fan_in = 3
+    for step in range(13):
+        if step == 8:
+            with pytest.raises(Exception, match="lost"):
+                ledger.append(spark.range(1).selectExpr("if(id = 0, raise_error('lost'), id) AS id"))
+        ledger.append(small_table(spark, [[step // 2]], id="bigint"))
+    assert rows(ledger.read()) == [(step // 2,) for step in range(13)]
+    assert opened_parts(ledger) == {8, 11, 12}
+    assert rows(spark.read.parquet(ledger.parts()[11])) == [(4,), (5,), (5,)]
 
 
 @pytest.mark.parametrize("form", ["json", "csv"])
@@ -91,9 +109,10 @@ def test_an_endless_stream_needs_a_session_that_cleans_its_checkpoints():
         run_stream(stream, print, "unused", Pace(every="1 minute"))
 
 
-def test_reading_what_was_never_written_says_so(spark, out):
+@pytest.mark.parametrize("kind", [Journal, Ledger, Snapshot])
+def test_reading_what_was_never_written_says_so(spark, out, kind):
     with pytest.raises(FileNotFoundError):
-        Journal(spark, out).read()
+        kind(spark, out).read()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
