@@ -4,6 +4,7 @@ The index is a table of *segments*. A segment lists similar vectors next to each
 Per block it keeps the vectors themselves, as a forward index, and the maximum of every term. A term is a component
 with a sign, so that a query's weights are never negative and the weighted sum of a block's maxima bounds its scores.
 Each query visits the blocks in the order of that bound, and stops when the bound falls below its k-th score.
+The queries of a group advance in rounds, so that all which want the same block score it in one matrix product.
 
 Queries travel in groups, and a task streams its share of the segments past one group, so neither side is broadcast or
 collected. How much is skipped depends on the data: most blocks for clustered vectors, few for uniformly random ones.
@@ -26,9 +27,11 @@ from hearthmark.operators.skew import top_k
 
 BLOCK_VECTORS = 32
 SEGMENT_VECTORS = 4096
-GROUP_QUERIES = 512
+GROUP_QUERIES = 4096
 # A task reads about this many segments for one group of queries, whose k-th scores it carries from one to the next.
 LANE_SEGMENTS = 8
+# In each round a query may visit this many times the blocks that it has behind it.
+_ROUND_GROWTH = 3
 
 _LONG = np.iinfo(np.int64)
 
@@ -114,22 +117,29 @@ class Leaders:
         # A block whose bound equals the k-th score matters only if it holds a smaller id.
         first_ids = segment.ids.min(axis=1)
         visits = np.lexsort((np.broadcast_to(first_ids, bounds.shape), ~bounds))
-        active = np.arange(len(queries))
-        for turn in visits.T:
-            active = active[self._would_lead(active, bounds[active, turn[active], None], first_ids[turn[active], None])]
-            if not len(active):
-                break
-            blocks = turn[active]
-            scores, ids = _as_long((forward[blocks] @ queries[active, :, None])[..., 0]), segment.ids[blocks]
-            barred = ~segment.real[blocks] | (self._skip_own & (ids == self.query_ids[active, None]))
-            scores[barred], ids[barred] = _LONG.min, _LONG.max
-            better = self._would_lead(active, scores, ids)
-            self._admit(active[better], scores[better], ids[better])
-            self.blocks_scored += len(active)
+        active, visited = np.arange(len(queries)), 0
+        while len(active) and visited < len(forward):
+            turn = visits[active, visited : (1 + _ROUND_GROWTH) * visited + 1]
+            wanted = self._would_lead(active, bounds[active[:, None], turn], first_ids[turn])
+            asks = np.zeros((len(forward), len(queries)), bool)
+            asks[turn, active[:, None]] = wanted
+            for block in np.flatnonzero(asks.any(axis=1)):
+                askers, real = np.flatnonzero(asks[block]), segment.real[block]
+                self._consider(askers, forward[block, real] @ queries.take(askers, axis=0).T, segment.ids[block, real])
+            active, visited = active[wanted[:, -1]], visited + turn.shape[1]
 
     def _would_lead(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
         last_score, last_id = self.scores[queries, -1:], self.ids[queries, -1:]
-        return ((scores > last_score) | ((scores == last_score) & (ids < last_id))).any(axis=1)
+        return (scores > last_score) | ((scores == last_score) & (ids < last_id))
+
+    def _consider(self, queries: np.ndarray, products: np.ndarray, ids: np.ndarray) -> None:
+        """Take in one block, whose ``products`` have a row per vector and a column per query."""
+        self.blocks_scored += len(queries)
+        hopeful = np.flatnonzero(_as_long(products.max(axis=0)) >= self.scores[queries, -1])
+        if len(hopeful):
+            own = self._skip_own & (ids == self.query_ids[queries[hopeful], None])
+            scores = np.where(own, _LONG.min, _as_long(products.T[hopeful]))
+            self._admit(queries[hopeful], scores, np.where(own, _LONG.max, ids))
 
     def _admit(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         scores, ids = np.hstack([self.scores[queries], scores]), np.hstack([self.ids[queries], ids])

@@ -41,6 +41,17 @@ def test_few_and_no_vectors(spark):
     assert rows(nearest_vectors(two, none, 5)) == rows(nearest_vectors(none, two, 5)) == []
 
 
+@pytest.mark.parametrize(("spread", "k"), [(1, 5), (99, 1), (99, 40)])
+def test_vectors_without_clusters_are_searched_exactly_across_segments(spread, k):
+    random = np.random.default_rng(2)
+    terms = random.integers(-spread, spread + 1, (3001, 8))
+    leaders = Leaders(np.arange(200), terms[:200], k, skip_own=True)
+    for ids in np.array_split(random.permutation(len(terms)), 2):
+        leaders.search(Segment.build(ids, terms[ids]))
+    scores = terms[:200] @ terms.T - 10**9 * np.eye(200, len(terms), dtype=int)
+    assert (leaders.ids == np.argsort(-scores, kind="stable")[:, :k]).all()
+
+
 @pytest.mark.parametrize("noise", [0, 3])
 def test_most_blocks_of_clustered_vectors_are_skipped(noise):
     random = np.random.default_rng(1)
