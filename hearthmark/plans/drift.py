@@ -22,7 +22,7 @@ from hearthmark.operators.drift import ALPHA, DRIFTED, MAGNITUDE, MIN_LIVE_ROWS,
 from hearthmark.operators.features import null_to_token
 from hearthmark.operators.gauges import DRIFT_PSI, DRIFT_SAMPLE_SIZE, LAST_DRIFT_RUN, SHIFTED_FEATURES
 from hearthmark.operators.reshape import for_every_feature
-from hearthmark.operators.skew import top_k
+from hearthmark.operators.skew import lookup, top_k
 from hearthmark.operators.splits import sample
 from hearthmark.session import materialize, output_folder, side_by_side
 from hearthmark.sources.log import IS_PRODUCTION, PREDICTION, lines_of, parse_lines, predictions
@@ -54,14 +54,20 @@ def latest_predictions(
 ) -> DataFrame:
     """Each service's last ``window`` predictions by arrival, with ``recency`` 1 for the last. None or 0 is 200.
 
-    Only the lines that stay in their task's window are shuffled, and only the final ones are parsed in full.
+    A first pass shuffles nothing but arrivals, to find where each service's window opens. The second parses in full,
+    and shuffles, only the lines from there on.
     """
     if window is not None and window < 0:
         raise ValueError(f"the window cannot be {window}")
     clients, order = "true" if all_clients else IS_PRODUCTION, ["received_at DESC", "log_id DESC"]
-    served = lines_of(log, [PREDICTION], ["service", "received_at", "line"], clients, uses=["klien"])
-    latest = top_k(served, ["service"], order, window or WINDOW, "recency", drop_copies=True)
-    return parse_lines(latest, columns).select("log_id", "service", "received_at", *columns, "recency")
+    arrivals = lines_of(log, [PREDICTION], ["service", "received_at"], clients, uses=["klien"])
+    latest = top_k(arrivals, ["service"], order, window or WINDOW, "recency", drop_copies=True)
+    # Within a struct, a null service joins like any other.
+    owner, arrival = "struct(service) AS _owner", "struct(received_at, log_id)"
+    openings = latest.groupBy(*exprs(owner)).agg(*exprs(f"min({arrival}) AS _opening"))
+    inside = lookup(log.selectExpr("*", owner), openings, ["_owner"]).where(f"{arrival} >= _opening")
+    kept = predictions(inside.select(log.columns), ["service", "received_at", *columns], all_clients=all_clients)
+    return kept.selectExpr("*", f"row_number() OVER (PARTITION BY service ORDER BY {commas(order)}) AS recency")
 
 
 def analyse_services(
@@ -74,10 +80,13 @@ def analyse_services(
     all_clients: bool = False,
 ) -> DataFrame:
     """One row per service of the log: its verdict, and its tested ``features`` by falling PSI."""
-    recent = latest_predictions(log, WATCHED, window, all_clients=all_clients)
-    sized = recent.selectExpr("service", *WATCHED, "count(*) OVER (PARTITION BY service) AS live_rows")
+
+    def sized_windows() -> DataFrame:
+        recent = latest_predictions(log, WATCHED, window, all_clients=all_clients)
+        return materialize(recent.selectExpr("service", *WATCHED, "count(*) OVER (PARTITION BY service) AS live_rows"))
+
     baseline = serving_baseline(houses)
-    live, _ = side_by_side(log.sparkSession, lambda: materialize(sized), lambda: baseline.totals)
+    live, _ = side_by_side(log.sparkSession, sized_windows, lambda: baseline.totals)
     tests = baseline.test(live.where(f"live_rows >= {MIN_LIVE_ROWS}"), ["service"], alpha=alpha, bonferroni=bonferroni)
     place = f"array_position({text_array(WATCHED)}, feature)"
     finding = f"struct({commas(name for name in tests.columns if name not in ('service', 'live_rows', 'alpha'))})"

@@ -86,6 +86,22 @@ def test_window_defaults_to_200(spark, odd):
     assert [largest(None), largest(0), largest(7)] == [200, 200, 7]
 
 
+def test_a_window_skips_copies_and_test_traffic_and_breaks_ties_by_id(spark):
+    log = spark.range(12).selectExpr(
+        "id AS log_id",
+        "if(id % 2 = 0, 'even', NULL) AS service",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, if(id = 0, 9, id DIV 8)) AS received_at",
+        "to_json(named_struct('event', 'prediksi', 'klien', if(id = 9, 'uji', NULL), 'prediksi', id)) AS line",
+    )
+    found = drift.latest_predictions(log.union(log), ("prediksi",), window=2)
+    assert rows(found.select("prediksi", "service", "recency")) == [
+        (0.0, "even", 1),
+        (7.0, None, 2),
+        (10.0, "even", 2),
+        (11.0, None, 1),
+    ]
+
+
 def test_report_is_nested_json_that_a_rerun_replaces(spark, odd, out):
     drift.drift_report(spark, odd, out)
     assert main(["drift-report", odd, "--out", out, "--window", "50", "--no-correction", "--all-clients"]) == 0
