@@ -56,8 +56,11 @@ def _tally(encoded: DataFrame, id_type: str, cells_of: Callable[[Ragged], np.nda
     return _add_up(map_batches(encoded.select("ids"), count, "cell int, amount bigint"), size)
 
 
-def _train_round(model: AttentionModel, texts: DataFrame, id_type: str, rate: float, tokens: int) -> AttentionModel:
-    """Average what each shard makes of the model, weighted by the shard's part of about ``tokens`` tokens."""
+def _train_round(
+    model: AttentionModel, texts: DataFrame, id_type: str, training: Training, shards: int
+) -> AttentionModel:
+    """Average what each of the shards makes of the model, weighted by its part of their tokens."""
+    rate, tokens = training.learning_rate, shards * training.shard_tokens
     shared = texts.sparkSession.sparkContext.broadcast((model.shape, model.alphabet, model.weights.flat))
 
     def learn(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -67,7 +70,7 @@ def _train_round(model: AttentionModel, texts: DataFrame, id_type: str, rate: fl
             change = np.append(own.weights.flat - shared.value[2], 1.0) * ((len(ids.values) + len(ids)) / tokens)
             yield [[np.rint(change / _UPDATE_UNIT).astype(np.int64)]]
 
-    changes = map_shards(texts, ["doc_id", "ids"], learn, "change array<bigint>")
+    changes = map_shards(texts, ["doc_id", "ids"], learn, "change array<bigint>", shards)
     total = _add_up(changes.selectExpr("posexplode(change) AS (cell, amount)"), len(model.weights.flat) + 1)
     return AttentionModel(model.shape, model.alphabet, model.weights.flat + total[:-1] / max(total[-1], 1))
 
@@ -84,7 +87,7 @@ def train_attention_model(encoded: DataFrame, tokenizer: Tokenizer, training: Tr
         model, first, count = AttentionModel.untrained(training.shape, alphabet), 0, 1
         while first < shards:
             texts = dealt.where(F.col("shard").between(first, first + count - 1))
-            model = _train_round(model, texts, id_type, training.learning_rate, count * training.shard_tokens)
+            model = _train_round(model, texts, id_type, training, min(count, shards - first))
             first, count = first + count, count * training.round_growth
         return model.weights.flat
 

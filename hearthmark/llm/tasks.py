@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthmark.operators.skew import salt_count
 from hearthmark.session import output_folder, shared_folder
 from hearthmark.sources.files import Files
 
@@ -24,6 +25,8 @@ from hearthmark.sources.files import Files
 SLICE_BYTES = 2 << 20
 _BATCH_BYTES = 8_000_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Several tasks per core, so that the last of them keeps the others waiting only briefly.
+_WAVES = 4
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -114,10 +117,13 @@ def map_shards(
     order: Sequence[Column | str],
     work: Callable[[int, Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
+    shard_count: int | None = None,
 ) -> DataFrame:
     """Stream the rows of each value of the first column, a whole number, through ``work`` in the given order.
 
     The result depends on the rows alone, not on how they were partitioned, and no shard is held in memory whole.
+    Shards that are small but dear should be numbered in a run of ``shard_count``. They are then dealt out in turn,
+    where a hash would give some tasks twice the work of others and adaptive execution would merge tasks by bytes.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -131,7 +137,12 @@ def map_shards(
             yield from work(shard, map(itemgetter(1), pieces))
 
     key = df.columns[0]
-    return map_batches(df.repartition(key).sortWithinPartitions(key, *order), run, schema)
+    if shard_count is None:
+        dealt = df.repartition(key)
+    else:
+        tasks = min(shard_count, _WAVES * salt_count(df.sparkSession))
+        dealt = df.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(key, *order), run, schema)
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
