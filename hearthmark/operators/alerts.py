@@ -11,7 +11,7 @@ from hearthmark.functions.sql import commas, exprs, partition_by, text
 from hearthmark.operators.gauges import LAST_DRIFT_RUN, MODEL_READY, SHIFTED_FEATURES, UP, is_gauge
 from hearthmark.operators.periods import PeriodReport, Step
 from hearthmark.operators.traffic import IS_USER_REQUEST, OUTCOME, REJECTED
-from hearthmark.sources.log import HTTP_REQUEST, PREDICTION, records
+from hearthmark.sources.log import HTTP_REQUEST, PREDICTION, log_tasks, records
 
 TICK_SECONDS = 15
 _TICKS_PER_MINUTE = 60 // TICK_SECONDS
@@ -60,7 +60,7 @@ def judged_records(log: DataFrame) -> DataFrame:
     return records(log, [HTTP_REQUEST, PREDICTION], columns, "ts IS NOT NULL")
 
 
-def _file_steps(events: DataFrame, alerts: Sequence[ShareAlert]) -> DataFrame:
+def _file_steps(events: DataFrame, alerts: Sequence[ShareAlert], tasks: int | None) -> DataFrame:
     """A record enters the window at one tick and leaves it at another, so it is two steps and not one per tick.
 
     The steps add up to 100 * bad - percent * all, which is above zero exactly when the share is over the
@@ -82,6 +82,7 @@ def _file_steps(events: DataFrame, alerts: Sequence[ShareAlert]) -> DataFrame:
         .selectExpr(*_SERVICE_SERIES, f"stack(3, {steps}) AS (tick, step)")
         .where("tick IS NOT NULL")
         .selectExpr("*", f"floor(tick / {_TICKS_PER_HOUR}) AS hour")
+        .repartition(tasks or log_tasks(events), *_SERVICE_SERIES, "tick")
     )
 
 
@@ -89,11 +90,11 @@ def _sum_steps(steps: DataFrame) -> DataFrame:
     return steps.groupBy(*_SERVICE_HOUR, "tick").agg(*exprs("sum(step) AS step"))
 
 
-def _mark_spells(steps: DataFrame) -> DataFrame:
+def _mark_spells(steps: DataFrame, tasks: int | None) -> DataFrame:
     """Each hour's spells of true ticks, as the first true tick and the next false one or the end of the hour."""
     in_order = f"OVER ({partition_by(_SERVICE_HOUR)} ORDER BY tick)"
     flips = (
-        _sum_steps(steps)
+        _sum_steps(steps.repartition(tasks or log_tasks(steps), *_SERVICE_HOUR))
         .selectExpr("*", f"sum(step) {in_order} AS level")
         .groupBy(*_SERVICE_HOUR)
         .agg(*exprs("sort_array(collect_list(if((level > 0) != (level > step), tick, NULL))) AS flips"))
@@ -121,10 +122,13 @@ def _pair_spells(hours: DataFrame, alerts: Sequence[ShareAlert]) -> DataFrame:
     )
 
 
-def share_alerting(alerts: Sequence[ShareAlert] = TRAFFIC_ALERTS) -> Alerting:
-    """From :func:`judged_records`: when each service's alerts became pending, fired and resolved, tick by tick."""
-    hours = PeriodReport(partial(_file_steps, alerts=alerts), _mark_spells, _SERVICE_HOUR, _DAY)
-    return Alerting(hours, partial(_pair_spells, alerts=alerts))
+def share_alerting(alerts: Sequence[ShareAlert] = TRAFFIC_ALERTS, tasks: int | None = None) -> Alerting:
+    """From :func:`judged_records`: when each service's alerts became pending, fired and resolved, tick by tick.
+
+    ``tasks`` share the work. Without it each step counts its rows first, which suits a stream, where they are cached.
+    """
+    file, mark = partial(_file_steps, alerts=alerts, tasks=tasks), partial(_mark_spells, tasks=tasks)
+    return Alerting(PeriodReport(file, mark, _SERVICE_HOUR, _DAY), partial(_pair_spells, alerts=alerts))
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from hearthmark.columns import SERVED_PRICE
 from hearthmark.functions.buckets import PRICE_USD_EDGES
 from hearthmark.operators import gauges, traffic
 from hearthmark.operators.alerts import judged_records, share_alerting
-from hearthmark.sources.log import predictions
+from hearthmark.sources.log import log_tasks, predictions
 from hearthmark.sources.tables import read_table
 
 
@@ -44,7 +44,8 @@ def predictions_by_model_version(spark: SparkSession, data_dir: str) -> DataFram
 
 def traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sustained spells of server errors, slow answers and rejected requests."""
-    return share_alerting().alerts(judged_records(read_table(spark, data_dir, "service_log")))
+    log = read_table(spark, data_dir, "service_log")
+    return share_alerting(tasks=log_tasks(log)).alerts(judged_records(log))
 
 
 def model_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

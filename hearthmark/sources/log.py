@@ -9,7 +9,7 @@ from hearthmark.functions.documents import json_members, with_json_fields
 from hearthmark.functions.scalars import finite, slice_start
 from hearthmark.functions.sql import commas, derive, one_of, text, text_array
 from hearthmark.operators.scan import scan, with_row_number
-from hearthmark.operators.skew import spread
+from hearthmark.operators.skew import spread, tasks_for
 from hearthmark.session import materialize
 from hearthmark.sources.deliveries import LINE_BLOCK
 
@@ -33,9 +33,16 @@ LOG_KEYS = {
 # Old services log no client; leaving their rows out would erase their history.
 IS_PRODUCTION = f"(klien IS NULL OR klien = '{PRODUCTION_CLIENT}')"
 
+LINES_PER_TASK = 200_000
+
 _TIME_FORM = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 
+def log_tasks(log: DataFrame) -> int:
+    """Among how many tasks to shuffle lines, or rows made of them. This counts ``log``, so that should be cheap."""
+    return tasks_for(log.sparkSession, log.count(), LINES_PER_TASK)
+
+
 def parse_lines(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``is_object`` and the given keys, typed. A key that is absent or of another form is null."""
     fields = {key: LOG_KEYS[key] for key in keys}
@@ -77,7 +84,7 @@ def records(
     """
     if log.isStreaming:
         return lines_of(log, events, [*columns, "received_at"], where, uses)
-    return lines_of(log, events, columns, where, uses).distinct()
+    return lines_of(log, events, columns, where, uses).repartition(log_tasks(log), "log_id").distinct()
 
 
 def predictions(log: DataFrame, columns: Sequence[str], *, all_clients: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from hearthmark.functions.scalars import time_slice
 from hearthmark.operators.periods import PeriodReport
 from hearthmark.operators.skew import broadcast_if_small
 from hearthmark.session import CLEAN_CHECKPOINTS, output_folder, side_by_side
+from hearthmark.sources.log import log_tasks
 from hearthmark.sources.outputs import DailyTable, KeyedTable
 
 Handler = Callable[[DataFrame, int], None]
@@ -63,11 +64,12 @@ def once_per_line(handle: Handler, folder: str) -> Handler:
 
     Copies agree in ``log_id`` and ``received_at``. So the ids are kept in ``folder`` by the day of that arrival, and a
     micro-batch is compared with its own days alone. Nothing is forgotten, and nothing is held in a state store.
+    Each task takes a bounded stretch of the arrivals, so a backlog needs no more memory, and a day gets few files.
     """
 
     def filtered(batch: DataFrame, batch_id: int) -> None:
         seen = DailyTable(batch.sparkSession, folder, time_slice("received_at", 86_400))
-        with cached(batch.distinct()) as lines:
+        with cached(batch.repartitionByRange(log_tasks(batch), "received_at", "log_id").distinct()) as lines:
             days = seen.days_of(lines)
             fresh = lines.join(seen.read(days, batch_id - 1), "log_id", "left_anti") if batch_id else lines
             with cached(fresh) if batch_id else nullcontext():
@@ -98,7 +100,13 @@ class LiveReport:
 
     def follow_log(self, records: DataFrame, pace: Pace) -> DataFrame:
         """Take in a stream of log records, each once, and return the table."""
-        return self._run(records, once_per_line(self._update, f"{self._out}/{self._name}_seen"), pace)
+        update = once_per_line(self._update, f"{self._out}/{self._name}_seen")
+
+        def parsed_once(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) as parsed:
+                update(parsed, batch_id)
+
+        return self._run(records, parsed_once, pace)
 
     def _run(self, stream: DataFrame, handle: Handler, pace: Pace) -> DataFrame:
         run_stream(stream, handle, f"{self._out}/checkpoints/{self._name}", pace)
