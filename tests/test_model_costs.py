@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hearthmark.models import cross_validation
-from hearthmark.models.cross_validation import CrossValidation
-from hearthmark.models.learners import Boosting, TrainingSet
+from hearthmark.models.cross_validation import Candidate, CrossValidation
+from hearthmark.models.learners import Boosting, TrainingSet, training_tasks
 from hearthmark.models.preprocessing import FeatureSet
 from hearthmark.models.search import Range, Study
 from hearthmark.operators.splits import FOLDS
@@ -52,3 +52,11 @@ def test_a_study_encodes_each_fold_once_for_all_its_waves(spark, training_sets):
     study = Study(CrossValidation(made_up_houses(spark, 100)), FEATURES, FlatRate(), {"max_depth": Range(1, 2)})
     study.run(wave=1, adaptive_waves=0, focused_waves=0, prune=False)
     assert [trial.scored_rows for trial in study.trials] == [100] * 4 and len(training_sets) == len(FOLDS)
+
+
+def test_folds_take_fewer_tasks_than_a_lone_fit_and_keep_every_row(spark, training_sets):
+    folds = CrossValidation(made_up_houses(spark, 45_000))
+    scored = folds.predictions({"flat": Candidate(FEATURES, FlatRate())}, FOLDS[:1])
+    vectors = training_sets[0].vectors()
+    assert vectors.rdd.getNumPartitions() == 1 and vectors.count() + scored.count() == 45_000
+    assert [training_tasks(rows, len(FOLDS)) for rows in (500_000, 30_000_000)] == [5, 120]
