@@ -11,6 +11,7 @@ from hearthmark.models.learners import Boosting, TrainingSet, training_tasks
 from hearthmark.models.preprocessing import FeatureSet
 from hearthmark.models.search import Range, Study
 from hearthmark.operators.splits import FOLDS
+from tests.compare import rows
 
 FEATURES = FeatureSet(("gr_liv_area", "neighborhood"))
 
@@ -59,4 +60,13 @@ def test_folds_take_fewer_tasks_than_a_lone_fit_and_keep_every_row(spark, traini
     scored = folds.predictions({"flat": Candidate(FEATURES, FlatRate())}, FOLDS[:1])
     vectors = training_sets[0].vectors()
     assert vectors.rdd.getNumPartitions() == 1 and vectors.count() + scored.count() == 45_000
-    assert [training_tasks(rows, len(FOLDS)) for rows in (500_000, 30_000_000)] == [5, 120]
+    assert [training_tasks(count, len(FOLDS)) for count in (500_000, 30_000_000)] == [5, 120]
+
+
+def test_tree_models_share_one_vector_per_house(spark):
+    houses = made_up_houses(spark, 100)
+    training = TrainingSet(houses, FEATURES)
+    vectors = training.encode(houses).select("house_id", "features")
+    scored = Boosting(trees=1).fit(training).predict(vectors)
+    assert scored.columns == ["house_id", "features", "predicted_log", "predicted"]
+    assert len(set(rows(scored.select("predicted")))) == 4
