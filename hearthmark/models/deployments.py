@@ -17,13 +17,16 @@ from hearthmark.functions.sql import derive, exprs, first_true
 from hearthmark.models.exports import Releases
 from hearthmark.operators.champions import champion_changes, registered_versions
 from hearthmark.operators.scan import scan, with_last_before
-from hearthmark.operators.skew import broadcast_if_small
+from hearthmark.operators.skew import broadcast_if_small, tasks_for
 from hearthmark.session import materialize
 
 # How a look ended, in the words of the reload counter.
 SWITCHED, FAILED, UNCHANGED = "sukses", "gagal", "tidak_perlu"
 FILE_VERSION, NO_VERSION = 0, -1
 
+# Calls are sorted with their bodies, which can hold a whole batch of houses.
+CALLS_PER_TASK = 50_000
+
 _LOOK_BLOCK = "look DIV 4096"
 
 
@@ -113,8 +116,8 @@ class Rollout:
         facts = ["model_name", "model_version", "run_id", "champion_version", "reload_outcome"]
         looks = self.looks.selectExpr("service", "checked_at AS called_at", "false AS is_call", *facts)
         both = derive(calls, is_call="true").unionByName(looks, allowMissingColumns=True)
-        order = ["called_at", "is_call"]
-        dated = with_last_before(both, ["service"], order, facts, "look", among="NOT is_call", block=block)
+        order, tasks = ["called_at", "is_call"], tasks_for(calls.sparkSession, calls.count(), CALLS_PER_TASK)
+        dated = with_last_before(both, ["service"], order, facts, "look", among="NOT is_call", block=block, tasks=tasks)
         found = dated.where("is_call").selectExpr(*calls.columns, *(f"look.{fact}" for fact in facts))
         return found.fillna(NO_VERSION, ["model_version"])
 

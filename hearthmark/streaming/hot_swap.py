@@ -16,9 +16,8 @@ from hearthmark.functions.prices import interval
 from hearthmark.functions.scalars import time_slice
 from hearthmark.functions.sql import derive, exprs, text
 from hearthmark.models.deployments import FAILED, SWITCHED, UNCHANGED, Rollout, identity
-from hearthmark.models.exports import with_price
+from hearthmark.models.exports import with_export, with_price
 from hearthmark.models.registry import utc_now
-from hearthmark.operators.skew import broadcast_if_small
 from hearthmark.operators.traffic import REJECTED
 from hearthmark.plans.releases import read_releases, read_rollout
 from hearthmark.session import materialize, output_folder
@@ -58,7 +57,7 @@ class ChampionFollower:
         return rollout.at_time_of(calls, block=time_slice("called_at", 600))
 
     def quote(self, houses: DataFrame) -> DataFrame:
-        priced = with_price(houses.join(broadcast_if_small(self._exports.read()), "run_id"), "predicted_price")
+        priced = with_price(with_export(houses, self._exports.read(), "call_id"), "predicted_price")
         return derive(priced.drop("model"), **interval("predicted_price", "rmse_log"))
 
     def notices(self, batch_id: int) -> list[DataFrame]:
@@ -90,7 +89,8 @@ class ChampionFollower:
             _log.warning("the registry cannot be read: %r", error)
             self._failure, looks = type(error).__name__, self._looks.read_batch(batch_id - 1)
         else:
-            used = rollout.exports.join(looks, "run_id", "semi")
+            # The models stream past a table of ids; a merge join would sort them.
+            used = rollout.exports.join(looks.select("run_id").distinct().hint("shuffle_hash"), "run_id", "semi")
             self._exports.replace(
                 used.selectExpr("run_id", "model", "model_type", "training_rows", "holdout_rmse_log AS rmse_log")
             )

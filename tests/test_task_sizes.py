@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hearthmark.columns import CONTRACT_FIELDS
-from hearthmark.models import exports
+from hearthmark.functions.sql import small_table
+from hearthmark.models import deployments, exports
+from hearthmark.operators import skew
 from hearthmark.sources.tables import read_table
+from hearthmark.streaming.hot_swap import ChampionFollower
 from tests.compare import rows
-from tests.made_up import at, row, write_tables
+from tests.made_up import at, row, valid_house, write_tables
 
 
 @pytest.fixture
@@ -48,3 +51,28 @@ def test_exports_are_inspected_in_as_many_tasks_as_their_trees_need(narrow, many
     found = inspected(narrow, exported(tmp_path, many))
     assert found.rdd.getNumPartitions() == many
     assert rows(found.select("run_id", "sound")) == [(no, True) for no in range(1, many + 1)]
+
+
+def test_calls_and_their_models_are_shared_among_enough_tasks(narrow, many, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(exports, "TREES_PER_TASK", 1)
+    monkeypatch.setattr(deployments, "CALLS_PER_TASK", 20)
+    monkeypatch.setattr(skew, "ROWS_PER_SHARE", 20)
+    # Service n serves run n and has one call. Service 1 has all the others as well.
+    services = [*range(1, many + 1), *[1] * (19 * many)]
+    asked = [valid_house(listing_id=no, batch_id=service) for no, service in enumerate(services)]
+    folder = write_tables(exported(tmp_path, many), listings=asked)
+    moment = f"TIMESTAMP_NTZ '{at(0)}'"
+    looks = small_table(narrow, [(no,) for no in range(1, many + 1)], run_id="bigint").selectExpr(
+        "run_id", "string(run_id) AS service", f"{moment} AS checked_at", "'m' AS model_name", "1 AS model_version",
+        "1 AS champion_version", "'sukses' AS reload_outcome",
+    )
+    calls = read_table(narrow, folder, "listings").selectExpr(
+        "listing_id AS call_id", "string(batch_id) AS service", f"{moment} AS called_at", *CONTRACT_FIELDS
+    )
+    follower = ChampionFollower(narrow, lambda: deployments.Rollout(looks, inspected(narrow, folder)), out)
+    assigned = follower.assign(calls, 0).localCheckpoint()
+    quoted = follower.quote(assigned).selectExpr("call_id", "round(predicted_price)", "spark_partition_id()")
+    assert assigned.rdd.getNumPartitions() == quoted.rdd.getNumPartitions() == many
+    answers = rows(quoted)
+    assert [price for _, price, _ in answers] == [1000 * service for service in services]
+    assert len({task for _, price, task in answers if price == 1000}) > 1
