@@ -104,12 +104,13 @@ def _mark_spells(steps: DataFrame, tasks: int | None) -> DataFrame:
     return flips.selectExpr(*_SERVICE_HOUR, f"{marks} AS marks")
 
 
-def _pair_spells(hours: DataFrame, alerts: Sequence[ShareAlert]) -> DataFrame:
+def _pair_spells(hours: DataFrame, alerts: Sequence[ShareAlert], tasks: int | None) -> DataFrame:
     """Join spells that meet at the turn of an hour, and keep those that outlast their hold."""
     in_order = f"OVER ({partition_by(_SERVICE_SERIES)} ORDER BY begins)"
     holds = commas(f"{text(alert.name)}, {alert.hold_minutes * _TICKS_PER_MINUTE}" for alert in alerts)
+    spells = hours.selectExpr(*_SERVICE_SERIES, "inline(marks)")
     return (
-        hours.selectExpr(*_SERVICE_SERIES, "inline(marks)")
+        (spells.repartition(tasks, *_SERVICE_SERIES) if tasks else spells)
         .selectExpr("*", f"nullif(begins, lag(ends) {in_order}) AS opens")
         .selectExpr("*", f"max(opens) {in_order} AS pending")
         .groupBy(*_SERVICE_SERIES, "pending")
@@ -128,7 +129,7 @@ def share_alerting(alerts: Sequence[ShareAlert] = TRAFFIC_ALERTS, tasks: int | N
     ``tasks`` share the work. Without it each step counts its rows first, which suits a stream, where they are cached.
     """
     file, mark = partial(_file_steps, alerts=alerts, tasks=tasks), partial(_mark_spells, tasks=tasks)
-    return Alerting(PeriodReport(file, mark, _SERVICE_HOUR, _DAY), partial(_pair_spells, alerts=alerts))
+    return Alerting(PeriodReport(file, mark, _SERVICE_HOUR, _DAY), partial(_pair_spells, alerts=alerts, tasks=tasks))
 
 
 @dataclass(frozen=True)

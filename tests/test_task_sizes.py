@@ -1,5 +1,6 @@
 """More input means more tasks, and not more rows in a task. All rows here are made up for the tests."""
 
+import json
 import math
 
 import pytest
@@ -9,6 +10,8 @@ from hearthmark.columns import CONTRACT_FIELDS
 from hearthmark.functions.sql import small_table
 from hearthmark.models import deployments, exports
 from hearthmark.operators import skew
+from hearthmark.plans import monitoring
+from hearthmark.sources import log
 from hearthmark.sources.tables import read_table
 from hearthmark.streaming.hot_swap import ChampionFollower
 from tests.compare import rows
@@ -76,3 +79,19 @@ def test_calls_and_their_models_are_shared_among_enough_tasks(narrow, many, tmp_
     answers = rows(quoted)
     assert [price for _, price, _ in answers] == [1000 * service for service in services]
     assert len({task for _, price, task in answers if price == 1000}) > 1
+
+
+def failing_requests(count: int) -> list[dict]:
+    """A server error every ten seconds."""
+    answer = {"event": log.HTTP_REQUEST, "path": "/health", "status": 500}
+    return [
+        row("service_log", no, "svc", at(10 * no), json.dumps({"ts": at(10 * no).isoformat(), **answer}))
+        for no in range(count)
+    ]
+
+
+def test_alerts_are_paired_in_as_many_tasks_as_the_log_needs(narrow, many, tmp_path, monkeypatch):
+    monkeypatch.setattr(log, "LINES_PER_TASK", 6)
+    found = monitoring.traffic_alerts(narrow, write_tables(tmp_path, service_log=failing_requests(6 * many)))
+    assert found.rdd.getNumPartitions() == many
+    assert rows(found) == [("svc", "error_share", at(15), at(315), at(60 * many + 300))]
