@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from hearthmark.session import materialize
 
 # Up to so many categories are searched within the row, which beats a join. The encoding is the same either way.
 LISTED_CATEGORIES = 64
+# Up to so many inputs, writing out the zeros costs less than making a sparse vector. Models are the same either way.
+DENSE_INPUTS = 128
 
 
 @dataclass(frozen=True)
@@ -148,7 +151,8 @@ class Preprocessor:
     @property
     def vector(self) -> Column:
         """``inputs`` as the ``features`` of Spark ML."""
-        return sparse_vector(self.width).alias("features")
+        narrow = self.width <= DENSE_INPUTS
+        return (array_to_vector(F.expr(self.dense)) if narrow else sparse_vector(self.width)).alias("features")
 
     def input_names(self, spark: SparkSession) -> DataFrame:
         """(input_no, input_name): a number's name, or 'feature=category'."""

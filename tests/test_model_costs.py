@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 import pytest
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import DataFrame
 
-from hearthmark.models import cross_validation
+from hearthmark.models import cross_validation, preprocessing
 from hearthmark.models.cross_validation import Candidate, CrossValidation
 from hearthmark.models.learners import Boosting, TrainingSet, training_tasks
 from hearthmark.models.preprocessing import FeatureSet
@@ -70,3 +71,18 @@ def test_tree_models_share_one_vector_per_house(spark):
     scored = Boosting(trees=1).fit(training).predict(vectors)
     assert scored.columns == ["house_id", "features", "predicted_log", "predicted"]
     assert len(set(rows(scored.select("predicted")))) == 4
+
+
+def test_few_inputs_make_dense_vectors_and_the_same_prices(spark, monkeypatch):
+    houses = made_up_houses(spark, 300)
+    asked = houses.replace({"n0": "unseen", "n1": None}, subset="neighborhood")
+    preprocessor = preprocessing.fit_preprocessor(houses, FEATURES)
+
+    def prices(form: type) -> list[tuple]:
+        training = TrainingSet(houses, FEATURES, preprocessor)
+        assert isinstance(training.vectors().first().features, form)
+        return rows(Boosting(trees=3).fit(training).predict(training.encode(asked)).select("house_id", "predicted"))
+
+    dense = prices(DenseVector)
+    monkeypatch.setattr(preprocessing, "DENSE_INPUTS", 0)
+    assert dense == prices(SparseVector)
