@@ -7,6 +7,7 @@ one writer at a time.
 
 import json
 import logging
+import math
 import posixpath
 import re
 import uuid
@@ -17,7 +18,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthmark.functions.sql import commas, small_table
+from hearthmark.functions.sql import commas, exprs, small_table
 from hearthmark.sources.files import Files
 
 _log = logging.getLogger(__name__)
@@ -225,8 +226,11 @@ class DailyTable(_Output):
     def days_of(self, rows: DataFrame) -> list[int]:
         return [row.day_slot for row in rows.selectExpr(self._slot).distinct().collect()]
 
-    def add(self, rows: DataFrame, days: Sequence[int], batch_id: int) -> None:
-        """Store a micro-batch, unless it is stored already. ``days`` covers its rows, as ``days_of`` names them."""
+    def add(self, rows: DataFrame, days: Sequence[int], batch_id: int, rows_per_task: int | None = None) -> None:
+        """Store a micro-batch, unless it is stored already. ``days`` covers its rows, as ``days_of`` names them.
+
+        Spark sizes the tasks by compressed bytes. ``rows_per_task`` is for cached rows that compress too well for that.
+        """
         if self.holds(batch_id):
             return
         manifest, merged, levels = self._manifest(self._part(batch_id - 1)), [], dict.fromkeys(days, 0)
@@ -239,7 +243,12 @@ class DailyTable(_Output):
         if merged:
             older = self._read(merged, self._part(batch_id - 1))
             content = self._resolved(content.selectExpr("*", f"{batch_id}L AS part").unionByName(older))
-        target = self._stage(content.hint("rebalance", "day_slot"), batch_id)
+        if rows_per_task:
+            tasks = math.ceil(content.count() / rows_per_task) or 1
+            content = content.repartitionByRange(tasks, *exprs("day_slot", f"xxhash64({commas(rows.columns)})"))
+        else:
+            content = content.hint("rebalance", "day_slot")
+        target = self._stage(content, batch_id)
         for day in days:
             if self._files.exists(written := f"{target}/day_slot={day}"):
                 manifest[day].append([levels[day], written.removeprefix(f"{self.folder}/")])

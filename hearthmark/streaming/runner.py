@@ -15,6 +15,8 @@ from hearthmark.sources.outputs import DailyTable, KeyedTable
 
 Handler = Callable[[DataFrame, int], None]
 
+IDS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -75,7 +77,7 @@ def once_per_line(handle: Handler, folder: str) -> Handler:
             with cached(fresh) if batch_id else nullcontext():
                 side_by_side(
                     batch.sparkSession,
-                    lambda: seen.add(fresh.select("log_id", "received_at"), days, batch_id),
+                    lambda: seen.add(fresh.select("log_id", "received_at"), days, batch_id, IDS_PER_TASK),
                     lambda: handle(fresh, batch_id),
                 )
 

@@ -2,7 +2,9 @@
 
 import json
 import math
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,7 @@ from hearthmark.operators import skew
 from hearthmark.plans import monitoring
 from hearthmark.sources import log
 from hearthmark.sources.tables import read_table
+from hearthmark.streaming import logs, runner
 from hearthmark.streaming.hot_swap import ChampionFollower
 from tests.compare import rows
 from tests.made_up import at, row, valid_house, write_tables
@@ -95,3 +98,11 @@ def test_alerts_are_paired_in_as_many_tasks_as_the_log_needs(narrow, many, tmp_p
     found = monitoring.traffic_alerts(narrow, write_tables(tmp_path, service_log=failing_requests(6 * many)))
     assert found.rdd.getNumPartitions() == many
     assert rows(found) == [("svc", "error_share", at(15), at(315), at(60 * many + 300))]
+
+
+def test_the_ids_of_a_busy_day_are_stored_by_several_tasks(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(runner, "IDS_PER_TASK", 50)
+    found = logs.log_ingest_stream(spark, write_tables(tmp_path, service_log=2 * failing_requests(200)), out)
+    assert rows(found.select("service", "lines")) == [("svc", 200)]
+    sizes = [pq.read_metadata(file).num_rows for file in Path(out, "log_seen").rglob("*.parquet")]
+    assert len(sizes) == 4 and sum(sizes) == 200 and max(sizes) < 75
