@@ -1,6 +1,7 @@
 """Folds and trials share the work that they have in common."""
 
 from dataclasses import dataclass
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.linalg import DenseVector, SparseVector
@@ -86,3 +87,21 @@ def test_few_inputs_make_dense_vectors_and_the_same_prices(spark, monkeypatch):
     dense = prices(DenseVector)
     monkeypatch.setattr(preprocessing, "DENSE_INPUTS", 0)
     assert dense == prices(SparseVector)
+
+
+@pytest.fixture
+def scans(monkeypatch) -> Mock:
+    """Counts how often cross-validation scans the houses for fills and categories."""
+    monkeypatch.setattr(cross_validation, "fit_preprocessors", spy := Mock(wraps=preprocessing.fit_preprocessors))
+    return spy
+
+
+def test_feature_sets_learn_their_own_preprocessing_from_one_scan(spark, scans, training_sets):
+    folds = CrossValidation(made_up_houses(spark, 300).selectExpr("*", "concat('s', house_id % 90) AS street"))
+    sets = [FEATURES, FeatureSet(("street", "neighborhood"))]
+    folds.predictions({str(no): Candidate(features, FlatRate()) for no, features in enumerate(sets)}, FOLDS[:1])
+    assert scans.call_count == 1 and len(training_sets) == 2
+    for training in training_sets:
+        alone = preprocessing.fit_preprocessor(folds.rows.where("fold != 1"), training.features)
+        assert training.preprocessor == alone
+        assert rows(training.preprocessor.input_names(spark)) == rows(alone.input_names(spark))
