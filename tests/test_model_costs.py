@@ -13,6 +13,7 @@ from hearthmark.models.learners import Boosting, TrainingSet, training_tasks
 from hearthmark.models.preprocessing import FeatureSet
 from hearthmark.models.search import Range, Study
 from hearthmark.operators.splits import FOLDS
+from hearthmark.plans import tuning
 from tests.compare import rows
 
 FEATURES = FeatureSet(("gr_liv_area", "neighborhood"))
@@ -105,3 +106,8 @@ def test_feature_sets_learn_their_own_preprocessing_from_one_scan(spark, scans,
         alone = preprocessing.fit_preprocessor(folds.rows.where("fold != 1"), training.features)
         assert training.preprocessor == alone
         assert rows(training.preprocessor.input_names(spark)) == rows(alone.input_names(spark))
+
+
+def test_searches_of_one_study_share_their_encoded_folds(spark, small, training_sets):
+    assert tuning.combined_search_log(spark, small, learner=FlatRate(), wave=1).count() == 36
+    assert sum(training.features == preprocessing.LEAK_FREE for training in training_sets) == len(FOLDS)
