@@ -111,3 +111,20 @@ def test_feature_sets_learn_their_own_preprocessing_from_one_scan(spark, scans,
 def test_searches_of_one_study_share_their_encoded_folds(spark, small, training_sets):
     assert tuning.combined_search_log(spark, small, learner=FlatRate(), wave=1).count() == 36
     assert sum(training.features == preprocessing.LEAK_FREE for training in training_sets) == len(FOLDS)
+
+
+@pytest.mark.parametrize(
+    ("numbers", "hot", "expected"),
+    [
+        ("0.1D, id", "if(id = 0, 3, NULL), 5", [{0: 0.1, 1: 0, 3: 1, 5: 1}, {0: 0.1, 1: 1, 5: 1}]),
+        ("", "if(id = 0, NULL, 2)", [{}, {2: 1}]),
+        ("-1 - id", "", [{0: -1}, {0: -2}]),
+    ],
+)
+def test_sparse_vectors_are_built_without_printing_their_numbers(spark, capsys, numbers, hot, expected):
+    parts = f"CAST(array({numbers}) AS ARRAY<DOUBLE>) AS numbers, CAST(array({hot}) AS ARRAY<INT>) AS hot"
+    inputs = spark.range(4, numPartitions=2).where("id < 2").selectExpr(f"struct({parts}) AS inputs")
+    vectors = inputs.select(preprocessing.sparse_vector(6))
+    assert [vector for (vector,) in vectors.collect()] == [SparseVector(6, entries) for entries in expected]
+    vectors.explain()
+    assert "json" not in capsys.readouterr().out.lower()
