@@ -1,19 +1,22 @@
 """Folds and trials share the work that they have in common."""
 
+import threading
 from dataclasses import dataclass
 from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.linalg import DenseVector, SparseVector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
-from hearthmark.models import cross_validation, preprocessing
+from hearthmark.models import cross_validation, memory, preprocessing
 from hearthmark.models.cross_validation import Candidate, CrossValidation
 from hearthmark.models.learners import Boosting, TrainingSet, training_tasks
 from hearthmark.models.preprocessing import FeatureSet
 from hearthmark.models.search import Range, Study
 from hearthmark.operators.splits import FOLDS
 from hearthmark.plans import tuning
+from hearthmark.session import concurrently
 from tests.compare import rows
 
 FEATURES = FeatureSet(("gr_liv_area", "neighborhood"))
@@ -128,3 +131,24 @@ def test_sparse_vectors_are_built_without_printing_their_numbers(spark, capsys,
     assert [vector for (vector,) in vectors.collect()] == [SparseVector(6, entries) for entries in expected]
     vectors.explain()
     assert "json" not in capsys.readouterr().out.lower()
+
+
+@pytest.mark.parametrize(("room", "together"), [(0.5, 1), (2.5, 2), (4, 4)])
+def test_only_as_many_fits_run_together_as_the_memory_holds(spark, monkeypatch, room, together):
+    fitted = preprocessing.Preprocessor({"gr_liv_area": 0.0}, {}, {}, {})
+    training = TrainingSet(made_up_houses(spark, 100), FEATURES, fitted)
+    assert memory.cache_bytes(spark) > 4 * training.cached_bytes()
+    running, seen, all_started = [], [], threading.Event()
+
+    def fit(booster: GBTRegressor, vectors: DataFrame) -> None:
+        running.append(booster)
+        seen.append(len(running))
+        if len(seen) == 4:
+            all_started.set()
+        all_started.wait(1)
+        running.remove(booster)
+
+    monkeypatch.setattr(GBTRegressor, "fit", fit)
+    monkeypatch.setattr(memory, "cache_bytes", lambda _: room * training.cached_bytes())
+    concurrently(spark, lambda learner: learner.fit(training), [Boosting()] * 4)
+    assert len(seen) == 4 and max(seen) == together
