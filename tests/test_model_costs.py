@@ -152,3 +152,12 @@ def test_only_as_many_fits_run_together_as_the_memory_holds(spark, monkeypatch,
     monkeypatch.setattr(memory, "cache_bytes", lambda _: room * training.cached_bytes())
     concurrently(spark, lambda learner: learner.fit(training), [Boosting()] * 4)
     assert len(seen) == 4 and max(seen) == together
+
+
+def test_row_filters_share_scans_and_learn_from_their_own_rows(spark, scans, training_sets):
+    folds, limits = CrossValidation(made_up_houses(spark, 300)), range(1000, 2300, 100)
+    filters = [(f"gr_liv_area <= {limit}",) * len(FOLDS) for limit in limits]
+    folds.predictions({kept[0]: Candidate(FEATURES, FlatRate(), kept) for kept in filters}, FOLDS[-1:])
+    areas = folds.rows.where(f"fold != {FOLDS[-1]}").toPandas().gr_liv_area
+    medians = sorted(training.preprocessor.medians["gr_liv_area"] for training in training_sets)
+    assert scans.call_count == 2 and medians == [areas[areas <= limit].median() for limit in limits]
