@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from hearthmark.models import cross_validation, memory, preprocessing
 from hearthmark.models.cross_validation import Candidate, CrossValidation
-from hearthmark.models.learners import Boosting, TrainingSet, training_tasks
+from hearthmark.models.learners import LEAST_SQUARES, RIDGE, Boosting, TrainingSet, training_tasks
 from hearthmark.models.preprocessing import FeatureSet
 from hearthmark.models.search import Range, Study
 from hearthmark.operators.splits import FOLDS
@@ -161,3 +161,14 @@ def test_row_filters_share_scans_and_learn_from_their_own_rows(spark, scans, tra
     areas = folds.rows.where(f"fold != {FOLDS[-1]}").toPandas().gr_liv_area
     medians = sorted(training.preprocessor.medians["gr_liv_area"] for training in training_sets)
     assert scans.call_count == 2 and medians == [areas[areas <= limit].median() for limit in limits]
+
+
+def test_predictions_come_side_by_side_without_a_shuffle(spark, capsys):
+    folds, learners = CrossValidation(made_up_houses(spark, 100)), {"ridge": RIDGE, "plain": LEAST_SQUARES}
+    folds.keep_encoded(FEATURES)
+    found = folds.log_predictions(FEATURES, learners)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    listed = folds.predictions({name: Candidate(FEATURES, learner) for name, learner in learners.items()})
+    pivoted = listed.groupBy("house_id", "fold", "sale_price").pivot("candidate", list(learners)).max("predicted_log")
+    assert rows(found) == rows(pivoted)
