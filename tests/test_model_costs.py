@@ -172,3 +172,18 @@ def test_predictions_come_side_by_side_without_a_shuffle(spark, capsys):
     listed = folds.predictions({name: Candidate(FEATURES, learner) for name, learner in learners.items()})
     pivoted = listed.groupBy("house_id", "fold", "sale_price").pivot("candidate", list(learners)).max("predicted_log")
     assert rows(found) == rows(pivoted)
+
+
+def test_training_rows_are_stored_without_their_many_zeros_and_price_alike(spark, monkeypatch):
+    houses = made_up_houses(spark, 300).selectExpr("*", "concat('s', house_id % 40) AS street")
+    features = FeatureSet(("gr_liv_area", "street"))
+    preprocessor = preprocessing.fit_preprocessor(houses, features)
+
+    def prices(entries: int) -> list[tuple]:
+        training = TrainingSet(houses, features, preprocessor)
+        assert len(training.vectors().first().features.values) == entries
+        return rows(Boosting(trees=3).fit(training).predict(training.encode(houses)).select("house_id", "predicted"))
+
+    sparse = prices(2)
+    monkeypatch.setattr(preprocessing, "STORED_ZEROS", 39)
+    assert sparse == prices(41)
