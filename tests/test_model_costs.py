@@ -187,3 +187,19 @@ def test_training_rows_are_stored_without_their_many_zeros_and_price_alike(spark
     sparse = prices(2)
     monkeypatch.setattr(preprocessing, "STORED_ZEROS", 39)
     assert sparse == prices(41)
+
+
+def test_trees_are_grown_again_only_for_a_leaf_size_that_rules_out_one_of_their_splits(spark, monkeypatch):
+    folds, grown, grow = CrossValidation(made_up_houses(spark, 300)), [], TrainingSet.grow
+    folds.keep_encoded(FEATURES)
+    trials = {str(size): Candidate(FEATURES, Boosting(2, min_leaf_rows=size, column_share=0.8)) for size in (80, 1, 2)}
+
+    def noted(training: TrainingSet, booster: GBTRegressor):
+        grown.append(booster.getMinInstancesPerNode())
+        return grow(training, booster)
+
+    monkeypatch.setattr(TrainingSet, "grow", noted)
+    together = rows(folds.predictions(trials, FOLDS[:1]))
+    assert grown == [1, 80]
+    alone = [rows(folds.predictions({name: trial}, FOLDS[:1])) for name, trial in trials.items()]
+    assert sorted(together) == sorted(sum(alone, []))
