@@ -26,6 +26,8 @@ FILE_VERSION, NO_VERSION = 0, -1
 
 # Calls are sorted with their bodies, which can hold a whole batch of houses.
 CALLS_PER_TASK = 50_000
+# A new champion is an event for every service of its model, so there are far more events than stored rows.
+EVENTS_PER_TASK = 200_000
 
 _LOOK_BLOCK = "look DIV 4096"
 
@@ -47,7 +49,9 @@ def _causes(deployments: DataFrame, outages: DataFrame, champions: DataFrame) ->
         .where("moment <= started_at OR moment > started_at AND check_seconds > 0")
     )
     look = "if(moment <= started_at, 0L, bigint(ceil(CAST(moment - started_at AS DECIMAL(18, 6)) / check_seconds)))"
-    return events.groupBy(*deployments.columns, *exprs(f"{look} AS look")).agg(
+    placed = materialize(derive(events, look=look))
+    shared = placed.repartition(tasks_for(placed.sparkSession, placed.count(), EVENTS_PER_TASK), "service", "look")
+    return shared.groupBy(*deployments.columns, "look").agg(
         *exprs("coalesce(sum(opened), 0) AS opened", "max(champion) AS crowned")
     )
 

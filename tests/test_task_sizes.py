@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -59,6 +60,26 @@ def test_exports_are_inspected_in_as_many_tasks_as_their_trees_need(narrow, many
     assert rows(found.select("run_id", "sound")) == [(no, True) for no in range(1, many + 1)]
 
 
+def test_trees_of_other_runs_are_left_out_before_the_shuffle(narrow, tmp_path, capsys):
+    inspected(narrow, exported(tmp_path, 2)).explain()
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*LeftSemi", capsys.readouterr().out)
+
+
+def test_the_events_of_one_model_are_grouped_in_as_many_tasks_as_they_need(narrow, many, monkeypatch):
+    monkeypatch.setattr(deployments, "EVENTS_PER_TASK", 3)
+    start = f"TIMESTAMP_NTZ '{at(0)}'"
+    services = narrow.range(many).selectExpr(
+        "string(id) AS service", "'m' AS model_name", f"{start} AS started_at", "60 AS check_seconds"
+    )
+    outages = services.where("false").selectExpr("service", "started_at AS began_at", "started_at AS ended_at")
+    champions = narrow.range(1, 3).selectExpr(
+        "'m' AS model_name", f"{start} + id * INTERVAL '1' SECOND AS moment", "id AS champion"
+    )
+    causes = deployments._causes(services, outages, champions)
+    assert causes.rdd.getNumPartitions() == many
+    assert rows(causes.groupBy("look", "crowned").count()) == [(0, None, many), (1, 2, many)]
+
+
 def test_calls_and_their_models_are_shared_among_enough_tasks(narrow, many, tmp_path, out, monkeypatch):
     monkeypatch.setattr(exports, "TREES_PER_TASK", 1)
     monkeypatch.setattr(deployments, "CALLS_PER_TASK", 20)
@@ -84,6 +105,20 @@ def test_calls_and_their_models_are_shared_among_enough_tasks(narrow, many, tmp_
     assert len({task for _, price, task in answers if price == 1000}) > 1
 
 
+def test_every_shuffle_that_dates_calls_follows_their_number(narrow, many, capsys, monkeypatch):
+    monkeypatch.setattr(deployments, "CALLS_PER_TASK", 4)
+    service, moment = "string(id DIV 4) AS service", f"TIMESTAMP_NTZ '{at(0)}' + id % 4 * INTERVAL '1' HOUR"
+    calls = narrow.range(4 * many).selectExpr("id AS call_id", service, f"{moment} AS called_at")
+    looks = narrow.range(1, 4 * many, 4).selectExpr(
+        "id AS run_id", service, f"{moment} AS checked_at", "'m' AS model_name", "1 AS model_version",
+        "1 AS champion_version", "'sukses' AS reload_outcome",
+    )
+    dated = deployments.Rollout(looks, None).at_time_of(calls, block="hour(called_at)")
+    dated.explain()
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)) == {str(many)}
+    assert rows(dated.select("call_id", "model_version")) == [(no, 1 if no % 4 else -1) for no in range(4 * many)]
+
+
 def failing_requests(count: int) -> list[dict]:
     """A server error every ten seconds."""
     answer = {"event": log.HTTP_REQUEST, "path": "/health", "status": 500}
