@@ -6,6 +6,7 @@ from pyspark import SparkContext
 
 from hearthmark.models.artifact import PriceModel
 from hearthmark.models.learners import Boosting
+from hearthmark.models.preprocessing import PRODUCTION
 from hearthmark.plans import preparation, research
 from hearthmark.sources.tables import read_priced_houses
 from tests.compare import priced_frame, rows
@@ -51,6 +52,21 @@ def test_a_wide_boosted_model_survives_its_artifact(spark, wide, out):
     assert prices[0] == prices[1] and len({price for _, price in prices[0]}) > 3
 
 
+def test_pricing_builds_one_flat_vector_from_the_columns_that_it_needs(spark, tmp_path, capsys):
+    houses = read_priced_houses(spark, write_tables(tmp_path, houses=made_up_houses(300, 7)))
+    model = PriceModel.train(houses, Boosting(trees=2))
+    asked = houses.replace({"n00001": "unseen", "n00002": None}, subset="neighborhood")
+    priced = model.price(asked)
+    assert priced.columns == [*asked.columns, "predicted_price"]
+    priced.select("house_id", "predicted_price").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "lot_frontage" not in plan and "array_repeat" not in plan
+
+    fitted, prepared = model.preprocessor, PRODUCTION.prepared(asked)
+    expected = fitted.encode(prepared).select("house_id", fitted.vector)
+    assert dict(fitted.with_vector(prepared).select("house_id", "features").collect()) == dict(expected.collect())
+
+
 def test_a_seed_gives_the_same_model_on_any_cluster(spark, tmp_path, monkeypatch):
     houses = read_priced_houses(spark, write_tables(tmp_path, houses=made_up_houses(45_000, 5)))
 
