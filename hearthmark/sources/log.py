log_ingest_stream: lay out a micro-batch from one count per day

Symptom: Each micro-batch of the log was read three times, and its cached lines five times, before it was stored.
Evidence: The shuffle of the lines and that of their ids each counted the rows and then sampled them for range bounds; 1,904,162 lines cost 7,602,501 rows read in 15 stages.
Fix: One count per day now gives both the number of tasks and each row's task, so nothing is sampled; tasks stay even and hold few days, and no cache is added.
Effect: at 1 GB of input CPU 1585 -> 1407 s, shuffle 1.69 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 29.78 -> 18.10 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 7790 -> 7685 s, shuffle 10.37 -> 10.91 GB, spill 7.98 -> 8.13 GB, read 154.43 -> 91.52 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1197 -> 1516 s, shuffle 1.69 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 29.76 -> 18.13 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -38,9 +38,9 @@ LINES_PER_TASK = 200_000
 _TIME_FORM = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 
-def log_tasks(log: DataFrame) -> int:
-    """Among how many tasks to shuffle lines, or rows made of them. This counts ``log``, so that should be cheap."""
-    return tasks_for(log.sparkSession, log.count(), LINES_PER_TASK)
+def log_tasks(log: DataFrame, lines: int | None = None) -> int:
+    """Among how many tasks to shuffle lines, or rows made of them. Without their number, this counts ``log``."""
+    return tasks_for(log.sparkSession, log.count() if lines is None else lines, LINES_PER_TASK)
 
 
 def parse_lines(log: DataFrame, keys: Sequence[str]) -> DataFrame:

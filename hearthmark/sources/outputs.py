@@ -12,13 +12,14 @@ import posixpath
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthmark.functions.sql import commas, exprs, small_table
+from hearthmark.functions.sql import commas, derive, exprs, small_table
 from hearthmark.sources.files import Files
 
 _log = logging.getLogger(__name__)
@@ -221,13 +222,28 @@ class DailyTable(_Output):
 
     def __init__(self, spark: SparkSession, folder: str, day: str, keys: Sequence[str] = ()) -> None:
         super().__init__(spark, folder, partition_by=["day_slot"])
-        self._slot, self._keys = f"int(pmod({day}, {self._CYCLE})) AS day_slot", keys
+        self._slot, self._keys = f"int(pmod({day}, {self._CYCLE}))", keys
 
-    def days_of(self, rows: DataFrame) -> list[int]:
-        return [row.day_slot for row in rows.selectExpr(self._slot).distinct().collect()]
+    def days_of(self, rows: DataFrame) -> dict[int, int]:
+        """The days that the rows belong to, each with its number of rows."""
+        return dict(rows.selectExpr(f"{self._slot} AS day_slot").groupBy("day_slot").count().collect())
 
-    def add(self, rows: DataFrame, days: Sequence[int], batch_id: int, rows_per_task: int | None = None) -> None:
-        """Store a micro-batch, unless it is stored already. ``days`` covers its rows, as ``days_of`` names them.
+    def task_of(self, days: Mapping[int, int], tasks: int, keys: Sequence[str]) -> str:
+        """An expression that deals rows into equally large ``tasks``, each of which gets few days.
+
+        The days are laid end to end, each as long as ``days_of`` counted it, and the hash of ``keys`` places a row in
+        its day. Range partitioning would read the rows once more, to sample what those counts already tell.
+        """
+        sizes = dict(sorted((-1 if day is None else day, count) for day, count in days.items())) or {-1: 1}
+
+        def by_day(values: Iterable[int]) -> str:
+            return f"map({commas(f'{day}, {value}L' for day, value in zip(sizes, values))})[coalesce({self._slot}, -1)]"
+
+        start, size = by_day(accumulate(sizes.values(), initial=0)), by_day(sizes.values())
+        return f"int(({start} + pmod(xxhash64({commas(keys)}), {size})) * {tasks} DIV {sum(sizes.values())})"
+
+    def add(self, rows: DataFrame, days: Mapping[int, int], batch_id: int, rows_per_task: int | None = None) -> None:
+        """Store a micro-batch, unless it is stored already. ``days`` covers its rows, as ``days_of`` counts them.
 
         Spark sizes the tasks by compressed bytes. ``rows_per_task`` is for cached rows that compress too well for that.
         """
@@ -239,13 +255,14 @@ class DailyTable(_Output):
             while [level for level, _ in live[1 - self.fan_in :]] == [levels[day]] * (self.fan_in - 1):
                 merged += [f"{self.folder}/{live.pop()[1]}" for _ in range(self.fan_in - 1)]
                 levels[day] += 1
-        content = rows.selectExpr("*", self._slot)
+        content = derive(rows, day_slot=self._slot)
         if merged:
             older = self._read(merged, self._part(batch_id - 1))
             content = self._resolved(content.selectExpr("*", f"{batch_id}L AS part").unionByName(older))
         if rows_per_task:
-            tasks = math.ceil(content.count() / rows_per_task) or 1
-            content = content.repartitionByRange(tasks, *exprs("day_slot", f"xxhash64({commas(rows.columns)})"))
+            sizes = self.days_of(content) if merged else days
+            tasks = math.ceil(sum(sizes.values()) / rows_per_task) or 1
+            content = content.repartitionById(tasks, *exprs(self.task_of(sizes, tasks, rows.columns)))
         else:
             content = content.hint("rebalance", "day_slot")
         target = self._stage(content, batch_id)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.functions.scalars import time_slice
+from hearthmark.functions.sql import derive
 from hearthmark.operators.periods import PeriodReport
 from hearthmark.operators.skew import broadcast_if_small
 from hearthmark.session import CLEAN_CHECKPOINTS, output_folder, side_by_side
@@ -17,6 +18,9 @@ Handler = Callable[[DataFrame, int], None]
 
 IDS_PER_TASK = 250_000
 
+# Lines that follow each other compress well together, so they are shuffled in short runs.
+_NEIGHBOURS = (time_slice("received_at", 3600), "log_id DIV 64")
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -66,12 +70,16 @@ def once_per_line(handle: Handler, folder: str) -> Handler:
 
     Copies agree in ``log_id`` and ``received_at``. So the ids are kept in ``folder`` by the day of that arrival, and a
     micro-batch is compared with its own days alone. Nothing is forgotten, and nothing is held in a state store.
-    Each task takes a bounded stretch of the arrivals, so a backlog needs no more memory, and a day gets few files.
+    Each task takes a bounded share of few days, so a backlog needs no more memory, and a day gets few files.
     """
 
     def filtered(batch: DataFrame, batch_id: int) -> None:
         seen = DailyTable(batch.sparkSession, folder, time_slice("received_at", 86_400))
-        with cached(batch.repartitionByRange(log_tasks(batch), "received_at", "log_id").distinct()) as lines:
+        arrivals = seen.days_of(batch)
+        tasks = log_tasks(batch, sum(arrivals.values()))
+        dealt = derive(batch, _task=seen.task_of(arrivals, tasks, _NEIGHBOURS)).repartitionById(tasks, "_task")
+        # With ``_task`` among the compared columns, Spark knows that copies lie together and does not shuffle again.
+        with cached(dealt.distinct().drop("_task")) as lines:
             days = seen.days_of(lines)
             fresh = lines.join(seen.read(days, batch_id - 1), "log_id", "left_anti") if batch_id else lines
             with cached(fresh) if batch_id else nullcontext():
