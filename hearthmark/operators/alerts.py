@@ -1,13 +1,13 @@
 """Alerts that fire only once their condition has held for a while without a break, so blips wake nobody."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hearthmark.functions.scalars import slice_start, time_slice, unix_seconds
-from hearthmark.functions.sql import commas, exprs, partition_by, text
+from hearthmark.functions.sql import aliased, commas, exprs, partition_by, text
 from hearthmark.operators.gauges import LAST_DRIFT_RUN, MODEL_READY, SHIFTED_FEATURES, UP, is_gauge
 from hearthmark.operators.periods import PeriodReport, Step
 from hearthmark.operators.traffic import IS_USER_REQUEST, OUTCOME, REJECTED
@@ -60,30 +60,43 @@ def judged_records(log: DataFrame) -> DataFrame:
     return records(log, [HTTP_REQUEST, PREDICTION], columns, "ts IS NOT NULL")
 
 
+def _weigh_ticks(events: DataFrame, weights: Mapping[str, str], tasks: int) -> DataFrame:
+    """Sum the ``weights`` of a service's records that enter at the same tick. A burst is shared out by its ticks."""
+    return (
+        events.selectExpr("service", f"{time_slice('ts', TICK_SECONDS)} + 1 AS enters", *aliased(weights))
+        .dropna(how="all", subset=list(weights))
+        .repartition(tasks, "service", "enters")
+        .groupBy("service", "enters")
+        .agg(*exprs(*(f"sum({weight}) AS {weight}" for weight in weights)))
+    )
+
+
 def _file_steps(events: DataFrame, alerts: Sequence[ShareAlert], tasks: int | None) -> DataFrame:
     """A record enters the window at one tick and leaves it at another, so it is two steps and not one per tick.
 
     The steps add up to 100 * bad - percent * all, which is above zero exactly when the share is over the
     threshold. A record that is in the window when an hour begins enters that hour anew.
+
+    The shuffles carry one row for all alerts. It becomes their steps only in the task that has its service's hour.
     """
-    weights = commas(
-        f"{text(alert.name)}, {alert.window_minutes * _TICKS_PER_MINUTE}, 100 * int({alert.bad}) - {alert.percent}"
-        for alert in alerts
-    )
+    shares = tasks or log_tasks(events)
+    weights = {f"weight_{no}": f"100 * int({alert.bad}) - {alert.percent}" for no, alert in enumerate(alerts)}
+    widths = [alert.window_minutes * _TICKS_PER_MINUTE for alert in alerts]
+    hours = f"sequence(floor(enters / {_TICKS_PER_HOUR}), floor((enters + {max(widths)}) / {_TICKS_PER_HOUR}))"
+    per_alert = commas(f"{text(alert.name)}, {width}, {name}" for alert, width, name in zip(alerts, widths, weights))
     new_hour = f"floor((enters + width) / {_TICKS_PER_HOUR}) * {_TICKS_PER_HOUR}"
     steps = f"enters, weight, enters + width, -weight, if({new_hour} > enters, {new_hour}, NULL), weight"
-    return _sum_steps(
-        events.selectExpr(
-            "service",
-            f"{time_slice('ts', TICK_SECONDS)} + 1 AS enters",
-            f"stack({len(alerts)}, {weights}) AS (alert, width, weight)",
-        )
+    filed = (
+        _weigh_ticks(events, weights, shares)
+        .selectExpr("*", f"explode({hours}) AS hour")
+        .repartition(shares, "service", "hour")
+        .selectExpr("service", "hour", "enters", f"stack({len(alerts)}, {per_alert}) AS (alert, width, weight)")
         .where("weight IS NOT NULL")
-        .selectExpr(*_SERVICE_SERIES, f"stack(3, {steps}) AS (tick, step)")
-        .where("tick IS NOT NULL")
-        .selectExpr("*", f"floor(tick / {_TICKS_PER_HOUR}) AS hour")
-        .repartition(tasks or log_tasks(events), *_SERVICE_SERIES, "tick")
+        .selectExpr(*_SERVICE_HOUR, f"stack(3, {steps}) AS (tick, step)")
+        .where(f"floor(tick / {_TICKS_PER_HOUR}) = hour")
     )
+    # A stream stores its steps, so it sums them first. Those of a table are summed and judged where they lie.
+    return filed if tasks else _sum_steps(filed)
 
 
 def _sum_steps(steps: DataFrame) -> DataFrame:
@@ -94,7 +107,7 @@ def _mark_spells(steps: DataFrame, tasks: int | None) -> DataFrame:
     """Each hour's spells of true ticks, as the first true tick and the next false one or the end of the hour."""
     in_order = f"OVER ({partition_by(_SERVICE_HOUR)} ORDER BY tick)"
     flips = (
-        _sum_steps(steps.repartition(tasks or log_tasks(steps), *_SERVICE_HOUR))
+        _sum_steps(steps if tasks else steps.repartition(log_tasks(steps), *_SERVICE_HOUR))
         .selectExpr("*", f"sum(step) {in_order} AS level")
         .groupBy(*_SERVICE_HOUR)
         .agg(*exprs("sort_array(collect_list(if((level > 0) != (level > step), tick, NULL))) AS flips"))
